@@ -47,7 +47,9 @@ def cluster_zones(pickups: DataFrame, clusters: int = 4, restarts: int = 3, seed
     points = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(run_seed: int):
-        model = KMeans(k=clusters, seed=run_seed, initSteps=3, maxIter=100, tol=1e-9, predictionCol="cluster").fit(points)
+        # Only the row solver copes with fewer distinct profiles than clusters.
+        kmeans = KMeans(k=clusters, seed=run_seed, solver="row", initSteps=3, maxIter=100, tol=1e-9)
+        model = kmeans.setPredictionCol("cluster").fit(points)
         return model.summary.trainingCost, model
 
     runs = concurrently(pickups.sparkSession, [partial(fit, seed + run) for run in range(restarts)])

@@ -21,11 +21,12 @@ from curbcast.operators.cleaning import is_clean, with_pickup_hour
 TRIP_FIELDS = (MONTH, ZONE, "pickup_time", "dropoff_time", "trip_distance")
 LATE_AFTER_MINUTES = 240
 
+_STAMP = "STRUCT<received_at: TIMESTAMP_NTZ, message_id: BIGINT>"
+_CELL = "STRUCT<batch_month: STRING, zone_id: BIGINT, datetime_hour: TIMESTAMP_NTZ>"
+
 # A placement says which zone-hour a message puts its trip in; the cell is null for an unclean trip.
-PLACEMENT = (
-    "trip_id BIGINT, stamp STRUCT<received_at: TIMESTAMP_NTZ, message_id: BIGINT>, "
-    "cell STRUCT<batch_month: STRING, zone_id: BIGINT, datetime_hour: TIMESTAMP_NTZ>"
-)
+PLACEMENT = f"trip_id BIGINT, stamp {_STAMP}, cell {_CELL}"
+FREEZABLE_PLACEMENT = f"{PLACEMENT}, frozen_at STRUCT<time: TIMESTAMP_NTZ, stamp: {_STAMP}>"
 
 
 def typed_messages(feed: DataFrame) -> DataFrame:
@@ -137,12 +138,12 @@ def triage_arrivals(
     Its trip is ``frozen_at`` the moment an hour it was placed in closes, or a message places it in
     a closed one. Messages from then on are too late, so a trip never counts twice.
     """
-    fresh = unseen_placements(arrivals.distinct(), known).selectExpr(
-        "*", f"greatest(stamp.received_at, {time_literal(clock)}) AS arrived_at"
-    )
-    freezes = f"if(cell IS NULL, NULL, greatest(arrived_at, {closing_time(f'cell.{HOUR}', allowance_minutes)}))"
+    arrival = f"struct(greatest(stamp.received_at, {time_literal(clock)}) AS time, stamp) AS arrival"
+    closing = f"struct({closing_time(f'cell.{HOUR}', allowance_minutes)} AS time, NULL AS stamp)"
+    freezes = f"if(cell IS NULL, NULL, greatest(arrival, {closing}))"
+    fresh = unseen_placements(arrivals.distinct(), known).selectExpr("*", arrival)
     deadlines = fresh.groupBy("trip_id").agg(*named(frozen_at=f"min(least(before.frozen_at, {freezes}))"))
-    return fresh.join(deadlines, "trip_id").selectExpr("*", "frozen_at IS NULL OR arrived_at < frozen_at AS in_time")
+    return fresh.join(deadlines, "trip_id").selectExpr("*", "frozen_at IS NULL OR arrival < frozen_at AS in_time")
 
 
 def accepted_moves(triaged: DataFrame) -> DataFrame:

@@ -59,9 +59,12 @@ def project_predictions(scored: DataFrame) -> DataFrame:
 
 
 def external_forecasts(scores: DataFrame) -> DataFrame:
-    """An outside score file's forecasts that have a zone, a readable time and a value. Works on streams."""
+    """An outside score file's forecasts that have a zone, a readable time and a value. Works on streams.
+
+    Adding zero turns -0.0 into 0.0, which a stream's state would take for another key.
+    """
     typed = scores.select(
-        MONTH, *named(zone_id="pulocationid", datetime_hour=parse_time(HOUR), y_pred=number_or_null("y_pred"))
+        MONTH, *named(zone_id="pulocationid", datetime_hour=parse_time(HOUR), y_pred=number_or_null("y_pred + 0D"))
     )
     return typed.dropna()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbcast.models.stored_baseline import load_baseline, save_baseline
 from curbcast.operators.baseline import baseline_forecast, baseline_top_zones
 from curbcast.operators.splits import TRAIN_FRACTION
 from curbcast.plans import layout
@@ -22,3 +23,10 @@ def run_baseline(
     stored = write_stage_table(forecasts, join(output, layout.BASELINE_PREDICTIONS), pickups)
     write_csv_report(baseline_top_zones(stored), join(output, layout.BASELINE_REPORT), pickups, order=["mae_rank"])
     return stored
+
+
+def fit_live_baseline(spark: SparkSession, pickups_path: str, output: str, months: Months = None) -> DataFrame:
+    """Fit one baseline on all rows of the given months, and store it for scoring a stream."""
+    path = join(output, layout.LIVE_BASELINE)
+    save_baseline(scan_pickups(spark, pickups_path, months), path)
+    return load_baseline(spark, path).profile

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.columns import HOUR, ZONE_HOUR
-from curbcast.execution import checkpoint, scratch_folder, small_table
-from curbcast.models.boosted import train_gbt
-from curbcast.models.storage import save_model
-from curbcast.models.stored_baseline import save_baseline
-from curbcast.operators.features import feature_table
+from curbcast.execution import scratch_folder
+from curbcast.models.storage import has_model
 from curbcast.plans import layout
+from curbcast.plans.baseline import fit_live_baseline
+from curbcast.plans.training import fit_live_model
 from curbcast.queries import shared_sql as sql
 from curbcast.queries import tables
 from curbcast.queries.models import QUICK_FIT
-from curbcast.sources import files, schemas
+from curbcast.sources import files
 from curbcast.sources.inputs import scan_trips
 from curbcast.sources.monthly import months_in, only_months
 from curbcast.streaming.forecasts import BaselineScoring, LagFeatures, ModelScoring
@@ -78,7 +77,7 @@ def stream_baseline_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving hourly counts against a baseline that was fitted on the first month and stored."""
     history, (inbox, output) = tables.history(spark, data_dir), _folders(spark)
     job = BaselineScoring(spark, inbox, output, files.join(output, layout.LIVE_BASELINE))
-    save_baseline(only_months(history, months_in(history)[:1]), job.baseline_path)
+    fit_live_baseline(spark, tables.path(data_dir, "pickup_history"), output, months_in(history)[:1])
     return replay(job, {inbox: by_day_of_month(history, HOUR)})
 
 
@@ -129,11 +128,10 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month's counts, forecast as they arrive by a model saved from all earlier months."""
     history, (inbox, output) = tables.history(spark, data_dir), _folders(spark)
     months = months_in(history)
-    train = checkpoint(feature_table(only_months(history, months[:-1])))
-    if train.isEmpty():
-        return small_table(spark, [], f"{schemas.HOURLY_COUNTS}, pred DOUBLE")
     job = ModelScoring(spark, inbox, output, files.join(output, layout.LIVE_MODEL))
-    save_model(spark, train_gbt(train, QUICK_FIT), job.model_path)
+    fit_live_model(spark, tables.path(data_dir, "pickup_history"), output, months[:-1], QUICK_FIT)
+    if not has_model(spark, job.model_path):
+        return job.result()
     return replay(job, {inbox: by_day_of_month(only_months(history, months[-1:]), HOUR)})
 
 

@@ -53,12 +53,12 @@ class UpsertTable:
             rows = rows.join(matching, matching.columns, "left_semi")
         return (self._newest(rows) if len(folders) > 1 else rows).selectExpr(*self.columns)
 
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
-        """Insert or replace rows, at most one per key. Repeating a committed version does nothing."""
+    def upsert(self, changes: DataFrame, version: int | None = None) -> bool:
+        """Insert or replace rows, at most one per key. Repeating a committed version does nothing and gives False."""
         upcoming = self.next_version()
         version = upcoming if version is None else version
         if version < upcoming:
-            return
+            return False
         folders = self._live_folders(version)
         compact = len(folders) >= self.compact_every
         if compact:
@@ -68,6 +68,7 @@ class UpsertTable:
         writer = changes.selectExpr(*self.columns).write.mode("overwrite")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(kind, version))
+        return True
 
     def _committed(self) -> dict[int, str]:
         markers = (name.split("/") for name in files.find(self.spark, self.path, "kind=*/version=*/_SUCCESS"))

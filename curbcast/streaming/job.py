@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbcast.sources.files import join
+from curbcast.sources.upserts import UpsertTable
 
 
 @dataclass
@@ -61,6 +62,15 @@ class StreamJob(ABC):
         return join(self.output, name)
 
 
+def store_updates(table: UpsertTable, updates: DataFrame, batch: int) -> None:
+    """Upsert the output of a stateful micro-batch.
+
+    A repeated batch that is already stored must still be computed, or Spark would not save its state.
+    """
+    if not table.upsert(updates, batch):
+        updates.write.format("noop").mode("overwrite").save()
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Defaults for the settings that a stream copies when it starts; the session's own choices win.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from curbcast.operators import feed
 from curbcast.operators.predictions import drop_unscored, external_forecasts
 from curbcast.sources import schemas
 from curbcast.sources.upserts import UpsertTable
-from curbcast.streaming.job import StreamJob
+from curbcast.streaming.job import StreamJob, store_updates
 
 
 @dataclass
@@ -47,8 +48,8 @@ class LateArrivals(StreamJob):
         return UpsertTable(self.spark, self.path("delays"), schema, [HOUR])
 
     def _store(self, delays: DataFrame, batch: int) -> None:
-        table = self._table()
-        table.upsert(feed.add_delay_figures(table.read(before=batch), feed.delay_figures(delays, self.late_after_minutes)), batch)
+        table, fresh = self._table(), feed.delay_figures(delays, self.late_after_minutes)
+        store_updates(table, feed.add_delay_figures(table.read(before=batch), fresh), batch)
 
 
 @dataclass
@@ -66,7 +67,7 @@ class ErrorMonitor(StreamJob):
             .groupBy(ZONE, "period_start")
             .agg(*named(n="count(*)"), *mae_and_rmse())
         )
-        return errors.writeStream.outputMode("update").foreachBatch(self._table().upsert)
+        return errors.writeStream.outputMode("update").foreachBatch(partial(store_updates, self._table()))
 
     def result(self) -> DataFrame:
         return self._table().read()

@@ -19,7 +19,7 @@ from curbcast.operators.zones import normalize_zone_lookup
 from curbcast.sources import files, schemas
 from curbcast.sources.inputs import scan_zone_lookup
 from curbcast.sources.upserts import UpsertTable
-from curbcast.streaming.job import StreamJob
+from curbcast.streaming.job import StreamJob, store_updates
 
 
 @dataclass
@@ -40,7 +40,7 @@ class HourlyPickups(StreamJob):
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         zones = normalize_zone_lookup(scan_zone_lookup(changed.sparkSession, self.lookup_path))
-        self._table().upsert(enrich_pickups(changed, zones), batch)
+        store_updates(self._table(), enrich_pickups(changed, zones), batch)
 
 
 @dataclass
@@ -123,11 +123,11 @@ class ProvisionalPickups(StreamJob):
         return datetime.fromisoformat(text) if text else None
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:
-        trips = UpsertTable(self.spark, self.path("trips"), f"{feed.PLACEMENT}, frozen_at TIMESTAMP_NTZ", ["trip_id"])
+        trips = UpsertTable(self.spark, self.path("trips"), feed.FREEZABLE_PLACEMENT, ["trip_id"])
         counts, clock = self._counts(), self._clock_before(batch)
         known = trips.read(before=batch, matching=arrivals.select("trip_id").distinct())
         with cached(feed.triage_arrivals(arrivals, known, clock, self.allowance_minutes)) as triaged:
-            clock = triaged.selectExpr("max(arrived_at)").first()[0] or clock
+            clock = triaged.selectExpr("max(arrival.time)").first()[0] or clock
             moves = feed.accepted_moves(triaged)
             changes = feed.count_changes(moves)
             totals = (
