@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -37,9 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder inside the shared one, which lasts until the application ends."""
-    folder = files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.make_temporary_folder(spark, shared_folder(spark), purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -50,15 +46,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for several actions. Lost blocks are recomputed from their source."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

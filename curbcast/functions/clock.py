@@ -6,8 +6,6 @@ zone, which shifts times around a daylight-saving change. Nothing here depends o
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,11 +16,6 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
-def time_literal(time: datetime | None) -> str:
-    """A wall-clock time as SQL. ``lit`` would read a ``datetime`` in the machine's time zone."""
-    return f"TIMESTAMP_NTZ '{time.isoformat(' ')}'" if time else "CAST(NULL AS TIMESTAMP_NTZ)"
-
-
 def parse_time(text: str) -> Column:
     """Read a real 'YYYY-MM-DD HH:MM:SS' (space or T, up to six decimals); all else is null."""
     return F.expr(f"CASE WHEN {text} RLIKE r'{_TIME_TEXT}' THEN try_cast({text} AS TIMESTAMP_NTZ) END")

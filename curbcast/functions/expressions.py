@@ -1,7 +1,9 @@
-"""Writing lists of named expressions."""
+"""Writing SQL expressions: identifiers, literals and lists of named columns."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,17 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: str | int | datetime | None) -> str:
+    """A value as SQL. A ``datetime`` is a wall-clock time, which ``lit`` would read in the machine's zone."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"{value:d}L"
+
+
 def named(**expressions: str | Column) -> list[Column]:
     """Columns for ``select`` or ``agg``, such as ``named(n="count(*)", mae="avg(abs_err)")``."""
     return [

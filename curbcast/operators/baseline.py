@@ -7,14 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE, ZONE_HOUR
 from curbcast.functions.clock import hour_of_week, week_start
-from curbcast.functions.errors import mae_and_rmse
+from curbcast.functions.errors import mae_and_rmse, pooled_mae_and_rmse
 from curbcast.functions.expressions import named
-from curbcast.operators.evaluation import zone_and_overall_errors
 from curbcast.operators.months import within_batch_month
 from curbcast.operators.ranking import first_rows
 from curbcast.operators.splits import TRAIN_FRACTION, split_by_fraction
@@ -74,11 +73,24 @@ def baseline_forecast(pickups: DataFrame, frac: float = TRAIN_FRACTION) -> DataF
 def baseline_top_zones(forecasts: DataFrame, k: int = TOP_ZONES) -> DataFrame:
     """Each month's ``k`` zones with the highest error, beside the month's overall errors.
 
-    Errors are compared at 9 decimals, so that the order of summation cannot break a tie.
+    Errors are compared at 9 decimals, so that the order of summation cannot break a tie. The
+    month's total is ranked ahead of its zones, which brings it along without a second pass.
     """
-    order = [F.desc_nulls_last(F.expr("round(mae, 9)")), ZONE]
-    ranked = first_rows(zone_and_overall_errors(forecasts), order, k, "mae_rank")
-    return ranked.selectExpr(MONTH, ZONE, "mae_rank", "mae", "overall_mae", "overall_rmse")
+    zones = forecasts.groupBy(*SERIES).agg(*named(n="count(pred)"), *mae_and_rmse())
+    with_totals = zones.groupingSets([list(SERIES), [MONTH]], *SERIES).agg(*pooled_mae_and_rmse())
+    order = [F.isnotnull(ZONE), F.desc_nulls_last(F.expr("round(mae, 9)")), ZONE]
+    month = f"OVER (PARTITION BY {MONTH} ORDER BY place)"
+    return (
+        first_rows(with_totals, order, k + 1, "place")
+        .selectExpr(
+            *SERIES,
+            "place - 1 AS mae_rank",
+            "mae",
+            f"first(mae) {month} AS overall_mae",
+            f"first(rmse) {month} AS overall_rmse",
+        )
+        .where("mae_rank > 0")
+    )
 
 
 def baseline_zone_errors(pickups: DataFrame, frac: float = TRAIN_FRACTION) -> DataFrame:
@@ -117,5 +129,5 @@ def _by_series(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.repartition(*by).withColumn("hour_of_week", hour_of_week(HOUR))
 
 
-def _accuracy() -> list:
+def _accuracy() -> list[Column]:
     return [*named(n="count(pred)", fallback_rows="count_if(source = 'zone_mean')"), *mae_and_rmse()]

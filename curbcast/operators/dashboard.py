@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE, ZONE_HOUR
 from curbcast.functions.display import zone_label
+from curbcast.functions.errors import row_errors
 from curbcast.functions.expressions import named
-from curbcast.operators.evaluation import zone_and_overall_errors
 from curbcast.operators.features import series_order
 from curbcast.operators.months import join_month_figures
 from curbcast.operators.predictions import blank_nan_forecasts
@@ -84,8 +84,17 @@ def unpivot_series(predictions: DataFrame) -> DataFrame:
 
 def zone_kpis(predictions: DataFrame) -> DataFrame:
     """The four tiles of every selectable zone: the month's errors and the zone's own."""
-    return zone_and_overall_errors(predictions).selectExpr(
-        *SERIES, "overall_mae", "overall_rmse", "mae AS zone_mae", "rmse AS zone_rmse"
+    errors = blank_nan_forecasts(predictions).withColumns(row_errors())
+    zones = errors.groupBy(*SERIES).agg(*named(n="count(abs_err)", abs_err="sum(abs_err)", sq_err="sum(sq_err)"))
+    months = zones.groupBy(MONTH).agg(
+        *named(overall_mae="try_divide(sum(abs_err), sum(n))", overall_rmse="sqrt(try_divide(sum(sq_err), sum(n)))")
+    )
+    return join_month_figures(zones, months).selectExpr(
+        *SERIES,
+        "overall_mae",
+        "overall_rmse",
+        "try_divide(abs_err, n) AS zone_mae",
+        "sqrt(try_divide(sq_err, n)) AS zone_rmse",
     )
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE
 from curbcast.functions.clock import HOURS_PER_WEEK, day_of_week, hour_of_day
 from curbcast.functions.display import fixed_decimals
-from curbcast.functions.errors import mae_and_rmse, pooled_mae_and_rmse, relative_error
+from curbcast.functions.errors import mae_and_rmse, relative_error
 from curbcast.functions.expressions import named
-from curbcast.operators.months import join_month_figures
 from curbcast.operators.percentiles import aggregate_with_percentile
 from curbcast.operators.predictions import blank_nan_forecasts, drop_unscored
 from curbcast.operators.ranking import first_rows, number_rows
@@ -33,12 +32,6 @@ def overall_metrics(predictions: DataFrame) -> DataFrame:
     return blank_nan_forecasts(predictions).groupBy(MONTH).agg(*counts, *mae_and_rmse())
 
 
-def zone_and_overall_errors(predictions: DataFrame) -> DataFrame:
-    """Every zone's ``n``, ``mae`` and ``rmse`` beside its month's ``overall_mae`` and ``overall_rmse``."""
-    zones = blank_nan_forecasts(predictions).groupBy(*SERIES).agg(*named(n="count(pickups - pred)"), *mae_and_rmse())
-    return join_month_figures(zones, zones.groupBy(MONTH).agg(*pooled_mae_and_rmse("overall_")))
-
-
 def errors_by_zone(predictions: DataFrame) -> DataFrame:
     """Errors and demand level of each zone's scored rows, for tables with one row per zone and hour."""
     return _zone_measures(drop_unscored(predictions), SERIES)
@@ -59,6 +52,11 @@ def enrich_zone_errors(errors: DataFrame, zones: DataFrame) -> DataFrame:
     return with_labels(errors, zones).withColumn("mae_perc_of_avg", relative_error())
 
 
+def ranked_zone_errors(predictions: DataFrame, zones: DataFrame) -> DataFrame:
+    """The full zone table: errors, demand level, labels, relative error and rank."""
+    return rank_errors(enrich_zone_errors(errors_by_zone(predictions), zones), ZONE)
+
+
 def errors_by_labelled_zone(predictions: DataFrame) -> DataFrame:
     """Ranked errors by zone and whichever labels are stored with the predictions.
 

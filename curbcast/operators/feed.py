@@ -10,23 +10,27 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from curbcast.columns import HOUR, MONTH, ZONE, ZONE_HOUR
-from curbcast.functions.clock import minutes_between, parse_time, time_literal, trip_duration
-from curbcast.functions.expressions import named
+from curbcast.functions.clock import minutes_between, parse_time, trip_duration
+from curbcast.functions.expressions import literal, named
 from curbcast.functions.missing import number_or_null
 from curbcast.operators.cleaning import is_clean, with_pickup_hour
+from curbcast.operators.skew import join_group_figures
 
 TRIP_FIELDS = (MONTH, ZONE, "pickup_time", "dropoff_time", "trip_distance")
 LATE_AFTER_MINUTES = 240
 
 _STAMP = "STRUCT<received_at: TIMESTAMP_NTZ, message_id: BIGINT>"
 _CELL = "STRUCT<batch_month: STRING, zone_id: BIGINT, datetime_hour: TIMESTAMP_NTZ>"
+_MOMENT = f"STRUCT<time: TIMESTAMP_NTZ, stamp: {_STAMP}>"
 
-# A placement says which zone-hour a message puts its trip in; the cell is null for an unclean trip.
-PLACEMENT = f"trip_id BIGINT, stamp {_STAMP}, cell {_CELL}"
-FREEZABLE_PLACEMENT = f"{PLACEMENT}, frozen_at STRUCT<time: TIMESTAMP_NTZ, stamp: {_STAMP}>"
+# The rows of moved_trips, accepted_moves and triage_arrivals.
+MOVES = f"trip_id BIGINT, stamp {_STAMP}, cell {_CELL}, old_cell {_CELL}"
+FREEZABLE_MOVES = f"{MOVES}, frozen_at {_MOMENT}"
+TRIAGED = f"{FREEZABLE_MOVES}, old_stamp {_STAMP}, arrived_at TIMESTAMP_NTZ, in_time BOOLEAN"
+
+_IS_NEWS = "before.stamp IS NULL OR stamp > before.stamp"
 
 
 def typed_messages(feed: DataFrame) -> DataFrame:
@@ -53,15 +57,15 @@ def assessed_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def current_trips(messages: DataFrame) -> DataFrame:
-    """Each trip as its latest message states it; ``versions`` counts the trip's rows in ``messages``."""
+def latest_messages(messages: DataFrame) -> DataFrame:
+    """Per trip: its ``latest`` message as a struct that sorts by age, and its rows as ``versions``."""
     latest = f"max(struct(received_at, message_id, {', '.join(TRIP_FIELDS)}))"
-    return (
-        messages.groupBy("trip_id")
-        .agg(*named(latest=latest, versions="count(*)"))
-        .selectExpr("trip_id", "latest.*", "versions")
-        .drop("received_at")
-    )
+    return messages.groupBy("trip_id").agg(*named(latest=latest, versions="count(*)"))
+
+
+def current_trips(latest: DataFrame) -> DataFrame:
+    """Each trip of :func:`latest_messages` as that message states it."""
+    return latest.selectExpr("trip_id", "latest.*", "versions").drop("received_at")
 
 
 def message_delays(messages: DataFrame) -> DataFrame:
@@ -77,18 +81,8 @@ def delay_figures(delays: DataFrame, late_after_minutes: float = LATE_AFTER_MINU
     return delays.groupBy(HOUR).agg(*named(messages="count(*)", late_messages=late, max_delay_min="max(delay_min)"))
 
 
-def add_delay_figures(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The hours of ``fresh``, with the ``stored`` figures of earlier messages added in."""
-    return fresh.join(stored.selectExpr(HOUR, "struct(*) AS before"), HOUR, "left").selectExpr(
-        HOUR,
-        "messages + coalesce(before.messages, 0) AS messages",
-        "late_messages + coalesce(before.late_messages, 0) AS late_messages",
-        "greatest(max_delay_min, before.max_delay_min) AS max_delay_min",
-    )
-
-
 def placements(messages: DataFrame) -> DataFrame:
-    """Reduce messages to what counting needs; see ``PLACEMENT``."""
+    """Each message's ``stamp``, which orders it, and ``cell``, the zone-hour of its trip; null if that is unclean."""
     return (
         with_pickup_hour(messages)
         .withColumn("is_clean", is_clean())
@@ -100,16 +94,10 @@ def placements(messages: DataFrame) -> DataFrame:
     )
 
 
-def unseen_placements(arrivals: DataFrame, known: DataFrame) -> DataFrame:
-    """The arrivals that are newer than their trip's ``known`` row, which is attached as ``before``."""
-    rows = arrivals.join(known.selectExpr("trip_id", "struct(*) AS before"), "trip_id", "left")
-    return rows.where("before.stamp IS NULL OR stamp > before.stamp")
-
-
 def moved_trips(arrivals: DataFrame, known: DataFrame) -> DataFrame:
-    """The trips that ``arrivals`` restate, with their new ``cell`` and their ``old_cell``."""
+    """The trips of which ``arrivals`` hold news, with their new ``cell`` and their ``old_cell``."""
     latest = arrivals.groupBy("trip_id").agg(*named(stamp="max(stamp)", cell="max_by(cell, stamp)"))
-    return unseen_placements(latest, known).selectExpr("trip_id", "stamp", "cell", "before.cell AS old_cell")
+    return _with_known(latest, known).where(_IS_NEWS).selectExpr("trip_id", "stamp", "cell", "before.cell AS old_cell")
 
 
 def count_changes(moves: DataFrame) -> DataFrame:
@@ -138,19 +126,34 @@ def triage_arrivals(
     Its trip is ``frozen_at`` the moment an hour it was placed in closes, or a message places it in
     a closed one. Messages from then on are too late, so a trip never counts twice.
     """
-    arrival = f"struct(greatest(stamp.received_at, {time_literal(clock)}) AS time, stamp) AS arrival"
+    arrival = f"struct(greatest(stamp.received_at, {literal(clock)}) AS time, stamp) AS arrival"
     closing = f"struct({closing_time(f'cell.{HOUR}', allowance_minutes)} AS time, NULL AS stamp)"
     freezes = f"if(cell IS NULL, NULL, greatest(arrival, {closing}))"
-    fresh = unseen_placements(arrivals.distinct(), known).selectExpr("*", arrival)
-    deadlines = fresh.groupBy("trip_id").agg(*named(frozen_at=f"min(least(before.frozen_at, {freezes}))"))
-    return fresh.join(deadlines, "trip_id").selectExpr("*", "frozen_at IS NULL OR arrival < frozen_at AS in_time")
+    messages = arrivals.distinct().selectExpr("*", arrival)
+    trips = messages.groupBy("trip_id").agg(*named(freezes_at=f"min({freezes})"))
+    return (
+        join_group_figures(messages, _with_known(trips, known), ["trip_id"])
+        .where(_IS_NEWS)
+        .selectExpr(
+            *arrivals.columns,
+            "before.cell AS old_cell",
+            "least(before.frozen_at, freezes_at) AS frozen_at",
+            "before.stamp AS old_stamp",
+            "arrival.time AS arrived_at",
+            "frozen_at IS NULL OR arrival < frozen_at AS in_time",
+        )
+    )
 
 
 def accepted_moves(triaged: DataFrame) -> DataFrame:
     """Each triaged trip's new state: its latest message in time, else what was known before."""
-    candidate = "if(in_time, struct(stamp, cell), struct(before.stamp AS stamp, before.cell AS cell))"
+    candidate = "if(in_time, struct(stamp, cell), struct(old_stamp AS stamp, old_cell AS cell))"
     return (
         triaged.groupBy("trip_id")
-        .agg(*named(accepted=f"max({candidate})", frozen_at="min(frozen_at)", old_cell="max(before.cell)"))
+        .agg(*named(accepted=f"max({candidate})", frozen_at="min(frozen_at)", old_cell="max(old_cell)"))
         .selectExpr("trip_id", "accepted.*", "frozen_at", "old_cell")
     )
+
+
+def _with_known(trips: DataFrame, known: DataFrame) -> DataFrame:
+    return trips.join(known.selectExpr("trip_id", "struct(*) AS before"), "trip_id", "left")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import HOUR, MONTH
 from curbcast.functions.clock import calendar_month
+from curbcast.functions.expressions import literal
 
 
 def join_month_figures(
@@ -22,6 +24,12 @@ def join_month_figures(
     return rows.join(F.broadcast(figures), list(on), how)
 
 
+def month_value(values: Mapping[str, int | datetime]) -> str:
+    """SQL for the value that belongs to a row's month, null for any other. It saves joining known figures."""
+    pairs = ", ".join(f"{literal(month)}, {literal(value)}" for month, value in values.items())
+    return f"map({pairs})[{MONTH}]" if values else "NULL"
+
+
 def within_batch_month(rows: DataFrame, time: str = HOUR) -> DataFrame:
     """Keep the rows that are dated in the calendar month of their batch."""
     return rows.where(calendar_month(time) == F.col(MONTH))

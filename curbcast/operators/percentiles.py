@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.expressions import named
 from curbcast.operators.ranking import running_total
+from curbcast.operators.skew import join_group_figures
 
 MAX_VALUES_IN_MEMORY = 200_000
 
@@ -38,7 +39,7 @@ def ranked_percentile(rows: DataFrame, by: Sequence[str], value: str, quantile:
     ranked = running_total(counted, by, [value], "copies", "reached")
     targets = ranked.groupBy(*by).agg(*named(position=f"{quantile}D * (max(reached) - 1)"))
     return (
-        ranked.join(targets, list(by))
+        join_group_figures(ranked, targets, by)
         .groupBy(*by, "position")
         .agg(
             *named(

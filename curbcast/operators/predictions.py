@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.columns import HOUR, MONTH, ZONE
+from curbcast.columns import HOUR, MONTH, ZONE, ZONE_HOUR
 from curbcast.functions.clock import parse_time
 from curbcast.functions.expressions import named
 from curbcast.functions.missing import number_or_null
@@ -59,16 +59,28 @@ def project_predictions(scored: DataFrame) -> DataFrame:
 
 
 def external_forecasts(scores: DataFrame) -> DataFrame:
-    """An outside score file's forecasts that have a zone, a readable time and a value. Works on streams.
-
-    Adding zero turns -0.0 into 0.0, which a stream's state would take for another key.
-    """
+    """An outside score file's forecasts that have a zone, a readable time and a value. Works on streams."""
     typed = scores.select(
-        MONTH, *named(zone_id="pulocationid", datetime_hour=parse_time(HOUR), y_pred=number_or_null("y_pred + 0D"))
+        MONTH, *named(zone_id="pulocationid", datetime_hour=parse_time(HOUR), y_pred=number_or_null("y_pred"))
     )
     return typed.dropna()
 
 
+def new_matches(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of a distinct forecast and its actual that ``arrivals`` complete, with their error.
+
+    In both tables a row is either a forecast (``y_pred``) or an actual (``pickups``).
+    """
+    rows = arrivals.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
+    forecasts = rows.where("y_pred IS NOT NULL").groupBy(*ZONE_HOUR, "y_pred").agg(*named(new_forecast="every(is_new)"))
+    actuals = rows.where("pickups IS NOT NULL").selectExpr(*ZONE_HOUR, "pickups", "is_new AS new_actual")
+    return (
+        forecasts.join(actuals, list(ZONE_HOUR))
+        .where("new_forecast OR new_actual")
+        .selectExpr(*ZONE_HOUR, "y_pred", "pickups", "abs(pickups - y_pred) AS abs_err")
+    )
+
+
 def check_score_batches(scores: DataFrame) -> DataFrame:
     """Count each month's defects. A month is ``accepted`` unless it has an unreadable time."""
     require_columns(scores, SCORE_FILE_COLUMNS)

@@ -7,18 +7,21 @@ Every ``order`` must be total within its group.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from curbcast.columns import MONTH
 from curbcast.execution import checkpoint
-from curbcast.functions.expressions import named
-from curbcast.operators.months import join_month_figures
+from curbcast.functions.expressions import literal, named
+from curbcast.operators.months import month_value
 
 Order = Sequence[str | Column]
 
+MAX_TASK_ROWS = 200_000
+
 
 def first_rows(rows: DataFrame, order: Order, k: int, name: str, by: Sequence[str] = (MONTH,)) -> DataFrame:
     """Each group's first ``k`` rows, numbered from 1 in column ``name``.
@@ -41,18 +44,18 @@ def number_rows(rows: DataFrame, order: Order, name: str, total: str | None = No
         )
     )
     # At most one row per partition, plus one per month.
-    ranges = (
-        laid_out.groupBy(MONTH, "_range")
-        .agg(*named(size="count(*)", first_serial="min(_serial)"))
-        .selectExpr(
-            MONTH,
-            "_range",
-            f"sum(size) OVER (PARTITION BY {MONTH} ORDER BY _range) - size - first_serial + 1 AS _shift",
-            f"sum(size) OVER (PARTITION BY {MONTH}) AS _total",
-        )
-    )
-    added = [f"_serial + _shift AS {name}", *([f"_total AS {total}"] if total else [])]
-    return laid_out.join(F.broadcast(ranges), [MONTH, "_range"]).selectExpr(*rows.columns, *added)
+    pieces = laid_out.groupBy("_range", MONTH).agg(*named(first_serial="min(_serial)", size="count(*)")).collect()
+    range_shifts, month_starts, month_sizes, earlier = {}, {}, Counter(), 0
+    for number, month, first_serial, size in sorted(pieces, key=lambda piece: piece.first_serial):
+        range_shifts.setdefault(number, earlier - first_serial)
+        month_starts.setdefault(month, earlier)
+        month_sizes[month] += size
+        earlier += size
+    shifts = ", ".join(literal(range_shifts.get(number, 0)) for number in range(max(range_shifts, default=0) + 1))
+    added = [f"_serial + array({shifts})[_range] - {month_value(month_starts)} + 1 AS {name}"]
+    if total:
+        added.append(f"bigint({month_value(month_sizes)}) AS {total}")
+    return laid_out.selectExpr(*rows.columns, *added)
 
 
 def running_total(rows: DataFrame, by: Sequence[str], order: Order, weight: str, name: str) -> DataFrame:
@@ -71,14 +74,16 @@ def running_total(rows: DataFrame, by: Sequence[str], order: Order, weight: str,
     )
 
 
-def row_at_position(rows: DataFrame, band: str, order: Order, position: str) -> DataFrame:
-    """Each month's row at ``position`` (from 1) when ordered by ``band``, then ``order``.
+def row_at_position(
+    rows: DataFrame, band: str, order: Order, position: str, max_task_rows: int = MAX_TASK_ROWS
+) -> dict[str, Row]:
+    """Each month's row at ``position`` (from 1) when ordered by ``band``, then ``order``, if it has one.
 
-    ``position`` is a SQL expression of ``total``, the month's row count. ``band`` is a column with
-    a bounded number of values. Counting the bands shows which one holds the position, and only
-    that band is sorted. A month without such a position gives no row.
+    ``position`` is a SQL expression of ``total``, the month's row count. ``band`` is an integer or
+    time column with a bounded number of values. Counting the bands shows which one holds the
+    position, and only that band is sorted: by one task up to ``max_task_rows``, by many beyond.
     """
-    target = (
+    targets = (
         rows.groupBy(MONTH, band)
         .agg(*named(size="count(*)"))
         .selectExpr(
@@ -86,9 +91,17 @@ def row_at_position(rows: DataFrame, band: str, order: Order, position: str) ->
             f"sum(size) OVER (PARTITION BY {MONTH} ORDER BY {band}) - size AS earlier",
             f"sum(size) OVER (PARTITION BY {MONTH}) AS total",
         )
-        .selectExpr(MONTH, band, "size", f"({position}) - earlier AS _wanted")
-        .where("_wanted BETWEEN 1 AND size")
-        .drop("size")
+        .selectExpr(MONTH, band, "size", f"({position}) - earlier AS wanted")
+        .where("wanted BETWEEN 1 AND size")
+        .collect()
     )
-    candidates = join_month_figures(rows, target, on=[MONTH, band])
-    return number_rows(candidates, order, "_position").where("_position = _wanted").selectExpr(*rows.columns)
+    if not targets:
+        return {}
+    bands = {target[MONTH]: target[band] for target in targets}
+    candidates = rows.where(f"{band} IN ({', '.join(map(literal, bands.values()))}) AND {band} = {month_value(bands)}")
+    if max(target.size for target in targets) <= max_task_rows:
+        numbered = candidates.withColumn("_position", F.row_number().over(Window.partitionBy(MONTH).orderBy(*order)))
+    else:
+        numbered = number_rows(candidates, order, "_position")
+    wanted = month_value({target[MONTH]: target.wanted for target in targets})
+    return {row[MONTH]: row for row in numbered.where(f"_position = {wanted}").drop("_position").collect()}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE, ZONE_HOUR
 from curbcast.functions.expressions import named
 from curbcast.operators.features import WARMUP_ROWS
-from curbcast.operators.months import join_month_figures
+from curbcast.operators.months import month_value
 from curbcast.operators.ranking import number_rows, row_at_position
 
 TRAIN_FRACTION = 0.75
@@ -28,23 +28,23 @@ def split_by_fraction(pickups: DataFrame, frac: float = TRAIN_FRACTION) -> DataF
     if not 0 <= frac <= 1:
         raise ValueError(f"the training fraction must be between 0 and 1, not {frac}")
     share = Fraction(frac).limit_denominator(10_000)
-    last_train = row_at_position(
-        pickups.selectExpr(*ZONE_HOUR), HOUR, [ZONE], f"total * {share.numerator} DIV {share.denominator}"
-    ).selectExpr(MONTH, f"struct({HOUR}, {ZONE}) AS last_train")
-    return join_month_figures(pickups, last_train, how="left").selectExpr(
-        *pickups.columns, f"last_train IS NULL OR struct({HOUR}, {ZONE}) > last_train AS is_test"
-    )
+    position = f"total * {share.numerator} DIV {share.denominator}"
+    last_rows = row_at_position(pickups.selectExpr(*ZONE_HOUR), HOUR, [ZONE], position)
+    hour, zone = (month_value({month: row[name] for month, row in last_rows.items()}) for name in (HOUR, ZONE))
+    trains = f"{HOUR} < {hour} OR ({HOUR} = {hour} AND {ZONE} <= {zone})"
+    return pickups.selectExpr("*", f"({trains}) IS NOT TRUE AS is_test")
 
 
 def split_last_days(features: DataFrame, days: int = HOLDOUT_DAYS, hours: DataFrame | None = None) -> DataFrame:
     """Hold out the rows from ``cutoff``, the month's latest hour minus ``days``, onward.
 
-    The cutoff hour itself is test data, so seven days span 169 hours. The latest hour is looked up
-    in ``hours``, by default the features themselves.
+    The cutoff hour itself is test data, so seven days span 169 hours. The latest hours are looked
+    up once, in ``hours`` or by default in the features themselves.
     """
     source = features if hours is None else hours
-    cutoffs = source.groupBy(MONTH).agg(*named(cutoff=f"max({HOUR}) - INTERVAL {days:d} DAYS"))
-    return join_month_figures(features, cutoffs).selectExpr(*features.columns, "cutoff", f"{HOUR} >= cutoff AS is_test")
+    cutoffs = dict(source.groupBy(MONTH).agg(*named(cutoff=f"max({HOUR}) - INTERVAL {days:d} DAYS")).collect())
+    cutoff = f"CAST({month_value(cutoffs)} AS TIMESTAMP_NTZ)"
+    return features.selectExpr("*", f"{cutoff} AS cutoff", f"{HOUR} >= {cutoff} AS is_test")
 
 
 def last_feature_hours(pickups: DataFrame) -> DataFrame:

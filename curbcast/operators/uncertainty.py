@@ -16,7 +16,6 @@ from curbcast.functions.expressions import named
 from curbcast.operators.months import join_month_figures
 from curbcast.operators.predictions import drop_unscored
 from curbcast.operators.ranking import row_at_position
-from curbcast.sources.monthly import months_in
 
 
 def interval_coverage(predictions: DataFrame, percent: int = 90) -> DataFrame:
@@ -36,9 +35,10 @@ def interval_coverage(predictions: DataFrame, percent: int = 90) -> DataFrame:
     )
     banded = errors.selectExpr("*", "floor(64 * log1p(abs_err)) AS band")
     pooled = row_at_position(banded, "band", ["abs_err", ZONE, HOUR], f"least({position}, total)")
-    successors = small_table(errors.sparkSession, pairwise(months_in(errors)), f"{MONTH} STRING, next_month STRING")
-    calibrations = join_month_figures(pooled, successors).selectExpr(
-        f"{MONTH} AS calibration_month", f"next_month AS {MONTH}", "abs_err AS pooled_width"
+    calibrations = small_table(
+        errors.sparkSession,
+        [(month, earlier, pooled[earlier].abs_err) for earlier, month in pairwise(sorted(pooled))],
+        f"{MONTH} STRING, calibration_month STRING, pooled_width DOUBLE",
     )
     return (
         join_month_figures(errors, calibrations)

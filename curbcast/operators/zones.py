@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from curbcast.columns import LABELS, SERIES, ZONE
 from curbcast.functions.expressions import named
 from curbcast.functions.missing import label_or_null
+from curbcast.operators.skew import join_group_figures
 
 _LABEL_STRUCT = f"struct({', '.join(LABELS)})"
 
@@ -37,7 +38,7 @@ def distinct_zones(zones: DataFrame) -> DataFrame:
 def label_variants(zones: DataFrame) -> DataFrame:
     """The distinct rows with their zone's number of ``variants``; more than one multiplies a join."""
     rows = distinct_zones(zones)
-    return rows.join(rows.groupBy(ZONE).agg(*named(variants="count(*)")), ZONE)
+    return join_group_figures(rows, rows.groupBy(ZONE).agg(*named(variants="count(*)")), [ZONE])
 
 
 def initial_dictionary(zones: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.columns import HOUR, MONTH, ZONE
@@ -20,13 +18,9 @@ from curbcast.plans import layout
 from curbcast.sources import schemas
 from curbcast.sources.files import join
 from curbcast.sources.inputs import scan_as_stored, scan_zone_lookup
-from curbcast.sources.monthly import Months, only_months, write_stage_table
+from curbcast.sources.monthly import Months, Processed, only_months, write_stage_table
 from curbcast.sources.reports import scan_csv_report, write_documents, write_error_csv
 
-Processed = DataFrame | Sequence[str]
-
-_MEASURES = ("n", "mae", "rmse", "avg_pickups", "p95_pickups")
-
 
 def evaluate_predictions(
     spark: SparkSession, predictions_path: str, lookup_path: str, output: str, months: Months = None
@@ -39,39 +33,28 @@ def evaluate_predictions(
 
 def write_error_reports(predictions: DataFrame, zones: DataFrame, output: str, processed: Processed) -> DataFrame:
     """The evaluation stage: both CSV tables and the report drawn from them. Returns the zone table."""
+    spark = predictions.sparkSession
     by_zone, segments = concurrently(
-        predictions.sparkSession,
+        spark,
         [
-            lambda: write_zone_errors(predictions, zones, output, processed),
+            lambda: evaluation.ranked_zone_errors(predictions, zones),
             lambda: write_segment_errors(predictions, output, processed),
         ],
     )
-    overall = by_zone.groupBy(MONTH).agg(*named(n="sum(n)"), *pooled_mae_and_rmse())
-    names = (ZONE, "borough", "zone_name")
-    sections = [
-        Section("All zones", overall, ["n", "mae", "rmse"]),
-        Section("Largest errors", by_zone.where(f"mae_rank <= {evaluation.TOP_ZONES}"), [*names, *_MEASURES], "mae_rank"),
-        Section(
-            "Largest errors relative to demand",
-            evaluation.top_zones_by_relative_error(by_zone),
-            [*names, "n", "mae", "avg_pickups", "mae_perc_of_avg"],
-            "ratio_rank",
-        ),
-        Section(
-            "Hardest times of the week (day 0 is Monday)",
-            segments.where(f"mae_rank <= {evaluation.TOP_SEGMENTS}"),
-            ["day_of_week", "hour", "n", "mae", "rmse"],
-            "mae_rank",
-        ),
-    ]
-    write_documents(monthly_documents("Forecast errors", sections), join(output, layout.ERROR_REPORT), processed)
-    return by_zone
+    stored, _ = concurrently(
+        spark,
+        [
+            lambda: write_error_csv(by_zone, join(output, layout.ZONE_ERRORS), processed),
+            lambda: write_documents(_error_report(by_zone, segments), join(output, layout.ERROR_REPORT), processed),
+        ],
+    )
+    return stored
 
 
 def write_zone_errors(predictions: DataFrame, zones: DataFrame, output: str, processed: Processed) -> DataFrame:
     """Write each month's ranked zone errors as CSV."""
-    errors = evaluation.enrich_zone_errors(evaluation.errors_by_zone(predictions), zones)
-    return write_error_csv(evaluation.rank_errors(errors, ZONE), join(output, layout.ZONE_ERRORS), processed)
+    ranked = evaluation.ranked_zone_errors(predictions, zones)
+    return write_error_csv(ranked, join(output, layout.ZONE_ERRORS), processed)
 
 
 def write_segment_errors(predictions: DataFrame, output: str, processed: Processed) -> DataFrame:
@@ -117,3 +100,30 @@ def load_score_batches(spark: SparkSession, scores_path: str, output: str, month
     stored = write_stage_table(typed, join(output, layout.EXTERNAL_SCORES), accepted)
     loaded = stored.groupBy(MONTH).agg(*named(loaded_rows="count(*)"))
     return join_month_figures(small_table(spark, verdicts, checks.schema), loaded, how="left").fillna(0)
+
+
+def _error_report(by_zone: DataFrame, segments: DataFrame) -> DataFrame:
+    names = (ZONE, "borough", "zone_name")
+    overall = by_zone.groupBy(MONTH).agg(*named(n="sum(n)"), *pooled_mae_and_rmse())
+    sections = [
+        Section("All zones", overall, ["n", "mae", "rmse"]),
+        Section(
+            "Largest errors",
+            by_zone.where(f"mae_rank <= {evaluation.TOP_ZONES}"),
+            [*names, "n", "mae", "rmse", "avg_pickups", "p95_pickups"],
+            rank="mae_rank",
+        ),
+        Section(
+            "Largest errors relative to demand",
+            evaluation.top_zones_by_relative_error(by_zone),
+            [*names, "n", "mae", "avg_pickups", "mae_perc_of_avg"],
+            rank="ratio_rank",
+        ),
+        Section(
+            "Hardest times of the week (day 0 is Monday)",
+            segments.where(f"mae_rank <= {evaluation.TOP_SEGMENTS}"),
+            ["day_of_week", "hour", "n", "mae", "rmse"],
+            rank="mae_rank",
+        ),
+    ]
+    return monthly_documents("Forecast errors", sections)

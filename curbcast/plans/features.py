@@ -46,7 +46,7 @@ def append_features(spark: SparkSession, pickups_path: str, output: str, months:
             continue
         batch = only_months(pickups, [month])
         files.write_text(spark, join(notes, str(len(added))), month)
-        stored = table.read(matching=batch.select(ZONE).distinct())
+        stored = table.read(matching=batch.select(ZONE))
         table.upsert(changed_features(stored, batch, by=[ZONE]), version=len(added))
         added.append(month)
     return drop_warmup(table.read())

@@ -6,20 +6,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.functions.clock import time_literal
+from curbcast.functions.expressions import literal
 from curbcast.operators.demand import add_late_pickups, enrich_pickups, hourly_pickups, merge_outcomes
-from curbcast.operators.feed import assessed_messages, current_trips, typed_messages
+from curbcast.operators.feed import assessed_messages, current_trips, latest_messages, typed_messages
 from curbcast.operators.zones import normalize_zone_lookup
 from curbcast.plans import layout
 from curbcast.sources import schemas
 from curbcast.sources.files import join
 from curbcast.sources.inputs import scan_trip_feed, scan_zone_lookup
 from curbcast.sources.monthly import Months, months_in, only_months, scan_stage_table, write_stage_table
-from curbcast.sources.upserts import UpsertTable
+from curbcast.sources.upserts import GREATEST, SUM, UpsertTable
 
-_TRIP = (
-    "trip_id BIGINT, message_id BIGINT, batch_month STRING, zone_id BIGINT, pickup_time TIMESTAMP_NTZ, "
-    "dropoff_time TIMESTAMP_NTZ, trip_distance DOUBLE"
+_MESSAGE = (
+    "received_at TIMESTAMP_NTZ, message_id BIGINT, batch_month STRING, zone_id BIGINT, "
+    "pickup_time TIMESTAMP_NTZ, dropoff_time TIMESTAMP_NTZ, trip_distance DOUBLE"
 )
 
 
@@ -34,20 +34,23 @@ def load_corrections(
 ) -> DataFrame:
     """Upsert the messages received from ``since`` up to ``until`` into the table of current trips.
 
-    Messages first go into a log that holds each of them once, and the trips they touch are restated
-    from that log. So loads may overlap, repeat or come in any order.
+    Messages not seen before are appended to a log, and the trips table then catches up with that
+    log, version by version. So loads may overlap, repeat, come in any order or die half-way.
     """
     load = typed_messages(scan_trip_feed(spark, feed_path))
     if since:
-        load = load.where(f"received_at >= {time_literal(since)}")
+        load = load.where(f"received_at >= {literal(since)}")
     if until:
-        load = load.where(f"received_at < {time_literal(until)}")
-    log_schema = f"{_TRIP}, received_at TIMESTAMP_NTZ"
-    log = UpsertTable(spark, join(output, layout.MESSAGE_LOG), log_schema, ["trip_id", "message_id"])
-    trips = UpsertTable(spark, join(output, layout.CURRENT_TRIPS), f"{_TRIP}, versions BIGINT", ["trip_id"])
-    log.upsert(load.distinct())
-    trips.upsert(current_trips(log.read(matching=load.select("trip_id").distinct())))
-    return trips.read()
+        load = load.where(f"received_at < {literal(until)}")
+    log = UpsertTable(spark, join(output, layout.MESSAGE_LOG), f"trip_id BIGINT, {_MESSAGE}")
+    log.upsert(load.distinct().join(log.read(matching=load.select("message_id")), "message_id", "left_anti"))
+
+    schema = f"trip_id BIGINT, latest STRUCT<{_MESSAGE}>, versions BIGINT"
+    merge = {"latest": GREATEST, "versions": SUM}
+    trips = UpsertTable(spark, join(output, layout.CURRENT_TRIPS), schema, ["trip_id"], merge)
+    for version in range(trips.next_version(), log.next_version()):
+        trips.upsert(latest_messages(log.changes(version)), version)
+    return current_trips(trips.read())
 
 
 def merge_late_feed(spark: SparkSession, feed_path: str, output: str, lookup_path: str | None = None) -> DataFrame:
@@ -61,7 +64,7 @@ def merge_late_feed(spark: SparkSession, feed_path: str, output: str, lookup_pat
     path, schema = join(output, layout.PICKUPS), f"{schemas.PICKUPS}, late_pickups BIGINT"
     months = months_in(feed)
     stored = only_months(scan_stage_table(spark, path, schema), months)
-    merged = add_late_pickups(stored, hourly_pickups(current_trips(typed_messages(feed))))
+    merged = add_late_pickups(stored, hourly_pickups(current_trips(latest_messages(typed_messages(feed)))))
     if lookup_path:
         zones = normalize_zone_lookup(scan_zone_lookup(spark, lookup_path))
         merged = enrich_pickups(merged.drop("borough", "zone_name"), zones)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes stored at and below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one data file in ``folder``, if it has any."""
     system, location = _locate(spark, folder)
@@ -44,13 +51,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder in ``parent``. It alone is removed when the application ends."""
+    folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

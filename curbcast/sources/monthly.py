@@ -14,7 +14,9 @@ from curbcast.exceptions import MissingMonthError
 from curbcast.functions.expressions import quoted
 from curbcast.sources import files
 
+# The months that a job is asked for, all if None; and those it replaces, listed or as found in its input.
 Months = Sequence[str] | None
+Processed = Sequence[str] | DataFrame
 
 
 def months_in(rows: DataFrame) -> list[str]:
@@ -48,13 +50,12 @@ def scan_stage_table(
 
 
 def write_stage_table(
-    rows: DataFrame, path: str, processed: DataFrame | Sequence[str], file_format: str = "parquet", **options: str
+    rows: DataFrame, path: str, processed: Processed, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Replace the processed months of a table with ``rows``, and return them as stored.
 
-    ``processed`` is a list of months, or the input whose months they are. Spark's dynamic
-    overwrite replaces only months that receive rows, so a processed month that has lost all its
-    rows is then overwritten with an empty file.
+    Spark's dynamic overwrite replaces only months that receive rows, so a processed month that has
+    lost all its rows is then overwritten with an empty file.
     """
     spark = rows.sparkSession
     stored = _month_folders(spark, path)

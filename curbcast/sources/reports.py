@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbcast.columns import MONTH
 from curbcast.execution import small_table
 from curbcast.sources import files
-from curbcast.sources.monthly import Months, only_months, scan_stage_table, write_stage_table
+from curbcast.sources.monthly import Months, Processed, only_months, scan_stage_table, write_stage_table
 
 # Standard CSV quoting, with nothing trimmed and line breaks allowed inside labels.
 _CSV = {
@@ -24,14 +24,12 @@ _CSV = {
 }
 
 
-def write_csv_report(
-    rows: DataFrame, path: str, processed: DataFrame | Sequence[str], order: Sequence[str] = ()
-) -> DataFrame:
+def write_csv_report(rows: DataFrame, path: str, processed: Processed, order: Sequence[str] = ()) -> DataFrame:
     """Replace the processed months of a CSV report, at full precision, and return them as stored."""
     return write_stage_table(rows.sortWithinPartitions(MONTH, *order), path, processed, "csv", **_CSV)
 
 
-def write_error_csv(errors: DataFrame, path: str, processed: DataFrame | Sequence[str]) -> DataFrame:
+def write_error_csv(errors: DataFrame, path: str, processed: Processed) -> DataFrame:
     """Write a ranked error table, worst first."""
     return write_csv_report(errors, path, processed, order=["mae_rank"])
 
@@ -43,6 +41,6 @@ def scan_csv_report(spark: SparkSession, path: str, schema: str, months: Months
     return only_months(scan_stage_table(spark, path, schema, "csv", **_CSV), months)
 
 
-def write_documents(documents: DataFrame, path: str, processed: DataFrame | Sequence[str]) -> None:
+def write_documents(documents: DataFrame, path: str, processed: Processed) -> None:
     """Write each month's ``text`` as one file."""
     write_stage_table(documents.select(MONTH, "text"), path, processed, "text")

@@ -1,34 +1,50 @@
 """Upserts on plain Parquet.
 
-Each load writes just its changed rows, as one numbered version, and readers take every key's
-newest row. A version counts only once Spark has committed it, so a load that dies half-way is
-invisible and can be run again. Now and then a version holds the whole table, which keeps reads
-short; folders older than the last two such versions are no longer needed.
+Each load writes just its own rows, as one numbered version, and readers merge the versions of a
+key. A version counts only once Spark has committed it, so a load that dies half-way is invisible
+and can be run again. Once the changes rival the table in size they are merged into a snapshot,
+which keeps reads short; folders older than the last two snapshots are no longer needed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbcast.execution import small_table
 from curbcast.functions.expressions import named
 from curbcast.sources import files
 
+# How the versions of a key merge into one value of a column.
+NEWEST = "max_by({}, version)"
+OLDEST = "min_by({}, version)"
+SUM = "sum({})"
+GREATEST = "max({})"
+
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_MAX_LIVE_VERSIONS = 256
+
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A stored table with one current row per key."""
+    """A stored table with one current row per key; without keys, rows are simply appended.
+
+    A column takes its ``NEWEST`` value unless ``merge`` says otherwise. With ``SUM``, a load adds
+    to a stored count without having to read it.
+    """
 
     spark: SparkSession
     path: str
     schema: str
-    keys: Sequence[str]
-    compact_every: int = 16
+    keys: Sequence[str] = ()
+    merge: Mapping[str, str] = field(default_factory=dict)
+    compact_after: int = 16
+    prune_above_bytes: int = 256 << 20
 
     @cached_property
     def columns(self) -> list[str]:
@@ -37,55 +53,81 @@ class UpsertTable:
 
     def next_version(self) -> int:
         """The number that the next load gets; 0 for a new table."""
-        return max(self._committed(), default=-1) + 1
+        return max((version for version, _ in self._committed()), default=-1) + 1
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current before version ``before``.
 
-        ``matching`` holds values of some key columns. Other keys are left out before versions
-        are compared, which spares a small load most of the work.
+        ``matching`` holds the wanted values of some key columns. Other rows are left out before
+        versions are merged, and a large table is not even scanned outside the range of those values.
         """
         folders = self._live_folders(before)
         if not folders:
             return small_table(self.spark, [], self.schema)
         rows = self._scan(folders)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return (self._newest(rows) if len(folders) > 1 else rows).selectExpr(*self.columns)
+            if sum(self._sizes(folders)) > self.prune_above_bytes:
+                rows = _within_range(rows, matching)
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        return (self._merged(rows) if len(folders) > 1 else rows).selectExpr(*self.columns)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one load stored."""
+        return self.spark.read.schema(self.schema).parquet(self._folder(version, _CHANGES))
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> bool:
-        """Insert or replace rows, at most one per key. Repeating a committed version does nothing and gives False."""
+        """Store one load, with at most one row per key. Repeating a committed version does nothing and gives False."""
         upcoming = self.next_version()
         version = upcoming if version is None else version
         if version < upcoming:
             return False
-        folders = self._live_folders(version)
-        compact = len(folders) >= self.compact_every
-        if compact:
-            stamped = changes.selectExpr(*self.columns, f"{version}L AS version")
-            changes = self._newest(self._scan(folders).unionByName(stamped))
-        kind = "whole" if compact or not folders else "changes"
-        writer = changes.selectExpr(*self.columns).write.mode("overwrite")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(kind, version))
+        self._write(changes, self._folder(version, _CHANGES))
+        if version >= self.compact_after and self._is_worth_compacting():
+            self._write(self.read(), self._folder(version, _SNAPSHOT))
         return True
 
-    def _committed(self) -> dict[int, str]:
+    def _committed(self) -> list[tuple[int, str]]:
+        """Version and kind of all committed folders, in order; a snapshot follows the changes it includes."""
         markers = (name.split("/") for name in files.find(self.spark, self.path, "kind=*/version=*/_SUCCESS"))
-        return {int(version.removeprefix("version=")): kind.removeprefix("kind=") for kind, version, _ in markers}
+        return sorted((int(version.partition("=")[2]), kind.partition("=")[2]) for kind, version, _ in markers)
+
+    def _live_folders(self, before: int | None = None) -> list[str]:
+        """The latest snapshot and the changes after it."""
+        parts = [(version, kind) for version, kind in self._committed() if before is None or version < before]
+        first = max((index for index, (_, kind) in enumerate(parts) if kind == _SNAPSHOT), default=0)
+        return [self._folder(*part) for part in parts[first:]]
 
-    def _live_folders(self, before: int | None) -> list[str]:
-        kinds = {version: kind for version, kind in self._committed().items() if before is None or version < before}
-        first = max((version for version, kind in kinds.items() if kind == "whole"), default=0)
-        return [self._folder(kind, version) for version, kind in kinds.items() if version >= first]
+    def _is_worth_compacting(self) -> bool:
+        folders = self._live_folders()
+        if len(folders) <= self.compact_after:
+            return False
+        base, *changes = self._sizes(folders)
+        return 2 * sum(changes) >= base or len(folders) >= _MAX_LIVE_VERSIONS
 
-    def _folder(self, kind: str, version: int) -> str:
+    def _folder(self, version: int, kind: str) -> str:
         return files.join(self.path, f"kind={kind}", f"version={version}")
 
+    def _sizes(self, folders: list[str]) -> list[int]:
+        return [files.size(self.spark, folder) for folder in folders]
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.selectExpr(*self.columns).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, kind STRING, version BIGINT")
-        return reader.option("basePath", self.path).parquet(*folders).selectExpr(*self.columns, "version")
+        return reader.option("basePath", self.path).parquet(*folders)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = {name: f"max_by({name}, version)" for name in self.columns if name not in self.keys}
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows
+        values = {name: self.merge.get(name, NEWEST).format(name) for name in self.columns if name not in self.keys}
         return rows.groupBy(*self.keys).agg(*named(**values))
+
+
+def _within_range(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Filter each of ``wanted``'s columns by its least and greatest value, which Parquet statistics can serve."""
+    ranges = wanted.selectExpr(*(f"array(string(min({name})), string(max({name})))" for name in wanted.columns)).first()
+    for (name, kind), (least, greatest) in zip(wanted.dtypes, ranges, strict=True):
+        rows = rows.where(F.col(name).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind)))
+    return rows

@@ -40,7 +40,7 @@ class LagFeatures(StreamJob):
         return UpsertTable(self.spark, self.path("features"), self.schema, ZONE_HOUR)
 
     def _changes(self, counts: DataFrame, batch: int) -> DataFrame:
-        history = self._table().read(before=batch, matching=counts.select(*SERIES).distinct())
+        history = self._table().read(before=batch, matching=counts.select(*SERIES))
         return changed_features(history, counts)
 
     def _store(self, counts: DataFrame, batch: int) -> None:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from curbcast.execution import concurrently
 from curbcast.sources.files import join
 from curbcast.sources.upserts import UpsertTable
 
@@ -57,20 +59,15 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(inbox or self.inbox)
 
+    def store_together(self, batch: int, changes: Sequence[tuple[UpsertTable, DataFrame]]) -> None:
+        """Upsert one micro-batch into several tables at once. A repeat fills in whichever is missing."""
+        concurrently(self.spark, [partial(table.upsert, rows, batch) for table, rows in changes])
+
     def path(self, name: str) -> str:
         """A folder of this job's own."""
         return join(self.output, name)
 
 
-def store_updates(table: UpsertTable, updates: DataFrame, batch: int) -> None:
-    """Upsert the output of a stateful micro-batch.
-
-    A repeated batch that is already stored must still be computed, or Spark would not save its state.
-    """
-    if not table.upsert(updates, batch):
-        updates.write.format("noop").mode("overwrite").save()
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Defaults for the settings that a stream copies when it starts; the session's own choices win.
@@ -83,6 +80,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbcast.columns import HOUR, ZONE, ZONE_HOUR
-from curbcast.functions.errors import mae_and_rmse
+from curbcast.columns import HOUR, MONTH, ZONE
+from curbcast.functions.errors import row_errors
 from curbcast.functions.expressions import named
 from curbcast.operators import feed
-from curbcast.operators.predictions import drop_unscored, external_forecasts
+from curbcast.operators.predictions import drop_unscored, external_forecasts, new_matches
 from curbcast.sources import schemas
-from curbcast.sources.upserts import UpsertTable
-from curbcast.streaming.job import StreamJob, store_updates
+from curbcast.sources.upserts import GREATEST, SUM, UpsertTable
+from curbcast.streaming.job import StreamJob
+
+_ARRIVALS = "batch_month STRING, zone_id BIGINT, datetime_hour TIMESTAMP_NTZ, y_pred DOUBLE, pickups BIGINT"
 
 
 @dataclass
@@ -45,56 +46,69 @@ class LateArrivals(StreamJob):
 
     def _table(self) -> UpsertTable:
         schema = "datetime_hour TIMESTAMP_NTZ, messages BIGINT, late_messages BIGINT, max_delay_min DOUBLE"
-        return UpsertTable(self.spark, self.path("delays"), schema, [HOUR])
+        merge = {"messages": SUM, "late_messages": SUM, "max_delay_min": GREATEST}
+        return UpsertTable(self.spark, self.path("delays"), schema, [HOUR], merge)
 
     def _store(self, delays: DataFrame, batch: int) -> None:
-        table, fresh = self._table(), feed.delay_figures(delays, self.late_after_minutes)
-        store_updates(table, feed.add_delay_figures(table.read(before=batch), fresh), batch)
+        if not self._table().upsert(feed.delay_figures(delays, self.late_after_minutes), batch):
+            # A repeated batch must be computed even though it is stored, or Spark would not save its state.
+            delays.write.format("noop").mode("overwrite").save()
 
 
 @dataclass
 class ErrorMonitor(StreamJob):
-    """Track each zone's forecast error over sliding periods of wall-clock time."""
+    """Track each zone's forecast error over sliding periods of wall-clock time.
+
+    The table holds sums, to which each batch adds its own, so a period stays open to late rows for free.
+    """
 
     period_hours: int = 24
     slide_hours: int = 6
 
     def writer(self) -> DataStreamWriter:
-        period = F.window(HOUR, f"{self.period_hours} hours", f"{self.slide_hours} hours")
-        errors = (
-            drop_unscored(self.arrivals(schemas.PREDICTIONS))
-            .withColumn("period_start", period["start"])
-            .groupBy(ZONE, "period_start")
-            .agg(*named(n="count(*)"), *mae_and_rmse())
-        )
-        return errors.writeStream.outputMode("update").foreachBatch(partial(store_updates, self._table()))
+        errors = drop_unscored(self.arrivals(schemas.PREDICTIONS)).withColumns(row_errors())
+        return errors.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return self._table().read()
+        return self._table().read().selectExpr(ZONE, "period_start", "n", "abs_err / n AS mae", "sqrt(sq_err / n) AS rmse")
 
     def _table(self) -> UpsertTable:
-        schema = "zone_id BIGINT, period_start TIMESTAMP_NTZ, n BIGINT, mae DOUBLE, rmse DOUBLE"
-        return UpsertTable(self.spark, self.path("errors"), schema, [ZONE, "period_start"])
+        schema = "zone_id BIGINT, period_start TIMESTAMP_NTZ, n BIGINT, abs_err DOUBLE, sq_err DOUBLE"
+        merge = {"n": SUM, "abs_err": SUM, "sq_err": SUM}
+        return UpsertTable(self.spark, self.path("errors"), schema, [ZONE, "period_start"], merge)
+
+    def _store(self, errors: DataFrame, batch: int) -> None:
+        period = F.window(HOUR, f"{self.period_hours} hours", f"{self.slide_hours} hours")
+        sums = (
+            errors.withColumn("period_start", period["start"])
+            .groupBy(ZONE, "period_start")
+            .agg(*named(n="count(*)", abs_err="sum(abs_err)", sq_err="sum(sq_err)"))
+        )
+        self._table().upsert(sums, batch)
 
 
 @dataclass
 class ForecastMatching(StreamJob):
     """Match outside forecasts from ``inbox`` with counts from ``actuals_inbox``, whichever comes first.
 
-    Either may be any amount late, so the join keeps both sides in its state.
+    Either may be any amount late, so a stream-to-stream join could never drop its state. Past
+    arrivals are kept in a table instead, of which a batch reads only the hours that it mentions.
     """
 
     actuals_inbox: str
 
     def writer(self) -> DataStreamWriter:
-        forecasts = external_forecasts(self.arrivals(schemas.EXTERNAL_FORECASTS)).dropDuplicates()
+        forecasts = external_forecasts(self.arrivals(schemas.EXTERNAL_FORECASTS))
         actuals = self.arrivals(schemas.HOURLY_COUNTS, self.actuals_inbox)
-        matches = forecasts.join(actuals, list(ZONE_HOUR)).selectExpr("*", "abs(pickups - y_pred) AS abs_err")
-        return matches.writeStream.format("parquet").option("path", self.path("matches"))
+        return forecasts.unionByName(actuals, allowMissingColumns=True).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        schema = (
-            "batch_month STRING, zone_id BIGINT, datetime_hour TIMESTAMP_NTZ, y_pred DOUBLE, pickups BIGINT, "
-            "abs_err DOUBLE"
-        )
-        return self.spark.read.schema(schema).parquet(self.path("matches"))
+        return self._matches().read()
+
+    def _matches(self) -> UpsertTable:
+        return UpsertTable(self.spark, self.path("matches"), f"{_ARRIVALS}, abs_err DOUBLE")
+
+    def _store(self, arrivals: DataFrame, batch: int) -> None:
+        seen = UpsertTable(self.spark, self.path("arrivals"), _ARRIVALS)
+        earlier = seen.read(before=batch, matching=arrivals.select(MONTH, HOUR))
+        self.store_together(batch, [(seen, arrivals), (self._matches(), new_matches(arrivals, earlier))])

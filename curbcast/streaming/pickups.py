@@ -9,38 +9,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbcast.columns import HOUR, ZONE_HOUR
-from curbcast.execution import cached, concurrently
-from curbcast.functions.clock import time_literal
-from curbcast.functions.expressions import named
+from curbcast.functions.expressions import literal, named
 from curbcast.operators import feed
 from curbcast.operators.cleaning import standard_trips
 from curbcast.operators.demand import enrich_pickups, hourly_pickups
 from curbcast.operators.zones import normalize_zone_lookup
 from curbcast.sources import files, schemas
 from curbcast.sources.inputs import scan_zone_lookup
-from curbcast.sources.upserts import UpsertTable
-from curbcast.streaming.job import StreamJob, store_updates
+from curbcast.sources.upserts import OLDEST, SUM, UpsertTable
+from curbcast.streaming.job import StreamJob
 
 
 @dataclass
 class HourlyPickups(StreamJob):
-    """Keep the labelled pickups table current as trip files arrive, however late."""
+    """Keep the labelled pickups table current as trip files arrive, however late.
+
+    Each batch adds its own counts to the stored ones. No hour is ever final, so a streaming
+    aggregation would have to keep every zone-hour in its state; this keeps none.
+    """
 
     lookup_path: str
 
     def writer(self) -> DataStreamWriter:
-        counts = hourly_pickups(standard_trips(self.arrivals(schemas.TRIPS)))
-        return counts.writeStream.outputMode("update").foreachBatch(self._store)
+        return standard_trips(self.arrivals(schemas.TRIPS)).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         return self._table().read()
 
     def _table(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.path("pickups"), schemas.PICKUPS, ZONE_HOUR)
+        return UpsertTable(self.spark, self.path("pickups"), schemas.PICKUPS, ZONE_HOUR, {"pickups": SUM})
 
-    def _store(self, changed: DataFrame, batch: int) -> None:
-        zones = normalize_zone_lookup(scan_zone_lookup(changed.sparkSession, self.lookup_path))
-        store_updates(self._table(), enrich_pickups(changed, zones), batch)
+    def _store(self, trips: DataFrame, batch: int) -> None:
+        zones = normalize_zone_lookup(scan_zone_lookup(self.spark, self.lookup_path))
+        self._table().upsert(enrich_pickups(hourly_pickups(trips), zones), batch)
 
 
 @dataclass
@@ -58,16 +59,12 @@ class CorrectedPickups(StreamJob):
         return self._counts().read().where("pickups > 0")
 
     def _counts(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.path("pickups"), schemas.HOURLY_COUNTS, ZONE_HOUR)
+        return UpsertTable(self.spark, self.path("pickups"), schemas.HOURLY_COUNTS, ZONE_HOUR, {"pickups": SUM})
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:
-        trips, counts = UpsertTable(self.spark, self.path("trips"), feed.PLACEMENT, ["trip_id"]), self._counts()
-        known = trips.read(before=batch, matching=arrivals.select("trip_id").distinct())
-        with cached(feed.moved_trips(arrivals, known)) as moves:
-            changes = feed.count_changes(moves)
-            stored = counts.read(before=batch, matching=changes.select(*ZONE_HOUR))
-            totals = changes.unionByName(stored).groupBy(*ZONE_HOUR).agg(*named(pickups="sum(pickups)"))
-            concurrently(arrivals.sparkSession, [lambda: trips.upsert(moves, batch), lambda: counts.upsert(totals, batch)])
+        trips = UpsertTable(self.spark, self.path("trips"), feed.MOVES, ["trip_id"])
+        trips.upsert(feed.moved_trips(arrivals, trips.read(before=batch, matching=arrivals.select("trip_id"))), batch)
+        self._counts().upsert(feed.count_changes(trips.changes(batch)), batch)
 
 
 @dataclass
@@ -90,12 +87,10 @@ class ProvisionalPickups(StreamJob):
         batches = len(files.find(self.spark, self.path("clock"), "[0-9]*"))
         clock = self._clock_before(batches)
         closes = feed.closing_time(HOUR, self.allowance_minutes)
-        is_closed = f"{closes} <= {time_literal(clock)}"
+        is_closed = f"{closes} <= {literal(clock)}"
         late = (
-            self._diverted()
-            .read(before=batches)
-            .where("cell IS NOT NULL")
-            .selectExpr("cell.*", "trip_id")
+            self.diverted()
+            .where(f"{HOUR} IS NOT NULL")
             .groupBy(*ZONE_HOUR)
             .agg(*named(diverted_trips="count(DISTINCT trip_id)"))
         )
@@ -109,39 +104,29 @@ class ProvisionalPickups(StreamJob):
 
     def diverted(self) -> DataFrame:
         """The messages that came too late, with the zone-hour they name; none if they void their trip."""
-        return self._diverted().read().selectExpr("message_id", "trip_id", "received_at", "cell.*")
+        late = self._journal().read().where("NOT in_time")
+        return late.selectExpr("stamp.message_id", "trip_id", "stamp.received_at", "cell.*").distinct()
 
     def _counts(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.path("pickups"), f"{schemas.HOURLY_COUNTS}, first_count BIGINT", ZONE_HOUR)
+        schema, merge = f"{schemas.HOURLY_COUNTS}, first_count BIGINT", {"pickups": SUM, "first_count": OLDEST}
+        return UpsertTable(self.spark, self.path("pickups"), schema, ZONE_HOUR, merge)
 
-    def _diverted(self) -> UpsertTable:
-        schema = f"{feed.PLACEMENT}, received_at TIMESTAMP_NTZ, message_id BIGINT"
-        return UpsertTable(self.spark, self.path("diverted"), schema, ["message_id"])
+    def _journal(self) -> UpsertTable:
+        return UpsertTable(self.spark, self.path("journal"), feed.TRIAGED)
 
     def _clock_before(self, batch: int) -> datetime | None:
         text = files.read_text(self.spark, self.path(f"clock/{batch - 1}")) if batch else ""
         return datetime.fromisoformat(text) if text else None
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:
-        trips = UpsertTable(self.spark, self.path("trips"), feed.FREEZABLE_PLACEMENT, ["trip_id"])
-        counts, clock = self._counts(), self._clock_before(batch)
-        known = trips.read(before=batch, matching=arrivals.select("trip_id").distinct())
-        with cached(feed.triage_arrivals(arrivals, known, clock, self.allowance_minutes)) as triaged:
-            clock = triaged.selectExpr("max(arrival.time)").first()[0] or clock
-            moves = feed.accepted_moves(triaged)
-            changes = feed.count_changes(moves)
-            totals = (
-                changes.unionByName(counts.read(before=batch, matching=changes.select(*ZONE_HOUR)), True)
-                .groupBy(*ZONE_HOUR)
-                .agg(*named(pickups="sum(pickups)", first_count="coalesce(max(first_count), sum(pickups))"))
-            )
-            late = triaged.where("NOT in_time").selectExpr("*", "stamp.*")
-            concurrently(
-                arrivals.sparkSession,
-                [
-                    lambda: trips.upsert(moves, batch),
-                    lambda: counts.upsert(totals, batch),
-                    lambda: self._diverted().upsert(late, batch),
-                ],
-            )
+        trips = UpsertTable(self.spark, self.path("trips"), feed.FREEZABLE_MOVES, ["trip_id"])
+        journal, clock = self._journal(), self._clock_before(batch)
+        known = trips.read(before=batch, matching=arrivals.select("trip_id"))
+        journal.upsert(feed.triage_arrivals(arrivals, known, clock, self.allowance_minutes), batch)
+
+        triaged = journal.changes(batch)
+        moves = feed.accepted_moves(triaged)
+        changes = feed.count_changes(moves).selectExpr("*", "pickups AS first_count")
+        self.store_together(batch, [(trips, moves), (self._counts(), changes)])
+        clock = triaged.selectExpr("max(arrived_at)").first()[0] or clock
         files.write_text(self.spark, self.path(f"clock/{batch}"), clock.isoformat() if clock else "")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.execution import concurrently
-from curbcast.functions.clock import time_literal
+from curbcast.execution import concurrently, scratch_folder
+from curbcast.functions.expressions import literal
 from curbcast.sources import files
 from curbcast.streaming.job import StreamJob
 
@@ -28,28 +29,39 @@ def in_time_order(rows: DataFrame, time: str, deliveries: int = DELIVERIES) -> D
     moment = f"try_cast({time} AS TIMESTAMP_NTZ)"
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     ends = rows.agg(F.percentile_approx(F.expr(moment), shares, 100)).first()[0] or []
-    passed = [f"int({moment} > {time_literal(end)})" for end in ends[:-1]]
+    passed = [f"int({moment} > {literal(end)})" for end in ends[:-1]]
     return rows.selectExpr("*", f"coalesce({' + '.join(['0', *passed])}, 0) AS {DELIVERY}")
 
 
 def replay(job: StreamJob, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Deliver all rows of each table to its inbox, by their ``delivery``, and return the job's result.
 
-    The job is started for each delivery and stops after it, as it would under a scheduler, so every
-    delivery but the first resumes from the checkpoint.
+    The job runs while deliveries arrive, and takes each as a batch of its own. The last one arrives
+    while it is stopped, and is worked off by resuming from the checkpoint.
     """
     spark = job.spark
-    waiting = {inbox: f"{inbox.rstrip('/')}-waiting" for inbox in tables}
+    waiting = {inbox: files.join(scratch_folder(spark, "replay"), "waiting") for inbox in tables}
     writes = [partial(rows.write.parquet, waiting[inbox], partitionBy=DELIVERY) for inbox, rows in tables.items()]
     concurrently(spark, writes)
-    parts = {inbox: files.find(spark, folder, f"{DELIVERY}=*") for inbox, folder in waiting.items()}
-    numbers = {int(name.partition("=")[2]) for names in parts.values() for name in names}
-    for inbox in tables:
+    deliveries = defaultdict(list)
+    for inbox, folder in waiting.items():
         files.make_folder(spark, inbox)
-    for number in sorted(numbers or {0}):
-        name = f"{DELIVERY}={number}"
-        for inbox in tables:
-            if name in parts[inbox]:
-                files.rename(spark, files.join(waiting[inbox], name), files.join(inbox, f"replay-{number}"))
-        job.catch_up()
+        for name in files.find(spark, folder, f"{DELIVERY}=*"):
+            number = int(name.partition("=")[2])
+            deliveries[number].append((files.join(folder, name), files.join(inbox, f"replay-{number}")))
+
+    def deliver(number: int) -> None:
+        for source, target in deliveries[number]:
+            files.rename(spark, source, target)
+
+    *earlier, last = sorted(deliveries) or [0]
+    query = job.start(every="0 seconds")
+    try:
+        for number in earlier:
+            deliver(number)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    deliver(last)
+    job.catch_up()
     return job.result()

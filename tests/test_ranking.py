@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curbcast.operators import ranking
 from curbcast.operators.percentiles import aggregate_with_percentile
+from curbcast.operators.skew import join_group_figures
 from tests.support import session_settings, tuples
 
 SCHEMA = "batch_month STRING, id BIGINT, score DOUBLE"
@@ -62,11 +63,13 @@ def test_running_total_carries_across_tasks(table, rows):
     ("position", "index"),
     [("1", lambda n: 0), ("total", lambda n: n - 1), ("total * 3 DIV 4", lambda n: n * 3 // 4 - 1)],
 )
-def test_row_at_position(table, rows, position, index):
+@pytest.mark.parametrize("max_task_rows", [0, 10_000], ids=["many tasks", "one task"])
+def test_row_at_position(table, rows, position, index, max_task_rows):
     banded = table(rows, SCHEMA).selectExpr("*", "floor(score * 4) AS band")
-    found = ranking.row_at_position(banded, "band", ["score", "id"], position).drop("band")
+    found = ranking.row_at_position(banded, "band", ["score", "id"], position, max_task_rows)
     months = months_in_order(rows, lambda row: (row[2], row[1]))
-    assert tuples(found) == [month[index(len(month))] for month in months if index(len(month)) >= 0]
+    expected = [month[index(len(month))] for month in months if index(len(month)) >= 0]
+    assert [found[month][:3] for month in sorted(found)] == expected
 
 
 @pytest.mark.parametrize("max_values", [10, 100_000], ids=["ranked", "in memory"])
@@ -76,3 +79,12 @@ def test_both_percentile_methods_interpolate_exactly(table, rows, max_values):
     months = months_in_order(rows, lambda row: row[2])
     expected = [(month[0][0], len(month), pytest.approx(np.quantile([row[2] for row in month], 0.95))) for month in months]
     assert tuples(result) == expected
+
+
+def test_a_hot_group_is_joined_whole_and_spread_over_tasks(spark, table, rows):
+    scores = table(rows, SCHEMA)
+    sizes = scores.groupBy("batch_month").count()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_group_figures(scores, sizes, ["batch_month"], rows_per_salt=20)
+        assert tuples(joined) == tuples(scores.join(sizes, "batch_month"))
+        assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < len(rows) / 4

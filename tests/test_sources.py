@@ -12,9 +12,9 @@ from curbcast.execution import scratch_folder, shared_folder
 from curbcast.sources.inputs import scan_table, scan_zone_lookup
 from curbcast.sources.monthly import scan_stage_table, write_stage_table
 from curbcast.sources.reports import scan_csv_report, write_csv_report
-from curbcast.sources.upserts import UpsertTable
+from curbcast.sources.upserts import GREATEST, OLDEST, SUM, UpsertTable
 from tests.odd_tables import LABELS
-from tests.support import file_stamps, tuples
+from tests.support import at, executed_plan, file_stamps, tuples
 
 MONTHLY = "batch_month STRING, value BIGINT"
 KEYED = "key BIGINT, value STRING"
@@ -69,14 +69,36 @@ def test_the_zone_lookup_can_be_a_csv_file(spark, tmp_path):
 
 
 def test_upserts_keep_each_keys_newest_row_through_compactions(spark, table, output):
-    stored, history = UpsertTable(spark, output, KEYED, ["key"], compact_every=3), [{}]
+    stored, history = UpsertTable(spark, output, KEYED, ["key"], compact_after=3), [{}]
     for load in range(7):
         changes = {load: "new", load // 2: None if load % 2 else f"changed {load}"}
         stored.upsert(table(changes.items(), KEYED))
         history.append(history[-1] | changes)
     assert [dict(stored.read(before=version).collect()) for version in range(8)] == history
     assert tuples(stored.read(matching=table([(1,), (99,)], "key BIGINT"))) == [(1, None)]
-    assert len(list(Path(output).glob("kind=whole/*"))) > 1
+    assert len(list(Path(output).glob("kind=snapshot/*"))) == 2
+
+
+def test_columns_merge_by_their_own_rule_and_a_table_without_keys_appends(spark, table, output):
+    schema, merge = "key BIGINT, total BIGINT, peak BIGINT, first BIGINT", {"total": SUM, "peak": GREATEST, "first": OLDEST}
+    merged = UpsertTable(spark, f"{output}/merged", schema, ["key"], merge, compact_after=2)
+    appended = UpsertTable(spark, f"{output}/appended", schema, compact_after=2)
+    loads = [(1, value, value, value) for value in (2, 9, 4, 4)]
+    for load in loads:
+        merged.upsert(table([load], schema))
+        appended.upsert(table([load], schema))
+    assert tuples(merged.read()) == [(1, 19, 9, 2)]
+    assert tuples(appended.read()) == sorted(loads)
+
+
+def test_a_large_table_is_scanned_only_in_the_range_of_the_wanted_keys(spark, table, output):
+    schema = "hour TIMESTAMP_NTZ, value BIGINT"
+    stored = UpsertTable(spark, output, schema, ["hour"], prune_above_bytes=0)
+    stored.upsert(table([(at(hour), hour) for hour in range(9)], schema))
+    found = stored.read(matching=table([(at(3),), (at(5),), (at(5),)], "hour TIMESTAMP_NTZ"))
+    assert tuples(found, "value") == [(3,), (5,)]
+    assert "GreaterThanOrEqual(hour,2024-01-01T03:00)" in executed_plan(found)
+    assert stored.read(matching=table([], "hour TIMESTAMP_NTZ")).isEmpty()
 
 
 def test_an_uncommitted_version_is_invisible_and_a_committed_one_is_final(spark, table, output):
