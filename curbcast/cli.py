@@ -70,10 +70,12 @@ COMMANDS: dict[str, Callable] = {
     "train": training.train_models,
     "tune": training.tune_model,
     "fit-live-model": training.fit_live_model,
+    "next-hour": training.forecast_next_hour,
     "score-next": training.score_following_months,
     "explain": training.explain_holdout,
     "evaluate": evaluation.evaluate_predictions,
     "labelled-errors": evaluation.report_labelled_errors,
+    "evaluate-scores": evaluation.evaluate_scores,
     "load-scores": evaluation.load_score_batches,
     "dashboard-data": dashboard.load_dataset,
     "zone-chart": dashboard.load_zone_chart,

@@ -40,7 +40,6 @@ def autoregression_forecast(pickups: DataFrame, penalty: float = 1.0) -> DataFra
         .selectExpr("*", "(wy_u - vw_u * vy_u / vv_u) / (ww_u - vw_u * vw_u / vv_u) AS d")
         .selectExpr("*", "(vy_u - vw_u * d) / vv_u AS c")
         .selectExpr("*", "(uy - uv * c - uw * d) / uu AS b")
-        .selectExpr(
-            *ZONE_HOUR, "pickups", "mean_y + b * (lag_1 - mean_u) + c * (lag_2 - mean_v) + d * (lag_24 - mean_w) AS pred"
-        )
+        .selectExpr("*", "mean_y - b * mean_u - c * mean_v - d * mean_w AS a")
+        .selectExpr(*ZONE_HOUR, "pickups", "a + b * lag_1 + c * lag_2 + d * lag_24 AS pred")
     )

@@ -58,6 +58,5 @@ def cluster_zones(pickups: DataFrame, clusters: int = 4, restarts: int = 3, seed
         *named(cluster_id=f"min({ZONE})", mean=vector_to_array(Summarizer.mean(F.col("features"))))
     )
     squares = "zip_with(profile, mean, (own, usual) -> (own - usual) * (own - usual))"
-    return members.join(F.broadcast(means), "cluster").selectExpr(
-        ZONE, "total_pickups", "cluster_id", f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
-    )
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+    return members.join(F.broadcast(means), "cluster").selectExpr(ZONE, "total_pickups", "cluster_id", distance)

@@ -12,7 +12,9 @@ from curbcast.functions.clock import HOURS_PER_WEEK, hour_of_week
 from curbcast.functions.expressions import named
 from curbcast.operators.months import join_month_figures
 
-_LEVEL = "total / aggregate(cells, 0D, (exposure, cell) -> exposure + cell.n * factors[cell.hour_of_week]) AS zone_level"
+_LEVEL = (
+    "total / aggregate(cells, 0D, (exposure, cell) -> exposure + cell.n * factors[cell.hour_of_week]) AS zone_level"
+)
 
 
 def factor_model(pickups: DataFrame, iterations: int = 10) -> DataFrame:

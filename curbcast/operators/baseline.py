@@ -50,7 +50,10 @@ def join_zone_mean(rows: DataFrame, means: DataFrame, by: Sequence[str] = SERIES
 
 def fallback_prediction(rows: DataFrame) -> DataFrame:
     """Choose ``pred`` from ``slot_mean`` and ``zone_mean``, and name its ``source``."""
-    source = "CASE WHEN slot_mean IS NOT NULL THEN 'hour_of_week' WHEN zone_mean IS NOT NULL THEN 'zone_mean' ELSE 'none' END"
+    source = """CASE
+        WHEN slot_mean IS NOT NULL THEN 'hour_of_week'
+        WHEN zone_mean IS NOT NULL THEN 'zone_mean'
+        ELSE 'none' END"""
     return rows.selectExpr("*", "coalesce(slot_mean, zone_mean) AS pred", f"{source} AS source")
 
 

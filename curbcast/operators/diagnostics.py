@@ -21,7 +21,10 @@ from curbcast.operators.zones import with_labels
 def errors_by_area(predictions: DataFrame, zones: DataFrame) -> DataFrame:
     """Error and bias per borough, per service zone and over all zones. Positive bias forecasts too much."""
     areas = ("borough", "service_zone")
-    dimension = "CASE 0 WHEN grouping(borough) THEN 'borough' WHEN grouping(service_zone) THEN 'service_zone' ELSE 'all' END"
+    dimension = """CASE
+        WHEN grouping(borough) = 0 THEN 'borough'
+        WHEN grouping(service_zone) = 0 THEN 'service_zone'
+        ELSE 'all' END"""
     return (
         with_labels(_zone_totals(predictions), zones, areas)
         .groupingSets([[MONTH, "borough"], [MONTH, "service_zone"], [MONTH]], MONTH, *areas)

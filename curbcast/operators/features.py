@@ -113,16 +113,9 @@ def feature_retention(pickups: DataFrame) -> DataFrame:
 def upcoming_features(pickups: DataFrame) -> DataFrame:
     """Model inputs for the hour after each month's latest, for every series past the warm-up."""
     latest_rows = pickups.selectExpr(*SERIES, "pickups", f"row_number() OVER ({series_order()} DESC) AS age")
-    history = (
-        latest_rows.groupBy(*SERIES)
-        .agg(
-            *named(
-                **{f"lag_{k}": f"double(max(pickups) FILTER (WHERE age = {k}))" for k in LAGS},
-                **{f"roll_mean_{k}": f"if(count(*) >= {k}, avg(pickups) FILTER (WHERE age <= {k}), NULL)" for k in SPANS},
-            )
-        )
-        .transform(drop_warmup)
-    )
+    lags = {f"lag_{k}": f"double(max(pickups) FILTER (WHERE age = {k}))" for k in LAGS}
+    means = {f"roll_mean_{k}": f"if(count(*) >= {k}, avg(pickups) FILTER (WHERE age <= {k}), NULL)" for k in SPANS}
+    history = drop_warmup(latest_rows.groupBy(*SERIES).agg(*named(**lags, **means)))
     next_hours = pickups.groupBy(MONTH).agg(*named(datetime_hour=f"max({HOUR}) + INTERVAL 1 HOUR"))
     features = history_flags(calendar_features(join_month_figures(history, next_hours)))
     return features.selectExpr(*ZONE_HOUR, *DERIVED_COLUMNS)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE, ZONE_HOUR
-from curbcast.functions.clock import calendar_month, hour_number
+from curbcast.functions.clock import calendar_month, hour_number, trip_duration
 from curbcast.functions.expressions import named, quoted
-from curbcast.operators.cleaning import REJECTION_REASONS, rejection_reason, usable_trips, with_pickup_hour
+from curbcast.operators.cleaning import REJECTION_REASONS, TripLimits, rejection_reason, usable_trips, with_pickup_hour
 from curbcast.operators.features import LAGS, lag_features, series_order
 from curbcast.operators.months import join_month_figures, within_batch_month
 
+DURATION_LIMITS = (30, 60, 120, 240, 480, 1440)
 NEGLIGIBLE_CORRELATION = 1e-9
 
 
@@ -65,6 +68,23 @@ def rejection_reasons(trips: DataFrame) -> DataFrame:
     )
 
 
+def duration_limit_effects(trips: DataFrame, limits: Sequence[int] = DURATION_LIMITS) -> DataFrame:
+    """The trips and zone-hours that each month would keep under each upper limit on minutes.
+
+    A zone-hour is counted under all limits at once, so the trips are read and shuffled only once.
+    """
+    kept = ", ".join(f"{limit:d}, count_if(minutes < {limit:d})" for limit in limits)
+    return (
+        with_pickup_hour(usable_trips(trips, TripLimits(max_minutes=max(limits))))
+        .withColumn("minutes", trip_duration())
+        .groupBy(*ZONE_HOUR)
+        .agg(*named(kept=f"map({kept})"))
+        .selectExpr(MONTH, "explode(kept) AS (max_minutes, pickups)")
+        .groupBy(MONTH, "max_minutes")
+        .agg(*named(clean_rows="sum(pickups)", zone_hour_rows="count_if(pickups > 0)"))
+    )
+
+
 def stray_trips(trips: DataFrame) -> DataFrame:
     """Clean trips dated outside their batch, by the month they are dated in."""
     strays = trips.withColumn("pickup_month", calendar_month("pickup_time")).where(f"pickup_month != {MONTH}")
@@ -136,6 +156,29 @@ def series_gaps(pickups: DataFrame) -> DataFrame:
     )
 
 
+def outages(pickups: DataFrame, min_hours: int = 6, chance: float = 1e-6) -> DataFrame:
+    """Gaps too long to be quiet spells, which point to missing data and shift the lags after them.
+
+    A gap of at least ``min_hours`` counts if a zone whose hours are empty as often as its others
+    are, independently, would stay empty that long with a probability below ``chance``.
+    """
+    zone = f"OVER (PARTITION BY {', '.join(SERIES)})"
+    return (
+        within_batch_month(pickups)
+        .withColumn("hour_number", hour_number(HOUR))
+        .selectExpr(
+            *SERIES,
+            f"lag({HOUR}) OVER ({series_order()}) + INTERVAL 1 HOUR AS first_hour",
+            f"{HOUR} - INTERVAL 1 HOUR AS last_hour",
+            f"hour_number - lag(hour_number) OVER ({series_order()}) - 1 AS hours",
+            f"count(*) {zone} AS observed",
+            f"max(hour_number) {zone} - min(hour_number) {zone} + 1 AS span",
+        )
+        .selectExpr(*SERIES, "first_hour", "last_hour", "hours", "observed / (span - hours) AS usual_coverage")
+        .where(f"hours >= {min_hours:d} AND pow(1 - usual_coverage, hours) < {chance}D")
+    )
+
+
 def lag_correlations(pickups: DataFrame) -> DataFrame:
     """Each series' Pearson correlation with its own lags; null if either side is constant."""
     moments = ", ".join(

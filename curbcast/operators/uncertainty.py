@@ -29,7 +29,9 @@ def interval_coverage(predictions: DataFrame, percent: int = 90) -> DataFrame:
     position = f"(({percent:d} * (total + 1) + 99) DIV 100)"
     zone = f"PARTITION BY {MONTH}, {ZONE}"
     own = (
-        errors.selectExpr("*", f"row_number() OVER ({zone} ORDER BY abs_err) AS place", f"count(*) OVER ({zone}) AS total")
+        errors.selectExpr(
+            "*", f"row_number() OVER ({zone} ORDER BY abs_err) AS place", f"count(*) OVER ({zone}) AS total"
+        )
         .where(f"place = {position}")
         .selectExpr(f"{MONTH} AS calibration_month", ZONE, "abs_err AS own_width")
     )
@@ -43,7 +45,9 @@ def interval_coverage(predictions: DataFrame, percent: int = 90) -> DataFrame:
     return (
         join_month_figures(errors, calibrations)
         .join(own, ["calibration_month", ZONE], "left")
-        .selectExpr(*SERIES, "abs_err", "own_width IS NULL AS pooled", "coalesce(own_width, pooled_width) AS half_width")
+        .selectExpr(
+            *SERIES, "abs_err", "own_width IS NULL AS pooled", "coalesce(own_width, pooled_width) AS half_width"
+        )
         .groupBy(*SERIES, "pooled", "half_width")
         .agg(*named(n="count(*)", coverage="count_if(abs_err <= half_width) / count(*)"))
     )
@@ -103,6 +107,8 @@ def _resampler(resamples: int):
                     size += drawn.sum(axis=0)
                     total += np.einsum("i,ij->j", errors[start : start + rows_per_step], drawn)
         for month, (size, total) in sums.items():
-            yield pa.record_batch({MONTH: [month] * resamples, "resample": np.arange(resamples), "size": size, "total": total})
+            yield pa.record_batch(
+                {MONTH: [month] * resamples, "resample": np.arange(resamples), "size": size, "total": total}
+            )
 
     return resample_sums

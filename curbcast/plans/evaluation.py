@@ -25,7 +25,10 @@ from curbcast.sources.reports import scan_csv_report, write_documents, write_err
 def evaluate_predictions(
     spark: SparkSession, predictions_path: str, lookup_path: str, output: str, months: Months = None
 ) -> DataFrame:
-    """Rank zones and weekday-hour segments by forecast error, and write both tables and a report."""
+    """Rank zones and weekday-hour segments by forecast error, and write both tables and a report.
+
+    The predictions have one row per zone and hour; for files that do not, see :func:`evaluate_scores`.
+    """
     predictions = resolve_prediction_columns(scan_as_stored(spark, predictions_path, months))
     zones = normalize_zone_lookup(scan_zone_lookup(spark, lookup_path))
     return write_error_reports(predictions, zones, output, predictions)
@@ -87,6 +90,11 @@ def report_labelled_errors(spark: SparkSession, predictions_path: str, output: s
     return ranked
 
 
+def evaluate_scores(spark: SparkSession, scores_path: str, months: Months = None) -> DataFrame:
+    """Errors by zone of any score file, whatever its column names and however often it repeats an hour."""
+    return evaluation.score_errors_by_zone(resolve_prediction_columns(scan_as_stored(spark, scores_path, months)))
+
+
 def load_score_batches(spark: SparkSession, scores_path: str, output: str, months: Months = None) -> DataFrame:
     """Load outside scores with typed times, refusing whole any month that has an unreadable time.
 

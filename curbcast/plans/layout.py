@@ -8,6 +8,7 @@ CONTINUOUS_FEATURES = "continuous_features"
 BASELINE_PREDICTIONS = "baseline_predictions"
 PREDICTIONS = "predictions"
 NEXT_MONTH_PREDICTIONS = "next_month_predictions"
+NEXT_HOUR_PREDICTIONS = "next_hour_predictions"
 FEED_MESSAGES = "feed_messages"
 MESSAGE_LOG = "message_log"
 CURRENT_TRIPS = "current_trips"

@@ -47,7 +47,8 @@ WITH {sql.baseline_of("pickup_history")},
 overall AS (SELECT batch_month, {sql.ERRORS} FROM baseline GROUP BY ALL),
 by_zone AS (SELECT batch_month, zone_id, {sql.ERRORS} FROM baseline GROUP BY ALL)
 SELECT batch_month, zone_id,
-    (row_number() OVER (PARTITION BY batch_month ORDER BY round(by_zone.mae, 9) DESC NULLS LAST, zone_id))::INT AS mae_rank,
+    (row_number() OVER (PARTITION BY batch_month ORDER BY round(by_zone.mae, 9) DESC NULLS LAST, zone_id))::INT
+        AS mae_rank,
     by_zone.mae, overall.mae AS overall_mae, overall.rmse AS overall_rmse
 FROM by_zone JOIN overall USING (batch_month) QUALIFY mae_rank <= 10
 """

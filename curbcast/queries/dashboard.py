@@ -49,7 +49,8 @@ entries AS (
 SELECT batch_month,
     (row_number() OVER (PARTITION BY batch_month ORDER BY borough NULLS LAST, zone_name NULLS LAST, zone_id))::INT
         AS option_position,
-    zone_id, borough, zone_name, zone_id || ' — ' || coalesce(borough, 'nan') || ' — ' || coalesce(zone_name, 'nan') AS label
+    zone_id, borough, zone_name,
+    zone_id || ' — ' || coalesce(borough, 'nan') || ' — ' || coalesce(zone_name, 'nan') AS label
 FROM entries
 """
 
@@ -61,7 +62,8 @@ def dashboard_zone_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ZONE_CHART_SQL = f"""
 WITH {sql.FORECASTS}
-SELECT batch_month, zone_id, datetime_hour, unnest(['pickups', 'pred']) AS series, unnest([pickups::DOUBLE, pred]) AS value
+SELECT batch_month, zone_id, datetime_hour, unnest(['pickups', 'pred']) AS series,
+    unnest([pickups::DOUBLE, pred]) AS value
 FROM forecasts JOIN ({ZONE_OPTIONS_SQL}) USING (batch_month, zone_id) WHERE option_position = 1
 """
 
@@ -73,7 +75,8 @@ def zone_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ZONE_KPIS_SQL = f"""
 WITH {sql.FORECASTS}
-SELECT batch_month, zone_id, overall.mae AS overall_mae, overall.rmse AS overall_rmse, own.mae AS zone_mae, own.rmse AS zone_rmse
+SELECT batch_month, zone_id, overall.mae AS overall_mae, overall.rmse AS overall_rmse, own.mae AS zone_mae,
+    own.rmse AS zone_rmse
 FROM (SELECT batch_month, zone_id, {sql.ERRORS} FROM forecasts GROUP BY ALL) own
 JOIN (SELECT batch_month, {sql.ERRORS} FROM forecasts GROUP BY ALL) overall USING (batch_month)
 """

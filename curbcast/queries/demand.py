@@ -88,7 +88,8 @@ DENSE_GRID_SQL = f"""
 WITH {sql.HOURLY},
 own AS (SELECT * FROM hourly WHERE strftime(datetime_hour, '%Y-%m') = batch_month),
 grid AS (
-    SELECT batch_month, zone_id, unnest(range(first_day, first_day + INTERVAL 1 MONTH, INTERVAL 1 HOUR)) AS datetime_hour
+    SELECT batch_month, zone_id,
+        unnest(range(first_day, first_day + INTERVAL 1 MONTH, INTERVAL 1 HOUR)) AS datetime_hour
     FROM (SELECT DISTINCT batch_month, zone_id, date_trunc('month', datetime_hour)::TIMESTAMP AS first_day FROM own))
 SELECT grid.*, coalesce(pickups, 0) AS pickups FROM grid LEFT JOIN own USING (batch_month, zone_id, datetime_hour)
 """

@@ -53,8 +53,10 @@ def peak_hour_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 PEAK_ERRORS_SQL = f"""
 WITH {sql.SCORED},
 flagged AS (
-    SELECT *, ({sql.DAY_OF_WEEK} >= 5)::INT AS is_weekend, sum(abs(pickups - pred)) OVER (PARTITION BY batch_month) AS total,
-        (count(*) OVER (PARTITION BY batch_month, zone_id ORDER BY pickups RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    SELECT *, ({sql.DAY_OF_WEEK} >= 5)::INT AS is_weekend,
+        sum(abs(pickups - pred)) OVER (PARTITION BY batch_month) AS total,
+        (count(*) OVER (PARTITION BY batch_month, zone_id ORDER BY pickups
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
             >= 0.95 * count(*) OVER (PARTITION BY batch_month, zone_id))::INT AS is_peak
     FROM scored)
 SELECT batch_month, is_weekend, is_peak, count(*) AS n, {sql.ERRORS},
@@ -71,7 +73,8 @@ def worst_misses_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 WORST_MISSES_SQL = f"""
 WITH {sql.SCORED}
 SELECT batch_month, zone_id, datetime_hour,
-    (row_number() OVER (PARTITION BY batch_month, zone_id ORDER BY abs(pickups - pred) DESC, datetime_hour))::INT AS miss_rank,
+    (row_number() OVER (PARTITION BY batch_month, zone_id ORDER BY abs(pickups - pred) DESC, datetime_hour))::INT
+        AS miss_rank,
     pickups, pred, abs(pickups - pred) AS abs_err, pow(pickups - pred, 2) AS sq_err
 FROM scored QUALIFY miss_rank <= 3
 """
@@ -85,7 +88,8 @@ def compare_two_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MODEL_COMPARISON_SQL = f"""
 WITH {sql.SCORED}, {sql.OUTSIDE}
-SELECT batch_month, zone_id, count(*) AS n, avg(abs(pickups - pred)) AS model_mae, avg(abs(pickups - rival)) AS external_mae,
+SELECT batch_month, zone_id, count(*) AS n, avg(abs(pickups - pred)) AS model_mae,
+    avg(abs(pickups - rival)) AS external_mae,
     count(*) FILTER (abs(pickups - rival) < abs(pickups - pred)) AS external_wins
 FROM scored JOIN (SELECT batch_month, zone_id, datetime_hour, avg(y_pred) AS rival FROM outside GROUP BY ALL)
     USING (batch_month, zone_id, datetime_hour)
@@ -101,7 +105,8 @@ def forecast_skill_vs_naive(spark: SparkSession, data_dir: str) -> DataFrame:
 FORECAST_SKILL_SQL = """
 SELECT batch_month, zone_id, count(*) AS n, avg(abs(pickups - pred)) AS mae, avg(abs(pickups - naive)) AS naive_mae,
     mae / nullif(naive_mae, 0) AS scaled_error
-FROM (SELECT *, lag(pickups) OVER (PARTITION BY batch_month, zone_id ORDER BY datetime_hour) AS naive FROM model_predictions)
+FROM (SELECT *, lag(pickups) OVER (PARTITION BY batch_month, zone_id ORDER BY datetime_hour) AS naive
+    FROM model_predictions)
 WHERE naive IS NOT NULL AND NOT isnan(pred) GROUP BY batch_month, zone_id
 """
 
@@ -113,7 +118,8 @@ def zone_error_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ERROR_DRIFT_SQL = f"""
 WITH {sql.BY_ZONE}
-SELECT now.batch_month, now.zone_id, now.mae, now.avg_pickups, past.batch_month AS previous_month, past.mae AS previous_mae,
+SELECT now.batch_month, now.zone_id, now.mae, now.avg_pickups, past.batch_month AS previous_month,
+    past.mae AS previous_mae,
     past.avg_pickups AS previous_avg_pickups, now.mae / nullif(past.mae, 0) AS mae_ratio
 FROM by_zone now LEFT JOIN by_zone past ON past.zone_id = now.zone_id AND past.batch_month < now.batch_month
 QUALIFY row_number() OVER (PARTITION BY now.batch_month, now.zone_id ORDER BY past.batch_month DESC) = 1
@@ -127,7 +133,8 @@ def forecast_bias_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BIAS_RUNS_SQL = f"""
 WITH {sql.SCORED},
-directed AS (SELECT *, CASE WHEN pred > pickups THEN 'over' WHEN pred < pickups THEN 'under' END AS direction FROM scored),
+directed AS (SELECT *, CASE WHEN pred > pickups THEN 'over' WHEN pred < pickups THEN 'under' END AS direction
+    FROM scored),
 marked AS (
     SELECT *, (direction = lag(direction) OVER series
         AND datetime_hour = lag(datetime_hour) OVER series + INTERVAL 1 HOUR) IS NOT TRUE AS starts_run
@@ -148,10 +155,12 @@ _BAND = "list_sort(list(err))[least(ceil(9 * (count(*) + 1) / 10)::BIGINT, count
 INTERVAL_COVERAGE_SQL = f"""
 WITH {sql.SCORED},
 errors AS (
-    SELECT batch_month, zone_id, abs(pickups - pred) AS err, dense_rank() OVER (ORDER BY batch_month) AS turn FROM scored),
+    SELECT batch_month, zone_id, abs(pickups - pred) AS err, dense_rank() OVER (ORDER BY batch_month) AS turn
+        FROM scored),
 own AS (SELECT turn + 1 AS turn, zone_id, {_BAND} AS own_width FROM errors GROUP BY ALL HAVING count(*) >= 9),
 common AS (SELECT turn + 1 AS turn, {_BAND} AS common_width FROM errors GROUP BY ALL)
-SELECT batch_month, zone_id, own_width IS NULL AS pooled, coalesce(own_width, common_width) AS half_width, count(*) AS n,
+SELECT batch_month, zone_id, own_width IS NULL AS pooled, coalesce(own_width, common_width) AS half_width,
+    count(*) AS n,
     avg((err <= coalesce(own_width, common_width))::INT) AS coverage
 FROM errors JOIN common USING (turn) LEFT JOIN own USING (turn, zone_id) GROUP BY ALL
 """

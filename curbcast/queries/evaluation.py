@@ -39,7 +39,8 @@ def labelled_zone_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 LABELLED_ZONE_ERRORS_SQL = f"""
 WITH {sql.FORECASTS}
 SELECT *,
-    (row_number() OVER (PARTITION BY batch_month ORDER BY mae DESC NULLS LAST, zone_id, borough, zone_name))::INT AS mae_rank
+    (row_number() OVER (PARTITION BY batch_month ORDER BY mae DESC NULLS LAST, zone_id, borough, zone_name))::INT
+        AS mae_rank
 FROM (
     SELECT batch_month, zone_id, borough, zone_name, count(*) AS n, {sql.ERRORS}, {sql.DEMAND_LEVEL}
     FROM forecasts WHERE borough IS NOT NULL AND zone_name IS NOT NULL GROUP BY ALL)
@@ -108,7 +109,8 @@ WHERE avg_pickups != 0 AND isfinite(mae) QUALIFY ratio_rank <= 10
 
 def worst_time_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the outside scores' segment errors, read them back, and show each month's 15 worst."""
-    scores, output = _outside_scores(spark, data_dir), scratch_folder(spark, "worst-segments")
+    scores = resolve_prediction_columns(scan_as_stored(spark, tables.path(data_dir, "external_scores")))
+    output = scratch_folder(spark, "worst-segments")
     jobs.write_segment_errors(scores, output, scores)
     _, stored = jobs.scan_error_reports(spark, output)
     return evaluation.worst_segments(stored).selectExpr(MONTH, "day_of_week", "hour", "mae_rank", "n", "mae", "rmse")
@@ -138,7 +140,7 @@ FROM by_zone
 
 def evaluate_external_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors by zone of a score file with other column names, text times and incomplete rows."""
-    return evaluation.score_errors_by_zone(_outside_scores(spark, data_dir))
+    return jobs.evaluate_scores(spark, tables.path(data_dir, "external_scores"))
 
 
 OUTSIDE_ZONE_ERRORS_SQL = f"""
@@ -160,7 +162,3 @@ SELECT batch_month, count(*) AS row_count, count(*) FILTER (coalesce(datetime_ho
     bad_times = 0 AS accepted, if(accepted, row_count, 0) AS loaded_rows
 FROM external_scores GROUP BY batch_month
 """
-
-
-def _outside_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resolve_prediction_columns(scan_as_stored(spark, tables.path(data_dir, "external_scores")))

@@ -47,7 +47,8 @@ FEATURE_RETENTION_SQL = """
 SELECT batch_month, count(*) AS rows_before, count(*) FILTER (place > 24) AS rows_after,
     rows_after / rows_before AS share_kept, count(DISTINCT zone_id) AS zones_before,
     count(DISTINCT zone_id) FILTER (place > 24) AS zones_after, count(*) FILTER (place > 168) AS weekly_rows
-FROM (SELECT *, row_number() OVER (PARTITION BY batch_month, zone_id ORDER BY datetime_hour) AS place FROM pickup_history)
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_month, zone_id ORDER BY datetime_hour) AS place
+    FROM pickup_history)
 GROUP BY batch_month
 """
 

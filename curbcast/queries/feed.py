@@ -50,6 +50,7 @@ WITH {sql.HOURLY}, {sql.FEED_HOURLY},
 merged AS (
     SELECT batch_month, zone_id, datetime_hour, sum(pickups)::BIGINT AS pickups, sum(late)::BIGINT AS late_pickups
     FROM (SELECT *, 0 AS late FROM hourly UNION ALL SELECT *, pickups FROM feed_hourly) GROUP BY ALL)
-SELECT *, CASE WHEN late_pickups = 0 THEN 'kept' WHEN late_pickups = pickups THEN 'inserted' ELSE 'updated' END AS outcome
+SELECT *, CASE WHEN late_pickups = 0 THEN 'kept'
+    WHEN late_pickups = pickups THEN 'inserted' ELSE 'updated' END AS outcome
 FROM merged
 """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.columns import SERIES
+from curbcast.columns import SERIES, ZONE_HOUR
 from curbcast.execution import checkpoint, scratch_folder
 from curbcast.models import experiments
 from curbcast.models.autoregression import autoregression_forecast
@@ -51,6 +51,15 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.score_following_months(spark, history, output)
 
 
+def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coming hour's forecast for every zone with enough recent history, from a model of all months."""
+    history, output = tables.path(data_dir, "pickup_history"), scratch_folder(spark, "next-hour")
+    if training.fit_live_model(spark, history, output, settings=QUICK_FIT).isEmpty():
+        columns = [*ZONE_HOUR, "pickups AS last_pickups", "double(NULL) AS pred"]
+        return tables.history(spark, data_dir).selectExpr(*columns).limit(0)
+    return training.forecast_next_hour(spark, history, output)
+
+
 def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holdout forecast as a base value plus one contribution per model input."""
     output = scratch_folder(spark, "explanations")
@@ -109,7 +118,8 @@ factors_{now} AS MATERIALIZED (
     SELECT batch_month, hour_of_week, sum(pickups) / sum(zone_level) AS hour_factor
     FROM used JOIN levels_{now} USING (batch_month, zone_id) GROUP BY ALL)"""
 FACTOR_MODEL_SQL = f"""
-WITH used AS (SELECT batch_month, zone_id, {sql.HOUR_OF_WEEK} AS hour_of_week, pickups FROM pickup_history WHERE pickups > 0),
+WITH used AS (SELECT batch_month, zone_id, {sql.HOUR_OF_WEEK} AS hour_of_week, pickups FROM pickup_history
+    WHERE pickups > 0),
 factors_0 AS (SELECT DISTINCT batch_month, hour_of_week, 1::DOUBLE AS hour_factor FROM used),
 {",".join(_SCALING_STEP.format(now=step + 1, past=step) for step in range(10))}
 SELECT DISTINCT batch_month, zone_id, hour_of_week, zone_level, hour_factor, zone_level * hour_factor AS pred

@@ -61,6 +61,22 @@ FROM judged WHERE reason IS NOT NULL GROUP BY ALL
 """
 
 
+def duration_limit_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips and zone-hours each month would keep under other limits on a trip's duration."""
+    return quality.duration_limit_effects(tables.trips(spark, data_dir))
+
+
+DURATION_LIMITS_SQL = f"""
+WITH {sql.NAMED_TRIPS},
+candidates AS (
+    SELECT *, {sql.DURATION} AS minutes, unnest([30, 60, 120, 240, 480, 1440]) AS max_minutes FROM named_trips
+    WHERE zone_id IS NOT NULL AND minutes > 0 AND minutes < 1440 AND trip_distance > 0 AND NOT isnan(trip_distance))
+SELECT batch_month, max_minutes, count(*) FILTER (minutes < max_minutes) AS clean_rows,
+    count(DISTINCT (zone_id, datetime_hour)) FILTER (minutes < max_minutes) AS zone_hour_rows
+FROM candidates GROUP BY ALL
+"""
+
+
 def out_of_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips dated outside their monthly file; they enter the series and can move the holdout."""
     return quality.stray_trips(tables.trips(spark, data_dir))
@@ -120,6 +136,26 @@ FROM steps GROUP BY ALL
 """
 
 
+def zone_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches without any pickups that are too long for the zone to have been merely quiet."""
+    return quality.outages(tables.history(spark, data_dir))
+
+
+OUTAGES_SQL = f"""
+WITH {sql.IN_MONTH},
+spans AS (
+    SELECT batch_month, zone_id, count(*) AS observed,
+        date_diff('hour', min(datetime_hour), max(datetime_hour)) + 1 AS span
+    FROM in_month GROUP BY ALL),
+gaps AS (
+    SELECT batch_month, zone_id, datetime_hour + INTERVAL 1 HOUR AS first_hour,
+        lead(datetime_hour) OVER series - INTERVAL 1 HOUR AS last_hour
+    FROM in_month WINDOW series AS (PARTITION BY batch_month, zone_id ORDER BY datetime_hour))
+SELECT gaps.*, date_diff('hour', first_hour, last_hour) + 1 AS hours, observed / (span - hours) AS usual_coverage
+FROM gaps JOIN spans USING (batch_month, zone_id) WHERE hours >= 6 AND pow(1 - usual_coverage, hours) < 1e-6
+"""
+
+
 def lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each zone's demand follows each of the model's four lags."""
     return quality.lag_correlations(tables.history(spark, data_dir))
@@ -127,7 +163,8 @@ def lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LAG_CORRELATIONS_SQL = """
 WITH paired AS (
-    SELECT *, lag(pickups, lag_rows) OVER (PARTITION BY batch_month, zone_id, lag_rows ORDER BY datetime_hour) AS earlier
+    SELECT *,
+        lag(pickups, lag_rows) OVER (PARTITION BY batch_month, zone_id, lag_rows ORDER BY datetime_hour) AS earlier
     FROM (SELECT *, unnest([1, 2, 24, 168]) AS lag_rows FROM pickup_history))
 SELECT batch_month, zone_id, lag_rows, count(*) AS pairs,
     CASE WHEN min(pickups) = max(pickups) OR min(earlier) = max(earlier) THEN NULL

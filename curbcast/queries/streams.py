@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a whole stored table in several deliveries with a restart between them."""
+"""The streaming jobs, each fed a whole stored table in several deliveries with a stop and a restart."""
 
 from __future__ import annotations
 
@@ -85,7 +85,8 @@ BASELINE_SCORES_SQL = f"""
 WITH counts AS (
     SELECT *, {sql.HOUR_OF_WEEK} AS slot, batch_month = min(batch_month) OVER () AS fitted FROM pickup_history)
 SELECT batch_month, zone_id, datetime_hour, pickups, coalesce(by_slot, by_zone) AS pred,
-    CASE WHEN by_slot IS NOT NULL THEN 'hour_of_week' WHEN by_zone IS NOT NULL THEN 'zone_mean' ELSE 'none' END AS source,
+    CASE WHEN by_slot IS NOT NULL THEN 'hour_of_week'
+        WHEN by_zone IS NOT NULL THEN 'zone_mean' ELSE 'none' END AS source,
     abs(pickups - pred) AS abs_err
 FROM counts
 LEFT JOIN (SELECT zone_id, slot, avg(pickups) AS by_slot FROM counts WHERE fitted GROUP BY ALL) USING (zone_id, slot)
@@ -103,7 +104,8 @@ def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SLIDING_ERRORS_SQL = f"""
 WITH {sql.SCORED}
-SELECT zone_id, time_bucket(INTERVAL 6 HOUR, datetime_hour) - to_hours(back) AS period_start, count(*) AS n, {sql.ERRORS}
+SELECT zone_id, time_bucket(INTERVAL 6 HOUR, datetime_hour) - to_hours(back) AS period_start, count(*) AS n,
+    {sql.ERRORS}
 FROM (SELECT *, unnest([0, 6, 12, 18]) AS back FROM scored) GROUP BY ALL
 """
 
@@ -132,7 +134,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_live_model(spark, tables.path(data_dir, "pickup_history"), output, months[:-1], QUICK_FIT)
     if not has_model(spark, job.model_path):
         return job.result()
-    return replay(job, {inbox: by_day_of_month(only_months(history, months[-1:]), HOUR)})
+    return replay(job, {inbox: in_time_order(only_months(history, months[-1:]), HOUR)})
 
 
 def _folders(spark: SparkSession) -> tuple[str, str]:

@@ -25,7 +25,8 @@ WITH matched AS (
     FROM zone_csv_lines
     WHERE line_text != '' AND lower(split_part(line_text, ',', 1)) NOT IN ('locationid', '"locationid"')),
 unquoted AS (
-    SELECT *, [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field) FOR field IN [raw.a, raw.b, raw.c, raw.d]] AS fields
+    SELECT *, [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field) FOR field IN [raw.a, raw.b, raw.c, raw.d]]
+        AS fields
     FROM matched),
 judged AS (
     SELECT line_id, fields, CASE WHEN NOT well_formed THEN 'bad_fields'

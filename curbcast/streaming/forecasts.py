@@ -25,7 +25,7 @@ class LagFeatures(StreamJob):
     """Keep every series' lags and rolling means current.
 
     The stored table is the series' history as well. A count that comes late takes its place in
-    time order, and the rows after it are restated.
+    time order, a second count for an hour adds to the first, and the rows after it are restated.
     """
 
     schema = _FEATURE_ROWS

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -37,11 +37,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored table as it is now."""
 
+    def default_settings(self) -> dict[str, str]:
+        """Spark settings that suit this job; the session's own choices win."""
+        return {}
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as '1 minute', or just until the inbox is worked off."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
-        with _state_defaults(self.spark):
+        with _session_defaults(self.spark, self.default_settings()):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -69,20 +73,8 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Defaults for the settings that a stream copies when it starts; the session's own choices win.
-
-    No row may be dropped for lateness, so state is kept, and belongs on disk rather than on the
-    heap. Its partitions are never coalesced, so their number follows the cluster's size.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``defaults`` that the session leaves unset, just long enough for a stream to copy them."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:

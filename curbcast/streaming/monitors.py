@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbcast.columns import HOUR, MONTH, ZONE
+from curbcast.execution import is_local
 from curbcast.functions.errors import row_errors
 from curbcast.functions.expressions import named
 from curbcast.operators import feed
@@ -31,6 +32,18 @@ class LateArrivals(StreamJob):
 
     late_after_minutes: float = feed.LATE_AFTER_MINUTES
 
+    def default_settings(self) -> dict[str, str]:
+        """A message may be redelivered at any time, so the state keeps all ids and belongs on disk."""
+        store = "spark.sql.streaming.stateStore"
+        settings = {
+            f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+            f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+        }
+        if is_local(self.spark):
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        return settings
+
     def writer(self) -> DataStreamWriter:
         delays = feed.message_delays(feed.typed_messages(self.arrivals(schemas.TRIP_FEED)))
         first_deliveries = (
@@ -70,7 +83,9 @@ class ErrorMonitor(StreamJob):
         return errors.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return self._table().read().selectExpr(ZONE, "period_start", "n", "abs_err / n AS mae", "sqrt(sq_err / n) AS rmse")
+        return self._table().read().selectExpr(
+            ZONE, "period_start", "n", "abs_err / n AS mae", "sqrt(sq_err / n) AS rmse"
+        )
 
     def _table(self) -> UpsertTable:
         schema = "zone_id BIGINT, period_start TIMESTAMP_NTZ, n BIGINT, abs_err DOUBLE, sq_err DOUBLE"

@@ -99,7 +99,9 @@ class ProvisionalPickups(StreamJob):
             .read(before=batches)
             .join(late, list(ZONE_HOUR), "full")
             .fillna(0)
-            .selectExpr(*ZONE_HOUR, f"if({is_closed}, 'closed', 'open') AS status", "first_count", "pickups", "diverted_trips")
+            .selectExpr(
+                *ZONE_HOUR, f"if({is_closed}, 'closed', 'open') AS status", "first_count", "pickups", "diverted_trips"
+            )
         )
 
     def diverted(self) -> DataFrame:

@@ -12,6 +12,10 @@ from tests import odd_tables
 from tests.support import data_folder
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="the data set below TEST_DATA_DIR to test on")
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A local session in a time zone with daylight saving, on which no result may depend."""
@@ -38,9 +42,9 @@ def output(tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def sample_dir(request):
     """The supplied sample tables."""
-    return data_folder("sf0.01")
+    return data_folder(request.config.getoption("--sample", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

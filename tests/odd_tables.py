@@ -95,12 +95,18 @@ def write(folder: Path, empty: bool = False) -> str:
     contents = {
         "trips": (_trips(random), f"{schemas.TRIPS}, passenger_count INT, fare_amount DOUBLE"),
         "trip_feed": (_feed(random), schemas.TRIP_FEED),
-        "zone_lookup": ([(zone, *_labels(random, 3)) for zone in (-7, HUGE_ZONE, 99, *range(2, 30))], schemas.ZONE_LOOKUP),
+        "zone_lookup": (
+            [(zone, *_labels(random, 3)) for zone in (-7, HUGE_ZONE, 99, *range(2, 30))],
+            schemas.ZONE_LOOKUP,
+        ),
         "zone_csv_lines": ([(n, "draft.csv", line) for n, line in enumerate(CSV_LINES)], schemas.ZONE_CSV_LINES),
         "zone_revisions": (_revisions(random), schemas.ZONE_REVISIONS),
         "pickup_history": (_history(random), schemas.PICKUPS),
         "model_predictions": (predictions, schemas.PREDICTIONS),
-        "external_scores": (_scores(random, predictions), f"{schemas.EXTERNAL_FORECASTS}, y_true DOUBLE, prediction DOUBLE"),
+        "external_scores": (
+            _scores(random, predictions),
+            f"{schemas.EXTERNAL_FORECASTS}, y_true DOUBLE, prediction DOUBLE",
+        ),
     }
     for name, (rows, schema) in contents.items():
         random.shuffle(rows)
@@ -123,7 +129,9 @@ def _trips(random: Random) -> list[tuple]:
     for _ in range(2500):
         times = [None if random.random() < 0.03 else time for time in _ride(random)]
         zone, month = random.choice((*ZONES, None)), random.choice(("2024-02", "2024-03"))
-        rows.append((*times, zone, random.choice(DISTANCES), month, random.choice((1, None)), random.choice((9.5, NAN, None))))
+        rows.append(
+            (*times, zone, random.choice(DISTANCES), month, random.choice((1, None)), random.choice((9.5, NAN, None)))
+        )
     noon = datetime(2024, 5, 1, 12)
     rows += rows[:200] + [(*row[:-1], None) for row in rows[:100]]
     rows.append((noon, noon, 1, 1.0, "2024-04", 1, 5.0))
@@ -161,7 +169,7 @@ def _history(random: Random) -> list[tuple]:
     for month, start, hours in (("2023-11", datetime(2023, 11, 1), 720), ("2024-03", datetime(2024, 3, 1), 744)):
         for zone, density in densities.items():
             for hour in (-500_000, -1, *range(hours + 1)):
-                if random.random() < density:
+                if random.random() < density and not 300 <= hour < 315:
                     pickups = round((zone % 5 + 1) * ((hour + zone) % 24 + 1) * random.choice((0, 1, 1, 1, 1, 1.2, 5)))
                     rows.append((month, zone, start + timedelta(hours=hour), pickups, *_labels(random, 2)))
         rows += [(month, 4, start + timedelta(hours=hour), 3, None, None) for hour in range(0, hours, 5)]
@@ -172,7 +180,11 @@ def _history(random: Random) -> list[tuple]:
 
 def _predictions(random: Random) -> list[tuple]:
     rows = []
-    for month, start in (("2023-11", datetime(2023, 11, 3)), ("2024-03", datetime(2024, 3, 8)), ("2024-04", datetime(1969, 12, 30))):
+    for month, start in (
+        ("2023-11", datetime(2023, 11, 3)),
+        ("2024-03", datetime(2024, 3, 8)),
+        ("2024-04", datetime(1969, 12, 30)),
+    ):
         for zone in (*dict.fromkeys(ZONES), *range(10, 30)):
             labels, density, lean = _labels(random, 2), random.choice((1, 0.3, 0.04)), random.choice((-3, 0, 3))
             for hour in range(100):
@@ -180,7 +192,9 @@ def _predictions(random: Random) -> list[tuple]:
                     pickups = 0 if zone in (4, 11) else random.randrange(40)
                     pred = random.choice([pickups + lean + random.randrange(-16, 17) / 8] * 30 + [pickups, None, NAN])
                     names = _labels(random, 2) if hour > 95 else labels
-                    rows.append((month, zone, *names, start + timedelta(hours=hour), pickups, None if zone == 5 else pred))
+                    rows.append(
+                        (month, zone, *names, start + timedelta(hours=hour), pickups, None if zone == 5 else pred)
+                    )
         rows += [(month, zone, "Twin", "Twin", start, 8, 7.875) for zone in (31, 30)]
     return [*rows, ("2023-12", 1, "Quay", "Quay", datetime(2023, 12, 1), 5, NAN)]
 

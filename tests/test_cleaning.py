@@ -44,12 +44,19 @@ def test_clean_and_rejected_rows_together_are_the_input(raw):
     times = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
     assert tuples(clean, *times, "zone_id", "trip_distance") == sorted(CLEAN)
     assert rejected.columns == [*raw.columns, "reason"]
-    assert sorted(tuples(rejected, *times, "reason"), key=str) == sorted(((*row[:2], row[4]) for row in REJECTED), key=str)
+    assert sorted(tuples(rejected, *times, "reason"), key=str) == sorted(
+        ((*row[:2], row[4]) for row in REJECTED), key=str
+    )
 
 
 @pytest.mark.parametrize(
     ("limits", "kept"),
-    [(TripLimits(), 7), (TripLimits(max_minutes=15), 3), (TripLimits(min_minutes=10), 4), (TripLimits(min_miles=1.5), 2)],
+    [
+        (TripLimits(), 7),
+        (TripLimits(max_minutes=15), 3),
+        (TripLimits(min_minutes=10), 4),
+        (TripLimits(min_miles=1.5), 2),
+    ],
 )
 def test_filter_and_flag_apply_the_same_strict_limits(raw, limits, kept):
     trips = standard_trips(raw)

@@ -24,7 +24,9 @@ def test_every_command_explains_itself(command, capsys):
 
 def test_a_run_takes_months_and_settings(sample_dir, output, capsys):
     inputs = ["--trips", path(sample_dir, "trips"), "--lookup", path(sample_dir, "zone_lookup")]
-    assert main(["run", *inputs, "--output", output, "--months", "2024-02", "--trees", "2", "--max-minutes", "90.5"]) == 0
+    assert main(
+        ["run", *inputs, "--output", output, "--months", "2024-02", "--trees", "2", "--max-minutes", "90.5"]
+    ) == 0
     assert "mae_rank" in capsys.readouterr().out
     for table in (layout.PICKUPS, layout.FEATURES, layout.PREDICTIONS, layout.ZONE_ERRORS, layout.SEGMENT_ERRORS):
         assert [folder.name for folder in Path(output, table).glob("batch_month=*")] == ["batch_month=2024-02"]
@@ -33,7 +35,9 @@ def test_a_run_takes_months_and_settings(sample_dir, output, capsys):
 
 
 def test_bad_input_ends_with_a_message(sample_dir, output, capsys):
-    assert main(["features", "--pickups", path(sample_dir, "pickup_history"), "--output", output, "--months", "1999-01"]) == 1
+    assert main(
+        ["features", "--pickups", path(sample_dir, "pickup_history"), "--output", output, "--months", "1999-01"]
+    ) == 1
     assert "no rows for 1999-01" in capsys.readouterr().err
 
 

@@ -38,7 +38,8 @@ def test_zone_percentiles(spark, data_dir):
 
 
 def test_trip_percentiles(spark, data_dir):
-    statement = f"""WITH {sql.NAMED_TRIPS} SELECT *, {sql.DURATION} AS duration, trip_distance AS distance FROM named_trips
+    statement = f"""WITH {sql.NAMED_TRIPS} SELECT *, {sql.DURATION} AS duration, trip_distance AS distance
+        FROM named_trips
         WHERE duration IS NOT NULL AND zone_id IS NOT NULL AND NOT isnan(trip_distance)"""
     trips = run_sql(data_dir, statement).to_pandas().groupby(["batch_month", "zone_id"])
     estimates = demand.approx_trip_percentiles(spark, data_dir).collect()
@@ -46,7 +47,9 @@ def test_trip_percentiles(spark, data_dir):
     for row in estimates:
         for measure in ("duration", "distance"):
             for percent in (50, 99):
-                assert_near_quantile(row[f"{measure}_p{percent}"], trips.get_group(row[:2])[measure], percent / 100, 0.001)
+                assert_near_quantile(
+                    row[f"{measure}_p{percent}"], trips.get_group(row[:2])[measure], percent / 100, 0.001
+                )
 
 
 def test_trip_percentiles_of_a_hot_zone_merged_from_many_tasks(crowded_trips):
@@ -90,7 +93,12 @@ def test_busiest_zones_among_more_zones_than_counters(crowded_trips):
 
 def test_busiest_zones(spark, data_dir):
     clean = spark.createDataFrame(run_sql(data_dir, f"WITH {sql.CLEAN} SELECT batch_month, zone_id FROM clean"))
-    trips = clean.selectExpr("*", "TIMESTAMP_NTZ '2024-01-01' AS pickup_time", "pickup_time + INTERVAL 1 HOUR AS dropoff_time", "1D AS trip_distance")
+    trips = clean.selectExpr(
+        "*",
+        "TIMESTAMP_NTZ '2024-01-01' AS pickup_time",
+        "pickup_time + INTERVAL 1 HOUR AS dropoff_time",
+        "1D AS trip_distance",
+    )
     assert_busiest_zones(trips)
     assert_same_rows(demand.approx_busiest_zones(spark, data_dir), sketches.busiest_zones(trips))
 

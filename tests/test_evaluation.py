@@ -32,7 +32,12 @@ def test_errors_overall_and_by_zone(predictions, table):
 
 def test_the_labelled_report_groups_by_the_labels_it_finds(predictions):
     plain = evaluation.errors_by_labelled_zone(predictions)
-    assert tuples(plain, "zone_id", "n", "mae", "mae_rank") == [(1, 2, 3.5, 1), (2, 1, 1, 2), (3, 1, 0, 3), (4, 2, None, 4)]
+    assert tuples(plain, "zone_id", "n", "mae", "mae_rank") == [
+        (1, 2, 3.5, 1),
+        (2, 1, 1, 2),
+        (3, 1, 0, 3),
+        (4, 2, None, 4),
+    ]
     named = evaluation.errors_by_labelled_zone(predictions.selectExpr("*", "nullif(string(pickups), '0') AS zone_name"))
     assert tuples(named, "zone_id", "zone_name", "mae_rank") == [(1, "10", 2), (1, "20", 1), (4, "5", 3), (4, "7", 4)]
 
@@ -42,7 +47,9 @@ def test_the_labelled_report_groups_by_the_labels_it_finds(predictions):
 )
 def test_other_column_names_give_the_same_errors(predictions, names):
     resolved = resolve_prediction_columns(predictions.toDF("batch_month", *names))
-    assert tuples(evaluation.score_errors_by_zone(resolved)) == [(*row, 0) for row in tuples(evaluation.errors_by_zone(predictions))]
+    assert tuples(evaluation.score_errors_by_zone(resolved)) == [
+        (*row, 0) for row in tuples(evaluation.errors_by_zone(predictions))
+    ]
     assert evaluation.errors_by_hour(resolved).isEmpty()
 
 
@@ -53,7 +60,11 @@ def test_the_first_name_wins_even_if_its_column_is_empty(predictions):
 
 @pytest.mark.parametrize(
     ("column", "accepted"),
-    [("zone_id", "zone_id, pulocationid"), ("pickups", "pickups, y_true, actual, target"), ("pred", "pred, y_pred, prediction")],
+    [
+        ("zone_id", "zone_id, pulocationid"),
+        ("pickups", "pickups, y_true, actual, target"),
+        ("pred", "pred, y_pred, prediction"),
+    ],
 )
 def test_an_unbound_column_names_the_accepted_names(predictions, column, accepted):
     with pytest.raises(MissingColumnError, match=accepted):
@@ -69,7 +80,12 @@ def test_all_absent_columns_are_named(predictions):
 
 def test_the_dashboard_refuses_an_unreadable_time_but_not_a_missing_one(predictions):
     def times(text):
-        return set(tuples(dashboard.checked_predictions(predictions.selectExpr("*", f"'{text}' AS datetime_hour")), "datetime_hour"))
+        return set(
+            tuples(
+                dashboard.checked_predictions(predictions.selectExpr("*", f"'{text}' AS datetime_hour")),
+                "datetime_hour",
+            )
+        )
 
     assert times("2024-01-01T03:00:00") == {(at(3),)}
     assert times("") == {(None,)}

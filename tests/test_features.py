@@ -23,7 +23,9 @@ def test_lags_count_rows_and_means_need_a_full_frame(counts):
     for row in features.rolling_means(features.lag_features(counts)).collect():
         i = row.pickups
         assert [row[f"lag_{k}"] for k in features.LAGS] == [i - k if i > k else None for k in features.LAGS]
-        assert [row[f"roll_mean_{k}"] for k in features.SPANS] == [i - (k + 1) / 2 if i > k else None for k in features.SPANS]
+        assert [row[f"roll_mean_{k}"] for k in features.SPANS] == [
+            i - (k + 1) / 2 if i > k else None for k in features.SPANS
+        ]
 
 
 def test_the_warmup_takes_24_rows_and_the_flags_start_at_row_169(counts):

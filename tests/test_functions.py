@@ -51,7 +51,9 @@ def test_floor_hour_keeps_rows_without_a_time(spark):
 
 def test_duration_is_exact_signed_wall_clock_minutes(spark):
     rides = [(SKIPPED, SKIPPED + timedelta(seconds=seconds)) for seconds in (2400, 0.5, -90)]
-    minutes = values(spark, clock.trip_duration("a", "b"), [*rides, (SKIPPED, None)], "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ")
+    minutes = values(
+        spark, clock.trip_duration("a", "b"), [*rides, (SKIPPED, None)], "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ"
+    )
     assert minutes == [40, 0.5 / 60, -1.5, None]
 
 

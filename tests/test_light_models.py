@@ -17,7 +17,8 @@ IN_MONTH = f"WITH {sql.IN_MONTH} FROM in_month ORDER BY zone_id, datetime_hour"
 def test_autoregression_equals_ridge_regression_per_zone(spark, data_dir):
     statement = f"""WITH {sql.HOLDOUT}
         SELECT * FROM (SELECT *, {sql.history_columns("batch_month, zone_id")} FROM pickup_history)
-        JOIN (SELECT batch_month, zone_id, datetime_hour, is_test FROM holdout) USING (batch_month, zone_id, datetime_hour)
+        JOIN (SELECT batch_month, zone_id, datetime_hour, is_test FROM holdout)
+            USING (batch_month, zone_id, datetime_hour)
         ORDER BY batch_month, zone_id, datetime_hour"""
     expected = []
     for _, rows in run_sql(data_dir, statement).to_pandas().groupby(["batch_month", "zone_id"]):
@@ -63,7 +64,11 @@ def test_clusters_are_tight_and_every_zone_is_nearest_its_own(spark, sample_dir)
 
 @pytest.mark.parametrize("shapes", [1, 2, 4])
 def test_there_are_no_more_clusters_than_distinct_profiles(table, shapes):
-    rows = [(JANUARY, zone, at(hour), (zone + 1) * (1 + (hour == zone % shapes))) for zone in range(8) for hour in range(168)]
+    rows = [
+        (JANUARY, zone, at(hour), (zone + 1) * (1 + (hour == zone % shapes)))
+        for zone in range(8)
+        for hour in range(168)
+    ]
     ineligible = [(JANUARY, 8, at(hour), 0) for hour in range(168)] + [(JANUARY, 9, at(hour), 1) for hour in range(167)]
     result = tuples(cluster_zones(table(rows + ineligible, schemas.HOURLY_COUNTS)), "zone_id", "cluster_id", "distance")
     assert result == [(zone, zone % shapes, pytest.approx(0)) for zone in range(8)]
@@ -92,7 +97,9 @@ def test_the_day_ahead_forecast_ignores_counts_after_its_origin(spark, odd_dir):
 
 @pytest.mark.parametrize(("hours", "forecasts"), [(24, 0), (25, 24), (60, 24), (600, 24)])
 def test_the_day_ahead_forecast_copes_with_short_and_constant_history(table, hours, forecasts):
-    result = tuples(day_ahead_forecast(table([(JANUARY, 1, at(hour), 7) for hour in range(hours)], schemas.HOURLY_COUNTS)), "pred")
+    result = tuples(
+        day_ahead_forecast(table([(JANUARY, 1, at(hour), 7) for hour in range(hours)], schemas.HOURLY_COUNTS)), "pred"
+    )
     assert len(result) == forecasts
     assert np.isfinite(result).all()
     if hours >= 60:

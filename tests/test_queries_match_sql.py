@@ -29,10 +29,12 @@ STATEMENTS = {
     quality.profile_trips: quality.TRIP_PROFILE_SQL,
     quality.etl_summary: quality.ETL_SUMMARY_SQL,
     quality.trip_rejection_reasons: quality.REJECTION_REASONS_SQL,
+    quality.duration_limit_sensitivity: quality.DURATION_LIMITS_SQL,
     quality.out_of_month_trips: quality.STRAY_TRIPS_SQL,
     quality.duplicate_trip_impact: quality.DUPLICATE_IMPACT_SQL,
     quality.zone_lookup_coverage: quality.LOOKUP_COVERAGE_SQL,
     quality.series_gaps: quality.SERIES_GAPS_SQL,
+    quality.zone_outages: quality.OUTAGES_SQL,
     quality.lag_correlations: quality.LAG_CORRELATIONS_SQL,
     features.build_feature_table: features.FEATURE_TABLE_SQL,
     features.append_continuous_features: features.CONTINUOUS_FEATURES_SQL,

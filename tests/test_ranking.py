@@ -77,7 +77,9 @@ def test_both_percentile_methods_interpolate_exactly(table, rows, max_values):
     scores = table([*rows, ("a", 0, None)], SCHEMA)
     result = aggregate_with_percentile(scores, ["batch_month"], [F.count("score")], "score", 0.95, "p", max_values)
     months = months_in_order(rows, lambda row: row[2])
-    expected = [(month[0][0], len(month), pytest.approx(np.quantile([row[2] for row in month], 0.95))) for month in months]
+    expected = [
+        (month[0][0], len(month), pytest.approx(np.quantile([row[2] for row in month], 0.95))) for month in months
+    ]
     assert tuples(result) == expected
 
 

@@ -33,7 +33,9 @@ def test_a_failed_write_leaves_the_stored_month(spark, table, output):
     rows = table([("01", 1)], MONTHLY)
     write_stage_table(rows, output, rows)
     with pytest.raises(Exception, match="disk on fire"):
-        write_stage_table(rows.repartition(2).selectExpr("batch_month", "bigint(raise_error('disk on fire')) AS value"), output, rows)
+        write_stage_table(
+            rows.repartition(2).selectExpr("batch_month", "bigint(raise_error('disk on fire')) AS value"), output, rows
+        )
     assert tuples(scan_stage_table(spark, output, MONTHLY)) == [("01", 1)]
 
 
@@ -80,7 +82,11 @@ def test_upserts_keep_each_keys_newest_row_through_compactions(spark, table, out
 
 
 def test_columns_merge_by_their_own_rule_and_a_table_without_keys_appends(spark, table, output):
-    schema, merge = "key BIGINT, total BIGINT, peak BIGINT, first BIGINT", {"total": SUM, "peak": GREATEST, "first": OLDEST}
+    schema, merge = "key BIGINT, total BIGINT, peak BIGINT, first BIGINT", {
+        "total": SUM,
+        "peak": GREATEST,
+        "first": OLDEST,
+    }
     merged = UpsertTable(spark, f"{output}/merged", schema, ["key"], merge, compact_after=2)
     appended = UpsertTable(spark, f"{output}/appended", schema, compact_after=2)
     loads = [(1, value, value, value) for value in (2, 9, 4, 4)]

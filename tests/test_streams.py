@@ -63,12 +63,16 @@ def test_disorder_and_a_repeated_batch_change_nothing(spark, odd_dir, inbox, out
 
 def test_hourly_pickups_survive_a_repeated_batch(spark, odd_dir, inbox, output):
     job = HourlyPickups(spark, inbox, output, tables.path(odd_dir, "zone_lookup"))
-    assert_same_rows(run_with_a_lost_commit(job, odd_dir, {inbox: "trips"}), run_sql(odd_dir, demand.LABELLED_PICKUPS_SQL))
+    assert_same_rows(
+        run_with_a_lost_commit(job, odd_dir, {inbox: "trips"}), run_sql(odd_dir, demand.LABELLED_PICKUPS_SQL)
+    )
 
 
 def test_each_match_is_appended_once(spark, odd_dir, inbox, output):
     job = ForecastMatching(spark, f"{inbox}/forecasts", output, f"{inbox}/actuals")
-    result = run_with_a_lost_commit(job, odd_dir, {job.inbox: "external_scores", job.actuals_inbox: "model_predictions"})
+    result = run_with_a_lost_commit(
+        job, odd_dir, {job.inbox: "external_scores", job.actuals_inbox: "model_predictions"}
+    )
     assert_same_rows(result, run_sql(odd_dir, streams.MATCHED_FORECASTS_SQL))
 
 
@@ -88,7 +92,9 @@ def test_streamed_forecasts_equal_the_saved_models_batch_forecasts(spark, odd_di
 
 
 @pytest.mark.parametrize("failing_table", ["pickups", "trips"])
-def test_a_batch_that_stored_only_one_of_its_tables_is_completed(spark, odd_dir, inbox, output, monkeypatch, failing_table):
+def test_a_batch_that_stored_only_one_of_its_tables_is_completed(
+    spark, odd_dir, inbox, output, monkeypatch, failing_table
+):
     job, upsert = CorrectedPickups(spark, inbox, output, max_files_per_batch=1), UpsertTable.upsert
 
     def fail_once(table, changes, version):
@@ -119,7 +125,9 @@ def test_an_hour_is_published_early_then_closed_and_later_messages_are_diverted(
 
     assert send((1, 1, 0.5, 0, 1.0)) == [(0, "open", 1, 1, 0)]
     # Three more trips come in time, and one of them is voided again.
-    assert send((2, 2, 1.2, 0, 1.0), (3, 3, 1.3, 0, 1.0), (4, 4, 1.4, 0, 1.0), (5, 4, 1.9, 0, 0.0)) == [(0, "open", 1, 3, 0)]
+    assert send(
+        (2, 2, 1.2, 0, 1.0), (3, 3, 1.3, 0, 1.0), (4, 4, 1.4, 0, 1.0), (5, 4, 1.9, 0, 0.0)
+    ) == [(0, "open", 1, 3, 0)]
     # At 02:00 the hour closes: a new trip for it and a correction out of it are too late.
     closed = [(0, "closed", 1, 3, 1), (2, "open", 1, 1, 1)]
     assert send((6, 5, 2.0, 0, 1.0), (7, 6, 2.5, 2, 1.0), (8, 1, 2.6, 2, 1.0), (1, 1, 0.5, 0, 1.0)) == closed

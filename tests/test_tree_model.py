@@ -117,7 +117,9 @@ def test_split_counts_agree_with_the_saved_nodes(spark, model, output):
 
 
 def test_contributions_go_to_the_inputs_that_matter(spark, table, output):
-    rows = [(JANUARY, zone, at(hour), 100 * zone + 10 * (hour % 168 >= 120)) for zone in (0, 1) for hour in range(24 + 168)]
+    rows = [
+        (JANUARY, zone, at(hour), 100 * zone + 10 * (hour % 168 >= 120)) for zone in (0, 1) for hour in range(24 + 168)
+    ]
     features = feature_table(table(rows, schemas.HOURLY_COUNTS))
     fitted = train_gbt(features, TreeSettings(trees=2, feature_fraction=1), inputs=["zone_id", "hour", "is_weekend"])
     storage.save_model(spark, fitted, output)
@@ -138,6 +140,18 @@ def test_forecasts_do_not_depend_on_counts_at_or_after_their_hour(spark, tmp_pat
     assert_same_rows(*results)
 
 
+def test_the_next_hours_forecast_is_the_one_that_hour_gets_once_observed(spark, table, tmp_path, output):
+    last_hour = SEASONAL[-1][2]
+    earlier = [row for row in SEASONAL if row[2] < last_hour]
+    so_far = write_parquet(tmp_path / "so_far.parquet", earlier, schemas.HOURLY_COUNTS)
+    training.fit_live_model(spark, so_far, output, settings=FEW_TREES)
+    observed = feature_table(table(SEASONAL, schemas.HOURLY_COUNTS)).where(f"datetime_hour = '{last_hour}'")
+    expected = score_gbt(storage.load_model(spark, f"{output}/{layout.LIVE_MODEL}"), observed)
+    forecasts = training.forecast_next_hour(spark, so_far, output)
+    assert_same_rows(forecasts, expected.selectExpr(*KEY, "bigint(lag_1) AS last_pickups", "pred"))
+    assert expected.where("abs(pred - pickups) > 0.25 * pickups").isEmpty()
+
+
 def test_retraining_a_month_without_training_rows_leaves_nothing_stale(spark, tmp_path, output):
     full = write_parquet(tmp_path / "full.parquet", SEASONAL, schemas.HOURLY_COUNTS)
     short = write_parquet(tmp_path / "short.parquet", SEASONAL[:100], schemas.HOURLY_COUNTS)
@@ -185,7 +199,9 @@ def test_streamed_forecasts_beat_the_last_count(spark, sample_dir):
 def test_the_monthly_run_beats_the_last_count(spark, sample_dir):
     tested = warm_rows(sample_dir, f"WITH {sql.HOURLY} FROM hourly").query("is_test")
     zones = tested.groupby(["batch_month", "zone_id"]).pickups
-    errors = as_pandas(models.monthly_run_end_to_end(spark, sample_dir)).set_index(["batch_month", "zone_id"]).sort_index()
+    errors = as_pandas(
+        models.monthly_run_end_to_end(spark, sample_dir)
+    ).set_index(["batch_month", "zone_id"]).sort_index()
     assert errors.n.to_dict() == zones.size().to_dict()
     np.testing.assert_allclose(errors.avg_pickups, zones.mean())
     np.testing.assert_allclose(errors.p95_pickups, zones.quantile(0.95))
@@ -221,7 +237,9 @@ def test_tuning_saves_the_candidate_with_the_least_validation_error(spark, sampl
     rows = warm_rows(sample_dir)
     age = rows.datetime_hour.max() - rows.datetime_hour
     validation = rows[(age > WEEK) & (age <= 2 * WEEK)]
-    results = training.tune_model(spark, f"{sample_dir}/pickup_history.parquet", output, settings=models.QUICK_FIT).collect()
+    results = training.tune_model(
+        spark, f"{sample_dir}/pickup_history.parquet", output, settings=models.QUICK_FIT
+    ).collect()
     (chosen,) = (row for row in results if row.chosen)
     assert {row[:2] for row in results} == {(16, 5), (16, 10), (64, 5), (64, 10)}
     assert (chosen.train_rows, chosen.validation_rows) == ((age > 2 * WEEK).sum(), len(validation))
