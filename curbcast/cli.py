@@ -11,6 +11,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast import queries
@@ -47,13 +48,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, save_to: str | None = None) -> DataFrame:
-    """Run a ready-made query on a data folder, and optionally save its result as a new Parquet table."""
-    result = named_queries()[name](spark, data_dir)
-    if save_to is None:
-        return result
-    result.write.parquet(save_to)
-    return spark.read.parquet(save_to)
+def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a ready-made query on a data folder."""
+    return named_queries()[name](spark, data_dir)
 
 
 COMMANDS: dict[str, Callable] = {
@@ -109,6 +106,7 @@ _OPTIONS = {
     "max_files_per_batch": {"type": int},
 }
 _NUMBERS = {"int": int, "float": float}
+_PATH_PROBLEMS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -119,27 +117,40 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+        command.add_argument("--save-to", metavar="PATH", help="also save the result as a new Parquet table")
         if inspect.isclass(job):
             command.add_argument("--every", metavar="INTERVAL", help="keep running, for example '1 minute'")
         _add_options(command, job)
+        if job is run_query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = "\n".join(f"{query.__name__}\n    {query.__doc__}" for query in named_queries().values())
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print the start of its result; returns the exit status."""
     options = vars(build_parser().parse_args(argv))
-    job = COMMANDS[options["command"]]
     try:
-        result = job(SparkSession.getActiveSession() or build_session(), **_arguments(job, options))
-        if isinstance(result, StreamJob):
-            result.start(options["every"]).awaitTermination()
-            result = result.result()
-    except InputError as problem:
+        _run(SparkSession.getActiveSession() or build_session(), options)
+    except (InputError, AnalysisException) as problem:
+        if isinstance(problem, AnalysisException) and problem.getCondition() not in _PATH_PROBLEMS:
+            raise
         print(f"curbcast: {problem}", file=sys.stderr)
         return 1
+    return 0
+
+
+def _run(spark: SparkSession, options: dict) -> None:
+    job = COMMANDS[options["command"]]
+    result = job(spark, **_arguments(job, options))
+    if isinstance(result, StreamJob):
+        result.start(options["every"]).awaitTermination()
+        result = result.result()
+    if options["save_to"]:
+        result.write.parquet(options["save_to"])
+        result = spark.read.parquet(options["save_to"])
     if options["show"]:
         result.show(options["show"], truncate=40)
-    return 0
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -154,8 +165,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             continue
         details = {"type": _NUMBERS.get(parameter.annotation, str), **_OPTIONS.get(parameter.name, {})}
         if job is run_query and parameter.name == "name":
-            names = sorted(named_queries())
-            details.update(choices=names, metavar="NAME", help=", ".join(names))
+            details.update(choices=list(named_queries()), metavar="NAME")
         if parameter.default is parameter.empty:
             details["required"] = True
         elif parameter.default is not None:

@@ -15,3 +15,7 @@ class MissingMonthError(InputError):
 
 class MissingModelError(InputError):
     """A requested model is not in storage."""
+
+
+class SettingError(InputError):
+    """A setting is outside its allowed range."""

@@ -7,6 +7,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from curbcast.columns import SERIES, ZONE_HOUR
+from curbcast.exceptions import SettingError
 from curbcast.operators.features import drop_warmup, lag_features
 from curbcast.operators.splits import last_feature_hours, split_last_days
 
@@ -21,7 +22,7 @@ def autoregression_forecast(pickups: DataFrame, penalty: float = 1.0) -> DataFra
     elimination in the same pass that derives the lags. Zones without training rows give no rows.
     """
     if penalty <= 0:
-        raise ValueError("the penalty must be positive, or the solution may not be unique")
+        raise SettingError("the penalty must be positive, or the solution may not be unique")
     features = drop_warmup(lag_features(pickups.selectExpr(*ZONE_HOUR, "pickups"), (1, 2, 24)))
     split = split_last_days(features, hours=last_feature_hours(pickups))
 

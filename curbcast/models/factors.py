@@ -7,6 +7,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 
 from curbcast.columns import HOUR, MONTH, SERIES
+from curbcast.exceptions import SettingError
 from curbcast.execution import checkpoint, small_table
 from curbcast.functions.clock import HOURS_PER_WEEK, hour_of_week
 from curbcast.functions.expressions import named
@@ -24,7 +25,7 @@ def factor_model(pickups: DataFrame, iterations: int = 10) -> DataFrame:
     iteration is then one scan, of which only 168 factors per month come back.
     """
     if iterations < 1:
-        raise ValueError("at least one iteration is needed")
+        raise SettingError("at least one iteration is needed")
     zones = checkpoint(
         pickups.where("pickups > 0")
         .repartition(*SERIES)

@@ -1,4 +1,4 @@
-"""Trip messages: typing, redeliveries, corrections and their effect on hourly counts.
+"""Trip messages: typing, redeliveries, corrections and delays.
 
 A trip's latest message, by ``received_at`` and then ``message_id``, restates the whole trip. It is
 found by aggregation rather than by sorting, so a trip with very many messages is reduced in every
@@ -7,31 +7,17 @@ task before the shuffle.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
-from curbcast.columns import HOUR, MONTH, ZONE, ZONE_HOUR
+from curbcast.columns import HOUR, MONTH, ZONE
 from curbcast.functions.clock import minutes_between, parse_time, trip_duration
-from curbcast.functions.expressions import literal, named
+from curbcast.functions.expressions import named
 from curbcast.functions.missing import number_or_null
 from curbcast.operators.cleaning import is_clean, with_pickup_hour
-from curbcast.operators.skew import join_group_figures
 
 TRIP_FIELDS = (MONTH, ZONE, "pickup_time", "dropoff_time", "trip_distance")
 LATE_AFTER_MINUTES = 240
 
-_STAMP = "STRUCT<received_at: TIMESTAMP_NTZ, message_id: BIGINT>"
-_CELL = "STRUCT<batch_month: STRING, zone_id: BIGINT, datetime_hour: TIMESTAMP_NTZ>"
-_MOMENT = f"STRUCT<time: TIMESTAMP_NTZ, stamp: {_STAMP}>"
-
-# The rows of moved_trips, accepted_moves and triage_arrivals.
-MOVES = f"trip_id BIGINT, stamp {_STAMP}, cell {_CELL}, old_cell {_CELL}"
-FREEZABLE_MOVES = f"{MOVES}, frozen_at {_MOMENT}"
-TRIAGED = f"{FREEZABLE_MOVES}, old_stamp {_STAMP}, arrived_at TIMESTAMP_NTZ, in_time BOOLEAN"
-
-_IS_NEWS = "before.stamp IS NULL OR stamp > before.stamp"
-
 
 def typed_messages(feed: DataFrame) -> DataFrame:
     """Messages with standard names and real times; unreadable times and NaN become null."""
@@ -79,81 +65,3 @@ def delay_figures(delays: DataFrame, late_after_minutes: float = LATE_AFTER_MINU
     """Per pickup hour: its messages, the late ones and the greatest delay."""
     late = f"count_if(delay_min > {float(late_after_minutes)}D)"
     return delays.groupBy(HOUR).agg(*named(messages="count(*)", late_messages=late, max_delay_min="max(delay_min)"))
-
-
-def placements(messages: DataFrame) -> DataFrame:
-    """Each message's ``stamp``, which orders it, and ``cell``, the zone-hour of its trip; null if that is unclean."""
-    return (
-        with_pickup_hour(messages)
-        .withColumn("is_clean", is_clean())
-        .selectExpr(
-            "trip_id",
-            "struct(received_at, message_id) AS stamp",
-            f"if(is_clean, struct({', '.join(ZONE_HOUR)}), NULL) AS cell",
-        )
-    )
-
-
-def moved_trips(arrivals: DataFrame, known: DataFrame) -> DataFrame:
-    """The trips of which ``arrivals`` hold news, with their new ``cell`` and their ``old_cell``."""
-    latest = arrivals.groupBy("trip_id").agg(*named(stamp="max(stamp)", cell="max_by(cell, stamp)"))
-    return _with_known(latest, known).where(_IS_NEWS).selectExpr("trip_id", "stamp", "cell", "before.cell AS old_cell")
-
-
-def count_changes(moves: DataFrame) -> DataFrame:
-    """The net change of ``pickups`` per zone-hour when trips leave ``old_cell`` for ``cell``."""
-    return (
-        moves.selectExpr("stack(2, cell, 1L, old_cell, -1L) AS (cell, change)")
-        .where("cell IS NOT NULL")
-        .selectExpr("cell.*", "change")
-        .groupBy(*ZONE_HOUR)
-        .agg(*named(pickups="sum(change)"))
-        .where("pickups != 0")
-    )
-
-
-def closing_time(hour: str, allowance_minutes: int) -> str:
-    """SQL for the moment from which an hour's count no longer changes."""
-    return f"{hour} + INTERVAL {60 + allowance_minutes:d} MINUTES"
-
-
-def triage_arrivals(
-    arrivals: DataFrame, known: DataFrame, clock: datetime | None, allowance_minutes: int
-) -> DataFrame:
-    """Mark unseen messages as ``in_time`` or not, without ever touching a closed hour.
-
-    A message arrives at ``received_at``, or at the feed's ``clock`` if that has already passed it.
-    Its trip is ``frozen_at`` the moment an hour it was placed in closes, or a message places it in
-    a closed one. Messages from then on are too late, so a trip never counts twice.
-    """
-    arrival = f"struct(greatest(stamp.received_at, {literal(clock)}) AS time, stamp) AS arrival"
-    closing = f"struct({closing_time(f'cell.{HOUR}', allowance_minutes)} AS time, NULL AS stamp)"
-    freezes = f"if(cell IS NULL, NULL, greatest(arrival, {closing}))"
-    messages = arrivals.distinct().selectExpr("*", arrival)
-    trips = messages.groupBy("trip_id").agg(*named(freezes_at=f"min({freezes})"))
-    return (
-        join_group_figures(messages, _with_known(trips, known), ["trip_id"])
-        .where(_IS_NEWS)
-        .selectExpr(
-            *arrivals.columns,
-            "before.cell AS old_cell",
-            "least(before.frozen_at, freezes_at) AS frozen_at",
-            "before.stamp AS old_stamp",
-            "arrival.time AS arrived_at",
-            "frozen_at IS NULL OR arrival < frozen_at AS in_time",
-        )
-    )
-
-
-def accepted_moves(triaged: DataFrame) -> DataFrame:
-    """Each triaged trip's new state: its latest message in time, else what was known before."""
-    candidate = "if(in_time, struct(stamp, cell), struct(old_stamp AS stamp, old_cell AS cell))"
-    return (
-        triaged.groupBy("trip_id")
-        .agg(*named(accepted=f"max({candidate})", frozen_at="min(frozen_at)", old_cell="max(old_cell)"))
-        .selectExpr("trip_id", "accepted.*", "frozen_at", "old_cell")
-    )
-
-
-def _with_known(trips: DataFrame, known: DataFrame) -> DataFrame:
-    return trips.join(known.selectExpr("trip_id", "struct(*) AS before"), "trip_id", "left")

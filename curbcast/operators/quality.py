@@ -12,7 +12,7 @@ from curbcast.functions.clock import calendar_month, hour_number, trip_duration
 from curbcast.functions.expressions import named, quoted
 from curbcast.operators.cleaning import REJECTION_REASONS, TripLimits, rejection_reason, usable_trips, with_pickup_hour
 from curbcast.operators.features import LAGS, lag_features, series_order
-from curbcast.operators.months import join_month_figures, within_batch_month
+from curbcast.operators.months import within_batch_month
 
 DURATION_LIMITS = (30, 60, 120, 240, 480, 1440)
 NEGLIGIBLE_CORRELATION = 1e-9
@@ -41,17 +41,22 @@ def etl_summary(trips: DataFrame, counts: DataFrame) -> DataFrame:
 
     Of the trips it reads only the month, so stored counts are summarised almost for free.
     """
-    kept = (
-        counts.groupBy(*SERIES)
-        .agg(*named(pickups="sum(pickups)", hours="count(*)"))
-        .groupBy(MONTH)
-        .agg(*named(clean_rows="sum(pickups)", zone_hour_rows="sum(hours)", zones="count(*)"))
-    )
-    raw = trips.groupBy(MONTH).agg(*named(raw_rows="count(*)"))
+    raw = trips.selectExpr(MONTH, "1 AS raw_rows")
     return (
-        join_month_figures(raw, kept, how="left")
-        .fillna(0)
-        .selectExpr(MONTH, "raw_rows", "clean_rows", "clean_rows / raw_rows AS share_kept", "zone_hour_rows", "zones")
+        counts.selectExpr(*SERIES, "pickups")
+        .unionByName(raw, allowMissingColumns=True)
+        .groupBy(*SERIES)
+        .agg(*named(raw_rows="count(raw_rows)", pickups="coalesce(sum(pickups), 0)", hours="count(pickups)"))
+        .groupBy(MONTH)
+        .agg(
+            *named(
+                raw_rows="sum(raw_rows)",
+                clean_rows="sum(pickups)",
+                share_kept="try_divide(sum(pickups), sum(raw_rows))",
+                zone_hour_rows="sum(hours)",
+                zones=f"count({ZONE})",
+            )
+        )
     )
 
 

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE, ZONE_HOUR
+from curbcast.exceptions import SettingError
 from curbcast.functions.expressions import named
 from curbcast.operators.features import WARMUP_ROWS
 from curbcast.operators.months import month_value
@@ -26,7 +27,7 @@ def split_by_fraction(pickups: DataFrame, frac: float = TRAIN_FRACTION) -> DataF
     then compared with it where it lies.
     """
     if not 0 <= frac <= 1:
-        raise ValueError(f"the training fraction must be between 0 and 1, not {frac}")
+        raise SettingError(f"the training fraction must be between 0 and 1, not {frac}")
     share = Fraction(frac).limit_denominator(10_000)
     position = f"total * {share.numerator} DIV {share.denominator}"
     last_rows = row_at_position(pickups.selectExpr(*ZONE_HOUR), HOUR, [ZONE], position)
@@ -74,7 +75,10 @@ def split_summary(split: DataFrame) -> DataFrame:
 
 
 def zone_codes(split: DataFrame) -> DataFrame:
-    """Number each month's training zones from 0 by id; zones with test rows only get no code."""
+    """Number each month's training zones from 0 by id; zones with test rows only get no code.
+
+    These are the tree model's categories as long as it has a bin for every zone.
+    """
     zones = split.groupBy(*SERIES).agg(*named(train_rows="count_if(NOT is_test)", test_rows="count_if(is_test)"))
     numbered = number_rows(zones.selectExpr("*", "train_rows = 0 AS unseen"), ["unseen", ZONE], "position")
     return numbered.selectExpr(*SERIES, "if(unseen, NULL, int(position - 1)) AS zone_code", "train_rows", "test_rows")

@@ -6,13 +6,13 @@ without a marker is done again from the start, and a step with one is never touc
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.columns import MONTH
-from curbcast.execution import small_table
+from curbcast.execution import concurrently, small_table
 from curbcast.functions.expressions import named
 from curbcast.operators.baseline import baseline_forecast
 from curbcast.operators.cleaning import standard_trips
@@ -43,17 +43,20 @@ def backfill(
     steps = [(stage, month) for stage in STAGE_TABLES for month in months]
     pending = [step for step in steps if _marker(*step) not in markers][:max_steps]
 
-    for stage, table in STAGE_TABLES.items():
+    def complete(stage: str) -> None:
         due = [month for pending_stage, month in pending if pending_stage == stage]
         if not due:
-            continue
+            return
         if stage == "pickups":
             rows = hourly_pickups(only_months(trips, due))
         else:
             rows = _DERIVED_FROM_PICKUPS[stage](_stored(spark, output, "pickups", due))
-        write_stage_table(rows, join(output, table), due)
+        write_stage_table(rows, join(output, STAGE_TABLES[stage]), due)
         for month in due:
             files.write_text(spark, join(progress, _marker(stage, month)), "")
+
+    complete("pickups")
+    concurrently(spark, [partial(complete, stage) for stage in _DERIVED_FROM_PICKUPS])
     return _step_sizes(spark, output, [step for step in steps if step in pending or _marker(*step) in markers])
 
 

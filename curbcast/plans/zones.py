@@ -48,8 +48,9 @@ def merge_zone_revisions(spark: SparkSession, lookup_path: str, revisions_path:
     An older revision never replaces a newer one, so revisions may repeat or come in any order.
     """
     table = UpsertTable(spark, join(output, layout.ZONE_DICTIONARY), _DICTIONARY, [ZONE])
-    lookup = dictionary.normalize_zone_lookup(scan_zone_lookup(spark, lookup_path))
-    table.upsert(dictionary.initial_dictionary(lookup), version=0)
+    if table.next_version() == 0:
+        lookup = dictionary.normalize_zone_lookup(scan_zone_lookup(spark, lookup_path))
+        table.upsert(dictionary.initial_dictionary(lookup))
     revisions = dictionary.normalize_zone_lookup(scan_table(spark, revisions_path, schemas.ZONE_REVISIONS))
     table.upsert(dictionary.revised_zones(table.read(), revisions))
     return dictionary.revision_outcomes(table.read())

@@ -35,10 +35,10 @@ def etl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ETL_SUMMARY_SQL = f"""
-WITH {sql.NAMED_TRIPS}, judged AS (SELECT *, {sql.IS_CLEAN} AS ok FROM named_trips)
+WITH {sql.NAMED_TRIPS}, checked AS (SELECT *, {sql.IS_CLEAN} AS ok FROM named_trips)
 SELECT batch_month, count(*) AS raw_rows, count(*) FILTER (ok) AS clean_rows, clean_rows / raw_rows AS share_kept,
     count(DISTINCT (zone_id, datetime_hour)) FILTER (ok) AS zone_hour_rows, count(DISTINCT zone_id) FILTER (ok) AS zones
-FROM judged GROUP BY batch_month
+FROM checked GROUP BY batch_month
 """
 
 
@@ -49,7 +49,7 @@ def trip_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REJECTION_REASONS_SQL = f"""
 WITH {sql.NAMED_TRIPS},
-judged AS (
+checked AS (
     SELECT batch_month, zone_id, count(*) OVER (PARTITION BY batch_month, zone_id) AS raw_rows,
         CASE WHEN pickup_time IS NULL OR dropoff_time IS NULL OR zone_id IS NULL THEN 'incomplete'
             WHEN {sql.DURATION} <= 0 THEN 'too_short'
@@ -57,7 +57,7 @@ judged AS (
             WHEN trip_distance IS NULL OR isnan(trip_distance) OR trip_distance <= 0 THEN 'bad_distance' END AS reason
     FROM named_trips)
 SELECT batch_month, zone_id, reason, count(*) AS rejected, count(*) / max(raw_rows) AS share
-FROM judged WHERE reason IS NOT NULL GROUP BY ALL
+FROM checked WHERE reason IS NOT NULL GROUP BY ALL
 """
 
 

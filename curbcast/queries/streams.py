@@ -14,7 +14,6 @@ from curbcast.queries import shared_sql as sql
 from curbcast.queries import tables
 from curbcast.queries.models import QUICK_FIT
 from curbcast.sources import files
-from curbcast.sources.inputs import scan_trips
 from curbcast.sources.monthly import months_in, only_months
 from curbcast.streaming.forecasts import BaselineScoring, LagFeatures, ModelScoring
 from curbcast.streaming.monitors import ErrorMonitor, ForecastMatching, LateArrivals
@@ -25,8 +24,7 @@ from curbcast.streaming.replay import by_day_of_month, in_time_order, replay
 def stream_hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled hourly demand table after all trip files have arrived."""
     job = HourlyPickups(spark, *_folders(spark), tables.path(data_dir, "zone_lookup"))
-    trips = scan_trips(spark, tables.path(data_dir, "trips"))
-    return replay(job, {job.inbox: by_day_of_month(trips, "tpep_pickup_datetime")})
+    return replay(job, {job.inbox: by_day_of_month(tables.raw_trips(spark, data_dir), "tpep_pickup_datetime")})
 
 
 def stream_corrected_pickups(spark: SparkSession, data_dir: str) -> DataFrame:

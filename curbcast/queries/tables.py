@@ -14,9 +14,14 @@ def path(data_dir: str, table: str) -> str:
     return files.join(data_dir, f"{table}.parquet")
 
 
+def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips as they were published."""
+    return inputs.scan_table(spark, path(data_dir, "trips"), schemas.TRIPS)
+
+
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips under their standard column names."""
-    return standard_trips(inputs.scan_trips(spark, path(data_dir, "trips")))
+    return standard_trips(raw_trips(spark, data_dir))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +41,7 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip messages as they were sent."""
-    return inputs.scan_trip_feed(spark, path(data_dir, "trip_feed"))
+    return inputs.scan_table(spark, path(data_dir, "trip_feed"), schemas.TRIP_FEED)
 
 
 def external_scores(spark: SparkSession, data_dir: str) -> DataFrame:

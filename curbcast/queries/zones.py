@@ -28,15 +28,15 @@ unquoted AS (
     SELECT *, [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field) FOR field IN [raw.a, raw.b, raw.c, raw.d]]
         AS fields
     FROM matched),
-judged AS (
+checked AS (
     SELECT line_id, fields, CASE WHEN NOT well_formed THEN 'bad_fields'
         WHEN NOT regexp_full_match(fields[1], '[0-9]{{1,18}}') THEN 'bad_id' ELSE 'ok' END AS status
     FROM unquoted),
 typed AS (
     SELECT line_id, try_cast(fields[1] AS BIGINT) AS zone_id, fields[2] AS borough, fields[3] AS zone_name,
         fields[4] AS service_zone
-    FROM judged WHERE status = 'ok')
-SELECT line_id, status, zone_id, {sql.LABELS} FROM judged LEFT JOIN typed USING (line_id)
+    FROM checked WHERE status = 'ok')
+SELECT line_id, status, zone_id, {sql.LABELS} FROM checked LEFT JOIN typed USING (line_id)
 """
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from curbcast.operators.validation import require_columns
 from curbcast.sources import schemas
 from curbcast.sources.monthly import Months, scan_stage_table, select_months
 
@@ -21,21 +24,37 @@ def scan_as_stored(spark: SparkSession, path: str, months: Months = None) -> Dat
 
 def scan_trips(spark: SparkSession, path: str, months: Months = None) -> DataFrame:
     """The monthly trip files."""
+    _require_stored_columns(spark, path, schemas.TRIPS)
     return scan_table(spark, path, schemas.TRIPS, months)
 
 
 def scan_trip_feed(spark: SparkSession, path: str, months: Months = None) -> DataFrame:
     """Trip messages, with their times still as text."""
+    _require_stored_columns(spark, path, schemas.TRIP_FEED)
     return scan_table(spark, path, schemas.TRIP_FEED, months)
 
 
 def scan_pickups(spark: SparkSession, path: str, months: Months = None) -> DataFrame:
-    """Labelled pickups per zone and hour."""
+    """Pickups per zone and hour; the labels are null if the table has none."""
+    _require_stored_columns(spark, path, schemas.HOURLY_COUNTS)
     return select_months(scan_stage_table(spark, path, schemas.PICKUPS), months)
 
 
 def scan_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """The zone dictionary, from Parquet or, if the path ends in ``.csv``, from CSV with a header."""
+    """The zone dictionary, from Parquet or from a ``.csv`` file with a header, whose repeated lines collapse."""
     if str(path).lower().endswith(".csv"):
-        return spark.read.csv(str(path), schemas.ZONE_LOOKUP, header=True, escape='"', nullValue="N/A", mode="FAILFAST")
+        options = {"header": True, "escape": '"', "nullValue": "N/A", "mode": "FAILFAST"}
+        return spark.read.csv(str(path), schemas.ZONE_LOOKUP, **options).distinct()
     return scan_table(spark, path, schemas.ZONE_LOOKUP)
+
+
+def _require_stored_columns(spark: SparkSession, path: str, schema: str) -> None:
+    """Check a file's footer. An absent column would read as null, and a job would replace good months with nothing."""
+    try:
+        stored = spark.read.parquet(str(path))
+    except AnalysisException as problem:
+        # A table without any files has no footer, and no rows to get wrong.
+        if problem.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    require_columns(stored, StructType.fromDDL(schema).names)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbcast.exceptions import InputError
 from curbcast.execution import small_table
 from curbcast.functions.expressions import named
 from curbcast.sources import files
@@ -76,9 +77,15 @@ class UpsertTable:
         return self.spark.read.schema(self.schema).parquet(self._folder(version, _CHANGES))
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> bool:
-        """Store one load, with at most one row per key. Repeating a committed version does nothing and gives False."""
+        """Store one load, with at most one row per key. Repeating the latest version does nothing and gives False.
+
+        An older version is refused. It comes from a stream that has lost its checkpoint and counts
+        from 0 again, whose rows would otherwise be skipped in silence.
+        """
         upcoming = self.next_version()
         version = upcoming if version is None else version
+        if version < upcoming - 1:
+            raise InputError(f"{self.path} is already at version {upcoming - 1}, and cannot take version {version}")
         if version < upcoming:
             return False
         self._write(changes, self._folder(version, _CHANGES))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from curbcast.columns import HOUR, ZONE_HOUR
 from curbcast.functions.expressions import literal, named
-from curbcast.operators import feed
+from curbcast.operators import feed, live_counts
 from curbcast.operators.cleaning import standard_trips
 from curbcast.operators.demand import enrich_pickups, hourly_pickups
 from curbcast.operators.zones import normalize_zone_lookup
@@ -52,7 +52,7 @@ class CorrectedPickups(StreamJob):
     """
 
     def writer(self) -> DataStreamWriter:
-        arrivals = feed.placements(feed.typed_messages(self.arrivals(schemas.TRIP_FEED)))
+        arrivals = live_counts.placements(feed.typed_messages(self.arrivals(schemas.TRIP_FEED)))
         return arrivals.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
@@ -62,9 +62,10 @@ class CorrectedPickups(StreamJob):
         return UpsertTable(self.spark, self.path("pickups"), schemas.HOURLY_COUNTS, ZONE_HOUR, {"pickups": SUM})
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:
-        trips = UpsertTable(self.spark, self.path("trips"), feed.MOVES, ["trip_id"])
-        trips.upsert(feed.moved_trips(arrivals, trips.read(before=batch, matching=arrivals.select("trip_id"))), batch)
-        self._counts().upsert(feed.count_changes(trips.changes(batch)), batch)
+        trips = UpsertTable(self.spark, self.path("trips"), live_counts.MOVES, ["trip_id"])
+        known = trips.read(before=batch, matching=arrivals.select("trip_id"))
+        trips.upsert(live_counts.moved_trips(arrivals, known), batch)
+        self._counts().upsert(live_counts.count_changes(trips.changes(batch)), batch)
 
 
 @dataclass
@@ -79,15 +80,15 @@ class ProvisionalPickups(StreamJob):
     allowance_minutes: int = feed.LATE_AFTER_MINUTES
 
     def writer(self) -> DataStreamWriter:
-        arrivals = feed.placements(feed.typed_messages(self.arrivals(schemas.TRIP_FEED)))
+        arrivals = live_counts.placements(feed.typed_messages(self.arrivals(schemas.TRIP_FEED)))
         return arrivals.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         """Per zone-hour: 'open' or 'closed', the first and the current count, and the trips that came too late."""
         batches = len(files.find(self.spark, self.path("clock"), "[0-9]*"))
         clock = self._clock_before(batches)
-        closes = feed.closing_time(HOUR, self.allowance_minutes)
-        is_closed = f"{closes} <= {literal(clock)}"
+        closes = live_counts.closing_time(HOUR, self.allowance_minutes)
+        status = f"if({closes} <= {literal(clock)}, 'closed', 'open') AS status"
         late = (
             self.diverted()
             .where(f"{HOUR} IS NOT NULL")
@@ -99,9 +100,7 @@ class ProvisionalPickups(StreamJob):
             .read(before=batches)
             .join(late, list(ZONE_HOUR), "full")
             .fillna(0)
-            .selectExpr(
-                *ZONE_HOUR, f"if({is_closed}, 'closed', 'open') AS status", "first_count", "pickups", "diverted_trips"
-            )
+            .selectExpr(*ZONE_HOUR, status, "first_count", "pickups", "diverted_trips")
         )
 
     def diverted(self) -> DataFrame:
@@ -114,21 +113,21 @@ class ProvisionalPickups(StreamJob):
         return UpsertTable(self.spark, self.path("pickups"), schema, ZONE_HOUR, merge)
 
     def _journal(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.path("journal"), feed.TRIAGED)
+        return UpsertTable(self.spark, self.path("journal"), live_counts.TRIAGED)
 
     def _clock_before(self, batch: int) -> datetime | None:
         text = files.read_text(self.spark, self.path(f"clock/{batch - 1}")) if batch else ""
         return datetime.fromisoformat(text) if text else None
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:
-        trips = UpsertTable(self.spark, self.path("trips"), feed.FREEZABLE_MOVES, ["trip_id"])
+        trips = UpsertTable(self.spark, self.path("trips"), live_counts.FREEZABLE_MOVES, ["trip_id"])
         journal, clock = self._journal(), self._clock_before(batch)
         known = trips.read(before=batch, matching=arrivals.select("trip_id"))
-        journal.upsert(feed.triage_arrivals(arrivals, known, clock, self.allowance_minutes), batch)
+        journal.upsert(live_counts.triage_arrivals(arrivals, known, clock, self.allowance_minutes), batch)
 
         triaged = journal.changes(batch)
-        moves = feed.accepted_moves(triaged)
-        changes = feed.count_changes(moves).selectExpr("*", "pickups AS first_count")
+        moves = live_counts.accepted_moves(triaged)
+        changes = live_counts.count_changes(moves).selectExpr("*", "pickups AS first_count")
         self.store_together(batch, [(trips, moves), (self._counts(), changes)])
         clock = triaged.selectExpr("max(arrived_at)").first()[0] or clock
         files.write_text(self.spark, self.path(f"clock/{batch}"), clock.isoformat() if clock else "")

@@ -24,9 +24,8 @@ def test_every_command_explains_itself(command, capsys):
 
 def test_a_run_takes_months_and_settings(sample_dir, output, capsys):
     inputs = ["--trips", path(sample_dir, "trips"), "--lookup", path(sample_dir, "zone_lookup")]
-    assert main(
-        ["run", *inputs, "--output", output, "--months", "2024-02", "--trees", "2", "--max-minutes", "90.5"]
-    ) == 0
+    settings = ["--months", "2024-02", "--trees", "2", "--max-minutes", "90.5"]
+    assert main(["run", *inputs, "--output", output, *settings]) == 0
     assert "mae_rank" in capsys.readouterr().out
     for table in (layout.PICKUPS, layout.FEATURES, layout.PREDICTIONS, layout.ZONE_ERRORS, layout.SEGMENT_ERRORS):
         assert [folder.name for folder in Path(output, table).glob("batch_month=*")] == ["batch_month=2024-02"]
@@ -34,11 +33,19 @@ def test_a_run_takes_months_and_settings(sample_dir, output, capsys):
     assert json.loads(description.read_text())["settings"]["trees"] == 2
 
 
-def test_bad_input_ends_with_a_message(sample_dir, output, capsys):
-    assert main(
-        ["features", "--pickups", path(sample_dir, "pickup_history"), "--output", output, "--months", "1999-01"]
-    ) == 1
-    assert "no rows for 1999-01" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("table_name", "options", "message"),
+    [
+        ("pickup_history", ["--months", "1999-01"], "no rows for 1999-01"),
+        ("pickup_history", ["--trees", "0"], "needs a tree"),
+        ("trips", [], "absent: zone_id, datetime_hour, pickups"),
+        ("nowhere", [], "Path does not exist"),
+    ],
+)
+def test_bad_input_ends_with_a_message_and_writes_nothing(sample_dir, output, capsys, table_name, options, message):
+    assert main(["train", "--pickups", path(sample_dir, table_name), "--output", output, *options]) == 1
+    assert message in capsys.readouterr().err
+    assert not Path(output).exists()
 
 
 def test_a_stream_works_off_its_inbox(tmp_path, output, capsys):

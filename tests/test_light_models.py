@@ -45,14 +45,14 @@ def test_smoothing_follows_its_recurrence_across_arrow_batches(spark, data_dir):
     np.testing.assert_allclose([row[-1] for row in actual], [pred for _, pred in expected], atol=1e-8)
 
 
-def test_clusters_are_tight_and_every_zone_is_nearest_its_own(spark, sample_dir):
-    history = run_sql(sample_dir, f"SELECT *, {sql.HOUR_OF_WEEK} AS slot FROM pickup_history").to_pandas()
+def test_clusters_are_tight_and_every_zone_is_nearest_its_own(spark, data_dir):
+    history = run_sql(data_dir, f"SELECT *, {sql.HOUR_OF_WEEK} AS slot FROM pickup_history").to_pandas()
     history = history[history.groupby("zone_id").pickups.transform("size") >= 168]
     totals = history.pivot_table("pickups", "zone_id", "slot", "sum", fill_value=0)
     profiles = totals.div(totals.sum(axis=1), axis=0)
-    result = as_pandas(models.zone_profile_clusters(spark, sample_dir)).set_index("zone_id").sort_index()
+    result = as_pandas(models.zone_profile_clusters(spark, data_dir)).set_index("zone_id").sort_index()
     assert result.total_pickups.to_dict() == totals.sum(axis=1).to_dict()
-    assert result.cluster_id.nunique() == 4
+    assert result.cluster_id.nunique() == min(4, len(profiles.drop_duplicates()))
     assert all(cluster == members.index.min() for cluster, members in result.groupby("cluster_id"))
 
     means = profiles.groupby(result.cluster_id).mean()

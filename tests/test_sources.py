@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from curbcast.exceptions import MissingMonthError
+from curbcast.exceptions import InputError, MissingMonthError
 from curbcast.execution import scratch_folder, shared_folder
-from curbcast.sources.inputs import scan_table, scan_zone_lookup
+from curbcast.sources import schemas
+from curbcast.sources.inputs import scan_pickups, scan_table, scan_zone_lookup
 from curbcast.sources.monthly import scan_stage_table, write_stage_table
 from curbcast.sources.reports import scan_csv_report, write_csv_report
 from curbcast.sources.upserts import GREATEST, OLDEST, SUM, UpsertTable
@@ -47,6 +48,11 @@ def test_absent_months_and_tables_are_errors(spark, table, output):
         scan_table(spark, output, MONTHLY, ["03", "01", "02"])
 
 
+def test_a_table_that_never_got_rows_reads_as_empty(spark, table, output):
+    write_stage_table(table([], schemas.PICKUPS), output, [])
+    assert scan_pickups(spark, output).isEmpty()
+
+
 def test_a_csv_report_reads_back_unchanged(spark, table, output):
     schema = "batch_month STRING, id BIGINT, label STRING, figure DOUBLE"
     figures = (0.1 + 0.2, 1e-300, 1.549999999999999, math.inf, None)
@@ -115,6 +121,8 @@ def test_an_uncommitted_version_is_invisible_and_a_committed_one_is_final(spark,
     assert tuples(stored.read()) == [(1, "first")]
     stored.upsert(table([(1, "second")], KEYED), version=1)
     stored.upsert(table([(1, "repeated")], KEYED), version=1)
+    with pytest.raises(InputError, match="already at version 1"):
+        stored.upsert(table([(1, "from the start again")], KEYED), version=0)
     assert tuples(stored.read()) == [(1, "second")]
 
 

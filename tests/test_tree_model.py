@@ -13,10 +13,11 @@ from curbcast.models.boosted import MODEL_INPUTS, TreeSettings, score_gbt, train
 from curbcast.models.categories import fit_zone_categories
 from curbcast.models.inspection import contribution_columns, explain, feature_importance
 from curbcast.operators.features import feature_table
-from curbcast.operators.splits import split_last_days, train_and_test
+from curbcast.operators.splits import split_last_days, train_and_test, zone_codes
 from curbcast.plans import layout, training
 from curbcast.queries import models, streams
 from curbcast.queries import shared_sql as sql
+from curbcast.queries.features import NEXT_HOUR_FEATURES_SQL
 from curbcast.sources import schemas
 from tests.support import JANUARY, as_pandas, assert_same_rows, at, run_sql, tuples, write_parquet
 
@@ -81,6 +82,10 @@ def test_categories_stay_bounded_and_every_zone_has_one(table):
     assert (codes[0], codes[-17]) == (16, 31)
 
 
+def test_zones_that_all_fit_get_their_published_codes(model, sides):
+    assert tuples(model.categories.table) == tuples(zone_codes(sides[0]), "zone_id", "zone_code")
+
+
 def test_an_unseen_zone_is_scored(model, sides):
     unseen = sides[1].where("zone_id = 1").selectExpr("* EXCEPT (zone_id)", "99L AS zone_id")
     assert [math.isfinite(pred) for (pred,) in tuples(score_gbt(model, unseen), "pred")] == [True] * 169
@@ -165,14 +170,25 @@ def test_retraining_a_month_without_training_rows_leaves_nothing_stale(spark, tm
         training.score_following_months(spark, full, output, [JANUARY])
 
 
-@pytest.mark.parametrize("query", [models.train_demand_model, models.explain_forecasts])
-def test_holdout_forecasts_beat_the_last_count(spark, sample_dir, query):
-    forecasts = query(spark, sample_dir)
+def test_holdout_forecasts_beat_the_last_count(spark, sample_dir):
+    forecasts = models.train_demand_model(spark, sample_dir)
     mae, naive_mae = errors_against_naive(forecasts, warm_rows(sample_dir).query("is_test"))
     assert mae < naive_mae
-    if query is models.explain_forecasts:
-        parts = as_pandas(forecasts)
-        np.testing.assert_allclose(parts[contribution_columns(MODEL_INPUTS)].sum(axis=1), parts.pred, atol=1e-8)
+
+
+def test_every_holdout_forecast_is_the_sum_of_its_contributions(spark, odd_dir):
+    explained = models.explain_forecasts(spark, odd_dir)
+    errors_against_naive(explained, warm_rows(odd_dir).query("is_test and has_model"))
+    parts = as_pandas(explained)
+    np.testing.assert_allclose(parts[contribution_columns(MODEL_INPUTS)].sum(axis=1), parts.pred, atol=1e-8)
+
+
+def test_the_next_hour_is_forecast_for_the_latest_months_zones(spark, odd_dir):
+    latest = f"FROM ({NEXT_HOUR_FEATURES_SQL}) WHERE batch_month = '2024-03'"
+    forecasts = models.next_hour_forecast(spark, odd_dir)
+    expected = run_sql(odd_dir, f"SELECT {', '.join(KEY)}, lag_1::BIGINT AS last_pickups {latest}")
+    assert_same_rows(forecasts.drop("pred"), expected)
+    assert np.isfinite(as_pandas(forecasts).pred).all()
 
 
 def test_months_without_training_rows_get_no_forecasts(spark, odd_dir):
@@ -196,11 +212,11 @@ def test_streamed_forecasts_beat_the_last_count(spark, sample_dir):
     assert mae < naive_mae
 
 
-def test_the_monthly_run_beats_the_last_count(spark, sample_dir):
-    tested = warm_rows(sample_dir, f"WITH {sql.HOURLY} FROM hourly").query("is_test")
+def test_the_monthly_run_beats_the_last_count(spark, data_dir):
+    tested = warm_rows(data_dir, f"WITH {sql.HOURLY} FROM hourly").query("is_test and has_model")
     zones = tested.groupby(["batch_month", "zone_id"]).pickups
     errors = as_pandas(
-        models.monthly_run_end_to_end(spark, sample_dir)
+        models.monthly_run_end_to_end(spark, data_dir)
     ).set_index(["batch_month", "zone_id"]).sort_index()
     assert errors.n.to_dict() == zones.size().to_dict()
     np.testing.assert_allclose(errors.avg_pickups, zones.mean())
@@ -218,13 +234,13 @@ def test_split_counts_add_up_to_the_inner_nodes(spark, sample_dir):
         assert month.set_index("feature").splits["lag_1"] > 0
 
 
-def test_all_three_forecasts_are_compared_on_the_same_rows(spark, sample_dir):
-    rows = warm_rows(sample_dir)
+def test_all_three_forecasts_are_compared_on_the_same_rows(spark, data_dir):
+    rows = warm_rows(data_dir)
     rows["slot"] = rows.datetime_hour.dt.dayofweek * 24 + rows.datetime_hour.dt.hour
     rows["trained"] = rows.pickups.mask(rows.is_test)
     slot_mean, zone_mean = (rows.groupby(keys).trained.transform("mean") for keys in ([*KEY[:2], "slot"], KEY[:2]))
     tested = rows.assign(baseline=slot_mean.fillna(zone_mean)).query("is_test").dropna(subset="baseline")
-    results = as_pandas(models.model_vs_baseline(spark, sample_dir)).set_index("batch_month").sort_index()
+    results = as_pandas(models.model_vs_baseline(spark, data_dir)).set_index("batch_month").sort_index()
     assert results.n.to_dict() == tested.groupby("batch_month").size().to_dict()
     for name in ("baseline", "naive"):
         error = tested.pickups - tested[name]
@@ -233,12 +249,12 @@ def test_all_three_forecasts_are_compared_on_the_same_rows(spark, sample_dir):
     assert (results.n * results.model_mae).sum() < (results.n * results.naive_mae).sum()
 
 
-def test_tuning_saves_the_candidate_with_the_least_validation_error(spark, sample_dir, output):
-    rows = warm_rows(sample_dir)
+def test_tuning_saves_the_candidate_with_the_least_validation_error(spark, data_dir, output):
+    rows = warm_rows(data_dir)
     age = rows.datetime_hour.max() - rows.datetime_hour
     validation = rows[(age > WEEK) & (age <= 2 * WEEK)]
     results = training.tune_model(
-        spark, f"{sample_dir}/pickup_history.parquet", output, settings=models.QUICK_FIT
+        spark, f"{data_dir}/pickup_history.parquet", output, settings=models.QUICK_FIT
     ).collect()
     (chosen,) = (row for row in results if row.chosen)
     assert {row[:2] for row in results} == {(16, 5), (16, 10), (64, 5), (64, 10)}
@@ -249,10 +265,10 @@ def test_tuning_saves_the_candidate_with_the_least_validation_error(spark, sampl
     assert (saved.max_leaves, saved.learning_rate) == (chosen.max_leaves, chosen.rate_percent / 100)
 
 
-def test_all_inputs_together_beat_the_last_count(spark, sample_dir):
-    rows = warm_rows(sample_dir)
+def test_all_inputs_together_beat_the_last_count(spark, data_dir):
+    rows = warm_rows(data_dir)
     tested = rows[rows.datetime_hour >= rows.datetime_hour.max() - WEEK]
-    results = {row.feature_set: row for row in models.feature_group_ablation(spark, sample_dir).collect()}
+    results = {row.feature_set: row for row in models.feature_group_ablation(spark, data_dir).collect()}
     assert set(results) == {"calendar", "lags", "rolling", "all"}
     assert {(row.train_rows, row.test_rows) for row in results.values()} == {(len(rows) - len(tested), len(tested))}
     assert results["all"].mae < results["all"].naive_mae == pytest.approx((tested.pickups - tested.naive).abs().mean())
