@@ -10,6 +10,7 @@ def fixed_decimals(number: str, decimals: int) -> Column:
     """Print a double as Python does: its exact value to the nearest digit, exact halves to even.
 
     ``format_number`` does so too, except for half of the last digit's unit, which is spelled out.
+    Digits beyond a double's 17 significant ones print as zeros.
     """
     half_unit = float(f"5e-{decimals + 1}")
     return F.expr(

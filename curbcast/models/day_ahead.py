@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from curbcast.columns import HOUR, ZONE
 from curbcast.execution import small_table
 from curbcast.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, hour_from_number, hour_number
-from curbcast.functions.expressions import named
+from curbcast.functions.expressions import literal, named
 from curbcast.operators.demand import fill_absent_hours
 from curbcast.operators.features import HISTORY_COLUMNS, LAGS, SPANS, history_features
 from curbcast.operators.months import within_batch_month
@@ -65,26 +65,33 @@ def fit_hourly_coefficients(counts: DataFrame, first: int, last: int) -> np.ndar
 
 
 def _roll_forward(counts: DataFrame, origin: int, steps: list[np.ndarray]) -> DataFrame:
-    """Apply one coefficient vector per step, appending each forecast to the zone's recent hours."""
-    inputs = [f"element_at(known, -{k})" for k in LAGS]
-    inputs += [f"aggregate(slice(known, -{k}, {k}), 0D, (total, value) -> total + value) / {k}" for k in SPANS]
+    """Apply one coefficient vector per step, appending each forecast to the zone's recent hours.
+
+    Those hours are held as running totals, so that every lag and mean is one difference.
+    """
+    inputs = [f"(element_at(totals, -{k}) - element_at(totals, -{k + 1}))" for k in LAGS]
+    inputs += [f"(element_at(totals, -1) - element_at(totals, -{k + 1})) / {k}" for k in SPANS]
     forecast = " + ".join(f"step[{slot}] * {value}" for slot, value in enumerate(inputs))
-    step_arrays = ", ".join(f"array({', '.join(f'{value}D' for value in step.tolist())})" for step in steps)
-    history = f"transform(sequence({origin - _MEMORY + 1}L, {origin}L), hour -> double(coalesce(recent[hour], 0)))"
-    extended = f"aggregate(array({step_arrays}), {history}, (known, step) -> known || array(greatest({forecast}, 0D)))"
+    append = "totals || array(element_at(totals, -1) + {})".format
+
     recent = f"collect_list(struct(hour_number, pickups)) FILTER (WHERE hour_number > {origin - _MEMORY})"
+    hours = f"sequence({origin - _MEMORY + 1}L, {origin}L)"
+    observed = f"aggregate({hours}, array(0D), (totals, hour) -> {append('coalesce(recent[hour], 0)')})"
+    coefficients = f"array({', '.join(literal(step.tolist()) for step in steps)})"
+    extended = f"aggregate({coefficients}, {observed}, (totals, step) -> {append(f'greatest({forecast}, 0D)')})"
     return (
         counts.groupBy(ZONE)
         .agg(*named(first_seen="min(hour_number)", recent=f"map_from_entries({recent})"))
         .where(f"first_seen <= {origin}")
-        .selectExpr(ZONE, "recent", f"posexplode(slice({extended}, {_MEMORY + 1}, {len(steps)})) AS (done, pred)")
+        .selectExpr(ZONE, "recent", f"{extended} AS totals")
+        .selectExpr("*", f"explode(sequence(1, {len(steps)})) AS horizon")
         .select(
             ZONE,
+            "horizon",
             *named(
-                horizon="done + 1",
-                datetime_hour=hour_from_number(f"{origin + 1}L + done"),
-                pickups=f"coalesce(recent[{origin + 1}L + done], 0)",
+                datetime_hour=hour_from_number(f"{origin}L + horizon"),
+                pickups=f"coalesce(recent[{origin}L + horizon], 0)",
+                pred=f"totals[{_MEMORY} + horizon] - totals[{_MEMORY - 1} + horizon]",
             ),
-            "pred",
         )
     )

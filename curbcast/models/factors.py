@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame
 
 from curbcast.columns import HOUR, MONTH, SERIES
 from curbcast.exceptions import SettingError
-from curbcast.execution import checkpoint, small_table
+from curbcast.execution import checkpoint
 from curbcast.functions.clock import HOURS_PER_WEEK, hour_of_week
 from curbcast.functions.expressions import named
-from curbcast.operators.months import join_month_figures
-
-_LEVEL = (
-    "total / aggregate(cells, 0D, (exposure, cell) -> exposure + cell.n * factors[cell.hour_of_week]) AS zone_level"
-)
+from curbcast.operators.months import month_value
 
 
 def factor_model(pickups: DataFrame, iterations: int = 10) -> DataFrame:
@@ -34,24 +30,33 @@ def factor_model(pickups: DataFrame, iterations: int = 10) -> DataFrame:
         .groupBy(*SERIES)
         .agg(*named(total="sum(pickups)", cells="sort_array(collect_list(struct(hour_of_week, n, pickups)))"))
     )
-    with_factors = zones.selectExpr("*", f"array_repeat(1D, {HOURS_PER_WEEK}) AS factors")
+    factors = f"array_repeat(1D, {HOURS_PER_WEEK})"
     for _ in range(iterations):
-        cells = with_factors.selectExpr(*SERIES, "cells", _LEVEL).selectExpr(*SERIES, "zone_level", "inline(cells)")
-        factors = _hour_factors(cells)
-        with_factors = join_month_figures(zones, factors)
-    return join_month_figures(cells, factors).selectExpr(
+        cells = _with_levels(zones, factors)
+        factors = month_value(_hour_factors(cells))
+    return cells.selectExpr(
         *SERIES,
         "hour_of_week",
         "zone_level",
-        "factors[hour_of_week] AS hour_factor",
-        "zone_level * factors[hour_of_week] AS pred",
+        f"CAST({factors} AS ARRAY<DOUBLE>)[hour_of_week] AS hour_factor",
+        "zone_level * hour_factor AS pred",
+    )
+
+
+def _with_levels(zones: DataFrame, factors: str) -> DataFrame:
+    """Every cell with its zone's level under the given factors."""
+    exposure = "aggregate(cells, 0D, (so_far, cell) -> so_far + cell.n * factors[cell.hour_of_week])"
+    return (
+        zones.selectExpr("*", f"CAST({factors} AS ARRAY<DOUBLE>) AS factors")
+        .selectExpr(*SERIES, "cells", f"total / {exposure} AS zone_level")
+        .selectExpr(*SERIES, "zone_level", "inline(cells)")
     )
 
 
-def _hour_factors(cells: DataFrame) -> DataFrame:
-    """One row per month with its 168 factors."""
+def _hour_factors(cells: DataFrame) -> dict[str, list[float]]:
+    """Each month's 168 factors under the cells' levels."""
     ratios = cells.groupBy(MONTH, "hour_of_week").agg(*named(factor="sum(pickups) / sum(n * zone_level)"))
     by_month = defaultdict(lambda: [1.0] * HOURS_PER_WEEK)
     for month, slot, factor in ratios.collect():
         by_month[month][slot] = factor
-    return small_table(cells.sparkSession, by_month.items(), f"{MONTH} STRING, factors ARRAY<DOUBLE>")
+    return by_month

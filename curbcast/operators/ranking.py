@@ -51,8 +51,8 @@ def number_rows(rows: DataFrame, order: Order, name: str, total: str | None = No
         month_starts.setdefault(month, earlier)
         month_sizes[month] += size
         earlier += size
-    shifts = ", ".join(literal(range_shifts.get(number, 0)) for number in range(max(range_shifts, default=0) + 1))
-    added = [f"_serial + array({shifts})[_range] - {month_value(month_starts)} + 1 AS {name}"]
+    shifts = [range_shifts.get(number, 0) for number in range(max(range_shifts, default=0) + 1)]
+    added = [f"_serial + {literal(shifts)}[_range] - {month_value(month_starts)} + 1 AS {name}"]
     if total:
         added.append(f"bigint({month_value(month_sizes)}) AS {total}")
     return laid_out.selectExpr(*rows.columns, *added)

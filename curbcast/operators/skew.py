@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from curbcast.execution import small_table
 from curbcast.functions.expressions import named
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 10_000
+MAX_SALTS = 100_000
 MAX_HOT_GROUPS = 10_000
 
 
@@ -24,7 +25,8 @@ def join_group_figures(
     that is not on it holds too small a share of the rows to matter, and is joined unsalted.
     """
     by = list(by)
-    salts = rows.groupBy(*by).agg(*named(_salts=f"ceil(count(*) / {rows_per_salt:d})")).where("_salts > 1")
+    needed = f"least(ceil(count(*) / {rows_per_salt:d}), {MAX_SALTS})"
+    salts = rows.groupBy(*by).agg(*named(_salts=needed)).where("_salts > 1")
     largest = salts.orderBy(F.desc("_salts")).take(MAX_HOT_GROUPS)
     if not largest:
         return rows.join(figures, by)

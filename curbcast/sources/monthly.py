@@ -18,6 +18,9 @@ from curbcast.sources import files
 Months = Sequence[str] | None
 Processed = Sequence[str] | DataFrame
 
+# Where Spark puts a batch whose label is empty text, which it would read back as null.
+_BLANK_MONTH_FOLDER = f"{MONTH}=__HIVE_DEFAULT_PARTITION__"
+
 
 def months_in(rows: DataFrame) -> list[str]:
     """The distinct monthly batches of ``rows``, in text order."""
@@ -46,6 +49,8 @@ def scan_stage_table(
     """Read a monthly table with its columns in declared order. An absent table is an error."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = spark.read.load(str(path), file_format, struct, **options)
+    if files.exists(spark, files.join(path, _BLANK_MONTH_FOLDER)):
+        rows = rows.fillna("", [MONTH])
     return rows.selectExpr(*map(quoted, struct.names))
 
 
@@ -73,4 +78,5 @@ def write_stage_table(
 
 def _month_folders(spark: SparkSession, path: str) -> dict[str, str]:
     names = files.find(spark, path, f"{MONTH}=*")
-    return {unquote(name.partition("=")[2]): files.join(path, name) for name in names}
+    months = ("" if name == _BLANK_MONTH_FOLDER else unquote(name.partition("=")[2]) for name in names)
+    return {month: files.join(path, name) for month, name in zip(months, names, strict=True)}

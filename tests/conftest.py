@@ -48,13 +48,13 @@ def sample_dir(request):
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     """Small tables full of awkward rows."""
     return odd_tables.write(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     """The same tables without any rows."""
     return odd_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
 

@@ -4,8 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from curbcast.functions.clock import hour_number
 from curbcast.models.clusters import cluster_zones
-from curbcast.models.day_ahead import day_ahead_forecast
+from curbcast.models.day_ahead import day_ahead_forecast, fit_hourly_coefficients
+from curbcast.operators.features import LAGS, SPANS
+from curbcast.operators.months import within_batch_month
 from curbcast.queries import models, tables
 from curbcast.queries import shared_sql as sql
 from curbcast.sources import schemas
@@ -89,6 +92,22 @@ def test_the_day_ahead_forecast_covers_every_zone_and_beats_the_last_count(spark
     assert sum(abs(row[3] - row[4]) for row in result) < 0.6 * naive_error
 
 
+def test_each_hours_forecast_feeds_the_next(spark, odd_dir):
+    counts = within_batch_month(tables.history(spark, odd_dir)).withColumn("hour_number", hour_number("datetime_hour"))
+    rows = as_pandas(counts)
+    first, origin = int(rows.hour_number.min()), int(rows.hour_number.max()) - 24
+    coefficients = fit_hourly_coefficients(counts.where(f"hour_number <= {origin}"), first, origin)
+    expected = []
+    for _, zone in rows.groupby("zone_id"):
+        known = list(zone.set_index("hour_number").pickups.reindex(range(first, origin + 1), fill_value=0))
+        for hour in range(origin + 1, origin + 25):
+            inputs = [known[-k] for k in LAGS] + [np.mean(known[-k:]) for k in SPANS]
+            known.append(max(0, coefficients[hour % 168] @ inputs))
+        expected += known[-24:]
+    actual = [row[-1] for row in tuples(models.recursive_day_ahead_forecast(spark, odd_dir))]
+    np.testing.assert_allclose(actual, expected, atol=1e-7)
+
+
 def test_the_day_ahead_forecast_ignores_counts_after_its_origin(spark, odd_dir):
     history = tables.history(spark, odd_dir)
     spoiled = history.selectExpr("* EXCEPT (pickups)", "if(datetime_hour >= '2024-03-31', 9999, pickups) AS pickups")

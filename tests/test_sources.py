@@ -30,6 +30,13 @@ def test_a_rerun_replaces_its_months_and_touches_no_other(spark, table, output):
     assert file_stamps(Path(output, "batch_month=01")) == untouched
 
 
+def test_any_text_can_label_a_month(spark, table, output):
+    rows = [("", 1), ("007", 2), ("2024-01 ", 3), ("it's/Ü", 4)]
+    assert tuples(write_stage_table(table(rows, MONTHLY), output, [month for month, _ in rows])) == rows
+    write_stage_table(table([], MONTHLY), output, [""])
+    assert tuples(scan_stage_table(spark, output, MONTHLY)) == rows[1:]
+
+
 def test_a_failed_write_leaves_the_stored_month(spark, table, output):
     rows = table([("01", 1)], MONTHLY)
     write_stage_table(rows, output, rows)
