@@ -6,6 +6,7 @@ import argparse
 import dataclasses
 import importlib
 import inspect
+import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -130,6 +131,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print the start of its result; returns the exit status."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("curbcast").setLevel(logging.INFO)
     try:
         _run(SparkSession.getActiveSession() or build_session(), options)
     except (InputError, AnalysisException) as problem:

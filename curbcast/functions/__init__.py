@@ -1,4 +1,6 @@
 """Scalar column functions.
 
 Each takes column names or SQL expressions and returns a ``Column`` of built-in expressions.
+Expressions are written as SQL text throughout: that is one call into the JVM, where the same
+expression in ``Column`` operators is dozens.
 """

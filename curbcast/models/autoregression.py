@@ -11,6 +11,7 @@ from curbcast.exceptions import SettingError
 from curbcast.operators.features import drop_warmup, lag_features
 from curbcast.operators.splits import last_feature_hours, split_last_days
 
+# One letter per term, so that ``uv`` can name the centred sum of products of ``u`` and ``v``.
 _TERMS = {"u": "lag_1", "v": "lag_2", "w": "lag_24", "y": "pickups"}
 
 
@@ -33,11 +34,12 @@ def autoregression_forecast(pickups: DataFrame, penalty: float = 1.0) -> DataFra
         if a != "y"
     ]
     means = [f"avg({term}) {zone} AS mean_{term}" for term in _TERMS]
+    without_u = [f"{a}{b} - u{a} * u{b} / uu AS {a}{b}_u" for a, b in ("vv", "vw", "vy", "ww", "wy")]
     return (
         split.selectExpr("*", *(f"if(is_test, NULL, {column}) AS {term}" for term, column in _TERMS.items()))
         .selectExpr("*", *scatter, *means)
         .where("is_test AND mean_y IS NOT NULL")
-        .selectExpr("*", *(f"{a}{b} - u{a} * u{b} / uu AS {a}{b}_u" for a, b in ("vv", "vw", "vy", "ww", "wy")))
+        .selectExpr("*", *without_u)
         .selectExpr("*", "(wy_u - vw_u * vy_u / vv_u) / (ww_u - vw_u * vw_u / vv_u) AS d")
         .selectExpr("*", "(vy_u - vw_u * d) / vv_u AS c")
         .selectExpr("*", "(uy - uv * c - uw * d) / uu AS b")

@@ -29,9 +29,8 @@ def interval_coverage(predictions: DataFrame, percent: int = 90) -> DataFrame:
     position = f"(({percent:d} * (total + 1) + 99) DIV 100)"
     zone = f"PARTITION BY {MONTH}, {ZONE}"
     own = (
-        errors.selectExpr(
-            "*", f"row_number() OVER ({zone} ORDER BY abs_err) AS place", f"count(*) OVER ({zone}) AS total"
-        )
+        errors.selectExpr("*", f"row_number() OVER ({zone} ORDER BY abs_err) AS place")
+        .selectExpr("*", f"count(*) OVER ({zone}) AS total")
         .where(f"place = {position}")
         .selectExpr(f"{MONTH} AS calibration_month", ZONE, "abs_err AS own_width")
     )
@@ -80,7 +79,10 @@ def _absolute_errors(predictions: DataFrame) -> DataFrame:
 
 
 def _resampler(resamples: int):
-    """The task function that sums its rows' weights and weighted errors per month and resample."""
+    """The task function that sums its rows' weights and weighted errors per month and resample.
+
+    It is self-contained, so that executors need NumPy and PyArrow but not this package.
+    """
     poisson_cdf = np.array(list(accumulate(math.exp(-1) / math.factorial(k) for k in range(12))))
     rows_per_step = 256
 

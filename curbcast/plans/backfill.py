@@ -6,6 +6,7 @@ without a marker is done again from the start, and a step with one is never touc
 
 from __future__ import annotations
 
+import logging
 from functools import partial, reduce
 from urllib.parse import quote
 
@@ -24,6 +25,8 @@ from curbcast.sources.files import join
 from curbcast.sources.inputs import scan_trips
 from curbcast.sources.monthly import Months, months_in, only_months, scan_stage_table, write_stage_table
 
+log = logging.getLogger(__name__)
+
 STAGE_TABLES = {"pickups": layout.PICKUPS, "features": layout.FEATURES, "baseline": layout.BASELINE_PREDICTIONS}
 
 _DERIVED_FROM_PICKUPS = {"features": feature_table, "baseline": baseline_forecast}
@@ -42,6 +45,7 @@ def backfill(
     markers = set(files.find(spark, progress, "*/*"))
     steps = [(stage, month) for stage in STAGE_TABLES for month in months]
     pending = [step for step in steps if _marker(*step) not in markers][:max_steps]
+    log.info("doing %d of %d steps", len(pending), len(steps))
 
     def complete(stage: str) -> None:
         due = [month for pending_stage, month in pending if pending_stage == stage]

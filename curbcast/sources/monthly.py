@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -14,6 +15,8 @@ from curbcast.exceptions import MissingMonthError
 from curbcast.functions.expressions import quoted
 from curbcast.sources import files
 
+log = logging.getLogger(__name__)
+
 # The months that a job is asked for, all if None; and those it replaces, listed or as found in its input.
 Months = Sequence[str] | None
 Processed = Sequence[str] | DataFrame
@@ -70,8 +73,10 @@ def write_stage_table(
     old_files = {folder: files.any_data_file(spark, folder) for month, folder in stored.items() if month in months}
 
     rows.write.options(partitionOverwriteMode="dynamic", **options).save(str(path), file_format, "overwrite", MONTH)
+    log.info("wrote %s", path)
     for folder, old_file in old_files.items():
         if old_file and files.exists(spark, old_file):
+            log.warning("%s has no rows any more", folder)
             rows.drop(MONTH).limit(0).write.options(**options).save(folder, file_format, "overwrite")
     return only_months(scan_stage_table(spark, path, rows.schema, file_format, **options), months)
 

@@ -42,5 +42,5 @@ def scan_csv_report(spark: SparkSession, path: str, schema: str, months: Months
 
 
 def write_documents(documents: DataFrame, path: str, processed: Processed) -> None:
-    """Write each month's ``text`` as one file."""
+    """Write each month's Markdown ``text`` as one text file."""
     write_stage_table(documents.select(MONTH, "text"), path, processed, "text")

@@ -8,6 +8,7 @@ which keeps reads short; folders older than the last two snapshots are no longer
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -21,6 +22,8 @@ from curbcast.execution import small_table
 from curbcast.functions.expressions import named
 from curbcast.sources import files
 
+log = logging.getLogger(__name__)
+
 # How the versions of a key merge into one value of a column.
 NEWEST = "max_by({}, version)"
 OLDEST = "min_by({}, version)"
@@ -120,6 +123,7 @@ class UpsertTable:
     def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.selectExpr(*self.columns).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        log.info("wrote %s", folder)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, kind STRING, version BIGINT")
