@@ -100,9 +100,8 @@ def zone_kpis(predictions: DataFrame) -> DataFrame:
 
 def _picker_entries(predictions: DataFrame, zones: DataFrame) -> DataFrame:
     own = [name for name in (*SERIES, "zone_name") if name in predictions.columns]
-    return enrich_predictions(
-        predictions.selectExpr(*own).distinct(), zones
-    ).selectExpr(*SERIES, "borough", "zone_name")
+    entries = enrich_predictions(predictions.selectExpr(*own).distinct(), zones)
+    return entries.selectExpr(*SERIES, "borough", "zone_name")
 
 
 def _picker_order() -> list[Column | str]:

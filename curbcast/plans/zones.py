@@ -61,9 +61,10 @@ def relabel_pickups(
 ) -> DataFrame:
     """Write the pickups table with the dictionary's current labels, and return what changed.
 
-    The changes are stored first, because the output may be the very table that is read.
+    The changes are stored first, because the output may be the very table that is read. Columns
+    that only some months have, such as their late pickups, are kept.
     """
-    pickups = scan_as_stored(spark, pickups_path, months)
+    pickups = scan_as_stored(spark, pickups_path, months, merge_schemas=True)
     zones = dictionary.normalize_zone_lookup(scan_zone_lookup(spark, lookup_path))
     changes = write_stage_table(dictionary.label_changes(pickups, zones), join(output, layout.LABEL_CHANGES), pickups)
     write_stage_table(dictionary.relabel(pickups, zones), join(output, layout.PICKUPS), pickups)

@@ -16,9 +16,12 @@ def scan_table(spark: SparkSession, path: str, schema: str, months: Months = Non
     return select_months(spark.read.schema(schema).parquet(str(path)), months)
 
 
-def scan_as_stored(spark: SparkSession, path: str, months: Months = None) -> DataFrame:
-    """Read Parquet with whatever columns it has, named in lower case, for jobs that inspect them."""
-    rows = spark.read.parquet(str(path))
+def scan_as_stored(spark: SparkSession, path: str, months: Months = None, merge_schemas: bool = False) -> DataFrame:
+    """Read Parquet with whatever columns it has, named in lower case, for jobs that inspect them.
+
+    The columns are those of one file, or with ``merge_schemas`` those of any.
+    """
+    rows = spark.read.parquet(str(path), mergeSchema=merge_schemas)
     return select_months(rows.toDF(*(name.lower() for name in rows.columns)), months)
 
 

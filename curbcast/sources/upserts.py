@@ -82,8 +82,8 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, version: int | None = None) -> bool:
         """Store one load, with at most one row per key. Repeating the latest version does nothing and gives False.
 
-        An older version is refused. It comes from a stream that has lost its checkpoint and counts
-        from 0 again, whose rows would otherwise be skipped in silence.
+        An older version is refused. It comes from a writer that has lost its place, whose rows would
+        otherwise be skipped in silence.
         """
         upcoming = self.next_version()
         version = upcoming if version is None else version

@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from curbcast.exceptions import InputError
 from curbcast.execution import concurrently
-from curbcast.sources.files import join
+from curbcast.sources import files
 from curbcast.sources.upserts import UpsertTable
 
 
@@ -43,6 +44,8 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as '1 minute', or just until the inbox is worked off."""
+        if not files.exists(self.spark, self.path("checkpoint")) and files.find(self.spark, self.output, "*/kind=*"):
+            raise InputError(f"{self.output} holds tables but no checkpoint; give the stream a new output folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
         with _session_defaults(self.spark, self.default_settings()):
@@ -69,7 +72,7 @@ class StreamJob(ABC):
 
     def path(self, name: str) -> str:
         """A folder of this job's own."""
-        return join(self.output, name)
+        return files.join(self.output, name)
 
 
 @contextmanager

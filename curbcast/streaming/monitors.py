@@ -83,9 +83,8 @@ class ErrorMonitor(StreamJob):
         return errors.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return self._table().read().selectExpr(
-            ZONE, "period_start", "n", "abs_err / n AS mae", "sqrt(sq_err / n) AS rmse"
-        )
+        sums = self._table().read()
+        return sums.selectExpr(ZONE, "period_start", "n", "abs_err / n AS mae", "sqrt(sq_err / n) AS rmse")
 
     def _table(self) -> UpsertTable:
         schema = "zone_id BIGINT, period_start TIMESTAMP_NTZ, n BIGINT, abs_err DOUBLE, sq_err DOUBLE"

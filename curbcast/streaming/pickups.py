@@ -84,11 +84,12 @@ class ProvisionalPickups(StreamJob):
         return arrivals.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        """Per zone-hour: 'open' or 'closed', the first and the current count, and the trips that came too late."""
+        """Per zone-hour: 'open' or 'closed', its early and its current count, and the trips that came too late.
+
+        ``early_count`` is the first count published while the hour was open, and null if there was none.
+        """
         batches = len(files.find(self.spark, self.path("clock"), "[0-9]*"))
-        clock = self._clock_before(batches)
-        closes = live_counts.closing_time(HOUR, self.allowance_minutes)
-        status = f"if({closes} <= {literal(clock)}, 'closed', 'open') AS status"
+        status = f"if({self._is_closed(self._clock_before(batches))}, 'closed', 'open') AS status"
         late = (
             self.diverted()
             .where(f"{HOUR} IS NOT NULL")
@@ -99,8 +100,8 @@ class ProvisionalPickups(StreamJob):
             self._counts()
             .read(before=batches)
             .join(late, list(ZONE_HOUR), "full")
-            .fillna(0)
-            .selectExpr(*ZONE_HOUR, status, "first_count", "pickups", "diverted_trips")
+            .fillna(0, ["pickups", "diverted_trips"])
+            .selectExpr(*ZONE_HOUR, status, "early_count", "pickups", "diverted_trips")
         )
 
     def diverted(self) -> DataFrame:
@@ -109,12 +110,15 @@ class ProvisionalPickups(StreamJob):
         return late.selectExpr("stamp.message_id", "trip_id", "stamp.received_at", "cell.*").distinct()
 
     def _counts(self) -> UpsertTable:
-        schema, merge = f"{schemas.HOURLY_COUNTS}, first_count BIGINT", {"pickups": SUM, "first_count": OLDEST}
+        schema, merge = f"{schemas.HOURLY_COUNTS}, early_count BIGINT", {"pickups": SUM, "early_count": OLDEST}
         return UpsertTable(self.spark, self.path("pickups"), schema, ZONE_HOUR, merge)
 
     def _journal(self) -> UpsertTable:
         return UpsertTable(self.spark, self.path("journal"), live_counts.TRIAGED)
 
+    def _is_closed(self, clock: datetime | None) -> str:
+        return f"{live_counts.closing_time(HOUR, self.allowance_minutes)} <= {literal(clock)}"
+
     def _clock_before(self, batch: int) -> datetime | None:
         text = files.read_text(self.spark, self.path(f"clock/{batch - 1}")) if batch else ""
         return datetime.fromisoformat(text) if text else None
@@ -126,8 +130,9 @@ class ProvisionalPickups(StreamJob):
         journal.upsert(live_counts.triage_arrivals(arrivals, known, clock, self.allowance_minutes), batch)
 
         triaged = journal.changes(batch)
+        clock = triaged.selectExpr("max(arrived_at)").first()[0] or clock
         moves = live_counts.accepted_moves(triaged)
-        changes = live_counts.count_changes(moves).selectExpr("*", "pickups AS first_count")
+        early_count = f"if({self._is_closed(clock)}, NULL, pickups) AS early_count"
+        changes = live_counts.count_changes(moves).selectExpr("*", early_count)
         self.store_together(batch, [(trips, moves), (self._counts(), changes)])
-        clock = triaged.selectExpr("max(arrived_at)").first()[0] or clock
         files.write_text(self.spark, self.path(f"clock/{batch}"), clock.isoformat() if clock else "")

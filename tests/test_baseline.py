@@ -24,9 +24,8 @@ def test_the_split_cuts_through_an_hour_and_the_forecast_falls_back(table):
 
 def test_a_zone_unseen_in_training_has_no_forecast_and_ranks_last(table):
     forecasts = baseline.baseline_forecast(table([*ROWS, (JANUARY, 0, at(172), 8)], schemas.HOURLY_COUNTS))
-    assert tuples(
-        baseline.baseline_top_zones(forecasts), "zone_id", "mae_rank", "mae", "overall_mae"
-    )[0] == (0, 3, None, 4.5)
+    ranked = tuples(baseline.baseline_top_zones(forecasts), "zone_id", "mae_rank", "mae", "overall_mae")
+    assert ranked[0] == (0, 3, None, 4.5)
 
 
 @pytest.mark.parametrize(("fraction", "train_rows"), [(0, 0), (0.29, 29), (0.755, 75), (1, 100)])

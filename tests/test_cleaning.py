@@ -1,5 +1,7 @@
 """The cleaning rules and the hourly count."""
 
+from collections import Counter
+
 import pytest
 
 from curbcast.operators.cleaning import TripLimits, is_clean, split_clean_trips, standard_trips, usable_trips
@@ -44,9 +46,7 @@ def test_clean_and_rejected_rows_together_are_the_input(raw):
     times = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
     assert tuples(clean, *times, "zone_id", "trip_distance") == sorted(CLEAN)
     assert rejected.columns == [*raw.columns, "reason"]
-    assert sorted(tuples(rejected, *times, "reason"), key=str) == sorted(
-        ((*row[:2], row[4]) for row in REJECTED), key=str
-    )
+    assert Counter(tuples(rejected, *times, "reason")) == Counter((*row[:2], row[4]) for row in REJECTED)
 
 
 @pytest.mark.parametrize(

@@ -80,12 +80,8 @@ def test_all_absent_columns_are_named(predictions):
 
 def test_the_dashboard_refuses_an_unreadable_time_but_not_a_missing_one(predictions):
     def times(text):
-        return set(
-            tuples(
-                dashboard.checked_predictions(predictions.selectExpr("*", f"'{text}' AS datetime_hour")),
-                "datetime_hour",
-            )
-        )
+        checked = dashboard.checked_predictions(predictions.selectExpr("*", f"'{text}' AS datetime_hour"))
+        return set(tuples(checked, "datetime_hour"))
 
     assert times("2024-01-01T03:00:00") == {(at(3),)}
     assert times("") == {(None,)}

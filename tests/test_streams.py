@@ -1,11 +1,13 @@
 """Streaming jobs under disorder, failure and restart."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from curbcast.exceptions import InputError
 from curbcast.models.boosted import TreeSettings, score_gbt
 from curbcast.models.storage import load_model
 from curbcast.operators.features import feature_table
@@ -111,6 +113,14 @@ def test_a_batch_that_stored_only_one_of_its_tables_is_completed(
     assert_same_rows(job.result(), run_sql(odd_dir, streams.CORRECTED_PICKUPS_SQL))
 
 
+def test_a_stream_without_its_checkpoint_does_not_start_on_its_old_tables(spark, odd_dir, inbox, output, tmp_path):
+    deliver(odd_dir, "model_predictions", inbox, 0)
+    ErrorMonitor(spark, inbox, output).catch_up()
+    restored = shutil.copytree(output, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(InputError, match="no checkpoint"):
+        ErrorMonitor(spark, inbox, str(restored)).start()
+
+
 def test_an_hour_is_published_early_then_closed_and_later_messages_are_diverted(spark, inbox, output):
     job = ProvisionalPickups(spark, inbox, output, allowance_minutes=60)
 
@@ -121,7 +131,7 @@ def test_an_hour_is_published_early_then_closed_and_later_messages_are_diverted(
         ]
         write_parquet(Path(inbox, f"{messages[0][0]}.parquet"), rows, schemas.TRIP_FEED)
         job.catch_up()
-        return tuples(job.result(), "hour(datetime_hour)", "status", "first_count", "pickups", "diverted_trips")
+        return tuples(job.result(), "hour(datetime_hour)", "status", "early_count", "pickups", "diverted_trips")
 
     assert send((1, 1, 0.5, 0, 1.0)) == [(0, "open", 1, 1, 0)]
     # Three more trips come in time, and one of them is voided again.
@@ -133,6 +143,8 @@ def test_an_hour_is_published_early_then_closed_and_later_messages_are_diverted(
     assert send((6, 5, 2.0, 0, 1.0), (7, 6, 2.5, 2, 1.0), (8, 1, 2.6, 2, 1.0), (1, 1, 0.5, 0, 1.0)) == closed
     # A message that was stamped in time but held up on the way cannot reopen it.
     assert send((9, 7, 1.0, 0, 1.0), (6, 5, 2.0, 0, 1.0)) == [(0, "closed", 1, 3, 2), closed[1]]
+    # An hour that opens and closes within one batch has no early count.
+    assert send((10, 8, 3.5, 3, 1.0), (11, 9, 6.5, 6, 1.0))[2:] == [(3, "closed", None, 1, 0), (6, "open", 1, 1, 0)]
     assert tuples(job.diverted(), "message_id") == [(6,), (8,), (9,)]
 
 
@@ -153,6 +165,13 @@ def test_provisional_counts_equal_handling_the_messages_one_by_one(spark, data_d
     assert sorted(row[:3] for row in result for _ in range(row.diverted_trips)) == sorted(cell for _, cell in diverted)
 
 
+def test_provisional_counts_survive_a_repeated_batch(spark, odd_dir, inbox, output):
+    repeated = run_with_a_lost_commit(ProvisionalPickups(spark, inbox, f"{output}/a"), odd_dir, {inbox: "trip_feed"})
+    undisturbed = ProvisionalPickups(spark, inbox, f"{output}/b", max_files_per_batch=1)
+    undisturbed.catch_up()
+    assert_same_rows(repeated, undisturbed.result())
+
+
 def test_with_an_endless_allowance_provisional_counts_are_the_corrected_ones(spark, odd_dir, inbox, output):
     job = ProvisionalPickups(spark, inbox, output, allowance_minutes=10**8)
     result = replay(job, {inbox: in_time_order(tables.feed(spark, odd_dir), "received_at")})

@@ -215,9 +215,7 @@ def test_streamed_forecasts_beat_the_last_count(spark, sample_dir):
 def test_the_monthly_run_beats_the_last_count(spark, data_dir):
     tested = warm_rows(data_dir, f"WITH {sql.HOURLY} FROM hourly").query("is_test and has_model")
     zones = tested.groupby(["batch_month", "zone_id"]).pickups
-    errors = as_pandas(
-        models.monthly_run_end_to_end(spark, data_dir)
-    ).set_index(["batch_month", "zone_id"]).sort_index()
+    errors = as_pandas(models.monthly_run_end_to_end(spark, data_dir)).set_index(KEY[:2]).sort_index()
     assert errors.n.to_dict() == zones.size().to_dict()
     np.testing.assert_allclose(errors.avg_pickups, zones.mean())
     np.testing.assert_allclose(errors.p95_pickups, zones.quantile(0.95))
@@ -253,9 +251,8 @@ def test_tuning_saves_the_candidate_with_the_least_validation_error(spark, data_
     rows = warm_rows(data_dir)
     age = rows.datetime_hour.max() - rows.datetime_hour
     validation = rows[(age > WEEK) & (age <= 2 * WEEK)]
-    results = training.tune_model(
-        spark, f"{data_dir}/pickup_history.parquet", output, settings=models.QUICK_FIT
-    ).collect()
+    history = f"{data_dir}/pickup_history.parquet"
+    results = training.tune_model(spark, history, output, settings=models.QUICK_FIT).collect()
     (chosen,) = (row for row in results if row.chosen)
     assert {row[:2] for row in results} == {(16, 5), (16, 10), (64, 5), (64, 10)}
     assert (chosen.train_rows, chosen.validation_rows) == ((age > 2 * WEEK).sum(), len(validation))
