@@ -13,7 +13,7 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | int | datetime | list[int] | list[float] | None) -> str:
+def literal(value: str | float | datetime | list[int] | list[float] | None) -> str:
     """A value as SQL. A ``datetime`` is a wall-clock time, which ``lit`` would read in the machine's zone."""
     if value is None:
         return "NULL"
@@ -25,7 +25,7 @@ def literal(value: str | int | datetime | list[int] | list[float] | None) -> str
         # One text that folds to a constant parses far faster than hundreds of number literals.
         kind = "DOUBLE" if isinstance(value[0], float) else "BIGINT"
         return f"CAST(split('{','.join(map(repr, value))}', ',') AS ARRAY<{kind}>)"
-    return f"{value:d}L"
+    return f"double('{value!r}')" if isinstance(value, float) else f"{value:d}L"
 
 
 def named(**expressions: str | Column) -> list[Column]:

@@ -58,11 +58,13 @@ def fallback_prediction(rows: DataFrame) -> DataFrame:
 
 
 def forecast_test_rows(split: DataFrame) -> DataFrame:
-    """Fit and apply the baseline in one shuffle: the test rows of ``split`` with ``pred`` and ``source``."""
-    mean = f"avg(if(is_test, NULL, pickups)) OVER (PARTITION BY {', '.join(SERIES)}"
+    """Fit and apply the baseline in one sorted pass: the test rows of ``split`` with ``pred`` and ``source``."""
+    mean = f"avg(if(is_test, NULL, pickups)) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY hour_of_week {{}})".format
+    same_slot = mean("RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
+    whole_zone = mean("RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     return (
-        _by_series(split, SERIES)
-        .selectExpr("*", f"{mean}, hour_of_week) AS slot_mean", f"{mean}) AS zone_mean")
+        split.withColumn("hour_of_week", hour_of_week(HOUR))
+        .selectExpr("*", f"{same_slot} AS slot_mean", f"{whole_zone} AS zone_mean")
         .where("is_test")
         .transform(fallback_prediction)
     )

@@ -46,8 +46,11 @@ def enrich_predictions(predictions: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def labelled_series(predictions: DataFrame, zones: DataFrame) -> DataFrame:
-    """Every prediction with its labels and its position in the zone's series."""
-    numbered = predictions.selectExpr("*", f"row_number() OVER ({series_order()}) AS series_position")
+    """Every prediction with its labels and its position in the zone's series.
+
+    Partitioning by zone alone serves both the numbering and a shuffled join.
+    """
+    numbered = predictions.repartition(ZONE).selectExpr("*", f"row_number() OVER ({series_order()}) AS series_position")
     return enrich_predictions(numbered, zones).selectExpr(
         *ZONE_HOUR, "pickups", "pred", "borough", "zone_name", "zone_name_lk", "service_zone", "series_position"
     )

@@ -11,9 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE, ZONE_HOUR
-from curbcast.execution import small_table
 from curbcast.functions.expressions import named
-from curbcast.operators.months import join_month_figures
+from curbcast.operators.months import join_month_figures, month_value
 from curbcast.operators.predictions import drop_unscored
 from curbcast.operators.ranking import row_at_position
 
@@ -27,28 +26,24 @@ def interval_coverage(predictions: DataFrame, percent: int = 90) -> DataFrame:
     """
     errors = _absolute_errors(predictions)
     position = f"(({percent:d} * (total + 1) + 99) DIV 100)"
-    zone = f"PARTITION BY {MONTH}, {ZONE}"
-    own = (
-        errors.selectExpr("*", f"row_number() OVER ({zone} ORDER BY abs_err) AS place")
-        .selectExpr("*", f"count(*) OVER ({zone}) AS total")
-        .where(f"place = {position}")
-        .selectExpr(f"{MONTH} AS calibration_month", ZONE, "abs_err AS own_width")
-    )
     banded = errors.selectExpr("*", "floor(64 * log1p(abs_err)) AS band")
     pooled = row_at_position(banded, "band", ["abs_err", ZONE, HOUR], f"least({position}, total)")
-    calibrations = small_table(
-        errors.sparkSession,
-        [(month, earlier, pooled[earlier].abs_err) for earlier, month in pairwise(sorted(pooled))],
-        f"{MONTH} STRING, calibration_month STRING, pooled_width DOUBLE",
-    )
+    months = sorted(pooled)
+    turn = month_value({month: number for number, month in enumerate(months)})
+    pooled_width = month_value({month: pooled[earlier].abs_err for earlier, month in pairwise(months)})
+
+    this_month = f"PARTITION BY {ZONE}, turn"
+    month_before = f"PARTITION BY {ZONE} ORDER BY turn RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
     return (
-        join_month_figures(errors, calibrations)
-        .join(own, ["calibration_month", ZONE], "left")
-        .selectExpr(
-            *SERIES, "abs_err", "own_width IS NULL AS pooled", "coalesce(own_width, pooled_width) AS half_width"
-        )
-        .groupBy(*SERIES, "pooled", "half_width")
-        .agg(*named(n="count(*)", coverage="count_if(abs_err <= half_width) / count(*)"))
+        errors.repartition(ZONE)
+        .selectExpr("*", f"bigint({turn}) AS turn")
+        .selectExpr("*", f"row_number() OVER ({this_month} ORDER BY abs_err) AS place")
+        .selectExpr("*", f"count(*) OVER ({this_month}) AS total")
+        .selectExpr("*", f"max(if(place = {position}, abs_err, NULL)) OVER ({month_before}) AS own_width")
+        .where("turn > 0")
+        .selectExpr("*", "own_width IS NULL AS pooled", f"coalesce(own_width, {pooled_width}) AS half_width")
+        .groupBy(*SERIES, "pooled")
+        .agg(*named(half_width="max(half_width)", n="count(*)", coverage="count_if(abs_err <= half_width) / count(*)"))
     )
 
 

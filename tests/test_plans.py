@@ -38,6 +38,11 @@ def test_the_dictionary_is_not_forced_into_a_broadcast(spark, sample_dir):
     assert "Broadcast" not in executed_plan(dashboard.labelled_series(predictions, zones))
 
 
+def test_predictions_are_shuffled_once_for_numbering_and_labelling(spark, sample_dir):
+    labelled = dashboard.labelled_series(tables.predictions(spark, sample_dir), tables.zones(spark, sample_dir))
+    assert shuffles(labelled) == 2
+
+
 def test_all_features_share_one_shuffle_and_one_sort(spark, sample_dir):
     rows = feature_table(tables.history(spark, sample_dir))
     assert (shuffles(rows), executed_plan(rows).count("Sort [")) == (1, 1)
@@ -45,7 +50,7 @@ def test_all_features_share_one_shuffle_and_one_sort(spark, sample_dir):
 
 def test_the_baseline_is_fitted_and_applied_in_one_shuffle(spark, sample_dir):
     forecasts = baseline_forecast(tables.history(spark, sample_dir))
-    assert shuffles(forecasts) == 1
+    assert (shuffles(forecasts), executed_plan(forecasts).count("Sort [")) == (1, 1)
     assert "Join" not in executed_plan(forecasts)
 
 
@@ -56,6 +61,7 @@ def test_the_baseline_is_fitted_and_applied_in_one_shuffle(spark, sample_dir):
         demand.demand_spikes,
         diagnostics.forecast_bias_runs,
         diagnostics.forecast_skill_vs_naive,
+        diagnostics.prediction_interval_coverage,
         diagnostics.worst_misses_per_zone,
         features.clock_hour_features,
         models.per_zone_autoregression,
