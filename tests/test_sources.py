@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from curbcast.exceptions import InputError, MissingMonthError
-from curbcast.execution import scratch_folder, shared_folder
-from curbcast.sources import schemas
+from curbcast.execution import checkpoint, scratch_folder, shared_folder
+from curbcast.sources import files, schemas
 from curbcast.sources.inputs import scan_pickups, scan_table, scan_zone_lookup
 from curbcast.sources.monthly import scan_stage_table, write_stage_table
 from curbcast.sources.reports import scan_csv_report, write_csv_report
@@ -139,6 +139,13 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(shared_folder(spark))
 
 
+def test_checkpoints_are_files_in_the_shared_folder(spark, table):
+    kept = checkpoint(table([("01", 1)], MONTHLY))
+    location = kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    assert shared_folder(spark) in location
+    assert files.any_data_file(spark, location)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
