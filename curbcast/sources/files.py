@@ -70,10 +70,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, such as a marker or a description."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
