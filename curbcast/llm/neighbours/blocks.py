@@ -1,0 +1,47 @@
+"""Addressing graph nodes by block, so that a vector travels once per block and not once per edge."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
+
+from curbcast.llm.arrays import from_lists, owners_of, run_offsets, to_lists
+
+_ROWS_PER_SPLIT = 256
+
+
+def split_by_block(rows: DataFrame, blocks: int, nodes: str, *aligned: str) -> DataFrame:
+    """One copy of each row per ``block`` among its list of ``nodes``, with only that block's nodes.
+
+    The lists named in ``aligned`` run parallel to ``nodes`` and are split with it.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_PER_SPLIT):
+                chunk = batch[start : start + _ROWS_PER_SPLIT]
+                offsets, targets = from_lists(chunk[nodes])
+                addresses = targets % blocks * len(chunk) + owners_of(offsets)
+                order = np.argsort(addresses)
+                runs = run_offsets(addresses[order])
+                block, row = np.divmod(addresses[order[runs[:-1]]], len(chunk))
+                lists = {name: to_lists(runs, from_lists(chunk[name])[1][order]) for name in (nodes, *aligned)}
+                columns = {name: lists[name] if name in lists else chunk[name].take(row) for name in chunk.schema.names}
+                yield pa.record_batch({**columns, "block": block})
+
+    return rows.mapInArrow(split, StructType([*rows.schema.toNullable(), StructField("block", LongType())]))
+
+
+def pack(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as raw bytes, which Spark moves without looking at the numbers."""
+    width = matrix.shape[1] * matrix.itemsize
+    return pa.Array.from_buffers(pa.binary(width), len(matrix), [None, pa.py_buffer(matrix)]).cast(pa.binary())
+
+
+def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The matrix of a non-empty column made by ``pack``."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)

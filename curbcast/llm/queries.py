@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.llm.decontamination import flag_contaminated
+from curbcast.llm.html.extraction import extract_main_text, fit_content_model
+from curbcast.llm.html.labelling import label_pages
 from curbcast.llm.jaccard_join import jaccard_join
 from curbcast.llm.language_id import build_dictionaries, identify_languages
 from curbcast.llm.line_dedup import drop_boilerplate_lines
+from curbcast.llm.neighbours.graph import build_graph
+from curbcast.llm.neighbours.search import nearest_neighbours
 from curbcast.llm.pieces.codec import encode_texts
+from curbcast.llm.pii.replacement import replace_personal_data
 from curbcast.llm.runtime import in_fold
 from curbcast.llm.sharding import shuffle_into_shards
 from curbcast.llm.toxicity.classifier import ToxicityModel, fit_toxicity, score_toxicity
 from curbcast.queries.tables import path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+SURROGATE_KEY_SETTING = "spark.curbcast.surrogates.secret"
+TRIAL_KEY = "public key for trial runs"
+
+log = logging.getLogger(__name__)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +46,21 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(table(spark, data_dir, "documents"), labels)
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, by a content model fitted to pages that the crawl labels itself."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, fit_content_model(label_pages(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates for its personal data, under the key in ``SURROGATE_KEY_SETTING``."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        log.warning("%s is not set: anyone can reproduce these surrogates", SURROGATE_KEY_SETTING)
+    return replace_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a similarity of 0.8 or more on five-word shingles."""
     return jaccard_join(table(spark, data_dir, "documents"))
@@ -115,6 +140,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products, among all embeddings, of each one whose id is divisible by 20."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_graph(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 16 shards of equal row counts, with its size and checksum there."""
     sharded = shuffle_into_shards(table(spark, data_dir, "documents").select("doc_id", "text"), shards=16)
