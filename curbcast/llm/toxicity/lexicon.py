@@ -74,22 +74,26 @@ class Lexicon:
 def learn_lexicon(examples: DataFrame, toxic_share: float, max_terms: int) -> Lexicon:
     """The ``max_terms`` heaviest terms of ``examples``, which have ``text``, ``label`` and ``fold``.
 
-    A term counts if the texts that hold it are at least halfway from ``toxic_share``, the share of
-    all texts, to being all toxic. Its weight is the lower end of Wilson's interval for their share.
+    A text uses a term once for each of its distinct words that has it. A term is listed if the toxic
+    share of its uses is at least halfway from ``toxic_share``, that of all texts, to 1. Its weight
+    is the lower end of Wilson's interval for that share.
     """
     cells = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, limit=_COUNTED_BYTES):
             words = plain_words(strings(chunk["text"]))
-            owners, cell = owners_of(words.offsets), chunk["label"].to_numpy() * FOLDS + chunk["fold"].to_numpy()
+            cell = chunk["label"].to_numpy() * FOLDS + chunk["fold"].to_numpy()
+            numbers = pa.array(words.hashes).dictionary_encode().indices.to_numpy().astype(np.int64)
+            uses = np.sort(numbers * len(chunk) + owners_of(words.offsets))
+            word, text = np.divmod(uses[run_offsets(uses)[:-1]], len(chunk))
+            occurrence = np.empty_like(numbers)
+            occurrence[numbers] = np.arange(len(numbers))
             for hashes in terms_of(words):
-                distinct = pa.array(hashes).dictionary_encode()
-                uses = np.sort(distinct.indices.to_numpy().astype(np.int64) * len(chunk) + owners)
-                term, text = np.divmod(uses[run_offsets(uses)[:-1]], len(chunk))
-                counts = np.zeros((len(cells), len(distinct.dictionary)), np.int32)
-                np.add.at(counts, (cell[text], term), 1)
-                yield pa.record_batch([distinct.dictionary, *counts], ["term", *cells])
+                terms = pa.array(hashes[occurrence[word]]).dictionary_encode()
+                counts = np.zeros((len(cells), len(terms.dictionary)), np.int32)
+                np.add.at(counts, (cell[text], terms.indices.to_numpy()), 1)
+                yield pa.record_batch([terms.dictionary, *counts], ["term", *cells])
 
     def weight(without: int) -> Column:
         clean, toxic = (
