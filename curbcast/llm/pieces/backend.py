@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from curbcast.llm.arrays import chunk_bounds, from_lists, offsets_of, strings, to_lists
 from curbcast.llm.pieces.model import MARKER, Algorithm, Kind, Piece, PieceModel
@@ -20,8 +20,8 @@ IDS = pa.list_(pa.int32())
 
 _SPANS_WORDS = re.compile(f"[^{MARKER}]{MARKER}")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-# Keeps a unigram model from reading the literal text "<0x41>" as a byte piece.
-_BYTE_SCORE = -1e4
+# A cut here keeps a unigram model from reading the literal text "<0x41>" as a byte piece.
+_END_OF_BYTE_NAME = "(?<=<0x[0-9A-F]{2})>"
 
 
 class Backend:
@@ -35,6 +35,8 @@ class Backend:
         if model.marker_as_suffix or not model.escape_spaces:
             raise ValueError("only models that mark a space at the start of a piece are supported")
         self._tokenizer = Tokenizer(_bpe(model) if model.algorithm is Algorithm.BPE else _unigram(model))
+        if model.algorithm is Algorithm.UNIGRAM and model.byte_fallback:
+            self._tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(_END_OF_BYTE_NAME), "merged_with_next")
         self._normaliser = _normaliser(model)
         self._symbols = [AddedToken(text, normalized=False) for text in model.ids(Kind.USER_DEFINED)]
         # With added tokens, the library would normalise, and so prefix, each stretch between them.
@@ -152,10 +154,8 @@ def _bpe(model: PieceModel) -> models.BPE:
 
 def _unigram(model: PieceModel) -> models.Unigram:
     def entry(piece: Piece) -> tuple[str, float]:
-        if piece.kind is Kind.BYTE:
-            return piece.text, _BYTE_SCORE
         # Normalised text has no spaces, so a leading one keeps a reserved piece from ever matching.
-        return piece.text if piece.kind in (Kind.NORMAL, Kind.USER_DEFINED) else f" {piece.text}", piece.score
+        return " " * (piece.kind in (Kind.UNKNOWN, Kind.CONTROL, Kind.UNUSED)) + piece.text, piece.score
 
     return models.Unigram(list(map(entry, model.pieces)), min(model.ids(Kind.UNKNOWN).values()), model.byte_fallback)
 
