@@ -5,13 +5,11 @@ A split adds the boolean ``is_test``, so that one pass can serve both sides.
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE, ZONE_HOUR
 from curbcast.exceptions import SettingError
-from curbcast.functions.expressions import named
+from curbcast.functions.expressions import literal, named
 from curbcast.operators.features import WARMUP_ROWS
 from curbcast.operators.months import month_value
 from curbcast.operators.ranking import number_rows, row_at_position
@@ -28,9 +26,7 @@ def split_by_fraction(pickups: DataFrame, frac: float = TRAIN_FRACTION) -> DataF
     """
     if not 0 <= frac <= 1:
         raise SettingError(f"the training fraction must be between 0 and 1, not {frac}")
-    share = Fraction(frac).limit_denominator(10_000)
-    position = f"total * {share.numerator} DIV {share.denominator}"
-    last_rows = row_at_position(pickups.selectExpr(*ZONE_HOUR), HOUR, [ZONE], position)
+    last_rows = row_at_position(pickups.selectExpr(*ZONE_HOUR), HOUR, [ZONE], f"floor(total * {literal(float(frac))})")
     hour, zone = (month_value({month: row[name] for month, row in last_rows.items()}) for name in (HOUR, ZONE))
     trains = f"{HOUR} < {hour} OR ({HOUR} = {hour} AND {ZONE} <= {zone})"
     return pickups.selectExpr("*", f"({trains}) IS NOT TRUE AS is_test")
@@ -77,7 +73,7 @@ def split_summary(split: DataFrame) -> DataFrame:
 def zone_codes(split: DataFrame) -> DataFrame:
     """Number each month's training zones from 0 by id; zones with test rows only get no code.
 
-    These are the tree model's categories as long as it has a bin for every zone.
+    These are the tree model's categories.
     """
     zones = split.groupBy(*SERIES).agg(*named(train_rows="count_if(NOT is_test)", test_rows="count_if(is_test)"))
     numbered = number_rows(zones.selectExpr("*", "train_rows = 0 AS unseen"), ["unseen", ZONE], "position")
