@@ -2,7 +2,8 @@
 
 The model is linear in the clock-hour lags and rolling means, with coefficients for each hour of
 the week. Being linear it suits zones of any size, and it is cheap enough to run all steps of a
-zone within one row. An hour without a row had no pickups.
+zone within one row. An hour without a row had no pickups. Hours before the data began are unknown,
+and count as the zone's mean.
 """
 
 from __future__ import annotations
@@ -36,20 +37,22 @@ def day_ahead_forecast(pickups: DataFrame, horizon: int = HOURS_PER_DAY) -> Data
     origin = latest - horizon
     coefficients = fit_hourly_coefficients(counts.where(f"hour_number <= {origin}"), first, origin)
     steps = [coefficients[(origin + step) % HOURS_PER_WEEK] for step in range(1, horizon + 1)]
-    return _roll_forward(counts, origin, steps)
+    return _roll_forward(counts, first, origin, steps)
 
 
 def fit_hourly_coefficients(counts: DataFrame, first: int, last: int) -> np.ndarray:
     """Weighted least squares per ``hour_number`` modulo 168, from one aggregation of the normal equations.
 
     Counts vary more the larger they are, so a row weighs the inverse of its zone's recent level.
-    The first week, or half of a shorter history, only serves as history for later rows.
     """
-    grid = fill_absent_hours(counts.selectExpr("*", f"{first}L AS first_hour", f"{last}L AS last_hour"), [ZONE])
+    bounds = (f"{first - _MEMORY}L AS first_hour", f"{last}L AS last_hour")
+    mean = f"sum(pickups) OVER (PARTITION BY {ZONE}) / {last - first + 1}"
+    grid = fill_absent_hours(counts.selectExpr("*", *bounds), [ZONE]).selectExpr(
+        ZONE, f"hour_number AS {HOUR}", f"if(hour_number < {first}, {mean}, pickups) AS pickups"
+    )
     examples = (
-        history_features(grid.withColumnRenamed("hour_number", HOUR), by=[ZONE])
-        .where(f"{HOUR} >= {first + min(_MEMORY, (last - first) // 2)}")
-        .fillna(0)
+        history_features(grid, by=[ZONE])
+        .where(f"{HOUR} >= {first}")
         .selectExpr("*", f"pmod({HOUR}, {HOURS_PER_WEEK}) AS slot", "1 / (1 + abs(roll_mean_168)) AS weight")
     )
     terms = (*HISTORY_COLUMNS, "pickups")
@@ -64,7 +67,7 @@ def fit_hourly_coefficients(counts: DataFrame, first: int, last: int) -> np.ndar
     return np.array([np.linalg.lstsq(sums[:-1, :-1], sums[:-1, -1], rcond=1e-10)[0] for sums in gram])
 
 
-def _roll_forward(counts: DataFrame, origin: int, steps: list[np.ndarray]) -> DataFrame:
+def _roll_forward(counts: DataFrame, first: int, origin: int, steps: list[np.ndarray]) -> DataFrame:
     """Apply one coefficient vector per step, appending each forecast to the zone's recent hours.
 
     Those hours are held as running totals, so that every lag and mean is one difference.
@@ -76,12 +79,14 @@ def _roll_forward(counts: DataFrame, origin: int, steps: list[np.ndarray]) -> Da
 
     recent = f"collect_list(struct(hour_number, pickups)) FILTER (WHERE hour_number > {origin - _MEMORY})"
     hours = f"sequence({origin - _MEMORY + 1}L, {origin}L)"
-    observed = f"aggregate({hours}, array(0D), (totals, hour) -> {append('coalesce(recent[hour], 0)')})"
+    mean = f"sum(pickups) FILTER (WHERE hour_number <= {origin}) / {origin - first + 1}"
+    count = f"if(hour < {first}, mean, coalesce(recent[hour], 0))"
+    observed = f"aggregate({hours}, array(0D), (totals, hour) -> {append(count)})"
     coefficients = f"array({', '.join(literal(step.tolist()) for step in steps)})"
     extended = f"aggregate({coefficients}, {observed}, (totals, step) -> {append(f'greatest({forecast}, 0D)')})"
     return (
         counts.groupBy(ZONE)
-        .agg(*named(first_seen="min(hour_number)", recent=f"map_from_entries({recent})"))
+        .agg(*named(first_seen="min(hour_number)", mean=mean, recent=f"map_from_entries({recent})"))
         .where(f"first_seen <= {origin}")
         .selectExpr(ZONE, "recent", f"{extended} AS totals")
         .selectExpr("*", f"explode(sequence(1, {len(steps)})) AS horizon")

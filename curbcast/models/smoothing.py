@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from curbcast.columns import HOUR, ZONE
 from curbcast.functions.clock import HOURS_PER_DAY
+from curbcast.functions.expressions import named
 from curbcast.operators.months import within_batch_month
 
 
@@ -16,31 +18,33 @@ def smoothing_forecast(pickups: DataFrame, level_gain: float = 0.2, pattern_gain
     """Forecast each observed hour from the zone's earlier ones, across months; its first has no forecast.
 
     After each hour, the level and that hour of day's term move by their gain times the error. The
-    recurrence has no window form, so rows flow through it in sorted Arrow batches. Only the current
-    zone's 25 numbers are held, never its rows.
+    recurrence has no window form. So each zone's series, which the calendar bounds, becomes one row,
+    and all zones of an Arrow batch take their next step together.
     """
 
     def forecast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, level, pattern = None, 0.0, []
         for batch in batches:
-            forecasts = []
-            for zone, hour, actual in zip(*(batch[name].to_numpy().tolist() for name in (ZONE, "hour", "pickups"))):
-                if zone != current:
-                    current, level, pattern = zone, float(actual), [0.0] * HOURS_PER_DAY
-                    forecasts.append(None)
-                    continue
-                expected = level + pattern[hour]
-                level += level_gain * (actual - expected)
-                pattern[hour] += pattern_gain * (actual - expected)
-                forecasts.append(expected)
-            yield batch.drop_columns("hour").append_column("pred", pa.array(forecasts, pa.float64()))
-
-    return (
+            rows, lengths = batch["series"].flatten(), batch["series"].value_lengths().to_numpy()
+            hours, actuals = rows.field("hour").to_numpy(), rows.field("pickups").to_numpy()
+            offsets = np.concatenate([[0], lengths.cumsum()]).astype(np.int32)
+            levels, patterns = actuals[offsets[:-1]].astype(float), np.zeros((len(batch), HOURS_PER_DAY))
+            forecasts, zones = np.zeros(len(rows)), np.arange(len(batch))
+            for step in range(1, lengths.max(initial=0)):
+                zones = zones[lengths[zones] > step]
+                now = offsets[zones] + step
+                forecasts[now] = levels[zones] + patterns[zones, hours[now]]
+                errors = actuals[now] - forecasts[now]
+                levels[zones] += level_gain * errors
+                patterns[zones, hours[now]] += pattern_gain * errors
+            yield batch.append_column("pred", pa.ListArray.from_arrays(offsets, forecasts))
+
+    zones = (
         within_batch_month(pickups)
-        .selectExpr(ZONE, HOUR, "pickups")
-        .repartition(ZONE)
-        .sortWithinPartitions(ZONE, HOUR)
-        .selectExpr("*", f"hour({HOUR}) AS hour")
-        .mapInArrow(forecast, f"{ZONE} BIGINT, {HOUR} TIMESTAMP_NTZ, pickups BIGINT, pred DOUBLE")
-        .where("pred IS NOT NULL")
+        .groupBy(ZONE)
+        .agg(*named(series=f"sort_array(collect_list(struct({HOUR}, pickups, hour({HOUR}) AS hour)))"))
+    )
+    return (
+        zones.mapInArrow(forecast, zones.schema.toNullable().toDDL() + ", pred ARRAY<DOUBLE>")
+        .selectExpr(ZONE, "inline(slice(arrays_zip(series, pred), 2, size(pred)))")
+        .select(ZONE, f"series.{HOUR}", "series.pickups", "pred")
     )

@@ -8,15 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE, ZONE_HOUR
-from curbcast.functions.clock import calendar_month, hour_number, trip_duration
+from curbcast.functions.clock import HOURS_PER_WEEK, calendar_month, hour_number, trip_duration
 from curbcast.functions.expressions import named, quoted
-from curbcast.operators.cleaning import REJECTION_REASONS, TripLimits, rejection_reason, usable_trips, with_pickup_hour
+from curbcast.operators.cleaning import (
+    REJECTION_REASONS,
+    TripLimits,
+    is_clean,
+    rejection_reason,
+    usable_trips,
+    with_pickup_hour,
+)
 from curbcast.operators.features import LAGS, lag_features, series_order
 from curbcast.operators.months import within_batch_month
 
 DURATION_LIMITS = (30, 60, 120, 240, 480, 1440)
 NEGLIGIBLE_CORRELATION = 1e-9
 
+# Added to the weeks in which an hour was empty, so that a few busy weeks do not make an empty one impossible.
+EMPTY_WEEKS_PRIOR = 0.25
+
 
 def profile_trips(raw: DataFrame) -> DataFrame:
     """Per month and column: the file's size and how many of the column's values are null or NaN."""
@@ -36,17 +46,21 @@ def profile_trips(raw: DataFrame) -> DataFrame:
     )
 
 
-def etl_summary(trips: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each month's raw rows, and the clean rows, zone-hours and zones of its hourly ``counts``.
+def etl_summary(trips: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Each month's raw rows, clean rows, zone-hours and zones, in one scan of the trips.
 
-    Of the trips it reads only the month, so stored counts are summarised almost for free.
+    If their hourly ``counts`` are already stored, that scan reads only the month.
     """
-    raw = trips.selectExpr(MONTH, "1 AS raw_rows")
+    if counts is None:
+        cells = [F.when(is_clean(), F.col(name)).alias(name) for name in (ZONE, HOUR)]
+        tallies = with_pickup_hour(trips).select(MONTH, *cells).groupBy(*ZONE_HOUR).agg(*named(raw_rows="count(*)"))
+        tallies = tallies.selectExpr("*", f"if({ZONE} IS NULL, NULL, raw_rows) AS pickups")
+    else:
+        raw = trips.selectExpr(MONTH, "1L AS raw_rows")
+        tallies = counts.selectExpr(*SERIES, "pickups", "0L AS raw_rows").unionByName(raw, allowMissingColumns=True)
     return (
-        counts.selectExpr(*SERIES, "pickups")
-        .unionByName(raw, allowMissingColumns=True)
-        .groupBy(*SERIES)
-        .agg(*named(raw_rows="count(raw_rows)", pickups="coalesce(sum(pickups), 0)", hours="count(pickups)"))
+        tallies.groupBy(*SERIES)
+        .agg(*named(raw_rows="sum(raw_rows)", pickups="coalesce(sum(pickups), 0)", hours="count(pickups)"))
         .groupBy(MONTH)
         .agg(
             *named(
@@ -164,23 +178,35 @@ def series_gaps(pickups: DataFrame) -> DataFrame:
 def outages(pickups: DataFrame, min_hours: int = 6, chance: float = 1e-6) -> DataFrame:
     """Gaps too long to be quiet spells, which point to missing data and shift the lags after them.
 
-    A gap of at least ``min_hours`` counts if a zone whose hours are empty as often as its others
-    are, independently, would stay empty that long with a probability below ``chance``.
+    Each hour of the week has a coverage: how often it has pickups in the series outside the gap. A
+    gap of at least ``min_hours`` counts if, by those coverages, all its hours would be empty with a
+    probability below ``chance``. Nights or weekends on which a zone is always closed never count.
     """
-    zone = f"OVER (PARTITION BY {', '.join(SERIES)})"
+
+    def weeks_between(first: str, last: str) -> str:
+        return f"floor(({last} - slot) / {HOURS_PER_WEEK}) - floor(({first} - 1 - slot) / {HOURS_PER_WEEK})"
+
+    rows = within_batch_month(pickups).select(*ZONE_HOUR, hour_number(HOUR).alias("number")).repartition(*SERIES)
+    whole = f"OVER (PARTITION BY {', '.join(SERIES)})"
+    gaps = rows.selectExpr(
+        *SERIES,
+        f"lag({HOUR}) OVER ({series_order()}) + INTERVAL 1 HOUR AS first_hour",
+        f"{HOUR} - INTERVAL 1 HOUR AS last_hour",
+        f"number - lag(number) OVER ({series_order()}) - 1 AS hours",
+        "number",
+        f"min(number) {whole} AS opened",
+        f"max(number) {whole} AS closed",
+    ).where(f"hours >= {min_hours:d}")
+    slots = rows.groupBy(*SERIES, *named(slot=f"pmod(number, {HOURS_PER_WEEK})")).agg(*named(observed="count(*)"))
+    weeks_outside = f"{weeks_between('opened', 'closed')} - missed"
     return (
-        within_batch_month(pickups)
-        .withColumn("hour_number", hour_number(HOUR))
-        .selectExpr(
-            *SERIES,
-            f"lag({HOUR}) OVER ({series_order()}) + INTERVAL 1 HOUR AS first_hour",
-            f"{HOUR} - INTERVAL 1 HOUR AS last_hour",
-            f"hour_number - lag(hour_number) OVER ({series_order()}) - 1 AS hours",
-            f"count(*) {zone} AS observed",
-            f"max(hour_number) {zone} - min(hour_number) {zone} + 1 AS span",
-        )
-        .selectExpr(*SERIES, "first_hour", "last_hour", "hours", "observed / (span - hours) AS usual_coverage")
-        .where(f"hours >= {min_hours:d} AND pow(1 - usual_coverage, hours) < {chance}D")
+        gaps.join(slots, list(SERIES))
+        .selectExpr("*", f"{weeks_between('number - hours', 'number - 1')} AS missed")
+        .selectExpr("*", f"observed / ({weeks_outside} + {EMPTY_WEEKS_PRIOR}D) AS coverage")
+        .groupBy(*SERIES, "first_hour", "last_hour", "hours")
+        .agg(*named(usual_coverage="sum(missed * coverage) / hours", chance="exp(sum(missed * ln(1 - coverage)))"))
+        .where(f"chance < {chance}D")
+        .drop("chance")
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.operators import quality
 from curbcast.operators.cleaning import standard_trips
-from curbcast.operators.demand import hourly_pickups
 from curbcast.queries import shared_sql as sql
 from curbcast.queries import tables
 from curbcast.sources.inputs import scan_as_stored
@@ -30,8 +29,7 @@ FROM (UNPIVOT missing ON COLUMNS(* EXCLUDE (batch_month, row_count)) INTO NAME n
 
 def etl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows in, rows kept, zone-hours and zones."""
-    trips = tables.trips(spark, data_dir)
-    return quality.etl_summary(trips, hourly_pickups(trips))
+    return quality.etl_summary(tables.trips(spark, data_dir))
 
 
 ETL_SUMMARY_SQL = f"""
@@ -143,16 +141,25 @@ def zone_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OUTAGES_SQL = f"""
 WITH {sql.IN_MONTH},
-spans AS (
-    SELECT batch_month, zone_id, count(*) AS observed,
-        date_diff('hour', min(datetime_hour), max(datetime_hour)) + 1 AS span
-    FROM in_month GROUP BY ALL),
+grid AS (
+    SELECT batch_month, zone_id,
+        unnest(generate_series(min(datetime_hour), max(datetime_hour), INTERVAL 1 HOUR)) AS datetime_hour
+    FROM in_month GROUP BY batch_month, zone_id),
+slots AS (
+    SELECT grid.*, {sql.HOUR_OF_WEEK} AS slot, count(pickups) OVER weekly AS observed, count(*) OVER weekly AS weeks
+    FROM grid LEFT JOIN in_month USING (batch_month, zone_id, datetime_hour)
+    WINDOW weekly AS (PARTITION BY batch_month, zone_id, {sql.HOUR_OF_WEEK})),
 gaps AS (
     SELECT batch_month, zone_id, datetime_hour + INTERVAL 1 HOUR AS first_hour,
         lead(datetime_hour) OVER series - INTERVAL 1 HOUR AS last_hour
-    FROM in_month WINDOW series AS (PARTITION BY batch_month, zone_id ORDER BY datetime_hour))
-SELECT gaps.*, date_diff('hour', first_hour, last_hour) + 1 AS hours, observed / (span - hours) AS usual_coverage
-FROM gaps JOIN spans USING (batch_month, zone_id) WHERE hours >= 6 AND pow(1 - usual_coverage, hours) < 1e-6
+    FROM in_month WINDOW series AS (PARTITION BY batch_month, zone_id ORDER BY datetime_hour)),
+missed AS (
+    SELECT gaps.*,
+        observed / (weeks - count(*) OVER (PARTITION BY batch_month, zone_id, first_hour, slot) + 0.25) AS coverage
+    FROM gaps JOIN slots USING (batch_month, zone_id)
+    WHERE last_hour >= first_hour + INTERVAL 5 HOUR AND datetime_hour BETWEEN first_hour AND last_hour)
+SELECT batch_month, zone_id, first_hour, last_hour, count(*) AS hours, avg(coverage) AS usual_coverage
+FROM missed GROUP BY ALL HAVING product(1 - coverage) < 1e-6
 """
 
 
