@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE_HOUR
-from curbcast.functions.clock import HOURS_PER_WEEK, day_of_week, hour_of_day, hour_of_week, is_weekend
+from curbcast.functions.clock import HOURS_PER_WEEK, day_of_week, hour_number, hour_of_day, hour_of_week, is_weekend
 from curbcast.functions.expressions import named
 from curbcast.operators.months import join_month_figures, within_batch_month
 
@@ -19,6 +19,7 @@ from curbcast.operators.months import join_month_figures, within_batch_month
 LAGS = (1, 2, 24, 168)
 SPANS = (3, 6, 24, 168)
 WARMUP_ROWS = 24
+REACH = max(*LAGS, *SPANS)
 
 CALENDAR_COLUMNS = ("hour", "day_of_week", "is_weekend", "hour_of_week")
 LAG_COLUMNS = tuple(f"lag_{k}" for k in LAGS)
@@ -149,7 +150,7 @@ def changed_features(stored: DataFrame, additions: DataFrame, by: Sequence[str]
 
     An addition may start a new hour, old or recent, or raise a stored one. It changes that row and
     the 168 after it; only those are returned. Warm-up rows are among them, since later rows need
-    their counts.
+    their counts. ``reach_start`` is the earliest ``hour_number`` that a row's features depend on.
     """
     keys = [*by, HOUR]
     series = (
@@ -160,10 +161,10 @@ def changed_features(stored: DataFrame, additions: DataFrame, by: Sequence[str]
         .agg(*named(pickups="sum(pickups)", touched="max(touched)"))
         .selectExpr("*", f"sum(touched) OVER ({series_order(by)} ROWS UNBOUNDED PRECEDING) AS touches")
     )
-    reach = max(*LAGS, *SPANS) + 1
+    reach_start = f"lag(hour_number, {REACH}, {-(2**63)}L) OVER ({series_order(by)}) AS reach_start"
     return (
-        history_features(series, by=by)
-        .selectExpr("*", f"touches > lag(touches, {reach}, 0) OVER ({series_order(by)}) AS changed")
+        history_features(series.withColumn("hour_number", hour_number(HOUR)), by=by)
+        .selectExpr("*", reach_start, f"touches > lag(touches, {REACH + 1}, 0) OVER ({series_order(by)}) AS changed")
         .where("changed")
-        .selectExpr(*keys, "pickups", *HISTORY_COLUMNS)
+        .selectExpr(*keys, "pickups", *HISTORY_COLUMNS, "hour_number", "reach_start")
     )

@@ -9,6 +9,7 @@ from curbcast.columns import HOUR, MONTH, ZONE, ZONE_HOUR
 from curbcast.functions.clock import parse_time
 from curbcast.functions.expressions import named
 from curbcast.functions.missing import number_or_null
+from curbcast.operators.skew import join_group_figures
 from curbcast.operators.validation import coerce_timestamps, first_present, require_columns
 
 # The accepted names of each column, most preferred first.
@@ -69,13 +70,14 @@ def external_forecasts(scores: DataFrame) -> DataFrame:
 def new_matches(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
     """The pairs of a distinct forecast and its actual that ``arrivals`` complete, with their error.
 
-    In both tables a row is either a forecast (``y_pred``) or an actual (``pickups``).
+    In both tables a row is either a forecast (``y_pred``) or an actual (``pickups``). An hour may
+    have any number of forecasts, so the join is salted.
     """
     rows = arrivals.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
     forecasts = rows.where("y_pred IS NOT NULL").groupBy(*ZONE_HOUR, "y_pred").agg(*named(new_forecast="every(is_new)"))
     actuals = rows.where("pickups IS NOT NULL").selectExpr(*ZONE_HOUR, "pickups", "is_new AS new_actual")
     return (
-        forecasts.join(actuals, list(ZONE_HOUR))
+        join_group_figures(forecasts, actuals, ZONE_HOUR)
         .where("new_forecast OR new_actual")
         .selectExpr(*ZONE_HOUR, "y_pred", "pickups", "abs(pickups - y_pred) AS abs_err")
     )

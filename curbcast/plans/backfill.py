@@ -20,9 +20,10 @@ from curbcast.operators.cleaning import standard_trips
 from curbcast.operators.demand import hourly_pickups
 from curbcast.operators.features import feature_table
 from curbcast.plans import layout
+from curbcast.plans.pickups import with_known_labels
 from curbcast.sources import files, schemas
 from curbcast.sources.files import join
-from curbcast.sources.inputs import scan_trips
+from curbcast.sources.inputs import scan_pickups, scan_trips
 from curbcast.sources.monthly import Months, months_in, only_months, scan_stage_table, write_stage_table
 
 log = logging.getLogger(__name__)
@@ -33,11 +34,17 @@ _DERIVED_FROM_PICKUPS = {"features": feature_table, "baseline": baseline_forecas
 
 
 def backfill(
-    spark: SparkSession, trips_path: str, output: str, months: Months = None, max_steps: int | None = None
+    spark: SparkSession,
+    trips_path: str,
+    output: str,
+    months: Months = None,
+    max_steps: int | None = None,
+    lookup_path: str | None = None,
 ) -> DataFrame:
     """Do the unfinished steps, at most ``max_steps`` of them, and list all finished ones with their sizes.
 
-    The pending months of a stage go through Spark together.
+    The pending months of a stage go through Spark together. Pickups get their labels from
+    ``lookup_path``, and without it keep those that are stored.
     """
     trips = standard_trips(scan_trips(spark, trips_path, months))
     months = months_in(trips)
@@ -52,9 +59,9 @@ def backfill(
         if not due:
             return
         if stage == "pickups":
-            rows = hourly_pickups(only_months(trips, due))
+            rows = with_known_labels(hourly_pickups(only_months(trips, due)), output, due, lookup_path)
         else:
-            rows = _DERIVED_FROM_PICKUPS[stage](_stored(spark, output, "pickups", due))
+            rows = _DERIVED_FROM_PICKUPS[stage](only_months(scan_pickups(spark, join(output, layout.PICKUPS)), due))
         write_stage_table(rows, join(output, STAGE_TABLES[stage]), due)
         for month in due:
             files.write_text(spark, join(progress, _marker(stage, month)), "")

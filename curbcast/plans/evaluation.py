@@ -98,14 +98,15 @@ def evaluate_scores(spark: SparkSession, scores_path: str, months: Months = None
 def load_score_batches(spark: SparkSession, scores_path: str, output: str, months: Months = None) -> DataFrame:
     """Load outside scores with typed times, refusing whole any month that has an unreadable time.
 
-    Returns each month's defects and how many of its rows this run stored.
+    Returns each month's defects and its rows in the loaded table. A load replaces every month that
+    it checks, so a month that is refused now does not keep the rows of an earlier delivery.
     """
     scores = scan_as_stored(spark, scores_path, months)
     checks = check_score_batches(scores)
     verdicts = checks.collect()
     accepted = [month[MONTH] for month in verdicts if month["accepted"]]
     typed = coerce_timestamps(only_months(scores, accepted), [HOUR], strict=True)
-    stored = write_stage_table(typed, join(output, layout.EXTERNAL_SCORES), accepted)
+    stored = write_stage_table(typed, join(output, layout.EXTERNAL_SCORES), [month[MONTH] for month in verdicts])
     loaded = stored.groupBy(MONTH).agg(*named(loaded_rows="count(*)"))
     return join_month_figures(small_table(spark, verdicts, checks.schema), loaded, how="left").fillna(0)
 

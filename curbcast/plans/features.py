@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.columns import HOUR, ZONE
+from curbcast.columns import ZONE
 from curbcast.execution import concurrently
-from curbcast.operators.features import changed_features, drop_warmup, feature_retention, feature_table
+from curbcast.operators.features import drop_warmup, feature_retention, feature_table
 from curbcast.plans import layout
 from curbcast.sources import files, schemas
+from curbcast.sources.feature_store import FeatureStore
 from curbcast.sources.files import join
 from curbcast.sources.inputs import scan_pickups
 from curbcast.sources.monthly import Months, months_in, only_months, write_stage_table
 from curbcast.sources.reports import write_csv_report
-from curbcast.sources.upserts import UpsertTable
 
 _CONTINUOUS = f"zone_id BIGINT, datetime_hour TIMESTAMP_NTZ, pickups BIGINT, {schemas.HISTORY_FEATURES}"
 
@@ -38,15 +38,14 @@ def append_features(spark: SparkSession, pickups_path: str, output: str, months:
     whose version was committed is never added again; one that died half-way is.
     """
     pickups = scan_pickups(spark, pickups_path, months)
-    table = UpsertTable(spark, join(output, layout.CONTINUOUS_FEATURES), _CONTINUOUS, (ZONE, HOUR))
-    notes = join(table.path, "_batches")
+    store = FeatureStore(spark, join(output, layout.CONTINUOUS_FEATURES), _CONTINUOUS, [ZONE])
+    table, notes = store.table, join(store.path, "_batches")
     added = [files.read_text(spark, join(notes, str(version))) for version in range(table.next_version())]
     for month in months_in(pickups):
         if month in added:
             continue
         batch = only_months(pickups, [month])
         files.write_text(spark, join(notes, str(len(added))), month)
-        stored = table.read(matching=batch.select(ZONE))
-        table.upsert(changed_features(stored, batch, by=[ZONE]), version=len(added))
+        table.upsert(store.changes(batch, len(added)), version=len(added))
         added.append(month)
-    return drop_warmup(table.read())
+    return drop_warmup(store.read())

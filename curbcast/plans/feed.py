@@ -14,7 +14,15 @@ from curbcast.plans import layout
 from curbcast.sources import schemas
 from curbcast.sources.files import join
 from curbcast.sources.inputs import scan_trip_feed, scan_zone_lookup
-from curbcast.sources.monthly import Months, months_in, only_months, scan_stage_table, write_stage_table
+from curbcast.sources.monthly import (
+    Months,
+    months_in,
+    only_months,
+    recover_stage_table,
+    rewrite_stage_table,
+    scan_stage_table,
+    write_stage_table,
+)
 from curbcast.sources.upserts import GREATEST, SUM, UpsertTable
 
 _MESSAGE = (
@@ -42,7 +50,7 @@ def load_corrections(
         load = load.where(f"received_at >= {literal(since)}")
     if until:
         load = load.where(f"received_at < {literal(until)}")
-    log = UpsertTable(spark, join(output, layout.MESSAGE_LOG), f"trip_id BIGINT, {_MESSAGE}")
+    log = UpsertTable(spark, join(output, layout.MESSAGE_LOG), f"trip_id BIGINT, {_MESSAGE}", order=["message_id"])
     log.upsert(load.distinct().join(log.read(matching=load.select("message_id")), "message_id", "left_anti"))
 
     schema = f"trip_id BIGINT, latest STRUCT<{_MESSAGE}>, versions BIGINT"
@@ -63,10 +71,11 @@ def merge_late_feed(spark: SparkSession, feed_path: str, output: str, lookup_pat
     feed = scan_trip_feed(spark, feed_path)
     path, schema = join(output, layout.PICKUPS), f"{schemas.PICKUPS}, late_pickups BIGINT"
     months = months_in(feed)
+    recover_stage_table(spark, path)
     stored = only_months(scan_stage_table(spark, path, schema), months)
     merged = add_late_pickups(stored, hourly_pickups(current_trips(latest_messages(typed_messages(feed)))))
     if lookup_path:
         zones = normalize_zone_lookup(scan_zone_lookup(spark, lookup_path))
         merged = enrich_pickups(merged.drop("borough", "zone_name"), zones)
-    write_stage_table(merged, path, months)
+    rewrite_stage_table(merged, path, months)
     return merge_outcomes(scan_stage_table(spark, path, schema))

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.execution import concurrently
+from curbcast.columns import HOUR, SERIES
+from curbcast.execution import checkpoint, concurrently
+from curbcast.functions.expressions import named
 from curbcast.operators.cleaning import DEFAULT_LIMITS, TripLimits, split_clean_trips, standard_trips
 from curbcast.operators.demand import enrich_pickups, hourly_pickups
 from curbcast.operators.quality import etl_summary
 from curbcast.operators.sketches import activity_estimates, activity_sketches
 from curbcast.operators.zones import normalize_zone_lookup
 from curbcast.plans import layout
-from curbcast.sources.files import join
-from curbcast.sources.inputs import scan_as_stored, scan_trips, scan_zone_lookup
-from curbcast.sources.monthly import Months, scan_stage_table, write_stage_table
+from curbcast.sources.files import exists, join
+from curbcast.sources.inputs import scan_as_stored, scan_pickups, scan_trips, scan_zone_lookup
+from curbcast.sources.monthly import Months, months_in, only_months, scan_stage_table, write_stage_table
 from curbcast.sources.reports import write_csv_report
 
 
@@ -29,17 +31,33 @@ def build_pickups(
     trips = standard_trips(scan_trips(spark, trips_path, months))
     zones = normalize_zone_lookup(scan_zone_lookup(spark, lookup_path))
     labelled = enrich_pickups(hourly_pickups(trips, limits), zones)
-    pickups = write_stage_table(labelled, join(output, layout.PICKUPS), trips)
-    write_csv_report(etl_summary(trips, pickups), join(output, layout.ETL_SUMMARY), trips)
+    path = join(output, layout.PICKUPS)
+    # Only a rerun needs to know its months, to empty those that have run dry.
+    processed = months or (months_in(trips) if exists(spark, path) else trips)
+    pickups = write_stage_table(labelled, path, processed)
+    write_csv_report(etl_summary(trips, pickups), join(output, layout.ETL_SUMMARY), processed)
     return pickups
 
 
+def with_known_labels(counts: DataFrame, output: str, months: Months, lookup_path: str | None = None) -> DataFrame:
+    """Label counts from the dictionary, or else as their zones are labelled in the months that they will replace."""
+    spark, path = counts.sparkSession, join(output, layout.PICKUPS)
+    if lookup_path:
+        return enrich_pickups(counts, normalize_zone_lookup(scan_zone_lookup(spark, lookup_path)))
+    if not exists(spark, path):
+        return counts
+    latest = named(**{label: f"max_by({label}, {HOUR})" for label in ("borough", "zone_name")})
+    stored = only_months(scan_pickups(spark, path), months).dropna("all", subset=["borough", "zone_name"])
+    return counts.join(checkpoint(stored.groupBy(*SERIES).agg(*latest)), list(SERIES), "left")
+
+
 def store_hourly_counts(
     spark: SparkSession, trips_path: str, output: str, months: Months = None, limits: TripLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Write the pickups table without labels or summary, which needs no zone dictionary."""
+    """Write the pickups table without a summary or a zone dictionary. Stored labels are kept."""
     trips = standard_trips(scan_trips(spark, trips_path, months))
-    return write_stage_table(hourly_pickups(trips, limits), join(output, layout.PICKUPS), months or trips)
+    counts = with_known_labels(hourly_pickups(trips, limits), output, months)
+    return write_stage_table(counts, join(output, layout.PICKUPS), months or trips)
 
 
 def store_clean_trips(

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths that match a glob ``pattern``, relative to ``folder``; none if it is absent."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))

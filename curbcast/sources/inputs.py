@@ -1,4 +1,4 @@
-"""Readers of the tables that the jobs start from."""
+"""Readers of the tables that the jobs start from. An upserted table reads as its current rows."""
 
 from __future__ import annotations
 
@@ -6,14 +6,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from curbcast.operators.validation import require_columns
+from curbcast.operators.validation import first_present, require_columns
 from curbcast.sources import schemas
 from curbcast.sources.monthly import Months, scan_stage_table, select_months
+from curbcast.sources.upserts import UpsertTable
+
+# The accepted names of the dictionary's columns, most preferred first.
+_LOOKUP_NAMES = {
+    "locationid": ("locationid", "zone_id"),
+    "borough": ("borough",),
+    "zone_name": ("zone_name", "zone"),
+    "service_zone": ("service_zone",),
+}
 
 
 def scan_table(spark: SparkSession, path: str, schema: str, months: Months = None) -> DataFrame:
     """Read Parquet with a declared schema. A requested month without rows is an error."""
-    return select_months(spark.read.schema(schema).parquet(str(path)), months)
+    upserted = UpsertTable.at(spark, path)
+    rows = _declared(upserted.read(), schema) if upserted else spark.read.schema(schema).parquet(str(path))
+    return select_months(rows, months)
 
 
 def scan_as_stored(spark: SparkSession, path: str, months: Months = None, merge_schemas: bool = False) -> DataFrame:
@@ -21,7 +32,8 @@ def scan_as_stored(spark: SparkSession, path: str, months: Months = None, merge_
 
     The columns are those of one file, or with ``merge_schemas`` those of any.
     """
-    rows = spark.read.parquet(str(path), mergeSchema=merge_schemas)
+    upserted = UpsertTable.at(spark, path)
+    rows = upserted.read() if upserted else spark.read.parquet(str(path), mergeSchema=merge_schemas)
     return select_months(rows.toDF(*(name.lower() for name in rows.columns)), months)
 
 
@@ -40,15 +52,42 @@ def scan_trip_feed(spark: SparkSession, path: str, months: Months = None) -> Dat
 def scan_pickups(spark: SparkSession, path: str, months: Months = None) -> DataFrame:
     """Pickups per zone and hour; the labels are null if the table has none."""
     _require_stored_columns(spark, path, schemas.HOURLY_COUNTS)
+    if UpsertTable.at(spark, path):
+        return scan_table(spark, path, schemas.PICKUPS, months)
     return select_months(scan_stage_table(spark, path, schemas.PICKUPS), months)
 
 
+def scan_features(spark: SparkSession, path: str, months: Months = None) -> DataFrame:
+    """Stored feature rows. An absent model input is an error; the labels are null if the table has none."""
+    _require_stored_columns(spark, path, f"{schemas.HOURLY_COUNTS}, {schemas.DERIVED_FEATURES}")
+    return select_months(scan_stage_table(spark, path, schemas.FEATURES), months)
+
+
 def scan_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """The zone dictionary, from Parquet or from a ``.csv`` file with a header, whose repeated lines collapse."""
-    if str(path).lower().endswith(".csv"):
-        options = {"header": True, "escape": '"', "nullValue": "N/A", "mode": "FAILFAST"}
-        return spark.read.csv(str(path), schemas.ZONE_LOOKUP, **options).distinct()
-    return scan_table(spark, path, schemas.ZONE_LOOKUP)
+    """The zone dictionary, from a table or from ``.csv`` with a header, whose repeated lines collapse.
+
+    Columns are bound by name, in any order and case, and an absent one is an error.
+    """
+    is_csv = str(path).lower().rstrip("/").endswith(".csv")
+    if is_csv:
+        rows = spark.read.csv(str(path), header=True, escape='"', multiLine=True, nullValue="N/A", mode="FAILFAST")
+    else:
+        rows = scan_as_stored(spark, path)
+    present = {name.lower() for name in rows.columns}
+    require_columns(rows, [role for role, names in _LOOKUP_NAMES.items() if present.isdisjoint(names)])
+    zone, *labels = (first_present(rows, role, names) for role, names in _LOOKUP_NAMES.items())
+    bound = rows.selectExpr(f"nullif({zone}, '')" if is_csv else zone, *labels).toDF(*_LOOKUP_NAMES)
+    return _declared(bound.distinct() if is_csv else bound, schemas.ZONE_LOOKUP)
+
+
+def _declared(rows: DataFrame, schema: str) -> DataFrame:
+    """``rows`` with the columns and types of ``schema``, null where they lack one."""
+    return rows.selectExpr(
+        *(
+            f"CAST({field.name if field.name in rows.columns else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in StructType.fromDDL(schema)
+        )
+    )
 
 
 def _require_stored_columns(spark: SparkSession, path: str, schema: str) -> None:

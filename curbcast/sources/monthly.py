@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbcast.columns import MONTH
-from curbcast.exceptions import MissingMonthError
+from curbcast.exceptions import InputError, MissingMonthError
 from curbcast.functions.expressions import quoted
 from curbcast.sources import files
+from curbcast.sources.upserts import UpsertTable
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,7 @@ Processed = Sequence[str] | DataFrame
 
 # Where Spark puts a batch whose label is empty text, which it would read back as null.
 _BLANK_MONTH_FOLDER = f"{MONTH}=__HIVE_DEFAULT_PARTITION__"
+_PENDING = "_pending.json"
 
 
 def months_in(rows: DataFrame) -> list[str]:
@@ -66,6 +69,8 @@ def write_stage_table(
     lost all its rows is then overwritten with an empty file.
     """
     spark = rows.sparkSession
+    if UpsertTable.at(spark, path):
+        raise InputError(f"{path} is kept by upserts and cannot be replaced by month; choose another output folder")
     stored = _month_folders(spark, path)
     months = None
     if stored:
@@ -81,6 +86,34 @@ def write_stage_table(
     return only_months(scan_stage_table(spark, path, rows.schema, file_format, **options), months)
 
 
+def rewrite_stage_table(rows: DataFrame, path: str, months: Sequence[str]) -> None:
+    """Replace months of a table by rows that were derived from those very months.
+
+    The rows are committed to a folder beside the table first. If the job dies while a month is being
+    exchanged, :func:`recover_stage_table` brings it back from there.
+    """
+    spark, spare = rows.sparkSession, _spare_folder(path)
+    staged = write_stage_table(rows, spare, months)
+    files.write_text(spark, files.join(spare, _PENDING), json.dumps({"months": months, "schema": rows.schema.toDDL()}))
+    write_stage_table(staged, path, months)
+    files.write_text(spark, files.join(spare, _PENDING), "")
+
+
+def recover_stage_table(spark: SparkSession, path: str) -> None:
+    """Restore the months that an interrupted :func:`rewrite_stage_table` left missing, if any."""
+    note = files.join(_spare_folder(path), _PENDING)
+    if files.exists(spark, note) and (text := files.read_text(spark, note)):
+        pending = json.loads(text)
+        lost = sorted(set(pending["months"]) - set(_month_folders(spark, path)))
+        staged = scan_stage_table(spark, _spare_folder(path), pending["schema"])
+        write_stage_table(only_months(staged, lost), path, lost)
+        files.write_text(spark, note, "")
+
+
+def _spare_folder(path: str) -> str:
+    return f"{str(path).rstrip('/')}_rewritten"
+
+
 def _month_folders(spark: SparkSession, path: str) -> dict[str, str]:
     names = files.find(spark, path, f"{MONTH}=*")
     months = ("" if name == _BLANK_MONTH_FOLDER else unquote(name.partition("=")[2]) for name in names)

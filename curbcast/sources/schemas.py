@@ -23,10 +23,11 @@ HISTORY_FEATURES = (
     "lag_1 DOUBLE, lag_2 DOUBLE, lag_24 DOUBLE, lag_168 DOUBLE, "
     "roll_mean_3 DOUBLE, roll_mean_6 DOUBLE, roll_mean_24 DOUBLE, roll_mean_168 DOUBLE"
 )
-FEATURES = (
-    f"{PICKUPS}, hour INT, day_of_week INT, is_weekend INT, hour_of_week INT, {HISTORY_FEATURES}, "
+DERIVED_FEATURES = (
+    f"hour INT, day_of_week INT, is_weekend INT, hour_of_week INT, {HISTORY_FEATURES}, "
     "has_lag_168 INT, has_roll_168 INT"
 )
+FEATURES = f"{PICKUPS}, {DERIVED_FEATURES}"
 
 ZONE_ERRORS = (
     "batch_month STRING, zone_id BIGINT, n BIGINT, mae DOUBLE, rmse DOUBLE, avg_pickups DOUBLE, "

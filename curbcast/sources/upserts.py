@@ -8,13 +8,14 @@ which keeps reads short; folders older than the last two snapshots are no longer
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbcast.exceptions import InputError
@@ -31,15 +32,22 @@ SUM = "sum({})"
 GREATEST = "max({})"
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+_DESCRIPTION = "_table.json"
 _MAX_LIVE_VERSIONS = 256
 
+_ROWS_PER_PAGE = 1024
+_KEY_BUCKETS = 4096
+_MAX_KEY_RANGES = 32
+
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A stored table with one current row per key; without keys, rows are simply appended.
 
     A column takes its ``NEWEST`` value unless ``merge`` says otherwise. With ``SUM``, a load adds
-    to a stored count without having to read it.
+    to a stored count without having to read it. Merged rows that fail the condition ``present``
+    count as deleted. Files are sorted by ``order``, which starts with an integer column;
+    Spark cannot push a filter on wall-clock times down to Parquet.
     """
 
     spark: SparkSession
@@ -47,8 +55,17 @@ class UpsertTable:
     schema: str
     keys: Sequence[str] = ()
     merge: Mapping[str, str] = field(default_factory=dict)
+    present: str = "true"
+    order: Sequence[str] = ()
     compact_after: int = 16
-    prune_above_bytes: int = 256 << 20
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> UpsertTable | None:
+        """The table stored at ``path``, as its writer described it; None if something else is there."""
+        description = files.join(path, _DESCRIPTION)
+        if not files.is_folder(spark, path) or not files.exists(spark, description):
+            return None
+        return cls(spark, str(path), **json.loads(files.read_text(spark, description)))
 
     @cached_property
     def columns(self) -> list[str]:
@@ -56,24 +73,28 @@ class UpsertTable:
         return StructType.fromDDL(self.schema).names
 
     def next_version(self) -> int:
-        """The number that the next load gets; 0 for a new table."""
-        return max((version for version, _ in self._committed()), default=-1) + 1
+        """The number that the next load gets. Versions have no gaps, so it is found without listing them."""
+        committed, absent = -1, 0
+        while self._is_committed(absent, _CHANGES):
+            committed, absent = absent, 2 * absent + 1
+        while absent - committed > 1:
+            middle = (committed + absent) // 2
+            committed, absent = (middle, absent) if self._is_committed(middle, _CHANGES) else (committed, middle)
+        return absent
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current before version ``before``.
 
-        ``matching`` holds the wanted values of some key columns. Other rows are left out before
-        versions are merged, and a large table is not even scanned outside the range of those values.
+        ``matching`` holds the wanted values of some key columns. If the files are sorted by one of
+        them, the scan skips the files, row groups and pages between those values.
         """
         folders = self._live_folders(before)
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        rows = self._scan(folders)
-        if matching is not None:
-            if sum(self._sizes(folders)) > self.prune_above_bytes:
-                rows = _within_range(rows, matching)
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        return (self._merged(rows) if len(folders) > 1 else rows).selectExpr(*self.columns)
+        rows = self._scan(folders, matching)
+        return (self._merged(rows) if len(folders) > 1 else rows).selectExpr(*self.columns).where(self.present)
+
+    def unmerged(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of :meth:`read` and some of their older versions. A filter on any column reaches the scan."""
+        return self._scan(self._live_folders(before), matching).selectExpr(*self.columns)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one load stored."""
@@ -82,52 +103,61 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, version: int | None = None) -> bool:
         """Store one load, with at most one row per key. Repeating the latest version does nothing and gives False.
 
-        An older version is refused. It comes from a writer that has lost its place, whose rows would
-        otherwise be skipped in silence.
+        Any other version but the next is refused. It comes from a writer that has lost its place,
+        whose rows would otherwise be skipped in silence.
         """
         upcoming = self.next_version()
         version = upcoming if version is None else version
-        if version < upcoming - 1:
+        if not upcoming - 1 <= version <= upcoming:
             raise InputError(f"{self.path} is already at version {upcoming - 1}, and cannot take version {version}")
         if version < upcoming:
             return False
+        if version == 0:
+            described = {name: getattr(self, name) for name in ("schema", "keys", "merge", "present", "compact_after")}
+            files.write_text(self.spark, files.join(self.path, _DESCRIPTION), json.dumps(described, indent=2))
         self._write(changes, self._folder(version, _CHANGES))
-        if version >= self.compact_after and self._is_worth_compacting():
-            self._write(self.read(), self._folder(version, _SNAPSHOT))
+        if version and version % self.compact_after == 0 and self._is_worth_compacting():
+            merged = self._merged(self._scan(self._live_folders()))
+            self._write(merged.repartitionByRange(*self.order) if self.order else merged, self._folder(version, _SNAPSHOT))
         return True
 
-    def _committed(self) -> list[tuple[int, str]]:
-        """Version and kind of all committed folders, in order; a snapshot follows the changes it includes."""
-        markers = (name.split("/") for name in files.find(self.spark, self.path, "kind=*/version=*/_SUCCESS"))
-        return sorted((int(version.partition("=")[2]), kind.partition("=")[2]) for kind, version, _ in markers)
+    def _is_committed(self, version: int, kind: str) -> bool:
+        return files.exists(self.spark, files.join(self._folder(version, kind), "_SUCCESS"))
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The latest snapshot and the changes after it."""
-        parts = [(version, kind) for version, kind in self._committed() if before is None or version < before]
-        first = max((index for index, (_, kind) in enumerate(parts) if kind == _SNAPSHOT), default=0)
-        return [self._folder(*part) for part in parts[first:]]
+        end = self.next_version() if before is None else min(before, self.next_version())
+        possible = reversed(range(self.compact_after, end, self.compact_after))
+        snapshot = next((version for version in possible if self._is_committed(version, _SNAPSHOT)), -1)
+        changes = [self._folder(version, _CHANGES) for version in range(snapshot + 1, end)]
+        return changes if snapshot < 0 else [self._folder(snapshot, _SNAPSHOT), *changes]
 
     def _is_worth_compacting(self) -> bool:
         folders = self._live_folders()
-        if len(folders) <= self.compact_after:
-            return False
-        base, *changes = self._sizes(folders)
+        base, *changes = (files.size(self.spark, folder) for folder in folders)
         return 2 * sum(changes) >= base or len(folders) >= _MAX_LIVE_VERSIONS
 
     def _folder(self, version: int, kind: str) -> str:
         return files.join(self.path, f"kind={kind}", f"version={version}")
 
-    def _sizes(self, folders: list[str]) -> list[int]:
-        return [files.size(self.spark, folder) for folder in folders]
-
     def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.selectExpr(*self.columns).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        rows = rows.selectExpr(*self.columns)
+        writer = rows.write
+        if self.order:
+            writer = rows.sortWithinPartitions(*self.order).write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, mode="overwrite")
         log.info("wrote %s", folder)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(f"{self.schema}, kind STRING, version BIGINT")
-        return reader.option("basePath", self.path).parquet(*folders)
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        if matching is None:
+            return rows
+        if self.order and self.order[0] in matching.columns:
+            rows = rows.where(_in_ranges(matching, self.order[0]))
+        return rows.join(matching.distinct(), matching.columns, "left_semi")
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         if not self.keys:
@@ -136,9 +166,16 @@ class UpsertTable:
         return rows.groupBy(*self.keys).agg(*named(**values))
 
 
-def _within_range(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Filter each of ``wanted``'s columns by its least and greatest value, which Parquet statistics can serve."""
-    ranges = wanted.selectExpr(*(f"array(string(min({name})), string(max({name})))" for name in wanted.columns)).first()
-    for (name, kind), (least, greatest) in zip(wanted.dtypes, ranges, strict=True):
-        rows = rows.where(F.col(name).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind)))
-    return rows
+def _in_ranges(wanted: DataFrame, name: str) -> str:
+    """A few ranges that hold all wanted values of a column, which Parquet statistics can serve.
+
+    They leave out the widest gaps between the values, so one very old value does not pull in all since.
+    """
+    values = wanted.where(f"{name} IS NOT NULL")
+    width = values.selectExpr(f"coalesce(max({name}) DIV {_KEY_BUCKETS} - min({name}) DIV {_KEY_BUCKETS}, 0) + 1").first()[0]
+    ends = named(low=f"min({name})", high=f"max({name})")
+    buckets = sorted(values.groupBy(*named(bucket=f"{name} DIV {width}")).agg(*ends).collect())
+    widest = sorted(range(1, len(buckets)), key=lambda at: buckets[at - 1].high - buckets[at].low)
+    cuts = sorted({0, len(buckets), *widest[: _MAX_KEY_RANGES - 1]})
+    ranges = (f"{name} >= {buckets[start].low} AND {name} <= {buckets[end - 1].high}" for start, end in pairwise(cuts))
+    return " OR ".join(ranges) or "false"

@@ -12,9 +12,9 @@ from curbcast.columns import SERIES, ZONE_HOUR
 from curbcast.models import storage
 from curbcast.models.boosted import DemandModel, score_gbt
 from curbcast.models.stored_baseline import load_baseline
-from curbcast.operators.features import calendar_features, changed_features, drop_warmup, history_flags
+from curbcast.operators.features import calendar_features, drop_warmup, history_flags
 from curbcast.sources import schemas
-from curbcast.sources.upserts import UpsertTable
+from curbcast.sources.feature_store import FeatureStore
 from curbcast.streaming.job import StreamJob
 
 _FEATURE_ROWS = f"{schemas.HOURLY_COUNTS}, {schemas.HISTORY_FEATURES}"
@@ -34,17 +34,16 @@ class LagFeatures(StreamJob):
         return self.arrivals(schemas.HOURLY_COUNTS).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return drop_warmup(self._table().read())
+        return drop_warmup(self._features().read())
 
-    def _table(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.path("features"), self.schema, ZONE_HOUR)
+    def _features(self) -> FeatureStore:
+        return FeatureStore(self.spark, self.path("features"), self.schema, SERIES)
 
     def _changes(self, counts: DataFrame, batch: int) -> DataFrame:
-        history = self._table().read(before=batch, matching=counts.select(*SERIES))
-        return changed_features(history, counts)
+        return self._features().changes(counts, batch)
 
     def _store(self, counts: DataFrame, batch: int) -> None:
-        self._table().upsert(self._changes(counts, batch), batch)
+        self._features().table.upsert(self._changes(counts, batch), batch)
 
 
 @dataclass

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from curbcast.columns import HOUR, MONTH, ZONE
 from curbcast.execution import is_local
+from curbcast.functions.clock import hour_number
 from curbcast.functions.errors import row_errors
 from curbcast.functions.expressions import named
 from curbcast.operators import feed
@@ -123,6 +124,7 @@ class ForecastMatching(StreamJob):
         return UpsertTable(self.spark, self.path("matches"), f"{_ARRIVALS}, abs_err DOUBLE")
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:
-        seen = UpsertTable(self.spark, self.path("arrivals"), _ARRIVALS)
-        earlier = seen.read(before=batch, matching=arrivals.select(MONTH, HOUR))
+        seen = UpsertTable(self.spark, self.path("arrivals"), f"{_ARRIVALS}, hour_number BIGINT", order=["hour_number"])
+        arrivals = arrivals.withColumn("hour_number", hour_number(HOUR))
+        earlier = seen.read(before=batch, matching=arrivals.select(MONTH, "hour_number"))
         self.store_together(batch, [(seen, arrivals), (self._matches(), new_matches(arrivals, earlier))])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,8 @@ from curbcast.sources.inputs import scan_zone_lookup
 from curbcast.sources.upserts import OLDEST, SUM, UpsertTable
 from curbcast.streaming.job import StreamJob
 
+_BUSY = "pickups > 0"
+
 
 @dataclass
 class HourlyPickups(StreamJob):
@@ -56,13 +58,13 @@ class CorrectedPickups(StreamJob):
         return arrivals.writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        return self._counts().read().where("pickups > 0")
+        return self._counts().read()
 
     def _counts(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.path("pickups"), schemas.HOURLY_COUNTS, ZONE_HOUR, {"pickups": SUM})
+        return UpsertTable(self.spark, self.path("pickups"), schemas.HOURLY_COUNTS, ZONE_HOUR, {"pickups": SUM}, _BUSY)
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:
-        trips = UpsertTable(self.spark, self.path("trips"), live_counts.MOVES, ["trip_id"])
+        trips = UpsertTable(self.spark, self.path("trips"), live_counts.MOVES, ["trip_id"], order=["trip_id"])
         known = trips.read(before=batch, matching=arrivals.select("trip_id"))
         trips.upsert(live_counts.moved_trips(arrivals, known), batch)
         self._counts().upsert(live_counts.count_changes(trips.changes(batch)), batch)
@@ -88,7 +90,7 @@ class ProvisionalPickups(StreamJob):
 
         ``early_count`` is the first count published while the hour was open, and null if there was none.
         """
-        batches = len(files.find(self.spark, self.path("clock"), "[0-9]*"))
+        batches = self._counts().next_version()
         status = f"if({self._is_closed(self._clock_before(batches))}, 'closed', 'open') AS status"
         late = (
             self.diverted()
@@ -97,7 +99,7 @@ class ProvisionalPickups(StreamJob):
             .agg(*named(diverted_trips="count(DISTINCT trip_id)"))
         )
         return (
-            self._counts()
+            replace(self._counts(), present="true")
             .read(before=batches)
             .join(late, list(ZONE_HOUR), "full")
             .fillna(0, ["pickups", "diverted_trips"])
@@ -111,7 +113,7 @@ class ProvisionalPickups(StreamJob):
 
     def _counts(self) -> UpsertTable:
         schema, merge = f"{schemas.HOURLY_COUNTS}, early_count BIGINT", {"pickups": SUM, "early_count": OLDEST}
-        return UpsertTable(self.spark, self.path("pickups"), schema, ZONE_HOUR, merge)
+        return UpsertTable(self.spark, self.path("pickups"), schema, ZONE_HOUR, merge, _BUSY)
 
     def _journal(self) -> UpsertTable:
         return UpsertTable(self.spark, self.path("journal"), live_counts.TRIAGED)
@@ -119,20 +121,24 @@ class ProvisionalPickups(StreamJob):
     def _is_closed(self, clock: datetime | None) -> str:
         return f"{live_counts.closing_time(HOUR, self.allowance_minutes)} <= {literal(clock)}"
 
+    def _clock_file(self, batch: int) -> str:
+        """Only the latest batch can be repeated, so two files that take turns hold every clock still needed."""
+        return self.path(f"clock/{batch % 2}")
+
     def _clock_before(self, batch: int) -> datetime | None:
-        text = files.read_text(self.spark, self.path(f"clock/{batch - 1}")) if batch else ""
+        text = files.read_text(self.spark, self._clock_file(batch - 1)) if batch else ""
         return datetime.fromisoformat(text) if text else None
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:
-        trips = UpsertTable(self.spark, self.path("trips"), live_counts.FREEZABLE_MOVES, ["trip_id"])
+        trips = UpsertTable(self.spark, self.path("trips"), live_counts.FREEZABLE_MOVES, ["trip_id"], order=["trip_id"])
         journal, clock = self._journal(), self._clock_before(batch)
         known = trips.read(before=batch, matching=arrivals.select("trip_id"))
         journal.upsert(live_counts.triage_arrivals(arrivals, known, clock, self.allowance_minutes), batch)
 
         triaged = journal.changes(batch)
         clock = triaged.selectExpr("max(arrived_at)").first()[0] or clock
+        files.write_text(self.spark, self._clock_file(batch), clock.isoformat() if clock else "")
         moves = live_counts.accepted_moves(triaged)
         early_count = f"if({self._is_closed(clock)}, NULL, pickups) AS early_count"
         changes = live_counts.count_changes(moves).selectExpr("*", early_count)
         self.store_together(batch, [(trips, moves), (self._counts(), changes)])
-        files.write_text(self.spark, self.path(f"clock/{batch}"), clock.isoformat() if clock else "")

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from curbcast.exceptions import InputError, MissingMonthError
+from curbcast.exceptions import InputError, MissingColumnError, MissingMonthError
 from curbcast.execution import checkpoint, scratch_folder, shared_folder
 from curbcast.sources import files, schemas
 from curbcast.sources.inputs import scan_pickups, scan_table, scan_zone_lookup
@@ -15,7 +15,7 @@ from curbcast.sources.monthly import scan_stage_table, write_stage_table
 from curbcast.sources.reports import scan_csv_report, write_csv_report
 from curbcast.sources.upserts import GREATEST, OLDEST, SUM, UpsertTable
 from tests.odd_tables import LABELS
-from tests.support import at, executed_plan, file_stamps, tuples
+from tests.support import at, executed_plan, file_stamps, tuples, write_parquet
 
 MONTHLY = "batch_month STRING, value BIGINT"
 KEYED = "key BIGINT, value STRING"
@@ -83,6 +83,16 @@ def test_the_zone_lookup_can_be_a_csv_file(spark, tmp_path):
     assert tuples(scan_zone_lookup(spark, str(path))) == [(1, "Unknown", None, 'a, "b"')]
 
 
+def test_lookup_columns_are_bound_by_name_or_refused(spark, tmp_path):
+    reordered = tmp_path / "zones.csv"
+    reordered.write_text("ZONE,extra,service_zone,Borough,LocationID\r\nQuay,x,Yellow,South,1\r\n")
+    published = "Zone STRING, Borough STRING, LocationID INT, service_zone STRING"
+    for path in (str(reordered), write_parquet(tmp_path / "a.parquet", [("Quay", "South", 1, "Yellow")], published)):
+        assert tuples(scan_zone_lookup(spark, path)) == [(1, "South", "Quay", "Yellow")]
+    with pytest.raises(MissingColumnError, match="absent: locationid, zone_name, service_zone"):
+        scan_zone_lookup(spark, write_parquet(tmp_path / "b.parquet", [(1, "South")], "id BIGINT, borough STRING"))
+
+
 def test_upserts_keep_each_keys_newest_row_through_compactions(spark, table, output):
     stored, history = UpsertTable(spark, output, KEYED, ["key"], compact_after=3), [{}]
     for load in range(7):
@@ -110,14 +120,15 @@ def test_columns_merge_by_their_own_rule_and_a_table_without_keys_appends(spark,
     assert tuples(appended.read()) == sorted(loads)
 
 
-def test_a_large_table_is_scanned_only_in_the_range_of_the_wanted_keys(spark, table, output):
-    schema = "hour TIMESTAMP_NTZ, value BIGINT"
-    stored = UpsertTable(spark, output, schema, ["hour"], prune_above_bytes=0)
-    stored.upsert(table([(at(hour), hour) for hour in range(9)], schema))
-    found = stored.read(matching=table([(at(3),), (at(5),), (at(5),)], "hour TIMESTAMP_NTZ"))
-    assert tuples(found, "value") == [(3,), (5,)]
-    assert "GreaterThanOrEqual(hour,2024-01-01T03:00)" in executed_plan(found)
-    assert stored.read(matching=table([], "hour TIMESTAMP_NTZ")).isEmpty()
+def test_a_sorted_table_is_scanned_only_around_the_wanted_keys(spark, table, output):
+    stored = UpsertTable(spark, output, KEYED, ["key"], order=["key"])
+    stored.upsert(table([(key, "") for key in (-(2**63), *range(200), 2**63 - 1)], KEYED))
+    found = stored.read(matching=table([(3,), (5,), (5,)], "key BIGINT"))
+    assert tuples(found, "key") == [(3,), (5,)]
+    assert "GreaterThanOrEqual(key,3)" in executed_plan(found)
+    scattered = [(key,) for key in (-(2**63), *range(0, 200, 3), 2**63 - 1)]
+    for wanted in (scattered, scattered[1:-1], []):
+        assert tuples(stored.read(matching=table([(None,), *wanted], "key BIGINT")), "key") == wanted
 
 
 def test_an_uncommitted_version_is_invisible_and_a_committed_one_is_final(spark, table, output):
