@@ -26,6 +26,7 @@ from curbcast.plans import (
     feed,
     monthly_run,
     pickups,
+    promotion,
     training,
     trip_files,
     zones,
@@ -58,6 +59,7 @@ COMMANDS: dict[str, Callable] = {
     "run": monthly_run.run_months,
     "backfill": backfill.backfill,
     "import-trips": trip_files.import_trip_files,
+    "import-published": trip_files.import_published,
     "clean-trips": pickups.store_clean_trips,
     "pickups": pickups.build_pickups,
     "activity": pickups.summarize_activity,
@@ -65,9 +67,11 @@ COMMANDS: dict[str, Callable] = {
     "append-features": features.append_features,
     "baseline": baseline.run_baseline,
     "fit-baseline": baseline.fit_live_baseline,
-    "train": training.train_models,
+    "train": training.run_training,
+    "retrain": promotion.retrain_and_promote,
     "tune": training.tune_model,
     "fit-live-model": training.fit_live_model,
+    "fit-next-hour": training.fit_next_hour_model,
     "next-hour": training.forecast_next_hour,
     "score-next": training.score_following_months,
     "explain": training.explain_holdout,
@@ -75,6 +79,7 @@ COMMANDS: dict[str, Callable] = {
     "labelled-errors": evaluation.report_labelled_errors,
     "evaluate-scores": evaluation.evaluate_scores,
     "load-scores": evaluation.load_score_batches,
+    "dashboard": dashboard.load_page,
     "dashboard-data": dashboard.load_dataset,
     "zone-chart": dashboard.load_zone_chart,
     "ingest-feed": feed.ingest_feed,
@@ -83,6 +88,7 @@ COMMANDS: dict[str, Callable] = {
     "load-zone-drafts": zones.load_zone_drafts,
     "merge-zones": zones.merge_zone_revisions,
     "relabel": zones.relabel_pickups,
+    "label-as-of": zones.label_pickups_as_of,
     "stream-pickups": HourlyPickups,
     "stream-corrected": CorrectedPickups,
     "stream-provisional": ProvisionalPickups,

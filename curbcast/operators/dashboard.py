@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE, ZONE_HOUR
 from curbcast.functions.display import zone_label
-from curbcast.functions.errors import row_errors
+from curbcast.functions.errors import mae_and_rmse, row_errors
 from curbcast.functions.expressions import named
+from curbcast.operators.evaluation import overall_metrics, top_zones_by_mae, worst_segments
 from curbcast.operators.features import series_order
 from curbcast.operators.months import join_month_figures
 from curbcast.operators.predictions import blank_nan_forecasts
@@ -17,6 +20,7 @@ from curbcast.operators.validation import coerce_timestamps, require_columns
 
 DEFAULT_MONTH = "2024-01"
 REQUIRED_COLUMNS = (HOUR, ZONE, "pickups", "pred")
+PANELS = ("month", "picker", "overall", "zone", "chart", "top_zones", "worst_segments")
 
 
 def checked_predictions(table: DataFrame) -> DataFrame:
@@ -101,6 +105,38 @@ def zone_kpis(predictions: DataFrame) -> DataFrame:
     )
 
 
+def page(
+    months: DataFrame,
+    predictions: DataFrame,
+    zones: DataFrame,
+    zone_errors: DataFrame,
+    segment_errors: DataFrame,
+    zone_id: int | None = None,
+) -> DataFrame:
+    """All ``PANELS`` of the entries ``months`` of :func:`list_months`, in display order.
+
+    A panel numbers its rows by ``position`` and leaves the other panels' columns null. The selected
+    zone is ``zone_id``, or each month's first in the picker.
+    """
+    chosen = first_option_series(predictions, zones) if zone_id is None else zone_series(predictions, zone_id)
+    errors = ("n", "mae", "rmse")
+    panels = (
+        months.selectExpr(MONTH, "month_position AS position"),
+        zone_options(predictions, zones).selectExpr(MONTH, "option_position AS position", ZONE, "label"),
+        overall_metrics(predictions).selectExpr(MONTH, "1 AS position", "mae", "rmse"),
+        chosen.groupBy(*SERIES).agg(*named(position="1"), *mae_and_rmse()),
+        chosen.selectExpr(*ZONE_HOUR, "pickups", "pred", f"row_number() OVER ({series_order()}) AS position"),
+        top_zones_by_mae(zone_errors).selectExpr(*SERIES, "mae_rank AS position", *errors),
+        worst_segments(segment_errors).selectExpr(MONTH, "mae_rank AS position", "day_of_week", "hour", *errors),
+    )
+    labelled = (rows.withColumn("panel", F.lit(name)) for name, rows in zip(PANELS, panels, strict=True))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+        .select(MONTH, "panel", "position", ZONE, "label", HOUR, "pickups", "pred", "day_of_week", "hour", *errors)
+        .orderBy(MONTH, F.array_position(F.lit(list(PANELS)), F.col("panel")), "position")
+    )
+
+
 def _picker_entries(predictions: DataFrame, zones: DataFrame) -> DataFrame:
     own = [name for name in (*SERIES, "zone_name") if name in predictions.columns]
     entries = enrich_predictions(predictions.selectExpr(*own).distinct(), zones)

@@ -24,7 +24,7 @@ def join_month_figures(
     return rows.join(F.broadcast(figures), list(on), how)
 
 
-def month_value(values: Mapping[str, float | datetime | list]) -> str:
+def month_value(values: Mapping[str, str | float | datetime | list]) -> str:
     """SQL for the value that belongs to a row's month, null for any other. It saves joining known figures."""
     pairs = ", ".join(f"{literal(month)}, {literal(value)}" for month, value in values.items())
     return f"map({pairs})[{MONTH}]" if values else "NULL"

@@ -66,7 +66,7 @@ def running_total(rows: DataFrame, by: Sequence[str], order: Order, weight: str,
         laid_out.groupBy(*by, "_range")
         .agg(*named(size=f"sum({weight})"))
         .selectExpr(*by, "_range", f"sum(size) OVER (PARTITION BY {', '.join(by)} ORDER BY _range) - size AS _carried")
-        .where("_carried > 0")
+        .where("_carried != 0")
     )
     within_range = F.sum(weight).over(Window.partitionBy("_range", *by).orderBy(*order))
     return laid_out.join(F.broadcast(carried), [*by, "_range"], "left").select(

@@ -3,26 +3,59 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbcast.exceptions import SettingError
 from curbcast.operators import dashboard
 from curbcast.operators.zones import normalize_zone_lookup
-from curbcast.sources.inputs import scan_as_stored, scan_zone_lookup
-from curbcast.sources.monthly import Months
+from curbcast.plans import layout
+from curbcast.plans.evaluation import scan_error_reports
+from curbcast.sources import files, schemas
+from curbcast.sources.inputs import scan_as_stored, scan_table, scan_zone_lookup
+from curbcast.sources.monthly import Months, months_in, only_months, select_months
 
 
 def load_dataset(spark: SparkSession, predictions_path: str, lookup_path: str, months: Months = None) -> DataFrame:
-    """The validated, labelled hourly series of all zones."""
+    """The validated, labelled hourly series of all zones, in order of zone and time."""
     predictions = dashboard.checked_predictions(scan_as_stored(spark, predictions_path, months))
-    return dashboard.labelled_series(predictions, normalize_zone_lookup(scan_zone_lookup(spark, lookup_path)))
+    zones = normalize_zone_lookup(scan_zone_lookup(spark, lookup_path))
+    return dashboard.sort_series(dashboard.labelled_series(predictions, zones))
 
 
 def load_zone_chart(
     spark: SparkSession, predictions_path: str, lookup_path: str, month: str | None = None, zone_id: int | None = None
 ) -> DataFrame:
-    """Chart points of one zone, by default the selector's first, in one month or in each."""
+    """Chart points of one zone in time order, by default the selector's first, in one month or in each."""
     months = None if month is None else [month]
     predictions = dashboard.checked_predictions(scan_as_stored(spark, predictions_path, months))
-    if zone_id is not None:
-        return dashboard.unpivot_series(dashboard.zone_series(predictions, zone_id))
+    if zone_id is None:
+        series = dashboard.first_option_series(predictions, normalize_zone_lookup(scan_zone_lookup(spark, lookup_path)))
+    else:
+        series = dashboard.zone_series(predictions, zone_id)
+    return dashboard.unpivot_series(dashboard.sort_series(series))
+
+
+def load_page(
+    spark: SparkSession,
+    run_path: str,
+    lookup_path: str,
+    month: str | None = None,
+    zone_id: int | None = None,
+    panel: str | None = None,
+) -> DataFrame:
+    """The dashboard page of a run's output folder: months, zone picker, tiles, chart and both top lists.
+
+    ``panel`` picks one of month, picker, overall, zone, chart, top_zones and worst_segments. The top
+    lists come from the stored reports, and an absent report leaves only its own list empty.
+    """
+    if panel not in (None, *dashboard.PANELS):
+        raise SettingError(f"panel must be one of {', '.join(dashboard.PANELS)}")
+    path = files.join(run_path, layout.PREDICTIONS)
+    has_months = bool(files.find(spark, path, "[^_.]*"))
+    stored = scan_as_stored(spark, path) if has_months else scan_table(spark, path, schemas.PREDICTIONS)
+    predictions = select_months(dashboard.checked_predictions(stored), None if month is None else [month])
+    shown = months_in(predictions)
     zones = normalize_zone_lookup(scan_zone_lookup(spark, lookup_path))
-    return dashboard.unpivot_series(dashboard.first_option_series(predictions, zones))
+    months = only_months(dashboard.list_months(stored), shown)
+    page = dashboard.page(months, predictions, zones, *scan_error_reports(spark, run_path, shown), zone_id)
+    return page.where(F.col("panel") == panel) if panel else page

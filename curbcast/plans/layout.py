@@ -14,6 +14,9 @@ MESSAGE_LOG = "message_log"
 CURRENT_TRIPS = "current_trips"
 DRAFT_ZONES = "draft_zones"
 ZONE_DICTIONARY = "zone_dictionary"
+ZONE_LOOKUP = "zone_lookup"
+ZONE_HISTORY = "zone_history"
+PICKUPS_AS_LABELLED_THEN = "pickups_as_labelled_then"
 EXTERNAL_SCORES = "external_scores"
 ACTIVITY_SKETCHES = "activity_sketches"
 BACKFILL_PROGRESS = "backfill_progress"
@@ -21,6 +24,7 @@ BACKFILL_PROGRESS = "backfill_progress"
 MONTHLY_MODELS = "models/monthly"
 TUNED_MODEL = "models/tuned"
 LIVE_MODEL = "models/live"
+NEXT_HOUR_MODEL = "models/next_hour"
 LIVE_BASELINE = "models/baseline"
 
 REJECTED_TRIPS = "quarantine/trips"

@@ -1,4 +1,4 @@
-"""Bringing published monthly trip files into the trips table."""
+"""Bringing the published monthly trip files and zone dictionary into typed tables."""
 
 from __future__ import annotations
 
@@ -9,11 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.columns import MONTH
-from curbcast.exceptions import MissingMonthError
+from curbcast.columns import LABELS, MONTH, ZONE
+from curbcast.exceptions import InputError, MissingMonthError
+from curbcast.functions.expressions import named
 from curbcast.operators.validation import coerce_timestamps, require_columns
+from curbcast.operators.zones import normalize_zone_lookup, with_labels
 from curbcast.plans import layout
 from curbcast.sources import files
+from curbcast.sources.inputs import scan_zone_lookup
 from curbcast.sources.monthly import Months, write_stage_table
 
 _MONTH_IN_NAME = re.compile(r"(?<![0-9])[0-9]{4}-(?:0[1-9]|1[0-2])(?![0-9])")
@@ -41,6 +44,26 @@ def import_trip_files(spark: SparkSession, folder: str, output: str, months: Mon
     return write_stage_table(reduce(DataFrame.union, batches), files.join(output, layout.TRIPS), months)
 
 
+def import_published(spark: SparkSession, folder: str, output: str, months: Months = None) -> DataFrame:
+    """Load a folder's trip files and its one ``.csv`` dictionary, and give control totals per month and zone."""
+    dictionaries = files.find(spark, folder, "*.csv")
+    if len(dictionaries) != 1:
+        raise InputError(f"{folder} must hold one zone dictionary as .csv, not {len(dictionaries)}")
+    zones = normalize_zone_lookup(scan_zone_lookup(spark, files.join(folder, dictionaries[0])))
+    trips = import_trip_files(spark, folder, output, months)
+    lookup_path = files.join(output, layout.ZONE_LOOKUP)
+    zones.withColumnRenamed(ZONE, "locationid").write.parquet(lookup_path, mode="overwrite")
+    return control_totals(trips, normalize_zone_lookup(scan_zone_lookup(spark, lookup_path)))
+
+
+def control_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Rows and first and last pickup of each month and zone of raw trips, and what the dictionary says of the zone."""
+    totals = trips.groupBy(MONTH, *named(zone_id="pulocationid")).agg(
+        *named(row_count="count(*)", first_pickup=f"min({_TIMES[0]})", last_pickup=f"max({_TIMES[0]})")
+    )
+    return with_labels(totals, zones.selectExpr("*", "true AS listed"), ("listed", *LABELS)).fillna(False, ["listed"])
+
+
 def _typed(raw: DataFrame) -> DataFrame:
     require_columns(raw, [*_TIMES, *_REQUIRED])
     present = {name.lower() for name in raw.columns}

@@ -8,11 +8,12 @@ from curbcast.columns import ZONE
 from curbcast.execution import concurrently
 from curbcast.operators import zones as dictionary
 from curbcast.operators.zone_csv import FIELDS, parse_zone_lines
+from curbcast.operators.zone_history import label_as_of, zone_versions
 from curbcast.plans import layout
 from curbcast.sources import schemas
-from curbcast.sources.files import join
-from curbcast.sources.inputs import scan_as_stored, scan_table, scan_zone_lookup
-from curbcast.sources.monthly import Months, write_stage_table
+from curbcast.sources.files import exists, join
+from curbcast.sources.inputs import scan_as_stored, scan_pickups, scan_table, scan_zone_lookup
+from curbcast.sources.monthly import Months, months_in, recover_stage_table, rewrite_stage_table, write_stage_table
 from curbcast.sources.upserts import UpsertTable
 
 _DICTIONARY = (
@@ -64,8 +65,24 @@ def relabel_pickups(
     The changes are stored first, because the output may be the very table that is read. Columns
     that only some months have, such as their late pickups, are kept.
     """
+    path = join(output, layout.PICKUPS)
+    recover_stage_table(spark, path)
     pickups = scan_as_stored(spark, pickups_path, months, merge_schemas=True)
     zones = dictionary.normalize_zone_lookup(scan_zone_lookup(spark, lookup_path))
-    changes = write_stage_table(dictionary.label_changes(pickups, zones), join(output, layout.LABEL_CHANGES), pickups)
-    write_stage_table(dictionary.relabel(pickups, zones), join(output, layout.PICKUPS), pickups)
+    processed = months or months_in(pickups)
+    changes = write_stage_table(dictionary.label_changes(pickups, zones), join(output, layout.LABEL_CHANGES), processed)
+    write = rewrite_stage_table if exists(spark, path) else write_stage_table
+    write(dictionary.relabel(pickups, zones), path, processed)
     return changes
+
+
+def label_pickups_as_of(
+    spark: SparkSession, pickups_path: str, lookup_path: str, revisions_path: str, output: str, months: Months = None
+) -> DataFrame:
+    """Write the dictionary's history, and the pickups with the labels that were in force in each hour."""
+    zones = dictionary.normalize_zone_lookup(scan_zone_lookup(spark, lookup_path))
+    revisions = dictionary.normalize_zone_lookup(scan_table(spark, revisions_path, schemas.ZONE_REVISIONS))
+    pickups, path = scan_pickups(spark, pickups_path, months), join(output, layout.ZONE_HISTORY)
+    zone_versions(zones, revisions).write.parquet(path, mode="overwrite")
+    labelled = label_as_of(pickups, spark.read.parquet(path))
+    return write_stage_table(labelled, join(output, layout.PICKUPS_AS_LABELLED_THEN), months or pickups)

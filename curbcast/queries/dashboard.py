@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbcast.execution import scratch_folder
 from curbcast.operators import dashboard
-from curbcast.plans.dashboard import load_dataset, load_zone_chart
+from curbcast.plans import layout
+from curbcast.plans.dashboard import load_dataset, load_page, load_zone_chart
+from curbcast.plans.evaluation import write_error_reports
 from curbcast.queries import shared_sql as sql
 from curbcast.queries import tables
+from curbcast.queries.evaluation import OVERALL_ERRORS_SQL, SEGMENT_ERRORS_SQL, TOP_ZONES_SQL
+from curbcast.sources.files import join
+from curbcast.sources.monthly import write_stage_table
 
 
 def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +86,30 @@ SELECT batch_month, zone_id, overall.mae AS overall_mae, overall.rmse AS overall
 FROM (SELECT batch_month, zone_id, {sql.ERRORS} FROM forecasts GROUP BY ALL) own
 JOIN (SELECT batch_month, {sql.ERRORS} FROM forecasts GROUP BY ALL) overall USING (batch_month)
 """
+
+
+def dashboard_from_stored_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the predictions and their error reports as a run's output, and show every panel from there."""
+    predictions, output = tables.predictions(spark, data_dir), scratch_folder(spark, "dashboard")
+    stored = write_stage_table(predictions, join(output, layout.PREDICTIONS), predictions)
+    write_error_reports(stored, tables.zones(spark, data_dir), output, stored)
+    return load_page(spark, output, tables.path(data_dir, "zone_lookup"))
+
+
+DASHBOARD_PAGE_SQL = f"""
+WITH {sql.FORECASTS}, options AS ({ZONE_OPTIONS_SQL}),
+chosen AS (FROM forecasts SEMI JOIN (FROM options WHERE option_position = 1) USING (batch_month, zone_id))
+SELECT batch_month, panel, position::INT AS position, zone_id, label, datetime_hour, pickups, pred, day_of_week, hour,
+    n, mae, rmse
+FROM (
+    SELECT batch_month, 'month' AS panel, row_number() OVER (ORDER BY batch_month) AS position
+    FROM forecasts GROUP BY batch_month
+    UNION ALL BY NAME SELECT batch_month, 'picker' AS panel, option_position AS position, zone_id, label FROM options
+    UNION ALL BY NAME SELECT batch_month, 'overall' AS panel, 1 AS position, mae, rmse FROM ({OVERALL_ERRORS_SQL})
+    UNION ALL BY NAME SELECT batch_month, 'zone' AS panel, 1 AS position, zone_id, {sql.ERRORS} FROM chosen GROUP BY ALL
+    UNION ALL BY NAME SELECT *, 'chart' AS panel,
+        row_number() OVER (PARTITION BY batch_month ORDER BY datetime_hour) AS position FROM chosen
+    UNION ALL BY NAME SELECT *, 'top_zones' AS panel, mae_rank AS position FROM ({TOP_ZONES_SQL})
+    UNION ALL BY NAME SELECT *, 'worst_segments' AS panel, mae_rank AS position
+    FROM ({SEGMENT_ERRORS_SQL}) WHERE mae_rank <= 15)
+"""

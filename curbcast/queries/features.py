@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.execution import scratch_folder
-from curbcast.operators import features, splits
+from curbcast.operators import drift, features, splits
 from curbcast.plans.features import append_features, build_features
 from curbcast.queries import shared_sql as sql
 from curbcast.queries import tables
+from curbcast.sources.monthly import months_in
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +125,37 @@ SELECT batch_month, zone_id, zone_code, train_rows, test_rows FROM sizes LEFT JO
 def _holdout_split(history: DataFrame) -> DataFrame:
     warm = features.drop_warmup(features.lag_features(history, [features.WARMUP_ROWS]))
     return splits.split_last_days(warm, hours=splits.last_feature_hours(history))
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's lags and rolling means lie from those that the month before trained on."""
+    history = tables.history(spark, data_dir)
+    split = splits.split_last_days(features.feature_table(history), hours=splits.last_feature_hours(history))
+    return drift.input_drift(split, months_in(history))
+
+
+INPUT_DRIFT_SQL = f"""
+WITH split AS (
+    SELECT *, datetime_hour >= max(datetime_hour) OVER (PARTITION BY batch_month) - INTERVAL 7 DAY AS is_test
+    FROM ({FEATURE_TABLE_SQL})),
+inputs AS MATERIALIZED (
+    SELECT batch_month, is_test, unnest({list(features.HISTORY_COLUMNS)}) AS feature,
+        unnest([{", ".join(features.HISTORY_COLUMNS)}]) AS value
+    FROM split),
+months AS (
+    SELECT batch_month, lag(batch_month) OVER (ORDER BY batch_month) AS model_month
+    FROM pickup_history GROUP BY batch_month),
+sides AS (
+    SELECT months.*, feature, value, inputs.batch_month = model_month AS trained
+    FROM months JOIN inputs ON inputs.batch_month = months.batch_month OR inputs.batch_month = model_month AND NOT is_test),
+gaps AS (
+    SELECT *, count(value) FILTER (trained) OVER up_to / nullif(count(value) FILTER (trained) OVER whole, 0)
+        - count(value) FILTER (NOT trained) OVER up_to / nullif(count(value) FILTER (NOT trained) OVER whole, 0) AS gap
+    FROM sides WINDOW whole AS (PARTITION BY batch_month, feature), up_to AS (whole ORDER BY value))
+SELECT batch_month, feature, model_month,
+    count(*) FILTER (trained) AS train_rows, count(*) FILTER (NOT trained) AS current_rows,
+    count(*) FILTER (trained AND value IS NULL) AS train_missing,
+    count(*) FILTER (NOT trained AND value IS NULL) AS current_missing,
+    avg(value) FILTER (trained) AS train_mean, avg(value) FILTER (NOT trained) AS current_mean, max(abs(gap)) AS distance
+FROM gaps GROUP BY batch_month, feature, model_month HAVING train_rows > 0 AND current_rows > 0
+"""

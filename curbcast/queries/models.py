@@ -16,54 +16,70 @@ from curbcast.models.inspection import feature_importance
 from curbcast.models.smoothing import smoothing_forecast
 from curbcast.operators.features import feature_table
 from curbcast.operators.splits import last_feature_hours, split_last_days, train_and_test
-from curbcast.plans import training
+from curbcast.plans import layout, training
+from curbcast.plans.features import build_features
 from curbcast.plans.monthly_run import run_months
+from curbcast.plans.promotion import retrain_and_promote
 from curbcast.queries import shared_sql as sql
 from curbcast.queries import tables
+from curbcast.sources.files import join
 
-# These queries fit from scratch on every call, so they grow few trees. The jobs default to 800.
-QUICK_FIT = TreeSettings(trees=10)
+TREES_SETTING = "spark.curbcast.queries.trees"
+DEFAULT_TREES = 40
+
+
+def tree_settings(spark: SparkSession) -> TreeSettings:
+    """The default model with as many trees as ``TREES_SETTING`` says. The jobs, which fit once, default to 800."""
+    return TreeSettings(trees=int(spark.conf.get(TREES_SETTING, str(DEFAULT_TREES))))
 
 
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one model per month, forecast its last seven days, and save model, forecasts and reports."""
     history = tables.path(data_dir, "pickup_history")
-    return training.train_models(spark, history, scratch_folder(spark, "training"), settings=QUICK_FIT)
+    return training.train_models(spark, history, scratch_folder(spark, "training"), settings=tree_settings(spark))
 
 
 def monthly_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from raw trips through features and the model to the per-zone errors."""
     trips, lookup = tables.path(data_dir, "trips"), tables.path(data_dir, "zone_lookup")
-    errors = run_months(spark, trips, lookup, scratch_folder(spark, "monthly-run"), settings=QUICK_FIT)
+    errors = run_months(spark, trips, lookup, scratch_folder(spark, "monthly-run"), settings=tree_settings(spark))
     return errors.selectExpr(*SERIES, "n", "mae", "rmse", "avg_pickups", "p95_pickups", "borough", "zone_name")
 
 
 def feature_split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each month's model splits on each of its 15 inputs."""
     train, _ = train_and_test(_split_features(spark, data_dir))
-    return feature_importance(spark, train_monthly(train, QUICK_FIT))
+    return feature_importance(spark, train_monthly(train, tree_settings(spark)))
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each month's model, then load it and score the following month."""
     history, output = tables.path(data_dir, "pickup_history"), scratch_folder(spark, "saved-models")
-    training.fit_models(spark, history, output, settings=QUICK_FIT)
+    training.fit_models(spark, history, output, settings=tree_settings(spark))
     return training.score_following_months(spark, history, output)
 
 
 def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coming hour's forecast for every zone with enough recent history, from a model of all months."""
+    """The coming hour's forecast for every zone, from a model of all clock hours, the empty ones included."""
     history, output = tables.path(data_dir, "pickup_history"), scratch_folder(spark, "next-hour")
-    if training.fit_live_model(spark, history, output, settings=QUICK_FIT).isEmpty():
+    if training.fit_next_hour_model(spark, history, output, settings=tree_settings(spark)).isEmpty():
         columns = [*ZONE_HOUR, "pickups AS last_pickups", "double(NULL) AS pred"]
         return tables.history(spark, data_dir).selectExpr(*columns).limit(0)
     return training.forecast_next_hour(spark, history, output)
 
 
+def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain each month from stored features, and put the new model into service only if it is better."""
+    output = scratch_folder(spark, "promotion")
+    build_features(spark, tables.path(data_dir, "pickup_history"), output)
+    folders = join(output, layout.FEATURES), join(output, layout.MONTHLY_MODELS)
+    return retrain_and_promote(spark, *folders, settings=tree_settings(spark))
+
+
 def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holdout forecast as a base value plus one contribution per model input."""
     output = scratch_folder(spark, "explanations")
-    training.fit_models(spark, tables.path(data_dir, "pickup_history"), output, settings=QUICK_FIT)
+    training.fit_models(spark, tables.path(data_dir, "pickup_history"), output, settings=tree_settings(spark))
     return training.explain_holdout(spark, output)
 
 
@@ -71,18 +87,18 @@ def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model, the hour-of-week baseline and the last observed count on the same holdout rows."""
     split = _split_features(spark, data_dir)
     train, _ = train_and_test(split)
-    return experiments.against_simple_forecasts(split, train_monthly(train, QUICK_FIT))
+    return experiments.against_simple_forecasts(split, train_monthly(train, tree_settings(spark)))
 
 
 def tune_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the model's size and learning rate on the week before the holdout, and save the winner."""
     history = tables.path(data_dir, "pickup_history")
-    return training.tune_model(spark, history, scratch_folder(spark, "tuning"), settings=QUICK_FIT)
+    return training.tune_model(spark, history, scratch_folder(spark, "tuning"), settings=tree_settings(spark))
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What calendar, lag and rolling features each contribute."""
-    return experiments.ablation(feature_table(tables.history(spark, data_dir)), QUICK_FIT)
+    return experiments.ablation(feature_table(tables.history(spark, data_dir)), tree_settings(spark))
 
 
 def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from curbcast.plans.baseline import fit_live_baseline
 from curbcast.plans.training import fit_live_model
 from curbcast.queries import shared_sql as sql
 from curbcast.queries import tables
-from curbcast.queries.models import QUICK_FIT
+from curbcast.queries.models import tree_settings
 from curbcast.sources import files
 from curbcast.sources.monthly import months_in, only_months
 from curbcast.streaming.forecasts import BaselineScoring, LagFeatures, ModelScoring
@@ -129,7 +129,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     history, (inbox, output) = tables.history(spark, data_dir), _folders(spark)
     months = months_in(history)
     job = ModelScoring(spark, inbox, output, files.join(output, layout.LIVE_MODEL))
-    fit_live_model(spark, tables.path(data_dir, "pickup_history"), output, months[:-1], QUICK_FIT)
+    fit_live_model(spark, tables.path(data_dir, "pickup_history"), output, months[:-1], tree_settings(spark))
     if not has_model(spark, job.model_path):
         return job.result()
     return replay(job, {inbox: in_time_order(only_months(history, months[-1:]), HOUR)})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.execution import scratch_folder
 from curbcast.operators.zones import label_variants, normalize_zone_lookup
-from curbcast.plans.zones import load_zone_drafts, merge_zone_revisions, relabel_pickups
+from curbcast.plans.zones import label_pickups_as_of, load_zone_drafts, merge_zone_revisions, relabel_pickups
 from curbcast.queries import shared_sql as sql
 from curbcast.queries import tables
 from curbcast.sources.inputs import scan_zone_lookup
@@ -87,3 +87,24 @@ WITH pooled AS (
     FROM (SELECT * FROM zone_lookup UNION ALL BY NAME SELECT * FROM zone_revisions) WHERE locationid IS NOT NULL)
 SELECT *, count(*) OVER (PARTITION BY zone_id) AS variants FROM (SELECT *, count(*) AS copies FROM pooled GROUP BY ALL)
 """
+
+
+def label_demand_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of demand with the version of its zone's labels that was in force in that hour."""
+    inputs = (tables.path(data_dir, name) for name in ("pickup_history", "zone_lookup", "zone_revisions"))
+    return label_pickups_as_of(spark, *inputs, scratch_folder(spark, "zone-history"))
+
+
+LABELS_IN_FORCE_SQL = f"""
+WITH {sql.ZONES},
+published AS (
+    SELECT locationid AS zone_id, {sql.LABELS}, 'revision' AS source, revision_id, published_at AS valid_from
+    FROM zone_revisions QUALIFY revision_id = max(revision_id) OVER (PARTITION BY locationid, published_at)),
+versions AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY zone_id ORDER BY valid_from NULLS FIRST) AS valid_to
+    FROM (FROM published UNION ALL BY NAME SELECT *, 'lookup' AS source FROM zones))
+SELECT batch_month, counts.zone_id, datetime_hour, pickups, versions.borough, versions.zone_name, service_zone,
+    coalesce(source, 'none') AS source, revision_id, valid_from, valid_to
+FROM pickup_history counts LEFT JOIN versions ON counts.zone_id = versions.zone_id
+    AND coalesce(valid_from <= datetime_hour, true) AND coalesce(datetime_hour < valid_to, true)
+"""

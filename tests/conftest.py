@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from curbcast.execution import small_table
+from curbcast.queries.models import TREES_SETTING
 from curbcast.session import build_session
 from tests import odd_tables
 from tests.support import data_folder
@@ -23,6 +24,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        TREES_SETTING: "10",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -43,6 +43,7 @@ STATEMENTS = {
     features.next_hour_features: features.NEXT_HOUR_FEATURES_SQL,
     features.holdout_split_summary: features.SPLIT_SUMMARY_SQL,
     features.encode_zone_categories: features.ZONE_CODES_SQL,
+    features.model_input_drift: features.INPUT_DRIFT_SQL,
     baseline.baseline_forecast: baseline.BASELINE_FORECAST_SQL,
     baseline.seasonal_profile: baseline.SEASONAL_PROFILE_SQL,
     baseline.baseline_report: baseline.BASELINE_REPORT_SQL,
@@ -73,6 +74,8 @@ STATEMENTS = {
     dashboard.zone_picker_options: dashboard.ZONE_OPTIONS_SQL,
     dashboard.dashboard_zone_view: dashboard.ZONE_CHART_SQL,
     dashboard.zone_kpis: dashboard.ZONE_KPIS_SQL,
+    dashboard.dashboard_from_stored_run: dashboard.DASHBOARD_PAGE_SQL,
+    zones.label_demand_as_of: zones.LABELS_IN_FORCE_SQL,
     zones.load_zone_csv: zones.ZONE_LINES_SQL,
     zones.upsert_zone_lookup: zones.REVISED_DICTIONARY_SQL,
     zones.relabel_pickup_history: zones.LABEL_CHANGES_SQL,

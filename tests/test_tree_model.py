@@ -6,20 +6,32 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from curbcast.exceptions import MissingModelError
+from curbcast.exceptions import InputError, MissingModelError
 from curbcast.execution import small_table
 from curbcast.models import storage
 from curbcast.models.boosted import MODEL_INPUTS, TreeSettings, score_gbt, train_gbt
 from curbcast.models.categories import fit_zone_categories
 from curbcast.models.inspection import contribution_columns, explain, feature_importance
+from curbcast.models.next_hour import observed_hours
 from curbcast.operators.features import feature_table
 from curbcast.operators.splits import split_last_days, train_and_test, zone_codes
 from curbcast.plans import layout, training
+from curbcast.plans.promotion import model_in_service, retrain_and_promote
 from curbcast.queries import models, streams
 from curbcast.queries import shared_sql as sql
-from curbcast.queries.features import NEXT_HOUR_FEATURES_SQL
 from curbcast.sources import schemas
-from tests.support import JANUARY, as_pandas, assert_same_rows, at, run_sql, tuples, write_parquet
+from tests.support import (
+    JANUARY,
+    as_pandas,
+    assert_same_rows,
+    at,
+    data_folder,
+    file_stamps,
+    run_sql,
+    session_settings,
+    tuples,
+    write_parquet,
+)
 
 KEY = ["batch_month", "zone_id", "datetime_hour"]
 WEEK = np.timedelta64(7, "D")
@@ -72,18 +84,20 @@ def test_the_zone_is_split_as_a_category_not_by_order(table):
     assert score_gbt(stump, counts).where("pred != pickups").isEmpty()
 
 
-def test_categories_stay_bounded_and_every_zone_has_one(table):
-    rows = [(JANUARY, 2**40 + zone, at(0), zone) for zone in range(1, 301)]
-    categories = fit_zone_categories(table(rows, schemas.HOURLY_COUNTS), limit=32)
-    codes = [code for _, code in tuples(categories.table)]
-    assert (len(codes), categories.training_rows, categories.unseen) == (300, 300, codes[0])
-    assert codes[-16:] == list(range(16))
-    assert codes[:-16] == sorted(codes[:-16])
-    assert (codes[0], codes[-17]) == (16, 31)
+def test_each_of_many_zones_is_its_own_category_under_its_published_code(table):
+    rows = [(JANUARY, 2**40 + zone, at(hour), 100 * (zone % 2)) for zone in range(700) for hour in range(2)]
+    counts = table(rows, schemas.HOURLY_COUNTS)
+    stump = train_gbt(counts, TreeSettings(trees=1, max_leaves=2), inputs=["zone_id"])
+    published = zone_codes(counts.selectExpr("*", "false AS is_test"))
+    assert tuples(stump.categories.table) == tuples(published, "zone_id", "zone_code")
+    assert score_gbt(stump, counts).where("pred != pickups").isEmpty()
+    with pytest.raises(InputError, match="more than 699 zones"):
+        fit_zone_categories(counts, max_zones=699)
 
 
-def test_zones_that_all_fit_get_their_published_codes(model, sides):
-    assert tuples(model.categories.table) == tuples(zone_codes(sides[0]), "zone_id", "zone_code")
+def test_a_leaf_count_that_trees_cannot_have_is_refused():
+    with pytest.raises(InputError, match="power of two"):
+        TreeSettings(max_leaves=63)
 
 
 def test_an_unseen_zone_is_scored(model, sides):
@@ -149,14 +163,46 @@ def test_the_next_hours_forecast_is_the_one_that_hour_gets_once_observed(spark,
     last_hour = SEASONAL[-1][2]
     earlier = [row for row in SEASONAL if row[2] < last_hour]
     so_far = write_parquet(tmp_path / "so_far.parquet", earlier, schemas.HOURLY_COUNTS)
-    training.fit_live_model(spark, so_far, output, settings=FEW_TREES)
-    observed = feature_table(table(SEASONAL, schemas.HOURLY_COUNTS)).where(f"datetime_hour = '{last_hour}'")
-    expected = score_gbt(storage.load_model(spark, f"{output}/{layout.LIVE_MODEL}"), observed)
+    training.fit_next_hour_model(spark, so_far, output, settings=FEW_TREES)
+    observed = observed_hours(table(SEASONAL, schemas.HOURLY_COUNTS)).where(f"datetime_hour = '{last_hour}'")
+    expected = score_gbt(storage.load_model(spark, f"{output}/{layout.NEXT_HOUR_MODEL}"), observed)
+    expected = expected.selectExpr("*", f"'{JANUARY}' AS batch_month")
     forecasts = training.forecast_next_hour(spark, so_far, output)
     assert_same_rows(forecasts, expected.selectExpr(*KEY, "bigint(lag_1) AS last_pickups", "pred"))
     assert expected.where("abs(pred - pickups) > 0.25 * pickups").isEmpty()
 
 
+def test_sparse_zones_get_their_hourly_mean_in_the_first_hours_of_a_new_month(spark, tmp_path, output):
+    hours = 31 * 24 + 3
+    counts = np.random.default_rng(0).poisson([[0.1]] * 40 + [[20]], (41, hours))
+    rows = [(f"{at(hour):%Y-%m}", zone, at(hour), int(count)) for (zone, hour), count in np.ndenumerate(counts) if count]
+    history = write_parquet(tmp_path / "history.parquet", rows, schemas.HOURLY_COUNTS)
+    training.fit_next_hour_model(spark, history, output, settings=FEW_TREES)
+    forecasts = tuples(training.forecast_next_hour(spark, history, output))
+    assert [row[:4] for row in forecasts] == [("2024-02", zone, at(hours), counts[zone, -1]) for zone in range(41)]
+    assert np.mean([row[4] for row in forecasts[:40]]) == pytest.approx(0.1, abs=0.03)
+    assert min(row[4] for row in forecasts) >= 0
+
+
+def test_only_a_better_candidate_is_promoted_and_a_later_run_goes_on(spark, table, tmp_path, output):
+    def month(label, level_in_training, level_in_holdout):
+        return [(label, 1, at(hour), level_in_training if hour < 131 else level_in_holdout) for hour in range(300)]
+
+    rows = month("a", 10, 10) + month("b", 50, 10) + month("c", 10, 10) + month("d", 30, 30) + month("e", 1, 1)[:100]
+    stored = str(tmp_path / "features")
+    feature_table(table(rows, schemas.HOURLY_COUNTS)).write.parquet(stored, partitionBy="batch_month")
+    retrain_and_promote(spark, stored, output, ["a", "b"], TreeSettings(trees=1))
+    untouched = file_stamps(Path(stored)) | file_stamps(Path(output))
+    assert tuples(retrain_and_promote(spark, stored, output, settings=TreeSettings(trees=1))) == [
+        ("a", 107, 169, 1, 0, 0, None, None, True),
+        ("b", 107, 169, 1, 40 / 169, 40, "a", 0, False),
+        ("c", 107, 169, 1, 0, 0, "a", 0, False),
+        ("d", 107, 169, 1, 0, 0, "a", 20, True),
+    ]
+    assert model_in_service(spark, output) == storage.month_folder(output, "d")
+    assert untouched.items() <= file_stamps(tmp_path).items()
+
+
 def test_retraining_a_month_without_training_rows_leaves_nothing_stale(spark, tmp_path, output):
     full = write_parquet(tmp_path / "full.parquet", SEASONAL, schemas.HOURLY_COUNTS)
     short = write_parquet(tmp_path / "short.parquet", SEASONAL[:100], schemas.HOURLY_COUNTS)
@@ -183,10 +229,11 @@ def test_every_holdout_forecast_is_the_sum_of_its_contributions(spark, odd_dir):
     np.testing.assert_allclose(parts[contribution_columns(MODEL_INPUTS)].sum(axis=1), parts.pred, atol=1e-8)
 
 
-def test_the_next_hour_is_forecast_for_the_latest_months_zones(spark, odd_dir):
-    latest = f"FROM ({NEXT_HOUR_FEATURES_SQL}) WHERE batch_month = '2024-03'"
-    forecasts = models.next_hour_forecast(spark, odd_dir)
-    expected = run_sql(odd_dir, f"SELECT {', '.join(KEY)}, lag_1::BIGINT AS last_pickups {latest}")
+def test_the_next_hour_is_forecast_for_every_known_zone(spark, odd_dir):
+    statement = f"""WITH {sql.IN_MONTH}, ends AS (SELECT *, max(datetime_hour) OVER () AS latest FROM in_month)
+        SELECT '2024-03' AS batch_month, zone_id, latest + INTERVAL 1 HOUR AS datetime_hour,
+            max(if(ends.datetime_hour = latest, pickups, 0)) AS last_pickups FROM ends GROUP BY zone_id, latest"""
+    forecasts, expected = models.next_hour_forecast(spark, odd_dir), run_sql(odd_dir, statement)
     assert_same_rows(forecasts.drop("pred"), expected)
     assert np.isfinite(as_pandas(forecasts).pred).all()
 
@@ -247,12 +294,18 @@ def test_all_three_forecasts_are_compared_on_the_same_rows(spark, data_dir):
     assert (results.n * results.model_mae).sum() < (results.n * results.naive_mae).sum()
 
 
+def test_with_its_default_trees_the_model_beats_the_hour_of_week_baseline(spark):
+    with session_settings(spark, {models.TREES_SETTING: str(models.DEFAULT_TREES)}):
+        results = as_pandas(models.model_vs_baseline(spark, data_folder("sf0.1")))
+    assert (results.model_mae < results.baseline_mae).all()
+
+
 def test_tuning_saves_the_candidate_with_the_least_validation_error(spark, data_dir, output):
     rows = warm_rows(data_dir)
     age = rows.datetime_hour.max() - rows.datetime_hour
     validation = rows[(age > WEEK) & (age <= 2 * WEEK)]
     history = f"{data_dir}/pickup_history.parquet"
-    results = training.tune_model(spark, history, output, settings=models.QUICK_FIT).collect()
+    results = training.tune_model(spark, history, output, settings=models.tree_settings(spark)).collect()
     (chosen,) = (row for row in results if row.chosen)
     assert {row[:2] for row in results} == {(16, 5), (16, 10), (64, 5), (64, 10)}
     assert (chosen.train_rows, chosen.validation_rows) == ((age > 2 * WEEK).sum(), len(validation))
