@@ -35,17 +35,18 @@ def input_drift(split: DataFrame, months: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "value")
         .agg(*named(train="sum(train)", current="sum(current)"))
     )
+    figures = {
+        "rows": "sum({0})",
+        "missing": "sum(if(value IS NULL, {0}, 0))",
+        "mean": "try_divide(sum({0} * value), sum(if(value IS NULL, 0, {0})))",
+    }
     totals = (
         counts.groupBy(*keys)
-        .agg(
-            *named(**{f"{side}_rows": f"sum({side})" for side in sides}),
-            *named(**{f"{side}_missing": f"sum(if(value IS NULL, {side}, 0))" for side in sides}),
-            *named(**{f"{side}_mean": f"try_divide(sum({side} * value), sum(nvl2(value, {side}, 0)))" for side in sides}),
-        )
+        .agg(*named(**{f"{side}_{name}": figure.format(side) for name, figure in figures.items() for side in sides}))
         .where("train_rows > 0 AND current_rows > 0")
     )
-    lead = " - ".join(f"try_divide({side}, {side}_rows - {side}_missing)" for side in sides)
-    steps = counts.where("value IS NOT NULL").join(F.broadcast(totals), keys).selectExpr(*keys, "value", f"{lead} AS step")
+    step = " - ".join(f"try_divide({side}, {side}_rows - {side}_missing)" for side in sides) + " AS step"
+    steps = counts.where("value IS NOT NULL").join(F.broadcast(totals), keys).selectExpr(*keys, "value", step)
     distances = running_total(steps, keys, ["value"], "step", "gap").groupBy(*keys).agg(*named(gap="max(abs(gap))"))
     preceding = month_value({month: earlier for earlier, month in following.items()})
     return totals.join(distances, keys, "left").selectExpr(

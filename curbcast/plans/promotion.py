@@ -17,6 +17,7 @@ from curbcast.sources import files
 from curbcast.sources.inputs import scan_features
 from curbcast.sources.monthly import Months, months_in, only_months
 
+_MAE = "avg(abs(pickups - pred))"
 _DECISION_FILE = "decision.json"
 _DECISIONS = (
     "batch_month STRING, train_rows BIGINT, test_rows BIGINT, zone_categories BIGINT, naive_mae DOUBLE, "
@@ -45,7 +46,7 @@ def retrain_and_promote(
         model = train_gbt(only_months(train, [month]), settings)
         storage.save_model(spark, model, storage.month_folder(models_path, month))
         errors = score_gbt(model, only_months(test, [month])).selectExpr(
-            "count(*) AS test_rows", "avg(abs(pickups - lag_1)) AS naive_mae", "avg(abs(pickups - pred)) AS candidate_mae"
+            "count(*) AS test_rows", "avg(abs(pickups - lag_1)) AS naive_mae", f"{_MAE} AS candidate_mae"
         )
         sizes = {"train_rows": model.categories.training_rows, "zone_categories": model.categories.count}
         return {MONTH: month, **sizes, **errors.first().asDict()}
@@ -55,9 +56,9 @@ def retrain_and_promote(
         incumbent = max((past for past in decisions if past < month and decisions[past]["promoted"]), default=None)
         if incumbent is not None:
             model = storage.load_model(spark, storage.month_folder(models_path, incumbent))
-            incumbent_mae = score_gbt(model, only_months(test, [month])).selectExpr("avg(abs(pickups - pred))").first()[0]
+            incumbent_mae = score_gbt(model, only_months(test, [month])).selectExpr(_MAE).first()[0]
         promoted = incumbent is None or candidate["candidate_mae"] < incumbent_mae
-        decisions[month] = candidate | {"incumbent_month": incumbent, "incumbent_mae": incumbent_mae, "promoted": promoted}
+        decisions[month] = dict(candidate, incumbent_month=incumbent, incumbent_mae=incumbent_mae, promoted=promoted)
         files.write_text(spark, _decision_path(models_path, month), json.dumps(decisions[month], indent=2))
     names = StructType.fromDDL(_DECISIONS).names
     return small_table(spark, ([decisions[month][name] for name in names] for month in months), _DECISIONS)

@@ -147,7 +147,8 @@ months AS (
     FROM pickup_history GROUP BY batch_month),
 sides AS (
     SELECT months.*, feature, value, inputs.batch_month = model_month AS trained
-    FROM months JOIN inputs ON inputs.batch_month = months.batch_month OR inputs.batch_month = model_month AND NOT is_test),
+    FROM months JOIN inputs
+        ON inputs.batch_month = months.batch_month OR inputs.batch_month = model_month AND NOT is_test),
 gaps AS (
     SELECT *, count(value) FILTER (trained) OVER up_to / nullif(count(value) FILTER (trained) OVER whole, 0)
         - count(value) FILTER (NOT trained) OVER up_to / nullif(count(value) FILTER (NOT trained) OVER whole, 0) AS gap
@@ -156,6 +157,7 @@ SELECT batch_month, feature, model_month,
     count(*) FILTER (trained) AS train_rows, count(*) FILTER (NOT trained) AS current_rows,
     count(*) FILTER (trained AND value IS NULL) AS train_missing,
     count(*) FILTER (NOT trained AND value IS NULL) AS current_missing,
-    avg(value) FILTER (trained) AS train_mean, avg(value) FILTER (NOT trained) AS current_mean, max(abs(gap)) AS distance
+    avg(value) FILTER (trained) AS train_mean, avg(value) FILTER (NOT trained) AS current_mean,
+    max(abs(gap)) AS distance
 FROM gaps GROUP BY batch_month, feature, model_month HAVING train_rows > 0 AND current_rows > 0
 """

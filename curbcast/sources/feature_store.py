@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbcast.columns import HOUR, ZONE
 from curbcast.execution import checkpoint
@@ -20,7 +21,7 @@ _TAIL = f"tail ARRAY<STRUCT<{HOUR}: TIMESTAMP_NTZ, pickups: BIGINT>>"
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """Feature rows of the series that the columns ``by`` identify.
+    """Feature rows of the series that ``by``, the first columns of ``schema``, identify.
 
     A new hour needs only its series' last ``REACH`` counts, which a second table keeps as one row.
     Only a late count sends a read to the feature rows, and only to those around it: each row notes
@@ -53,7 +54,8 @@ class FeatureStore:
         earliest, latest = late.select(F.min(hour_number(HOUR)), F.max(hour_number(HOUR))).first()
         if earliest is not None:
             series = checkpoint(late.select(*self.by).distinct())
-            affected = self.table.unmerged(version, series).where(f"hour_number >= {earliest} AND reach_start <= {latest}")
+            in_reach = f"hour_number >= {earliest} AND reach_start <= {latest}"
+            affected = self.table.unmerged(version, series).where(in_reach)
             start, end = affected.selectExpr("min(reach_start)", "max(hour_number)").first()
             around = self.table.read(version, series).where(F.col("hour_number").between(start, end))
             known = known.union(around.select(known.columns)).distinct()
@@ -61,8 +63,8 @@ class FeatureStore:
 
     def _tails_before(self, version: int) -> UpsertTable:
         """The table of tails, brought up to date from the committed feature rows alone."""
-        keys = self.table.read(before=0).select(*self.by).schema.toDDL()
-        tails = UpsertTable(self.spark, f"{self.path}_tails", f"{keys}, {_TAIL}", self.by, order=[ZONE], compact_after=4)
+        schema = f"{StructType.fromDDL(self.schema)[: len(self.by)].toDDL()}, {_TAIL}"
+        tails = UpsertTable(self.spark, f"{self.path}_tails", schema, self.by, order=[ZONE], compact_after=4)
         for behind in range(tails.next_version(), version):
             changed = self.table.changes(behind).selectExpr(*self.by, HOUR, "pickups", "true AS is_new")
             earlier = tails.read(matching=changed.select(*self.by))
@@ -73,5 +75,6 @@ class FeatureStore:
                 .agg(*named(pickups="max_by(pickups, is_new)"))
             )
             newest_first = f"sort_array(collect_list(struct({HOUR}, pickups)), false)"
-            tails.upsert(counts.groupBy(*self.by).agg(*named(tail=f"reverse(slice({newest_first}, 1, {REACH}))")), behind)
+            tail = named(tail=f"reverse(slice({newest_first}, 1, {REACH}))")
+            tails.upsert(counts.groupBy(*self.by).agg(*tail), behind)
         return tails

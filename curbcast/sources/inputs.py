@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbcast.operators.validation import first_present, require_columns
@@ -82,11 +83,9 @@ def scan_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 def _declared(rows: DataFrame, schema: str) -> DataFrame:
     """``rows`` with the columns and types of ``schema``, null where they lack one."""
-    return rows.selectExpr(
-        *(
-            f"CAST({field.name if field.name in rows.columns else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(schema)
-        )
+    struct = StructType.fromDDL(schema)
+    return rows.withColumns({name: F.lit(None) for name in struct.names if name not in rows.columns}).select(
+        *(F.col(field.name).cast(field.dataType) for field in struct)
     )
 
 

@@ -118,7 +118,8 @@ class UpsertTable:
         self._write(changes, self._folder(version, _CHANGES))
         if version and version % self.compact_after == 0 and self._is_worth_compacting():
             merged = self._merged(self._scan(self._live_folders()))
-            self._write(merged.repartitionByRange(*self.order) if self.order else merged, self._folder(version, _SNAPSHOT))
+            snapshot = merged.repartitionByRange(*self.order) if self.order else merged
+            self._write(snapshot, self._folder(version, _SNAPSHOT))
         return True
 
     def _is_committed(self, version: int, kind: str) -> bool:
@@ -172,7 +173,8 @@ def _in_ranges(wanted: DataFrame, name: str) -> str:
     They leave out the widest gaps between the values, so one very old value does not pull in all since.
     """
     values = wanted.where(f"{name} IS NOT NULL")
-    width = values.selectExpr(f"coalesce(max({name}) DIV {_KEY_BUCKETS} - min({name}) DIV {_KEY_BUCKETS}, 0) + 1").first()[0]
+    least, greatest = values.selectExpr(f"coalesce(min({name}), 0)", f"coalesce(max({name}), 0)").first()
+    width = (greatest - least) // _KEY_BUCKETS + 1
     ends = named(low=f"min({name})", high=f"max({name})")
     buckets = sorted(values.groupBy(*named(bucket=f"{name} DIV {width}")).agg(*ends).collect())
     widest = sorted(range(1, len(buckets)), key=lambda at: buckets[at - 1].high - buckets[at].low)

@@ -166,7 +166,6 @@ def test_the_next_hours_forecast_is_the_one_that_hour_gets_once_observed(spark,
     training.fit_next_hour_model(spark, so_far, output, settings=FEW_TREES)
     observed = observed_hours(table(SEASONAL, schemas.HOURLY_COUNTS)).where(f"datetime_hour = '{last_hour}'")
     expected = score_gbt(storage.load_model(spark, f"{output}/{layout.NEXT_HOUR_MODEL}"), observed)
-    expected = expected.selectExpr("*", f"'{JANUARY}' AS batch_month")
     forecasts = training.forecast_next_hour(spark, so_far, output)
     assert_same_rows(forecasts, expected.selectExpr(*KEY, "bigint(lag_1) AS last_pickups", "pred"))
     assert expected.where("abs(pred - pickups) > 0.25 * pickups").isEmpty()
@@ -175,7 +174,7 @@ def test_the_next_hours_forecast_is_the_one_that_hour_gets_once_observed(spark,
 def test_sparse_zones_get_their_hourly_mean_in_the_first_hours_of_a_new_month(spark, tmp_path, output):
     hours = 31 * 24 + 3
     counts = np.random.default_rng(0).poisson([[0.1]] * 40 + [[20]], (41, hours))
-    rows = [(f"{at(hour):%Y-%m}", zone, at(hour), int(count)) for (zone, hour), count in np.ndenumerate(counts) if count]
+    rows = [(f"{at(hour):%Y-%m}", zone, at(hour), int(n)) for (zone, hour), n in np.ndenumerate(counts) if n]
     history = write_parquet(tmp_path / "history.parquet", rows, schemas.HOURLY_COUNTS)
     training.fit_next_hour_model(spark, history, output, settings=FEW_TREES)
     forecasts = tuples(training.forecast_next_hour(spark, history, output))
@@ -231,7 +230,8 @@ def test_every_holdout_forecast_is_the_sum_of_its_contributions(spark, odd_dir):
 
 def test_the_next_hour_is_forecast_for_every_known_zone(spark, odd_dir):
     statement = f"""WITH {sql.IN_MONTH}, ends AS (SELECT *, max(datetime_hour) OVER () AS latest FROM in_month)
-        SELECT '2024-03' AS batch_month, zone_id, latest + INTERVAL 1 HOUR AS datetime_hour,
+        SELECT strftime(latest + INTERVAL 1 HOUR, '%Y-%m') AS batch_month, zone_id,
+            latest + INTERVAL 1 HOUR AS datetime_hour,
             max(if(ends.datetime_hour = latest, pickups, 0)) AS last_pickups FROM ends GROUP BY zone_id, latest"""
     forecasts, expected = models.next_hour_forecast(spark, odd_dir), run_sql(odd_dir, statement)
     assert_same_rows(forecasts.drop("pred"), expected)
