@@ -116,7 +116,8 @@ def _hint(attributes: str) -> int:
     if _HIDDEN.search(attributes):
         return int(Hint.HIDDEN)
     words = {word.lower() for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))}
-    return Hint.CONTENT * (not words.isdisjoint(CONTENT_WORDS)) + Hint.FURNITURE * (not words.isdisjoint(FURNITURE_WORDS))
+    content, furniture = (not words.isdisjoint(listed) for listed in (CONTENT_WORDS, FURNITURE_WORDS))
+    return Hint.CONTENT * content + Hint.FURNITURE * furniture
 
 
 class _PageReader:

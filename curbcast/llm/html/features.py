@@ -8,7 +8,9 @@ import numpy as np
 
 from curbcast.llm.html.dom import Forest, Hint, Role
 
-VALUES_PER_FEATURE = 400
+# A feature is a pair of categories, each with fewer values than this.
+_CATEGORY_VALUES = 20
+VALUES_PER_FEATURE = _CATEGORY_VALUES**2
 FEATURE_COUNT = 16
 
 # Phrases of short texts around an article.
@@ -54,21 +56,22 @@ def node_features(forest: Forest) -> np.ndarray:
     length = np.digitize(size, [1, 12, 30, 80, 200, 600, 2000])
     links = np.digitize(forest.below(forest.linked) / np.maximum(size, 1), [0.001, 0.2, 0.5, 0.8])
     share = np.digitize(forest.below(prose) / np.maximum(forest.below(prose)[root], 1), [0.02, 0.1, 0.3, 0.6, 0.9])
-    sentences = forest.below(np.array([text.endswith(_SENTENCE_ENDS) for text in forest.texts]))
-    phrases = forest.below(np.array([0 < len(t) < _SHORT_TEXT and bool(_PHRASE.search(t.lower())) for t in forest.texts]))
-    sentence_share, phrase_share = (np.digitize(n / np.maximum(blocks, 1), [0.01, 0.3, 0.9]) for n in (sentences, phrases))
+    sentence_share = _share_of_blocks(forest, [text.endswith(_SENTENCE_ENDS) for text in forest.texts])
+    phrase_share = _share_of_blocks(forest, list(map(_has_furniture_phrase, forest.texts)))
 
     is_marked = np.isin(roles, [Role.ARTICLE, Role.MAIN])
-    holds = (forest.below(roles == Role.TITLE) > 0) + 2 * (forest.below(is_marked) > 0)
-    is_furniture = ((roles > Role.HEADER) | (hints >= Hint.FURNITURE)) & (holds % 2 == 0)
+    has_title = forest.below(roles == Role.TITLE) > 0
+    holds = has_title + 2 * (forest.below(is_marked) > 0)
+    is_furniture = ((roles > Role.HEADER) | (hints >= Hint.FURNITURE)) & ~has_title
     in_furniture = forest.within(is_furniture & (forest.below(roles == Role.MAIN) == 0))
-    is_record = (roles >= Role.ITEM) & (blocks > 1) & (holds % 2 == 0)
+    is_record = (roles >= Role.ITEM) & (blocks > 1) & ~has_title
     records = np.minimum(_twins(forest, is_record), 3) * is_record
     clean = prose * np.where(in_furniture, 0.01, 1) * np.where(forest.within(records > 1), 0.5, 1)
 
     title = _place(forest, _best(forest, forest.below(clean + 0.01 * characters) * (roles == Role.TITLE)))
     container = _place(forest, _best(forest, _container_scores(forest, clean, title)))
-    markup = _place(forest, _best(forest, forest.below(clean) * (is_marked | (hints == Hint.CONTENT)) * (1 + 9 * (holds % 2))))
+    marked_prose = forest.below(clean) * (is_marked | (hints == Hint.CONTENT))
+    markup = _place(forest, _best(forest, marked_prose * np.where(has_title, 10, 1)))
     opening = np.minimum(np.arange(len(roles)) + 1, forest.ends - 1)
 
     features = [
@@ -89,10 +92,19 @@ def node_features(forest: Forest) -> np.ndarray:
         (records * 5 + links[opening], length[opening]),
         (np.minimum(np.bincount(parents, records > 1, len(roles)), 3).astype(int) * 5 + title, roles[opening]),
     ]
-    values = np.column_stack([first * 20 + second for first, second in features])
+    values = np.column_stack([first * _CATEGORY_VALUES + second for first, second in features])
     return (values + np.arange(FEATURE_COUNT) * VALUES_PER_FEATURE).astype(np.int16)
 
 
+def _has_furniture_phrase(text: str) -> bool:
+    return 0 < len(text) < _SHORT_TEXT and bool(_PHRASE.search(text.lower()))
+
+
+def _share_of_blocks(forest: Forest, marked: list[bool]) -> np.ndarray:
+    blocks = np.maximum(forest.below(forest.roles == Role.TEXT), 1)
+    return np.digitize(forest.below(np.array(marked)) / blocks, [0.01, 0.3, 0.9])
+
+
 def _twins(forest: Forest, counted: np.ndarray) -> np.ndarray:
     """How many counted siblings, the node included, have its role and hint."""
     _, kind = np.unique((forest.parents * len(Role) + forest.roles) * len(Hint) + forest.hints, return_inverse=True)

@@ -149,7 +149,9 @@ class _Layout:
         return stock + escape(self._run(fewest, most, sentence=most > 8))
 
     def _filler(self) -> str:
-        return self._phrase(2, 30) if self._chance(0.4) else self._several(lambda: f"<p>{self._phrase(3, 60)}</p>", 1, 2)
+        if self._chance(0.4):
+            return self._phrase(2, 30)
+        return self._several(lambda: f"<p>{self._phrase(3, 60)}</p>", 1, 2)
 
     def _link(self) -> str:
         return f'<a href="/">{self._phrase(1, self._random.choice((1, 2, 8)))}</a> '
@@ -162,7 +164,8 @@ class _Layout:
         return self._box("nav", FURNITURE_WORDS, self._label() + (items if self._chance(0.6) else self._link() * 3))
 
     def _notice(self) -> str:
-        return self._box("div", FURNITURE_WORDS, self._filler() + self._random.choice(("", self._link(), "<button>OK</button>")))
+        answer = self._random.choice(("", self._link(), "<button>OK</button>"))
+        return self._box("div", FURNITURE_WORDS, self._filler() + answer)
 
     def _header(self) -> str:
         name = self._random.choice(("<div>{}</div>", "<p>{}</p>", '<h1><a href="/">{}</a></h1>', "<h1>{}</h1>"))

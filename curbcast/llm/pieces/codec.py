@@ -22,6 +22,7 @@ MAX_MODEL_BYTES = 64 << 20
 # Larger batches repeat more of their words, at about ten bytes of memory per byte of text.
 _BATCH_BYTES = 8 << 20
 _DECODED_ROWS = 256
+_CHECKS = ("parity", "round_trip")
 
 
 def encode_texts(docs: DataFrame, model_path: str, verify: bool = False, threads: int = 2) -> DataFrame:
@@ -51,12 +52,12 @@ def encode_texts(docs: DataFrame, model_path: str, verify: bool = False, threads
                 for part in (slice(*bounds) for bounds in chunk_bounds(texts)):
                     restored = _restores(backend, ids[part], texts[part]) if verify else parity[part]
                     fields = [ids[part], parity[part], restored]
-                    yield pa.StructArray.from_arrays(fields, ["ids", "parity", "round_trip"], mask=texts[part].is_null())
+                    yield pa.StructArray.from_arrays(fields, ["ids", *_CHECKS], mask=texts[part].is_null())
 
     name = spare_name(docs, "encoded")
     added = {"ids": F.col(name)["ids"], "n_tokens": F.array_size(F.col(name)["ids"])}
     if verify:
-        added |= {check: F.col(name)[check] for check in ("parity", "round_trip")}
+        added |= {check: F.col(name)[check] for check in _CHECKS}
     return docs.withColumn(name, encode.asNondeterministic()("text")).withColumns(added).drop(name)
 
 

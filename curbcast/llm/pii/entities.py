@@ -26,7 +26,7 @@ GIVEN_NAMES = {
 TITLES = "Dr Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Sr Sra Srta г-жа г-н κυρία κύριος".split()
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_HEX = "[0-9A-Fa-f]"
+_GROUP = "[0-9A-Fa-f]{1,4}"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|[sp]k[-_](?:live_|test_)?|xox[abp]-)"
 _ASSIGNED = r"""(?<=[=:"'] ?)(?<=(?i:token|secret|password|passwd|api_?key|access_key)["']? ?[=:] ?["']?)"""
 
@@ -34,7 +34,7 @@ _ASSIGNED = r"""(?<=[=:"'] ?)(?<=(?i:token|secret|password|passwd|api_?key|acces
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    "ipv6": rf"(?={_HEX}{{4}}:)(?:(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}|(?:{_HEX}{{1,4}}:){{1,6}}(?::{_HEX}{{1,4}}){{1,6}})",
+    "ipv6": rf"(?=\w{{4}}:)(?:(?:{_GROUP}:){{7}}{_GROUP}|(?:{_GROUP}:){{1,6}}(?::{_GROUP}){{1,6}})",
     "card": r"(?=\d)(?<!\d\.)(?:\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?=[\d+(])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"

@@ -131,8 +131,8 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out of training."""
-    scored = score_toxicity(table(spark, data_dir, "documents").select("doc_id", "text"), toxicity_model(spark, data_dir))
-    return scored.select(
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
         "doc_id",
         in_fold(F.col("doc_id"), 5, 0).alias("held_out"),
         F.col("toxicity").alias("score"),
@@ -163,5 +163,5 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's nearest language and margin, from dictionaries of two thirds of the documents."""
     docs = table(spark, data_dir, "documents").withColumn("held_out", in_fold(F.col("doc_id"), 3, 1))
-    identified = identify_languages(docs.select("doc_id", "held_out", "text"), build_dictionaries(docs.where("NOT held_out")))
+    identified = identify_languages(docs, build_dictionaries(docs.where("NOT held_out")))
     return identified.selectExpr("doc_id", "held_out", "nearest_lang AS lang_pred", "margin AS score", "accepted_lang")

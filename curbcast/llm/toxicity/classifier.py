@@ -33,6 +33,7 @@ class ToxicitySettings:
     max_terms: int = 50_000
     trees: int = 20
     depth: int = 3
+    step: float = 0.3
     seed: int = 0
 
 
@@ -66,7 +67,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     training = table.where(F.col("fold") != _CALIBRATION_FOLD)
     if training.select("label").distinct().count() < 2:
         return ToxicityModel(share)
-    learner = GBTClassifier(maxIter=settings.trees, maxDepth=settings.depth, stepSize=0.3, maxBins=128, seed=settings.seed)
+    learner = GBTClassifier(
+        maxIter=settings.trees, maxDepth=settings.depth, stepSize=settings.step, maxBins=128, seed=settings.seed
+    )
     trees = learner.fit(training.orderBy("family").coalesce(rows // _ROWS_PER_TRAINING_TASK + 1))
 
     unseen = _with_tree_score(table.where(F.col("fold") == _CALIBRATION_FOLD), trees, "features")
@@ -133,7 +136,8 @@ def _features(spark: SparkSession, lexicon: Lexicon, lexicon_column: Column) ->
     def describe(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, columns in batches:
             for start, end in chunk_bounds(texts):
-                yield from_matrix(dense_features(strings(texts[start:end]), shared.value, columns[start:end].to_numpy()))
+                chunk = slice(start, end)
+                yield from_matrix(dense_features(strings(texts[chunk]), shared.value, columns[chunk].to_numpy()))
 
     return array_to_vector(describe.asNondeterministic()("text", lexicon_column))
 

@@ -74,7 +74,7 @@ def test_the_article_is_found_in_an_unseen_layout(table, weights, layout):
 
 
 def test_the_labels_decide_what_is_content(table):
-    pages = [(f"<article><p>{prose(n, 30)}</p></article><footer>{prose(-n, 5)}</footer>", prose(-n, 5)) for n in range(9)]
+    pages = [(f"<article><p>{prose(n, 30)}</article><footer>{prose(-n, 5)}</footer>", prose(-n, 5)) for n in range(9)]
     weights = fit_content_model(table([*pages[1:], (None, "x"), ("<p>x", None)], "html STRING, text STRING"))
     assert tuples(extract_main_text(table([(1, pages[0][0])], PAGES), weights), "text") == [(pages[0][1],)]
 

@@ -45,9 +45,9 @@ def field(number, value):
 def written_model(algorithm, byte_fallback, prefix, squeeze, nfkc):
     """A small model file with made-up pieces and scores."""
     random = Random(1)
-    normal = "▁ a b c t h e f i ab bc abc ▁a ▁ab th he the ▁the ▁▁ fi < > s".split()
+    normal = "▁ a b c t h e f i ab bc abc ▁a ▁ab th he the ▁the fi < > s".split() + ["▁▁"] * (algorithm is Algorithm.BPE)
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("[x]", 0.0, Kind.USER_DEFINED)]
-    pieces += [(text, -1 - 8 * random.random(), Kind.NORMAL) for text in normal if text != "▁▁" or algorithm is Algorithm.BPE]
+    pieces += [(text, -1 - 8 * random.random(), Kind.NORMAL) for text in normal]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256 * byte_fallback)]
     rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec() if nfkc else b""
     vocabulary = (field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
@@ -106,7 +106,8 @@ def test_odd_rows_make_the_round_trip(table):
 
 def test_what_cannot_be_restored_is_flagged_or_marked(table):
     model = queries.piece_model_path()
-    assert tuples(encode_texts(table([(1, "a▁b")], DOCS), model, verify=True), "parity", "round_trip") == [(True, False)]
+    encoded = encode_texts(table([(1, "a▁b")], DOCS), model, verify=True)
+    assert tuples(encoded, "parity", "round_trip") == [(True, False)]
     assert tuples(decode_ids(table([([1, None, -1, 32_000, 2],)], "ids ARRAY<INT>"), model), "text") == [(" ⁇ " * 3,)]
 
 
