@@ -30,7 +30,7 @@ STRONG_WEIGHT = 0.5
 
 LEXICONS = ("insult", "word", "stem")
 FEATURES = (
-    *(f"{name}_{measure}" for name in LEXICONS for measure in ("density", "mass", "peak")),
+    *(f"{name}_{measure}" for name in LEXICONS for measure in ("mass", "peak", "density")),
     "strong_terms",
     "strong_density",
     "second_person_rate",
