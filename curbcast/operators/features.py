@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE_HOUR
-from curbcast.functions.clock import HOURS_PER_WEEK, day_of_week, hour_number, hour_of_day, hour_of_week, is_weekend
+from curbcast.functions.clock import HOURS_PER_WEEK, day_of_week, hour_of_day, hour_of_week, is_weekend
 from curbcast.functions.expressions import named
 from curbcast.operators.months import join_month_figures, within_batch_month
 
@@ -145,12 +145,12 @@ def clock_features(pickups: DataFrame) -> DataFrame:
     )
 
 
-def changed_features(stored: DataFrame, additions: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
+def changed_features(stored: DataFrame, additions: DataFrame, by: Sequence[str] = SERIES, **extra: Column) -> DataFrame:
     """The feature rows to upsert when ``additions`` are added to the ``stored`` counts.
 
     An addition may start a new hour, old or recent, or raise a stored one. It changes that row and
     the 168 after it; only those are returned. Warm-up rows are among them, since later rows need
-    their counts. ``reach_start`` is the earliest ``hour_number`` that a row's features depend on.
+    their counts. The ``extra`` columns may use windows over the whole series.
     """
     keys = [*by, HOUR]
     series = (
@@ -161,10 +161,10 @@ def changed_features(stored: DataFrame, additions: DataFrame, by: Sequence[str]
         .agg(*named(pickups="sum(pickups)", touched="max(touched)"))
         .selectExpr("*", f"sum(touched) OVER ({series_order(by)} ROWS UNBOUNDED PRECEDING) AS touches")
     )
-    reach_start = f"lag(hour_number, {REACH}, {-(2**63)}L) OVER ({series_order(by)}) AS reach_start"
     return (
-        history_features(series.withColumn("hour_number", hour_number(HOUR)), by=by)
-        .selectExpr("*", reach_start, f"touches > lag(touches, {REACH + 1}, 0) OVER ({series_order(by)}) AS changed")
+        history_features(series, by=by)
+        .select("*", *named(**extra))
+        .selectExpr("*", f"touches > lag(touches, {REACH + 1}, 0) OVER ({series_order(by)}) AS changed")
         .where("changed")
-        .selectExpr(*keys, "pickups", *HISTORY_COLUMNS, "hour_number", "reach_start")
+        .selectExpr(*keys, "pickups", *HISTORY_COLUMNS, *extra)
     )

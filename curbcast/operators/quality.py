@@ -187,20 +187,27 @@ def outages(pickups: DataFrame, min_hours: int = 6, chance: float = 1e-6) -> Dat
         return f"floor(({last} - slot) / {HOURS_PER_WEEK}) - floor(({first} - 1 - slot) / {HOURS_PER_WEEK})"
 
     rows = within_batch_month(pickups).select(*ZONE_HOUR, hour_number(HOUR).alias("number")).repartition(*SERIES)
-    whole = f"OVER (PARTITION BY {', '.join(SERIES)})"
-    gaps = rows.selectExpr(
-        *SERIES,
-        f"lag({HOUR}) OVER ({series_order()}) + INTERVAL 1 HOUR AS first_hour",
-        f"{HOUR} - INTERVAL 1 HOUR AS last_hour",
-        f"number - lag(number) OVER ({series_order()}) - 1 AS hours",
-        "number",
-        f"min(number) {whole} AS opened",
-        f"max(number) {whole} AS closed",
-    ).where(f"hours >= {min_hours:d}")
-    slots = rows.groupBy(*SERIES, *named(slot=f"pmod(number, {HOURS_PER_WEEK})")).agg(*named(observed="count(*)"))
     weeks_outside = f"{weeks_between('opened', 'closed')} - missed"
     return (
-        gaps.join(slots, list(SERIES))
+        rows.selectExpr("*", f"pmod(number, {HOURS_PER_WEEK}) AS slot")
+        .selectExpr(
+            "*",
+            f"lag({HOUR}) OVER ({series_order()}) + INTERVAL 1 HOUR AS first_hour",
+            f"{HOUR} - INTERVAL 1 HOUR AS last_hour",
+            f"number - lag(number) OVER ({series_order()}) - 1 AS hours",
+            f"count(*) OVER (PARTITION BY {', '.join(SERIES)}, slot) AS observed",
+        )
+        .groupBy(*SERIES)
+        .agg(
+            *named(
+                opened="min(number)",
+                closed="max(number)",
+                slots="collect_set(struct(slot, observed))",
+                gaps=f"collect_list(if(hours >= {min_hours:d}, struct(first_hour, last_hour, hours, number), NULL))",
+            )
+        )
+        .selectExpr("*", "inline(gaps)")
+        .selectExpr("*", "inline(slots)")
         .selectExpr("*", f"{weeks_between('number - hours', 'number - 1')} AS missed")
         .selectExpr("*", f"observed / ({weeks_outside} + {EMPTY_WEEKS_PRIOR}D) AS coverage")
         .groupBy(*SERIES, "first_hour", "last_hour", "hours")

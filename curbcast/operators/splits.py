@@ -5,11 +5,13 @@ A split adds the boolean ``is_test``, so that one pass can serve both sides.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE, ZONE_HOUR
 from curbcast.exceptions import SettingError
-from curbcast.functions.expressions import literal, named
+from curbcast.functions.expressions import named
 from curbcast.operators.features import WARMUP_ROWS
 from curbcast.operators.months import month_value
 from curbcast.operators.ranking import number_rows, row_at_position
@@ -26,7 +28,11 @@ def split_by_fraction(pickups: DataFrame, frac: float = TRAIN_FRACTION) -> DataF
     """
     if not 0 <= frac <= 1:
         raise SettingError(f"the training fraction must be between 0 and 1, not {frac}")
-    last_rows = row_at_position(pickups.selectExpr(*ZONE_HOUR), HOUR, [ZONE], f"floor(total * {literal(float(frac))})")
+    share = Fraction(frac).limit_denominator(10**9)
+    if float(share) != frac:
+        raise SettingError(f"the training fraction {frac} has more than nine decimals")
+    position = f"CAST(total AS DECIMAL(20)) * {share.numerator} DIV {share.denominator}"
+    last_rows = row_at_position(pickups.selectExpr(*ZONE_HOUR), HOUR, [ZONE], position)
     hour, zone = (month_value({month: row[name] for month, row in last_rows.items()}) for name in (HOUR, ZONE))
     trains = f"{HOUR} < {hour} OR ({HOUR} = {hour} AND {ZONE} <= {zone})"
     return pickups.selectExpr("*", f"({trains}) IS NOT TRUE AS is_test")

@@ -13,7 +13,7 @@ from curbcast.columns import HOUR, ZONE
 from curbcast.execution import checkpoint
 from curbcast.functions.clock import hour_number
 from curbcast.functions.expressions import named
-from curbcast.operators.features import REACH, changed_features
+from curbcast.operators.features import REACH, changed_features, series_order
 from curbcast.sources.upserts import UpsertTable
 
 _TAIL = f"tail ARRAY<STRUCT<{HOUR}: TIMESTAMP_NTZ, pickups: BIGINT>>"
@@ -45,8 +45,12 @@ class FeatureStore:
 
     def changes(self, additions: DataFrame, version: int) -> DataFrame:
         """The rows that change when hourly counts are added to the table as it was before ``version``."""
-        if version == 0:
-            return changed_features(additions.limit(0), additions, self.by)
+        known = self._counts_near(additions, version) if version else additions.limit(0)
+        reach_start = hour_number(f"lag({HOUR}, {REACH}, TIMESTAMP_NTZ '0001-01-01') OVER ({series_order(self.by)})")
+        return changed_features(known, additions, self.by, hour_number=hour_number(HOUR), reach_start=reach_start)
+
+    def _counts_near(self, additions: DataFrame, version: int) -> DataFrame:
+        """The stored counts up to ``REACH`` rows before and after each addition, and some more."""
         tails = checkpoint(self._tails_before(version).read(version, matching=additions.select(*self.by)))
         known = tails.selectExpr(*self.by, "inline(tail)")
         ends = tails.where(f"size(tail) = {REACH}").selectExpr(*self.by, f"element_at(tail, -1).{HOUR} AS tail_end")
@@ -59,7 +63,7 @@ class FeatureStore:
             start, end = affected.selectExpr("min(reach_start)", "max(hour_number)").first()
             around = self.table.read(version, series).where(F.col("hour_number").between(start, end))
             known = known.union(around.select(known.columns)).distinct()
-        return changed_features(known, additions, self.by)
+        return known
 
     def _tails_before(self, version: int) -> UpsertTable:
         """The table of tails, brought up to date from the committed feature rows alone."""
