@@ -40,11 +40,11 @@ Hint = IntEnum("Hint", "NONE CONTENT FURNITURE MIXED HIDDEN", start=0)
 # Words that sites commonly put in the class, id and role of an article, and of what surrounds it.
 CONTENT_WORDS = "article body content entry main post prose story text".split()
 FURNITURE_WORDS = """
-    ad ads advert advertisement alert author banner breadcrumb breadcrumbs byline comment comments complementary
-    consent contentinfo cookie cookies copyright disclaimer discussion disqus foot footer gdpr header legal login
-    masthead menu meta modal nav navbar navigation newsletter notice pager pagination popular popup promo rail
-    recommended related replies reply responses search share side sidebar signup social sponsor sponsored
-    subscribe tags teaser toolbar topbar trending widget
+    ad ads advert advertisement alert aside author banner breadcrumb breadcrumbs byline comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer
+    gdpr header legal login masthead menu meta modal nav navbar navigation newsletter notice pager pagination
+    popular popup promo rail recommended related replies reply responses search share side sidebar signup social
+    sponsor sponsored subscribe tags teaser toolbar topbar trending widget
 """.split()
 
 _ROLE_OF = {tag: int(Role[role]) for role, tags in _ROLES.items() for tag in tags.split()}

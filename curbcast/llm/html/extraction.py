@@ -14,7 +14,7 @@ from curbcast.llm.arrays import chunk_bounds, from_lists, strings, text_chunks,
 from curbcast.llm.html import tree_crf
 from curbcast.llm.html.dom import Forest, Role, parse_pages
 from curbcast.llm.html.features import FEATURE_COUNT, VALUES_PER_FEATURE, node_features
-from curbcast.llm.runtime import ship_package
+from curbcast.llm.runtime import hashed_sample, ship_package, stored
 
 _TABLES = FEATURE_COUNT * VALUES_PER_FEATURE
 _FOREST_BYTES = 1 << 20
@@ -44,7 +44,7 @@ def fit_content_model(labelled: DataFrame, max_pages: int = 2000) -> np.ndarray:
             )
 
     pages = labelled.select("html", "text").dropna().withColumn("page", F.xxhash64("html", "text"))
-    trees = pages.mapInArrow(describe, _TREE).orderBy("page").limit(max_pages).toArrow()
+    trees = hashed_sample(stored(pages.mapInArrow(describe, _TREE), "page-trees"), F.col("page"), max_pages).toArrow()
     if not len(trees):
         return np.zeros((_TABLES, tree_crf.STATES, tree_crf.STATES))
     features, rise, depths, states = (from_lists(column)[1] for column in trees.columns[1:])

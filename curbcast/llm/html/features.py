@@ -11,7 +11,7 @@ from curbcast.llm.html.dom import Forest, Hint, Role
 # A feature is a pair of categories, each with fewer values than this.
 _CATEGORY_VALUES = 20
 VALUES_PER_FEATURE = _CATEGORY_VALUES**2
-FEATURE_COUNT = 16
+FEATURE_COUNT = 20
 
 # Phrases of short texts around an article.
 FURNITURE_PHRASES = (
@@ -36,6 +36,7 @@ FURNITURE_PHRASES = (
 )
 _PHRASE = re.compile("|".join(FURNITURE_PHRASES))
 _SHORT_TEXT = 160
+_LEAD_LENGTH = 40
 _SENTENCE_ENDS = tuple(".!?…。！？\"”")
 
 
@@ -43,7 +44,7 @@ def node_features(forest: Forest) -> np.ndarray:
     """For each node, the numbers of its ``FEATURE_COUNT`` active features.
 
     They describe its element, the amount and kind of text below it, and where it stands relative to
-    the page's title, to explicit article markup and to the container with the most prose.
+    the page's title, to explicit article markup, and to the containers of the first and of most prose.
     """
     roles, hints, parents = forest.roles, forest.hints, forest.parents
     root = forest.roots[forest.pages]
@@ -68,8 +69,14 @@ def node_features(forest: Forest) -> np.ndarray:
     records = np.minimum(_twins(forest, is_record), 3) * is_record
     clean = prose * np.where(in_furniture, 0.01, 1) * np.where(forest.within(records > 1), 0.5, 1)
 
-    title = _place(forest, _best(forest, forest.below(clean + 0.01 * characters) * (roles == Role.TITLE)))
-    container = _place(forest, _best(forest, _container_scores(forest, clean, title)))
+    is_banner = (roles == Role.HEADER) | (hints == Hint.FURNITURE)
+    in_article = forest.within(is_marked | (hints == Hint.CONTENT))
+    in_banner = forest.within(is_banner & (share < 3) & ~in_article)
+    title = _place(forest, _best(forest, forest.below(clean + 0.01 * characters) * (roles == Role.TITLE) * ~in_banner))
+    holders = np.where(roles[parents] < Role.CELL, parents[parents], parents)
+    container = _place(forest, _best(forest, _container_scores(forest, holders, clean, title)))
+    first_prose = _best(forest, (clean >= _LEAD_LENGTH) & np.isin(title, [0, 4]))
+    lead = _place(forest, np.where(first_prose < 0, -1, holders[first_prose]))
     marked_prose = forest.below(clean) * (is_marked | (hints == Hint.CONTENT))
     markup = _place(forest, _best(forest, marked_prose * np.where(has_title, 10, 1)))
     opening = np.minimum(np.arange(len(roles)) + 1, forest.ends - 1)
@@ -85,6 +92,10 @@ def node_features(forest: Forest) -> np.ndarray:
         (container, roles),
         (title, roles),
         (markup, roles),
+        (lead, roles),
+        (in_banner + 2 * in_furniture + 4 * title, roles),
+        (np.minimum(np.bincount(holders, is_text, len(roles)), 3).astype(int) * 5 + container, lead * 4 + holds),
+        (lead * 4 + np.minimum(forest.below(is_record), 3), container * 3 + np.minimum(links, 2)),
         (container, title * 2 + in_furniture),
         (sentence_share * 5 + container, shape),
         (phrase_share * 5 + container, shape),
@@ -111,10 +122,9 @@ def _twins(forest: Forest, counted: np.ndarray) -> np.ndarray:
     return np.bincount(kind, counted).astype(int)[kind]
 
 
-def _container_scores(forest: Forest, prose: np.ndarray, title: np.ndarray) -> np.ndarray:
+def _container_scores(forest: Forest, holders: np.ndarray, prose: np.ndarray, title: np.ndarray) -> np.ndarray:
     """A paragraph counts for the element around it and less for the next one up; nearness to the title triples."""
     parents = forest.parents
-    holders = np.where(forest.roles[parents] < Role.CELL, parents[parents], parents)
     scores = np.bincount(holders, prose, len(prose)) + np.bincount(parents[holders], 0.6 * prose, len(prose))
     heading = np.flatnonzero((forest.roles == Role.TITLE) & (title == 1))
     beside_title = np.zeros(len(prose), bool)

@@ -20,23 +20,24 @@ from pyspark.sql import functions as F
 from curbcast.llm.arrays import strings
 from curbcast.llm.html.dom import CONTENT_WORDS, FURNITURE_WORDS, Forest, Hint, Role, parse_pages
 from curbcast.llm.html.features import FURNITURE_PHRASES
-from curbcast.llm.runtime import ship_package, stored
+from curbcast.llm.runtime import hashed_sample, ship_package, stored
 
+_LONGEST_WORD = 40
 _LABELLED = pa.schema([("html", pa.string()), ("text", pa.string())])
 
 
-def label_pages(pages: DataFrame, sample_size: int = 200, layouts: int = 800) -> DataFrame:
+def label_pages(pages: DataFrame, sample_size: int = 200, layouts: int = 1200) -> DataFrame:
     """``html`` and main ``text`` of the tidy ones among up to ``sample_size`` pages, and of their ``layouts``."""
     ship_package(pages.sparkSession)
     usable = pages.select("html").where(F.col("html").rlike(r"(?:^|>)\s*+[^<\s]"))
-    sample = stored(usable.orderBy(F.xxhash64("html")).limit(sample_size), "page-sample")
+    sample = stored(hashed_sample(usable, F.xxhash64("html"), sample_size), "page-sample")
     variants = math.ceil(layouts / max(sample.count(), 1))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, page in enumerate(strings(batch["html"])):
                 forest, random = parse_pages([page]), Random(f"{number} {page}")
-                words = " ".join(forest.texts).split()
+                words = [word[:_LONGEST_WORD] for word in " ".join(forest.texts).split()]
                 examples = [_Layout(random, words).page() for _ in range(variants if words else 0)]
                 if article := _tidy_article(forest):
                     examples.append({"html": page, "text": article})
@@ -64,7 +65,8 @@ class _Layout:
         self._article: list[str] = []
 
     def page(self) -> dict[str, str]:
-        title = f"<h1>{self._content(2, 12, sentence=False)}</h1>" if self._chance(0.85) else ""
+        level = "h1" if self._chance(0.8) else "h2"
+        title = f"<{level}>{self._content(2, 12, sentence=False)}</{level}>" if self._chance(0.9) else ""
         if self._chance(0.3):
             title += self._box("div", ["byline", "meta", "author"], self._phrase(1, 4) + self._link())
         if title and self._chance(0.2):
@@ -72,8 +74,13 @@ class _Layout:
         body = self._body()
         if self._chance(0.5):
             body = self._box("div", CONTENT_WORDS, body)
+            if self._chance(0.2):
+                body += f'<div class="ad">{self._filler()}</div>' + self._box("div", CONTENT_WORDS, self._body())
+        if self._chance(0.05):
+            menu, footer = (self._links(), f"<footer>{self._filler()}</footer>") if self._chance(0.5) else ("", "")
+            return {"html": menu + title + body + footer, "text": "\n".join(self._article)}
         after = [part() for part in (self._links, self._notice, self._comments, self._form) if self._chance(0.4)]
-        inner = self._random.choice((0, 0, 0, 1, len(after)))
+        inner = self._random.choice((0, 0, 0, 1, len(after), len(after)))
         main = self._box("article", CONTENT_WORDS, title + body + "".join(after[:inner])) + "".join(after[inner:])
         if self._chance(0.5):
             main = self._box("main", CONTENT_WORDS, main)
@@ -169,7 +176,8 @@ class _Layout:
 
     def _header(self) -> str:
         name = self._random.choice(("<div>{}</div>", "<p>{}</p>", '<h1><a href="/">{}</a></h1>', "<h1>{}</h1>"))
-        return self._box("header", FURNITURE_WORDS, name.format(self._phrase(1, 3)) + self._links())
+        menu = self._links() if self._chance(0.5) else ""
+        return self._box("header", FURNITURE_WORDS, name.format(self._phrase(1, 3)) + menu)
 
     def _sidebar(self) -> str:
         def widget() -> str:
@@ -182,11 +190,12 @@ class _Layout:
 
     def _comments(self) -> str:
         tag, linked = self._random.choice(("div", "div", "li", "article")), self._chance(0.5)
+        byline = self._random.choice(("<div>{}</div>", "{}", "{}", ""))
         name = "comment" if self._chance(self._named) else "x1"
 
         def comment() -> str:
-            author = self._link() if linked else self._phrase(1, 3)
-            return f'<{tag} class="{name}"><div>{author}</div>{self._filler()}</{tag}>'
+            author = byline.format(self._phrase(1, 3) + self._link() * linked)
+            return f'<{tag} class="{name}">{author}{self._filler()}</{tag}>'
 
         thread = self._several(comment, 1, 5)
         return self._box("section", ["comments"], self._label() + (f"<ol>{thread}</ol>" if tag == "li" else thread))

@@ -20,6 +20,8 @@ MAX_LANGUAGES = 1000
 _LETTER = regex.compile(r"\p{L}")
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _SNIPPET_CHARACTERS = 256
+# Enough snippets are fetched to fill a dictionary even if they average only this many bytes.
+_SHORT_LINE_BYTES = 66
 # Long texts are compressed in pieces, or they would soon refer to themselves and not to the dictionary.
 _PIECE_BYTES = 4096
 # Zstandard stores a short piece raw unless it shrinks, which would hide what the dictionary saves.
@@ -50,7 +52,7 @@ def build_dictionaries(
         .agg(F.collect_set("lang").alias("langs"))
         .select("snippet", (F.size("langs") > 1).alias("shared"), F.explode("langs").alias("lang"))
         .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= dictionary_bytes // 66)
+        .where(F.col("place") <= dictionary_bytes // _SHORT_LINE_BYTES)
         .withColumn("last_resort", F.first("shared").over(order))
         .where("last_resort OR NOT shared")
         .collect()

@@ -63,6 +63,15 @@ def lookup_table(rows: DataFrame, purpose: str, variable_bytes: Column | None =
     return F.broadcast(table) if size <= limit else table.hint("shuffle_hash")
 
 
+def hashed_sample(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """Up to ``size`` rows, chosen by a hash. Thinning them first keeps every partition from sending that many."""
+    count = max(rows.count(), 1)
+    place = F.pmod(hashed, count)
+    thinned = rows.where(place < 2 * size)
+    # Rows that are nearly all copies have so few hashes that none may pass.
+    return (rows if thinned.isEmpty() else thinned).orderBy(place, hashed).limit(size)
+
+
 def row_key(*context: Column) -> Column:
     """Finds a document again in a later scan. It is never null, and equal only for repeated rows."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text", *context).alias("content"))
