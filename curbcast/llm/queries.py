@@ -69,11 +69,14 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAR_DUPLICATE_CLASSES_SQL = r"""
 WITH RECURSIVE numbered AS MATERIALIZED (
     SELECT row_number() OVER () AS node, doc_id, regexp_extract_all(lower(text), '[^\s\p{Z}]+') AS words FROM documents
-), shingles AS (
-    SELECT DISTINCT node, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda start: coalesce(array_to_string(words[start:start + 4], ' '), '')
-    )) AS shingle
+), placed AS (
+    SELECT node, unnest(words || ['']) AS word, unnest(range(len(words) + 1)) AS place, len(words) AS length
     FROM numbered WHERE words IS NOT NULL
+), shingles AS (
+    SELECT DISTINCT node,
+           string_agg(word, ' ') OVER (PARTITION BY node ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+           AS shingle
+    FROM placed QUALIFY place <= greatest(length - 5, 0)
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY node) AS size FROM shingles
 ), edges AS MATERIALIZED (
@@ -152,7 +155,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",
-        "crc32(binary(text)) AS text_crc32",
+        "coalesce(crc32(binary(text)), 0) AS text_crc32",
         "'rows' AS law",
         "shard",
         "slot",
