@@ -25,7 +25,7 @@ from curbcast.queries import tables
 from curbcast.sources.files import join
 
 TREES_SETTING = "spark.curbcast.queries.trees"
-DEFAULT_TREES = 40
+DEFAULT_TREES = 60
 
 
 def tree_settings(spark: SparkSession) -> TreeSettings:

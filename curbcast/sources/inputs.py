@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbcast.operators.validation import first_present, require_columns
@@ -24,7 +23,7 @@ _LOOKUP_NAMES = {
 def scan_table(spark: SparkSession, path: str, schema: str, months: Months = None) -> DataFrame:
     """Read Parquet with a declared schema. A requested month without rows is an error."""
     upserted = UpsertTable.at(spark, path)
-    rows = _declared(upserted.read(), schema) if upserted else spark.read.schema(schema).parquet(str(path))
+    rows = upserted.read_as(schema) if upserted else spark.read.schema(schema).parquet(str(path))
     return select_months(rows, months)
 
 
@@ -53,8 +52,6 @@ def scan_trip_feed(spark: SparkSession, path: str, months: Months = None) -> Dat
 def scan_pickups(spark: SparkSession, path: str, months: Months = None) -> DataFrame:
     """Pickups per zone and hour; the labels are null if the table has none."""
     _require_stored_columns(spark, path, schemas.HOURLY_COUNTS)
-    if UpsertTable.at(spark, path):
-        return scan_table(spark, path, schemas.PICKUPS, months)
     return select_months(scan_stage_table(spark, path, schemas.PICKUPS), months)
 
 
@@ -77,16 +74,9 @@ def scan_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     present = {name.lower() for name in rows.columns}
     require_columns(rows, [role for role, names in _LOOKUP_NAMES.items() if present.isdisjoint(names)])
     zone, *labels = (first_present(rows, role, names) for role, names in _LOOKUP_NAMES.items())
-    bound = rows.selectExpr(f"nullif({zone}, '')" if is_csv else zone, *labels).toDF(*_LOOKUP_NAMES)
-    return _declared(bound.distinct() if is_csv else bound, schemas.ZONE_LOOKUP)
-
-
-def _declared(rows: DataFrame, schema: str) -> DataFrame:
-    """``rows`` with the columns and types of ``schema``, null where they lack one."""
-    struct = StructType.fromDDL(schema)
-    return rows.withColumns({name: F.lit(None) for name in struct.names if name not in rows.columns}).select(
-        *(F.col(field.name).cast(field.dataType) for field in struct)
-    )
+    zone = f"nullif({zone}, '')" if is_csv else zone
+    bound = rows.selectExpr(f"bigint({zone})", *(f"string({label})" for label in labels))
+    return (bound.distinct() if is_csv else bound).toDF(*_LOOKUP_NAMES)
 
 
 def _require_stored_columns(spark: SparkSession, path: str, schema: str) -> None:

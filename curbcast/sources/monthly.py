@@ -52,7 +52,12 @@ def only_months(rows: DataFrame, months: Months) -> DataFrame:
 def scan_stage_table(
     spark: SparkSession, path: str, schema: str | StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Read a monthly table with its columns in declared order. An absent table is an error."""
+    """Read a monthly table with its columns in declared order. An absent table is an error.
+
+    A table that is kept by upserts gives its merged rows.
+    """
+    if upserted := UpsertTable.at(spark, path):
+        return upserted.read_as(schema)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = spark.read.load(str(path), file_format, struct, **options)
     if files.exists(spark, files.join(path, _BLANK_MONTH_FOLDER)):

@@ -16,6 +16,7 @@ from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbcast.exceptions import InputError
@@ -92,6 +93,12 @@ class UpsertTable:
         rows = self._scan(folders, matching)
         return (self._merged(rows) if len(folders) > 1 else rows).selectExpr(*self.columns).where(self.present)
 
+    def read_as(self, schema: str | StructType) -> DataFrame:
+        """The current rows with the columns of ``schema``, null where the table lacks one."""
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        values = (F.col(each.name) if each.name in self.columns else F.lit(None).cast(each.dataType) for each in fields)
+        return self.read().select(*values).toDF(*fields.names)
+
     def unmerged(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows of :meth:`read` and some of their older versions. A filter on any column reaches the scan."""
         return self._scan(self._live_folders(before), matching).selectExpr(*self.columns)

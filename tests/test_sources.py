@@ -15,7 +15,7 @@ from curbcast.sources.monthly import scan_stage_table, write_stage_table
 from curbcast.sources.reports import scan_csv_report, write_csv_report
 from curbcast.sources.upserts import GREATEST, OLDEST, SUM, UpsertTable
 from tests.odd_tables import LABELS
-from tests.support import at, executed_plan, file_stamps, tuples, write_parquet
+from tests.support import executed_plan, file_stamps, tuples, write_parquet
 
 MONTHLY = "batch_month STRING, value BIGINT"
 KEYED = "key BIGINT, value STRING"
