@@ -135,7 +135,7 @@ class _PageReader:
 
     def read(self, page: str) -> None:
         parts = _MARKUP.split(page)
-        self._pieces.append(unescape(parts[0].removeprefix("﻿")))
+        self._pieces.append(unescape(parts[0].removeprefix("\ufeff")))
         for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4], strict=True):
             if tag:
                 self._tag(tag.lower(), attributes)

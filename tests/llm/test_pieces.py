@@ -45,7 +45,8 @@ def field(number, value):
 def written_model(algorithm, byte_fallback, prefix, squeeze, nfkc):
     """A small model file with made-up pieces and scores."""
     random = Random(1)
-    normal = "▁ a b c t h e f i ab bc abc ▁a ▁ab th he the ▁the fi < > s".split() + ["▁▁"] * (algorithm is Algorithm.BPE)
+    normal = "▁ a b c t h e f i ab bc abc ▁a ▁ab th he the ▁the fi < > s".split()
+    normal += ["▁▁"] * (algorithm is Algorithm.BPE)
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("[x]", 0.0, Kind.USER_DEFINED)]
     pieces += [(text, -1 - 8 * random.random(), Kind.NORMAL) for text in normal]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256 * byte_fallback)]
