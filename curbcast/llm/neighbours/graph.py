@@ -2,7 +2,8 @@
 
 The graph starts at random. Each iteration joins it with its reverse, sends every vector to the
 nodes that it is adjacent to, and there introduces the neighbours of each node to one another.
-A node keeps the best that it has met. All nodes form one graph, however many blocks hold them.
+A node keeps the best that it has met. All nodes form one graph, however many blocks hold them,
+and a vector travels once per block that needs it, not once per edge.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from curbcast.execution import small_table
 from curbcast.llm.arrays import from_lists, from_matrix, mix, offsets_of, owners_of, run_offsets, to_lists, to_matrix
-from curbcast.llm.neighbours.blocks import pack, split_by_block, unpack
 from curbcast.llm.runtime import ship_package, stored
 
 _NUMBERING_BUCKETS = 4096
@@ -82,8 +82,13 @@ def build_graph(embeddings: DataFrame, settings: GraphSettings = GraphSettings()
         state = stored(_descend(state, degree, blocks, iteration), "graph")
         if state.agg(F.avg(F.size(F.array_remove("fresh", False)))).first()[0] < settings.min_change * degree:
             break
-    edges = _with_reverse_edges(state, degree, F.desc("scores")).select("node", F.array_distinct("hubs"))
-    nodes = stored(points.join(edges.toDF("node", "adjacent"), "node"), "graph-nodes")
+    reverse = _sampled(_edges(state), degree, F.desc("scores")).groupBy(F.col("neighbours").alias("node"))
+    nodes = stored(
+        points.join(state, "node")
+        .join(reverse.agg(F.collect_list("source").alias("sources")), "node", "left")
+        .selectExpr("node", "vector", "array_union(neighbours, coalesce(sources, array())) AS adjacent"),
+        "graph-nodes",
+    )
     return NeighbourGraph(nodes, rows, size, dimension, blocks)
 
 
@@ -115,7 +120,7 @@ def _random_graph(points: DataFrame, size: int, degree: int) -> DataFrame:
                     "neighbours": from_matrix(neighbours),
                     "scores": from_matrix(np.full(neighbours.shape, -np.inf, np.float32)),
                     "fresh": from_matrix(np.ones(neighbours.shape, bool)),
-                    "direction": pack((vectors / scales[:, None]).astype(np.float16)),
+                    "direction": _as_bytes((vectors / scales[:, None]).astype(np.float16)),
                     "scale": (scales / largest).astype(np.float32),
                 }
             )
@@ -123,32 +128,35 @@ def _random_graph(points: DataFrame, size: int, degree: int) -> DataFrame:
     return stored(points.mapInArrow(start, _STATE), "graph")
 
 
-def _with_reverse_edges(state: DataFrame, degree: int, preference: Column) -> DataFrame:
-    """Add ``hubs``: each node's neighbours, then up to ``degree`` nodes that list it; ``fresh`` grows alike.
+def _as_bytes(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as raw bytes, which Spark moves without looking at the numbers."""
+    width = matrix.shape[1] * matrix.itemsize
+    return pa.Array.from_buffers(pa.binary(width), len(matrix), [None, pa.py_buffer(matrix)]).cast(pa.binary())
 
-    Spark applies the limit within each task before the shuffle, so a node listed by all does no harm.
-    """
-    edges = state.select(F.col("node").alias("source"), F.inline(F.arrays_zip("neighbours", "scores", "fresh")))
+
+def _edges(state: DataFrame) -> DataFrame:
+    return state.select(F.col("node").alias("source"), F.inline(F.arrays_zip("neighbours", "scores", "fresh")))
+
+
+def _sampled(edges: DataFrame, degree: int, preference: Column) -> DataFrame:
+    """Up to ``degree`` of the edges into each node. Spark applies the limit before the shuffle as well."""
     place = F.row_number().over(Window.partitionBy("neighbours").orderBy(preference, "source"))
-    reverse = (
-        edges.withColumn("place", place)
-        .where(F.col("place") <= degree)
-        .groupBy(F.col("neighbours").alias("node"))
-        .agg(F.collect_list(F.struct("source", "fresh")).alias("reverse"))
-    )
-    return state.join(reverse, "node", "left").withColumns(
-        {
-            "hubs": F.expr("concat(neighbours, coalesce(reverse.source, array()))"),
-            "fresh": F.expr("concat(fresh, coalesce(reverse.fresh, array()))"),
-        }
-    )
+    return edges.withColumn("place", place).where(F.col("place") <= degree)
 
 
 def _descend(state: DataFrame, degree: int, blocks: int, iteration: int) -> DataFrame:
-    visitors = _with_reverse_edges(state, degree, F.xxhash64(F.lit(iteration), "source", "neighbours")).select(
-        "node", "direction", "scale", F.element_at("scores", -1).alias("floor"), "hubs", "fresh"
+    """Every node is a *hub*, visited by its neighbours and by a sample of the nodes that list it."""
+    edges = _edges(state)
+    reverse = _sampled(edges, degree, F.xxhash64(F.lit(iteration), "source", "neighbours"))
+    offers = (
+        edges.selectExpr("neighbours AS node", "source AS hub", "fresh")
+        .union(reverse.select("source", "neighbours", "fresh"))
+        .groupBy("node", (F.col("hub") % blocks).alias("block"))
+        .agg(F.collect_list(2 * F.col("hub") + F.col("fresh").cast("int")).alias("visits"))
+        .join(state.select("node", "direction", "scale", F.element_at("scores", -1).alias("floor")), "node")
+        .groupBy("block")
+        .applyInArrow(_local_join, _OFFERS)
     )
-    offers = split_by_block(visitors, blocks, "hubs", "fresh").groupBy("block").applyInArrow(_local_join, _OFFERS)
     own, offered = (rows.withColumn("block", F.col("node") % blocks).groupBy("block") for rows in (state, offers))
     return own.cogroup(offered).applyInArrow(_keep_best, _STATE)
 
@@ -157,7 +165,8 @@ def _local_join(visitors: pa.Table) -> pa.Table:
     """Offer each visitor of a hub its best fellow visitors, if one of the two is new there."""
     visitors = visitors.sort_by("node")
     nodes, scales, floors = (visitors[name].to_numpy() for name in ("node", "scale", "floor"))
-    directions = unpack(visitors["direction"], np.float16).astype(np.float32)
+    directions = np.frombuffer(b"".join(visitors["direction"].to_pylist()), np.float16).astype(np.float32)
+    directions = directions.reshape(len(nodes), -1)
     members, fresh = _neighbourhoods(visitors)
 
     pairs, values = [], []
@@ -184,14 +193,15 @@ def _local_join(visitors: pa.Table) -> pa.Table:
 
 
 def _neighbourhoods(visitors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Per hub, the row numbers of its visitors, padded with -1, and which of them are new."""
-    offsets, hubs = from_lists(visitors["hubs"])
+    """Per hub, the row numbers of its visitors, padded with -1, and which are new: those whose visit is odd."""
+    offsets, codes = from_lists(visitors["visits"])
+    hubs, is_new = np.divmod(codes, 2)
     visits, inverse = np.unique(hubs * len(visitors) + owners_of(offsets), return_inverse=True)
     runs = run_offsets(visits // len(visitors))
     occupied = np.arange(np.diff(runs).max()) < np.diff(runs)[:, None]
     members, fresh = np.full(occupied.shape, -1), np.zeros(occupied.shape, bool)
     members[occupied] = visits % len(visitors)
-    fresh[occupied] = np.bincount(inverse, from_lists(visitors["fresh"])[1]) > 0
+    fresh[occupied] = np.bincount(inverse, is_new) > 0
     return members, fresh
 
 

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.llm.arrays import from_lists, owners_of, run_offsets, to_lists, to_matrix
-from curbcast.llm.neighbours.blocks import split_by_block
 from curbcast.llm.neighbours.graph import NeighbourGraph, usable_vectors
 from curbcast.llm.runtime import lookup_table, stored
 
 _BEAM = "array<struct<score: double, node: bigint, open: boolean>>"
 _QUERIES_PER_TASK = 100_000
+_QUERIES_PER_SPLIT = 64
 _PAIRS_PER_PRODUCT = 4096
 
 
@@ -93,7 +93,7 @@ def _hop(graph: NeighbourGraph, beams: DataFrame, reached: DataFrame, width: int
     )
     # When many queries reach a block, it is scored in several tasks, each with a copy of its vectors.
     shares = max(math.ceil(queries * min(64 * width / graph.blocks, 1) / _QUERIES_PER_TASK), 1)
-    asking = split_by_block(requests, graph.blocks, "targets").withColumn("share", F.pmod(F.hash("query"), shares))
+    asking = _split_by_block(requests, graph.blocks).withColumn("share", F.pmod(F.hash("query"), shares))
     holding = graph.nodes.selectExpr(
         "node", "vector", f"node % {graph.blocks} AS block", f"explode(sequence(0, {shares - 1})) AS share"
     )
@@ -109,6 +109,24 @@ def _hop(graph: NeighbourGraph, beams: DataFrame, reached: DataFrame, width: int
     return beams.join(found, "query", "left").select("query", "vector", F.slice(merged, 1, width).alias("beam"))
 
 
+def _split_by_block(requests: DataFrame, blocks: int) -> DataFrame:
+    """One copy of each request per ``block`` among its targets, with only that block's targets."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _QUERIES_PER_SPLIT):
+                chunk = batch[start : start + _QUERIES_PER_SPLIT]
+                offsets, targets = from_lists(chunk["targets"])
+                addresses = targets % blocks * len(chunk) + owners_of(offsets)
+                order = np.argsort(addresses)
+                runs = run_offsets(addresses[order])
+                block, row = np.divmod(addresses[order[runs[:-1]]], len(chunk))
+                copies = chunk.drop_columns("targets").take(row)
+                yield copies.append_column("targets", to_lists(runs, targets[order])).append_column("block", block)
+
+    return requests.mapInArrow(split, "query long, vector array<double>, floor double, targets array<long>, block long")
+
+
 def _score(requests: pa.Table, held: pa.Table) -> pa.Table:
     held = held.sort_by("node")
     offsets, targets = from_lists(requests["targets"])
