@@ -65,6 +65,7 @@ class _Layout:
         self._article: list[str] = []
 
     def page(self) -> dict[str, str]:
+        """A page and its main text. A few have hardly any furniture, and a few nothing else."""
         level = "h1" if self._chance(0.8) else "h2"
         title = f"<{level}>{self._content(2, 12, sentence=False)}</{level}>" if self._chance(0.9) else ""
         if self._chance(0.3):
@@ -79,22 +80,30 @@ class _Layout:
         if self._chance(0.05):
             menu, footer = (self._links(), f"<footer>{self._filler()}</footer>") if self._chance(0.5) else ("", "")
             return {"html": menu + title + body + footer, "text": "\n".join(self._article)}
+        if self._chance(0.04):
+            title, body, self._article = "", "", []
+        return {"html": self._site(title + body), "text": "\n".join(self._article)}
+
+    def _site(self, article: str) -> str:
         after = [part() for part in (self._links, self._notice, self._comments, self._form) if self._chance(0.4)]
         inner = self._random.choice((0, 0, 0, 1, len(after), len(after)))
-        main = self._box("article", CONTENT_WORDS, title + body + "".join(after[:inner])) + "".join(after[inner:])
-        if self._chance(0.5):
-            main = self._box("main", CONTENT_WORDS, main)
+        main, in_table = article + "".join(after[:inner]), self._chance(0.15)
+        if not in_table or self._chance(0.3):
+            main = self._box("article", CONTENT_WORDS, main) + "".join(after[inner:])
+            if self._chance(0.5):
+                main = self._box("main", CONTENT_WORDS, main)
 
         columns = [main, *(self._sidebar() for _ in range(self._random.choice((0, 1, 1, 2))))]
         self._random.shuffle(columns)
         middle = "".join(columns)
-        if self._chance(0.15):
-            middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
+        if in_table:
+            above, below = (f"<tr><td>{self._filler()}" if self._chance(0.6) else "" for _ in range(2))
+            middle = f"<table>{above}<tr><td>{'<td>'.join(columns)}{below}</table>"
         while self._chance(0.35):
             middle = self._box(self._random.choice(("div", "section", "form")), ["page", "row", "has-sidebar"], middle)
         top = "".join(part() for part in (self._header, self._links, self._notice) if self._chance(0.6))
         footer = self._box("footer", FURNITURE_WORDS, self._filler() + self._links() * self._chance(0.4))
-        return {"html": top + middle + footer + self._notice() * self._chance(0.2), "text": "\n".join(self._article)}
+        return top + middle + footer + self._notice() * self._chance(0.2)
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
