@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.llm.arrays import from_matrix, mix, owners_of, run_offsets, strings, text_chunks
+from curbcast.llm.arrays import chunk_bounds, from_matrix, mix, offsets_of, owners_of, run_offsets, strings, text_chunks
 from curbcast.llm.components import connected_components, smallest_connected
 from curbcast.llm.runtime import ROW_KEY_TYPE, lookup_table, row_key, ship_package, stored, with_facts
 from curbcast.llm.words import NON_SPACE, Words, character_codes
@@ -202,7 +202,7 @@ def _verify(docs: DataFrame, routes: DataFrame, settings: JoinSettings) -> DataF
     def verify_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
         nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        linked = similarities(_words(tile["text"]), settings.ngram_size) >= settings.threshold
+        linked = similarities(tile["text"], settings.ngram_size) >= settings.threshold
         np.fill_diagonal(linked, False)
         if tile["low"][0] != tile["high"][0]:
             linked &= blocks[:, None] != blocks
@@ -219,10 +219,11 @@ def _verify(docs: DataFrame, routes: DataFrame, settings: JoinSettings) -> DataF
     )
 
 
-def similarities(words: Words, ngram_size: int) -> np.ndarray:
+def similarities(texts: pa.Array | pa.ChunkedArray, ngram_size: int) -> np.ndarray:
     """The exact Jaccard similarities of a few texts' n-gram sets, from products of their incidence matrix."""
-    offsets, ngrams = words.ngrams(ngram_size, whole_if_shorter=True)
-    count = len(offsets) - 1
+    chunks = [_words(texts[start:end]).ngrams(ngram_size, whole_if_shorter=True) for start, end in chunk_bounds(texts)]
+    offsets = offsets_of(np.concatenate([np.diff(bounds) for bounds, _ in chunks]))
+    count, ngrams = len(texts), np.concatenate([hashes for _, hashes in chunks])
     entries = np.sort(np.unique(ngrams, return_inverse=True)[1] * count + owners_of(offsets))
     ngram, text = np.divmod(entries[run_offsets(entries)[:-1]], count)
     sizes = np.bincount(text, minlength=count)

@@ -18,6 +18,7 @@ from curbcast.llm.pieces.model import MARKER, Algorithm, Kind, Piece, PieceModel
 
 IDS = pa.list_(pa.int32())
 
+_BYTES_PER_CALL = 1 << 16
 _SPANS_WORDS = re.compile(f"[^{MARKER}]{MARKER}")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 # A cut here keeps a unigram model from reading the literal text "<0x41>" as a byte piece.
@@ -60,7 +61,7 @@ class Backend:
         offsets, segments = self._segments(texts)
         distinct = segments.dictionary_encode()
         parts, disputed = [], np.zeros(len(distinct.dictionary), bool)
-        for start, end in chunk_bounds(distinct.dictionary):
+        for start, end in chunk_bounds(distinct.dictionary, _BYTES_PER_CALL):
             chunk = strings(distinct.dictionary[start:end])
             ours = self._encode_strings(chunk)
             if verify and ours != (theirs := self._original.encode(chunk, num_threads=1)):
@@ -176,4 +177,4 @@ def _utf8(text: bytes) -> str:
     try:
         return text.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", text.decode(errors="surrogateescape"))
+        return _STRAY_BYTE.sub("\ufffd", text.decode(errors="surrogateescape"))

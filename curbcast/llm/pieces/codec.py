@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 
 from curbcast.llm.arrays import chunk_bounds, strings
 from curbcast.llm.pieces.backend import Backend
-from curbcast.llm.runtime import ship_package, spare_name
+from curbcast.llm.runtime import BATCH_BYTES, ship_package, spare_name
 
 MAX_MODEL_BYTES = 64 << 20
 
-# Larger batches repeat more of their words, at about ten bytes of memory per byte of text.
-_BATCH_BYTES = 8 << 20
 _DECODED_ROWS = 256
 _CHECKS = ("parity", "round_trip")
 
@@ -46,13 +44,14 @@ def encode_texts(docs: DataFrame, model_path: str, verify: bool = False, threads
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
         backend = _backend(content.value)
         for batch in batches:
-            for start, end in chunk_bounds(batch, _BATCH_BYTES):
+            for start, end in chunk_bounds(batch, BATCH_BYTES):
                 texts = batch[start:end]
                 ids, parity = backend.encode(texts, verify)
                 for part in (slice(*bounds) for bounds in chunk_bounds(texts)):
                     restored = _restores(backend, ids[part], texts[part]) if verify else parity[part]
                     fields = [ids[part], parity[part], restored]
                     yield pa.StructArray.from_arrays(fields, ["ids", *_CHECKS], mask=texts[part].is_null())
+                pa.default_memory_pool().release_unused()
 
     name = spare_name(docs, "encoded")
     added = {"ids": F.col(name)["ids"], "n_tokens": F.array_size(F.col(name)["ids"])}

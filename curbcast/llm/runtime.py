@@ -16,13 +16,21 @@ from curbcast.sources import files
 
 BROADCAST_LIMIT_SETTING = "spark.curbcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 << 20
+BATCH_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, present and future, once per application."""
+    """Make the library importable on the executors, present and future, once per application.
+
+    Unless the session says otherwise, Arrow batches are also made small. A Python worker holds
+    several copies of its batch, outside the memory that Spark accounts for.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     if spark.sparkContext in _supplied:
         return
     archive = io.BytesIO()

@@ -26,7 +26,7 @@ _SIGN_BEFORE_LETTER = re.compile(r"[@$](?=[^\W\d_])")
 _STANDARD_ERRORS = 3.0
 _MIN_WEIGHT = 0.15
 _SCREEN_CELLS = 1 << 20
-_COUNTED_BYTES = 2 << 20
+_COUNTED_BYTES = 1 << 20
 
 
 def plain_words(texts: list[str]) -> Words:

@@ -35,15 +35,15 @@ def character_class(pattern: str) -> np.ndarray:
 
 @cache
 def character_codes(pattern: str, read_as: tuple[str, ...] = ()) -> np.ndarray:
-    """A random code for every word character, the same in both cases, and 0 for separators.
+    """A distinct code for every word character, the same in both cases, and 0 for separators.
 
     Each pair in ``read_as`` gives its first character the code of its second.
     """
-    folded = np.arange(sys.maxunicode + 1, dtype=np.uint64)
+    folded = np.arange(sys.maxunicode + 1, dtype=np.uint32)
     for point in np.flatnonzero(character_class(r"\p{Changes_When_Lowercased}")):
         folded[point] = ord(chr(point).lower()[0])
     folded[ord("ς")] = ord("σ")
-    codes = mix(folded + np.uint64(1)) * character_class(pattern)
+    codes = (folded + np.uint32(1)) * np.uint32(_BASE >> 32) * character_class(pattern)
     for written, meant in read_as:
         codes[ord(written)] = codes[ord(meant)]
     return codes
