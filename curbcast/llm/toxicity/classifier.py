@@ -73,9 +73,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     trees = learner.fit(training.orderBy("family").coalesce(rows // _ROWS_PER_TRAINING_TASK + 1))
 
     unseen = _with_tree_score(table.where(F.col("fold") == _CALIBRATION_FOLD), trees, "features")
-    observed = unseen.selectExpr("features", "double(label) AS label", "1D AS weight")
+    observed = unseen.groupBy("features").agg(F.avg("label"), F.count("*"))
     prior = small_table(spark, _CALIBRATION_PRIOR, "features double, label double, weight double")
-    return ToxicityModel(share, lexicon, trees, IsotonicRegression(weightCol="weight").fit(observed.union(prior)))
+    return ToxicityModel(share, lexicon, trees, IsotonicRegression(weightCol="weight").fit(prior.union(observed)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
