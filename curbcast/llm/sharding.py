@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from curbcast.llm.runtime import ship_package, stored
 
 SLICE_BYTES = 64 << 20
-MIN_SLICES = 256
 
 # monotonically_increasing_id keeps a row's number in this many low bits, and its partition above them.
 _ROW_BITS = 33
@@ -35,7 +34,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0) -> Dat
     The same seed gives the same result on the same partitions of the input.
 
     The input is stored once with each row's position, so that a repeated task sends the same rows
-    to the same places. A shard consists of slices of about ``SLICE_BYTES``, permuted side by side.
+    to the same places. A shard consists of slices, each permuted by a task of its own and no larger
+    than ``SLICE_BYTES`` or an average input partition.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -48,14 +48,15 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0) -> Dat
     sizes = sources.agg(F.count("*").alias("rows"), F.max("_metadata.file_size").alias("bytes")).toArrow()
     source_rows = np.zeros(sizes["source"].to_numpy().max(initial=0) + 1, np.int64)
     source_rows[sizes["source"].to_numpy()] = sizes["rows"].to_numpy()
-    slices = math.ceil(max(sizes["bytes"].to_numpy().sum() / SLICE_BYTES, MIN_SLICES) / shards)
+    slices = math.ceil(max(sizes["bytes"].to_numpy().sum() / SLICE_BYTES, len(sizes), 1) / shards)
 
     target = _target(placed, CommunicationMatrix(source_rows, shards, slices, seed))
-    arrival = Window.partitionBy("shard", "first_slot").orderBy(F.xxhash64(F.lit(seed), "position"), "position")
+    arrival = Window.partitionBy("slice").orderBy(F.xxhash64(F.lit(seed), "position"), "position")
     return (
         placed.select("*", target.alias("target"))
         .select(*columns, "position", "target.*")
-        .select(*columns, "shard", F.col("first_slot") + F.row_number().over(arrival) - 1)
+        .repartitionById(slices * shards, "slice")
+        .select(*columns, F.expr(f"int(slice DIV {slices})"), F.col("first_slot") + F.row_number().over(arrival) - 1)
         .toDF(*payload.columns, "shard", "slot")
     )
 
@@ -120,7 +121,7 @@ def _even_parts(totals: np.ndarray, parts: int) -> np.ndarray:
 def _target(placed: DataFrame, matrix: CommunicationMatrix) -> Column:
     shared = placed.sparkSession.sparkContext.broadcast(matrix)
 
-    @F.arrow_udf("shard int, first_slot bigint")
+    @F.arrow_udf("slice int, first_slot bigint")
     def target(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         plan = shared.value
         sizes = plan.slice_rows()
@@ -132,7 +133,6 @@ def _target(placed: DataFrame, matrix: CommunicationMatrix) -> Column:
             for source in np.unique(sources).tolist():
                 own = sources == source
                 slices[own] = destinations(source)[numbers[own]]
-            fields = [(slices // plan.slices).astype(np.int32), first_slots[slices]]
-            yield pa.StructArray.from_arrays(fields, ["shard", "first_slot"])
+            yield pa.StructArray.from_arrays([slices.astype(np.int32), first_slots[slices]], ["slice", "first_slot"])
 
     return target("position")
