@@ -81,8 +81,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with ``toxicity``, the calibrated probability that its whole ``text`` is toxic.
 
-    Only the text counts, so repeated rows score alike. A null text scores as an empty one, an empty
-    table stays empty, and a model without trees gives every row its toxic share. Nothing is shuffled.
+    A long text is described by its worst passage as well as by its averages. Only the text counts,
+    so repeated rows score alike. A null text scores as an empty one, an empty table stays empty,
+    and a model without trees gives every row its toxic share. Nothing is shuffled.
     """
     if model.trees is None:
         return docs.withColumn("toxicity", F.lit(model.toxic_share))

@@ -6,7 +6,7 @@ from functools import cache
 
 import numpy as np
 
-from curbcast.llm.arrays import owners_of
+from curbcast.llm.arrays import offsets_of, owners_of
 from curbcast.llm.toxicity.lexicon import Lexicon, plain_words, terms_of
 from curbcast.llm.words import Words, character_class
 
@@ -27,9 +27,12 @@ SECOND_PERSON = """
 """
 ADDRESS_REACH = 5
 STRONG_WEIGHT = 0.5
+PASSAGE_WORDS = 200
 
 LEXICONS = ("insult", "word", "stem")
+# Of equally good splits a tree takes the earlier feature, so those that no clean padding can dilute come first.
 FEATURES = (
+    *(f"{name}_passage_density" for name in LEXICONS),
     *(f"{name}_{measure}" for name in LEXICONS for measure in ("density", "mass", "peak")),
     "strong_terms",
     "strong_density",
@@ -46,6 +49,8 @@ FEATURES = (
     "log_words",
 )
 
+_WEIGHT_STEPS = 1 << 20
+
 
 def dense_features(texts: list[str], lexicon: Lexicon, columns: np.ndarray) -> np.ndarray:
     """One row of ``FEATURES`` per text, weighed by that text's column of the lexicon. No words, all zeros."""
@@ -83,6 +88,7 @@ def dense_features(texts: list[str], lexicon: Lexicon, columns: np.ndarray) -> n
     for name, values in zip(LEXICONS, weights, strict=True):
         mass = total(values * values)
         features |= {f"{name}_density": mass / sizes, f"{name}_mass": mass, f"{name}_peak": peak(values)}
+        features[f"{name}_passage_density"] = _heaviest_passage(values * values, owners, words) / PASSAGE_WORDS
     return np.column_stack([features[name] for name in FEATURES])
 
 
@@ -96,6 +102,16 @@ def _listed(words: Words, word_list: str) -> np.ndarray:
     return _as_lexicon(word_list).weigh(words.hashes.view(np.int64), np.zeros(len(words.hashes), np.int8)) > 0
 
 
+def _heaviest_passage(weights: np.ndarray, owners: np.ndarray, words: Words) -> np.ndarray:
+    """For each text, the largest total weight of ``PASSAGE_WORDS`` consecutive words."""
+    places, heaviest = np.flatnonzero(weights), np.zeros(len(words.counts))
+    ends = np.searchsorted(places, np.minimum(places + PASSAGE_WORDS, words.offsets[owners[places] + 1]))
+    # Whole numbers add up exactly, so a text's total does not depend on the texts before it in the batch.
+    totals = offsets_of(np.rint(weights[places] * _WEIGHT_STEPS).astype(np.int64))
+    np.maximum.at(heaviest, owners[places], (totals[ends] - totals[:-1]) / _WEIGHT_STEPS)
+    return heaviest
+
+
 def _proximity(terms: np.ndarray, pronouns: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For each marked term, one over its distance to the nearest pronoun of the same text."""
     proximity, at_terms, at_pronouns = np.zeros(len(terms)), np.flatnonzero(terms), np.flatnonzero(pronouns)

@@ -6,7 +6,7 @@ import pytest
 from curbcast.execution import small_table
 from curbcast.llm import queries
 from curbcast.llm.toxicity.classifier import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
-from curbcast.llm.toxicity.features import FEATURES, dense_features
+from curbcast.llm.toxicity.features import FEATURES, PASSAGE_WORDS, dense_features
 from curbcast.llm.toxicity.lexicon import FOLDS, Lexicon, plain_words
 from tests.llm.corpus import DOCS, assert_clashing_columns_survive, prose, with_clashing_columns
 from tests.support import as_pandas, assert_same_rows, run_sql, tuples
@@ -42,6 +42,12 @@ def test_features_measure_address_shouting_and_obfuscation():
     assert not any(features_of("")[0].values())
 
 
+def test_the_worst_passage_is_neither_diluted_nor_joined_across_texts():
+    gap = "word " * (PASSAGE_WORDS - 2)
+    texts = [f"idiot {gap} fool", f"idiot {gap} word fool", "fool", "", f"{gap * 50} idiot fool"]
+    assert [row["insult_passage_density"] * PASSAGE_WORDS for row in features_of(*texts)] == [2, 1, 1, 0, 2]
+
+
 def test_the_words_of_a_much_copied_text_stay_out_of_the_lexicon(model):
     terms = plain_words([f"{ABUSE} {prose(0, 20)}"]).hashes.view(np.int64)
     weights = model.lexicon.weigh(terms, np.full(len(terms), FOLDS))
