@@ -4,6 +4,10 @@ Copies collapse into one node first. Nodes that share a band hash are candidates
 into blocks of bounded size, and a node's text travels once to each *tile*, a pair of blocks, in
 which it has a candidate. A tile compares full n-gram sets and returns counts and a spanning forest,
 never its pairs. A bucket of any size is thus verified whole, by many tasks of equal size.
+
+Dropping duplicates needs the classes but no link counts. There, the blocks of a crowded bucket are
+first compared around a ring, which joins near copies into a *clan* at linear cost. Tiles within one
+clan could not change any class, and only they are left out.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from curbcast.llm.words import NON_SPACE, Words, character_codes
 # A block counts every text as at least this long, which bounds both its texts and its words.
 _WORDS_PER_PLACE = 1024
 _NGRAMS_PER_PRODUCT = 4096
+_NO_CLAN = -1
 
 
 @dataclass(frozen=True)
@@ -68,7 +73,9 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     gives an empty one.
     """
     signatures = _signatures(docs, settings)
-    return signatures.join(_classes(docs, signatures, settings), "fingerprint", "left").select(
+    nodes = _nodes(signatures)
+    classes = _classes(nodes, _all_links(docs, _candidates(nodes), settings))
+    return signatures.join(classes, "fingerprint", "left").select(
         "key.doc_id",
         F.coalesce("keeper", "key")["doc_id"].alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -83,8 +90,10 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     hash of the text decides, and of those that also share the text any one stays.
     """
     signatures = _signatures(docs, settings)
+    nodes = _nodes(signatures)
+    classes = _classes(nodes, _connecting_links(docs, _candidates(nodes), settings))
     verdicts = lookup_table(
-        signatures.join(_classes(docs, signatures, settings), "fingerprint")
+        signatures.join(classes, "fingerprint")
         .groupBy("key", "keeper")
         .agg(F.count("*").alias("rows"))
         .where("key <> keeper OR rows > 1")
@@ -130,9 +139,9 @@ def _first_key() -> Column:
     return F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
 
 
-def _classes(docs: DataFrame, signatures: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``fingerprint``, ``keeper``, ``class_size`` and ``links`` of every text that has a link."""
-    nodes = stored(
+def _nodes(signatures: DataFrame) -> DataFrame:
+    """One numbered ``node`` per distinct text, with the key of its first row and its number of ``copies``."""
+    return stored(
         signatures.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint")
         .agg(
@@ -144,10 +153,17 @@ def _classes(docs: DataFrame, signatures: DataFrame, settings: JoinSettings) ->
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )
-    found = stored(_verify(docs, _routes(nodes, settings.block_size), settings), "links")
-    components = connected_components(found.where("node <> root").selectExpr("node AS a", "root AS b"))
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.where("node <> root").selectExpr("node AS a", "root AS b"))
+
+
+def _classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """``fingerprint``, ``keeper``, ``class_size`` and ``links`` of every text with a copy or a link in ``found``."""
     linked = (
-        components.unionByName(found.select("node", "links"), allowMissingColumns=True)
+        _components(found)
+        .unionByName(found.select("node", "links"), allowMissingColumns=True)
         .groupBy("node")
         .agg(F.max("component").alias("component"), F.sum("links").alias("links"))
     )
@@ -168,32 +184,70 @@ def _classes(docs: DataFrame, signatures: DataFrame, settings: JoinSettings) ->
     return lookup_table(classes.select("fingerprint", "keeper", "class_size", "links"), "classes")
 
 
-def _routes(nodes: DataFrame, block_size: int) -> DataFrame:
-    """For every node with a candidate: its ``block``, and the ``partners``, the blocks of its candidates."""
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """The nodes that share ``buckets``, as yet without a ``clan``. A node's ``home`` is the smallest it meets there."""
     entries = nodes.select("node", "key", "copies", "words", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    candidates = stored(
+    return stored(
         entries.join(lookup_table(shared.drop("size"), "shared-buckets"), "bucket")
         .groupBy("node", "key", "copies", "words")
-        .agg(F.min("leader").alias("home"), F.collect_list("bucket").alias("buckets")),
+        .agg(F.min("leader").alias("home"), F.collect_list("bucket").alias("buckets"))
+        .withColumn("clan", F.lit(_NO_CLAN).cast("long")),
         "candidates",
     )
+
+
+def _all_links(docs: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Verify all candidates that are not of one clan."""
+    return _verify(docs, _routes(_in_blocks(candidates, settings.block_size)), settings)
+
+
+def _connecting_links(docs: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Enough links to connect every class."""
+    crowded = _in_blocks(candidates, settings.block_size).where("blocks > 1")
+    if crowded.isEmpty():
+        return _all_links(docs, candidates, settings)
+    beside = F.array_distinct(F.array(_block(-1), _block(1))).alias("partners")
+    ring = _verify(docs, crowded.select("node", "key", "copies", "block", beside), settings)
+    joined = stored(_components(ring), "ring-components")
+    large = joined.groupBy("component").count().where(F.col("count") > settings.block_size // 2).select("component")
+    clans = joined.join(lookup_table(large, "clans"), "component")
+    regrouped = candidates.join(clans, "node", "left").withColumns(
+        {name: F.coalesce("component", name) for name in ("home", "clan")}
+    )
+    return ring.union(_all_links(docs, stored(regrouped.drop("component"), "candidates"), settings))
+
+
+def _in_blocks(candidates: DataFrame, block_size: int) -> DataFrame:
+    """Deal the nodes of each home and clan into as many ``blocks`` as they fill."""
     places = F.sum(F.greatest(F.col("words") / _WORDS_PER_PLACE, F.lit(1.0)))
-    homes = lookup_table(candidates.groupBy("home").agg(F.ceil(places / block_size).alias("blocks")), "homes")
-    placed = candidates.join(homes, "home").select(
-        "node",
-        "key",
-        "copies",
-        F.xxhash64("home", F.pmod(F.xxhash64("key"), "blocks")).alias("block"),
-        F.explode("buckets").alias("bucket"),
+    homes = candidates.groupBy("home", "clan").agg(F.ceil(places / block_size).alias("blocks"))
+    return candidates.join(lookup_table(homes, "homes"), ["home", "clan"]).withColumn("block", _block(0))
+
+
+def _block(step: int) -> Column:
+    """The block that lies ``step`` places from a node's own on the ring of its home."""
+    return F.xxhash64("home", "clan", F.pmod(F.pmod(F.xxhash64("key"), "blocks") + step, "blocks"))
+
+
+def _routes(blocked: DataFrame) -> DataFrame:
+    """For every node with a candidate outside its clan: its ``block``, and those candidates' blocks as ``partners``."""
+    placed = blocked.select("node", "key", "copies", "block", "clan", F.explode("buckets").alias("bucket"))
+    others = f"flatten(filter(clans, other -> other.clan = {_NO_CLAN} OR other.clan <> clan).blocks)"
+    reach = (
+        placed.groupBy("bucket", "clan")
+        .agg(F.collect_set("block").alias("blocks"))
+        .groupBy("bucket")
+        .agg(F.collect_list(F.struct("clan", "blocks")).alias("clans"))
+        .selectExpr("bucket", "clans", "explode(clans.clan) AS clan")
+        .selectExpr("bucket", "clan", f"{others} AS partners")
+        .where("size(partners) > 0")
     )
-    reach = placed.groupBy("bucket").agg(F.collect_set("block").alias("partners"))
-    routes = (
-        placed.join(lookup_table(reach, "bucket-blocks", 8 * F.size("partners")), "bucket")
+    return (
+        placed.join(lookup_table(reach, "bucket-blocks", 8 * F.size("partners")), ["bucket", "clan"])
         .groupBy("node", "key", "copies", "block")
         .agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
     )
-    return lookup_table(routes, "routes", 8 * F.size("partners"))
 
 
 def _verify(docs: DataFrame, routes: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -210,12 +264,14 @@ def _verify(docs: DataFrame, routes: DataFrame, settings: JoinSettings) -> DataF
         roots = nodes[smallest_connected(len(nodes), *np.nonzero(linked))]
         return pa.table({"node": nodes[links > 0], "links": links[links > 0], "root": roots[links > 0]})
 
+    routes = lookup_table(routes, "routes", 8 * F.size("partners"))
     texts = docs.select(row_key().alias("key"), "text").join(routes, "key").dropDuplicates(["node"])
-    return (
+    return stored(
         texts.select("node", "copies", "block", "text", F.explode("partners").alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("low", "high")
-        .applyInArrow(verify_tile, "node bigint, links bigint, root bigint")
+        .applyInArrow(verify_tile, "node bigint, links bigint, root bigint"),
+        "links",
     )
 
 

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from curbcast.llm import jaccard_join as join_module
 from curbcast.llm import queries
 from curbcast.llm.components import connected_components
 from curbcast.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
@@ -79,3 +80,31 @@ def test_components_are_found_when_no_task_may_hold_the_graph(table):
     labels = dict(connected_components(table(edges, "a BIGINT, b BIGINT"), edges_per_task=25).collect())
     found = {frozenset(node for node in labels if labels[node] == label) for label in labels.values()}
     assert found == {*map(frozenset, groups), frozenset(range(470, 501))}
+
+
+def crowd(name, first_id, size):
+    """Near copies of one text, which are all linked to each other."""
+    return [(first_id + n, edited(prose(name, 150), (name, n), 1)) for n in range(size)]
+
+
+def test_leaving_out_the_tiles_of_a_clan_changes_no_class(table):
+    # Texts with more edits share buckets with the crowd, and link to all, a few or none of it.
+    fringe = [(200 + n, edited(text, ("fringe", n), 2 + n % 4)) for n, text in crowd("first", 0, 40)]
+    docs = table([*crowd("first", 0, 60), *crowd("second", 100, 30), *fringe, (300, None), (301, "")], DOCS)
+    settings = JoinSettings(block_size=8)
+    heads = tuples(jaccard_join(docs, settings).select("class_id").distinct())
+    assert 10 < len(heads) < 40
+    assert tuples(drop_near_duplicates(docs, settings), "doc_id") == heads
+
+
+def test_dropping_a_crowd_of_near_copies_moves_each_text_twice(table, monkeypatch):
+    verify, journeys = join_module._verify, []
+
+    def counted(docs, routes, settings):
+        journeys.append(routes.selectExpr("explode(partners)").count())
+        return verify(docs, routes, settings)
+
+    monkeypatch.setattr(join_module, "_verify", counted)
+    kept = drop_near_duplicates(table(crowd("only", 0, 400), DOCS), JoinSettings(block_size=16))
+    assert tuples(kept, "doc_id") == [(0,)]
+    assert sum(journeys) == 2 * 400
