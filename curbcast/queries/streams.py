@@ -20,6 +20,9 @@ from curbcast.streaming.monitors import ErrorMonitor, ForecastMatching, LateArri
 from curbcast.streaming.pickups import CorrectedPickups, HourlyPickups, ProvisionalPickups
 from curbcast.streaming.replay import by_day_of_month, in_time_order, replay
 
+# Only hours that are open when a delivery ends get an early count, so that feed arrives in more parts.
+PROVISIONAL_DELIVERIES = 12
+
 
 def stream_hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled hourly demand table after all trip files have arrived."""
@@ -56,7 +59,7 @@ FROM delays GROUP BY ALL
 def stream_provisional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early counts of open hours, final counts of closed ones, and the trips that came too late."""
     job = ProvisionalPickups(spark, *_folders(spark))
-    return replay(job, {job.inbox: in_time_order(tables.feed(spark, data_dir), "received_at")})
+    return replay(job, {job.inbox: in_time_order(tables.feed(spark, data_dir), "received_at", PROVISIONAL_DELIVERIES)})
 
 
 def stream_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
