@@ -3,7 +3,8 @@
 The graph starts at random. Each iteration joins it with its reverse, sends every vector to the
 nodes that it is adjacent to, and there introduces the neighbours of each node to one another.
 A node keeps the best that it has met. All nodes form one graph, however many blocks hold them,
-and a vector travels once per block that needs it, not once per edge.
+and a vector travels once per block that needs it, not once per edge. Scores are in double
+precision, since rounding would otherwise outweigh the differences between near copies.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from curbcast.llm.runtime import ship_package, stored
 _NUMBERING_BUCKETS = 4096
 _INTRODUCTIONS = 2
 _HUBS_PER_PRODUCT = 128
-_OFFERS = "node bigint, neighbours array<bigint>, scores array<float>"
-_STATE = f"{_OFFERS}, fresh array<boolean>, direction binary, scale float"
+_OFFERS = "node bigint, neighbours array<bigint>, scores array<double>"
+_STATE = f"{_OFFERS}, fresh array<boolean>, packed binary"
 
 
 @dataclass(frozen=True)
@@ -76,13 +77,14 @@ def build_graph(embeddings: DataFrame, settings: GraphSettings = GraphSettings()
     if size < 2:
         return NeighbourGraph(points.withColumn("adjacent", F.array("node")), rows, size, dimension, blocks)
 
-    degree = min(settings.degree, size - 1)
-    state = _random_graph(points, size, degree)
+    degree, packing = min(settings.degree, size - 1), _lossless_packing(points)
+    state = _random_graph(points, size, degree, packing)
     for iteration in range(settings.max_iterations):
-        state = stored(_descend(state, degree, blocks, iteration), "graph")
+        state = stored(_descend(state, degree, blocks, iteration, packing), "graph")
         if state.agg(F.avg(F.size(F.array_remove("fresh", False)))).first()[0] < settings.min_change * degree:
             break
-    reverse = _sampled(_edges(state), degree, F.desc("scores")).groupBy(F.col("neighbours").alias("node"))
+    closest = _sampled(_edges(state), degree, F.desc("scores")).selectExpr("neighbours AS node", "source")
+    reverse = closest.union(_ways_in(state, degree)).groupBy("node")
     nodes = stored(
         points.join(state, "node")
         .join(reverse.agg(F.collect_list("source").alias("sources")), "node", "left")
@@ -103,9 +105,14 @@ def _numbered(vectors: DataFrame) -> tuple[DataFrame, int]:
     return stored(placed.select(node.alias("node"), "vector"), "points"), size
 
 
-def _random_graph(points: DataFrame, size: int, degree: int) -> DataFrame:
-    """Distinct random neighbours, and each vector as a half-precision ``direction`` times a ``scale`` up to 1."""
-    largest = points.agg(F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")))).first()[0]
+def _lossless_packing(points: DataFrame) -> type:
+    """Single precision, which halves the bytes that travel, if it holds every component exactly; otherwise double."""
+    fits = points.agg(F.bool_and(F.forall("vector", lambda value: value.cast("float") == value))).first()[0]
+    return np.float32 if fits else np.float64
+
+
+def _random_graph(points: DataFrame, size: int, degree: int, packing: type) -> DataFrame:
+    """Distinct random neighbours, and each vector ``packed`` as numbers of the type ``packing``."""
     strata = 1 + np.arange(degree + 1) * (size - 1) // degree
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,15 +120,13 @@ def _random_graph(points: DataFrame, size: int, degree: int) -> DataFrame:
             nodes, vectors = batch["node"].to_numpy()[:, None], to_matrix(batch["vector"])
             draws = mix((nodes * degree + np.arange(degree)).view(np.uint64)).view(np.int64)
             neighbours = (nodes + strata[:-1] + draws % np.diff(strata)) % size
-            scales = np.abs(vectors).max(axis=1)
             yield pa.record_batch(
                 {
                     "node": batch["node"],
                     "neighbours": from_matrix(neighbours),
-                    "scores": from_matrix(np.full(neighbours.shape, -np.inf, np.float32)),
+                    "scores": from_matrix(np.full(neighbours.shape, -np.inf)),
                     "fresh": from_matrix(np.ones(neighbours.shape, bool)),
-                    "direction": _as_bytes((vectors / scales[:, None]).astype(np.float16)),
-                    "scale": (scales / largest).astype(np.float32),
+                    "packed": _as_bytes(vectors.astype(packing)),
                 }
             )
 
@@ -144,7 +149,25 @@ def _sampled(edges: DataFrame, degree: int, preference: Column) -> DataFrame:
     return edges.withColumn("place", place).where(F.col("place") <= degree)
 
 
-def _descend(state: DataFrame, degree: int, blocks: int, iteration: int) -> DataFrame:
+def _ways_in(state: DataFrame, degree: int) -> DataFrame:
+    """For every ``source``, one ``node`` that leads to it, so that it can be reached from its best neighbour.
+
+    Any number of nodes may share a best neighbour. They hang below it as a tree, the closest on top,
+    which gives no node more than ``degree`` further edges.
+    """
+    order = Window.partitionBy("hub", "branch").orderBy(F.desc("score"), "source")
+    placed = state.selectExpr(
+        "node AS source", "neighbours[0] AS hub", "scores[0] AS score", f"node % {degree} AS branch"
+    ).withColumn("place", F.row_number().over(order))
+    parents = placed.selectExpr("hub", "branch", "place AS above", "source AS parent")
+    return (
+        placed.selectExpr("hub", "branch", f"ceil((place - 1) / {degree}) AS above", "source")
+        .join(parents, ["hub", "branch", "above"], "left")
+        .selectExpr("coalesce(parent, hub) AS node", "source")
+    )
+
+
+def _descend(state: DataFrame, degree: int, blocks: int, iteration: int, packing: type) -> DataFrame:
     """Every node is a *hub*, visited by its neighbours and by a sample of the nodes that list it."""
     edges = _edges(state)
     reverse = _sampled(edges, degree, F.xxhash64(F.lit(iteration), "source", "neighbours"))
@@ -153,30 +176,28 @@ def _descend(state: DataFrame, degree: int, blocks: int, iteration: int) -> Data
         .union(reverse.select("source", "neighbours", "fresh"))
         .groupBy("node", (F.col("hub") % blocks).alias("block"))
         .agg(F.collect_list(2 * F.col("hub") + F.col("fresh").cast("int")).alias("visits"))
-        .join(state.select("node", "direction", "scale", F.element_at("scores", -1).alias("floor")), "node")
+        .join(state.select("node", "packed", F.element_at("scores", -1).alias("floor")), "node")
         .groupBy("block")
-        .applyInArrow(_local_join, _OFFERS)
+        .applyInArrow(lambda visitors: _local_join(visitors, packing), _OFFERS)
     )
     own, offered = (rows.withColumn("block", F.col("node") % blocks).groupBy("block") for rows in (state, offers))
     return own.cogroup(offered).applyInArrow(_keep_best, _STATE)
 
 
-def _local_join(visitors: pa.Table) -> pa.Table:
+def _local_join(visitors: pa.Table, packing: type) -> pa.Table:
     """Offer each visitor of a hub its best fellow visitors, if one of the two is new there."""
     visitors = visitors.sort_by("node")
-    nodes, scales, floors = (visitors[name].to_numpy() for name in ("node", "scale", "floor"))
-    directions = np.frombuffer(b"".join(visitors["direction"].to_pylist()), np.float16).astype(np.float32)
-    directions = directions.reshape(len(nodes), -1)
+    nodes, floors = (visitors[name].to_numpy() for name in ("node", "floor"))
+    points = np.frombuffer(b"".join(visitors["packed"].to_pylist()), packing).reshape(len(nodes), -1)
     members, fresh = _neighbourhoods(visitors)
 
     pairs, values = [], []
     for start in range(0, len(members), _HUBS_PER_PRODUCT):
         group, new = members[start : start + _HUBS_PER_PRODUCT], fresh[start : start + _HUBS_PER_PRODUCT]
-        vectors = directions[group]
-        # A node's own scale does not change the order of its neighbours, so its scores leave it out.
-        scores = vectors @ (vectors * scales[group][..., None]).transpose(0, 2, 1)
+        vectors = points[group].astype(np.float64, copy=False)
+        scores = vectors @ vectors.transpose(0, 2, 1)
         wanted = (new[:, :, None] | new[:, None, :]) & (group >= 0)[:, None, :] & ~np.eye(group.shape[1], dtype=bool)
-        scores = np.where(wanted, scores, np.float32(-np.inf))
+        scores = np.where(wanted, scores, -np.inf)
         for _ in range(_INTRODUCTIONS):
             best = scores.argmax(axis=2, keepdims=True)
             score = np.take_along_axis(scores, best, 2)[..., 0]
@@ -220,5 +241,5 @@ def _keep_best(state: pa.Table, offers: pa.Table) -> pa.Table:
     order = order[np.lexsort((-scores[order], rows[order]))]
     best = order[run_offsets(rows[order])[:-1, None] + np.arange(own_offsets[1])]
     lists = {"neighbours": neighbours[best], "scores": scores[best], "fresh": best >= len(own)}
-    kept = {name: state[name] for name in ("node", "direction", "scale")}
+    kept = {name: state[name] for name in ("node", "packed")}
     return pa.table(kept | {name: from_matrix(matrix) for name, matrix in lists.items()})

@@ -2,6 +2,7 @@
 
 A query's *beam* holds the best nodes that it has met. In each hop, those that have just entered it
 are joined to their adjacent nodes, which are scored in the blocks that hold their vectors.
+If even the widest beams miss too much, every query is scored against every block instead.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ _BEAM = "array<struct<score: double, node: bigint, open: boolean>>"
 _QUERIES_PER_TASK = 100_000
 _QUERIES_PER_SPLIT = 64
 _PAIRS_PER_PRODUCT = 4096
+_QUERIES_PER_TILE = 16_384
+_QUERIES_PER_PRODUCT = 256
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,8 @@ class SearchSettings:
 
     Hops end once less than ``min_change`` of the beams' places are newly taken. Recall is then
     measured against brute force on up to ``probes`` queries. While it is below ``min_recall`` the
-    search goes on with beams of twice the ``width``, up to ``max_width``.
+    search goes on with beams of twice the ``width``, up to ``max_width``. If it is still too low
+    then, an exact search answers all queries, at a cost of queries times nodes.
     """
 
     width: int = 160
@@ -72,8 +76,12 @@ def nearest_neighbours(
         frontier = F.filter("beam", lambda place: place["open"])
         if beams.agg(F.sum(F.size(frontier)) > settings.min_change * F.sum(F.size("beam"))).first()[0] is not True:
             recall = _recall(beams, bars)
-            if recall >= settings.min_recall or width >= min(settings.max_width, graph.size):
-                return _ranked(graph, asked, beams, k).withColumn("recall", F.lit(recall))
+            if recall >= settings.min_recall:
+                break
+            if width >= min(settings.max_width, graph.size):
+                beams = stored(_exact_beams(graph, starts, k + 1, count), "beams")
+                recall = _recall(beams, bars)
+                break
             width, frontier = 2 * width, F.col("beam")
         reached = (
             beams.select("query", F.explode(frontier["node"]).alias("node"))
@@ -81,6 +89,7 @@ def nearest_neighbours(
             .groupBy("query")
             .agg(F.flatten(F.collect_list("adjacent")).alias("targets"))
         )
+    return _ranked(graph, asked, beams, k).withColumn("recall", F.lit(recall))
 
 
 def _hop(graph: NeighbourGraph, beams: DataFrame, reached: DataFrame, width: int, queries: int) -> DataFrame:
@@ -143,6 +152,49 @@ def _score(requests: pa.Table, held: pa.Table) -> pa.Table:
     return pa.table({"query": requests["query"].take(askers[runs[:-1]]), "found": to_lists(runs, found)})
 
 
+def _exact_beams(graph: NeighbourGraph, starts: DataFrame, width: int, queries: int) -> DataFrame:
+    """Each query's ``width`` best of all nodes, scored in tiles of one block and one share of the queries.
+
+    Of nodes that tie, those with the smallest ids stay, so a beam holds the query's ``width`` best rows.
+    """
+
+    def best(asking: pa.Table, held: pa.Table) -> pa.Table:
+        askers, places, values = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
+        held = held.sort_by("first_id")
+        if len(asking) and len(held):
+            asked, vectors, kept = to_matrix(asking["vector"]), to_matrix(held["vector"]), min(width, len(held))
+            for start in range(0, len(asked), _QUERIES_PER_PRODUCT):
+                scores = asked[start : start + _QUERIES_PER_PRODUCT] @ vectors.T
+                bar = np.partition(scores, -kept, axis=1)[:, [-kept]]
+                above, tied = scores > bar, scores == bar
+                free = kept - above.sum(axis=1, keepdims=True)
+                row, place = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= free)))
+                askers.append(start + row)
+                places.append(place)
+                values.append(scores[row, place])
+        found = held.select(["node", "first_id"]).take(np.concatenate(places))
+        found = found.append_column("query", asking["query"].take(np.concatenate(askers)))
+        return found.append_column("score", pa.array(np.concatenate(values)))
+
+    shares = max(math.ceil(queries / _QUERIES_PER_TILE), 1)
+    every_block = f"explode(sequence(0L, {graph.blocks - 1})) AS block"
+    requests = starts.selectExpr("query", "vector", every_block, f"pmod(hash(query), {shares}) AS share")
+    first_ids = graph.rows.groupBy("vector").agg(F.min("vec_id").alias("first_id"))
+    holding = graph.nodes.join(first_ids, "vector").selectExpr(
+        "node", "first_id", "vector", f"node % {graph.blocks} AS block", f"explode(sequence(0, {shares - 1})) AS share"
+    )
+    return (
+        requests.groupBy("block", "share")
+        .cogroup(holding.groupBy("block", "share"))
+        .applyInArrow(best, "node bigint, first_id bigint, query bigint, score double")
+        .withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "first_id")))
+        .where(F.col("place") <= width)
+        .groupBy("query")
+        .agg(F.sort_array(F.collect_list(F.struct("score", "node")), asc=False).alias("beam"))
+        .join(starts.select("query", "vector"), "query")
+    )
+
+
 def _exact_bars(graph: NeighbourGraph, starts: DataFrame, k: int, probes: int) -> DataFrame:
     """For a few queries, by brute force over all nodes but their own: the ``bar`` that the ``wanted`` best reach."""
     sample = starts.selectExpr("query", "vector", "coalesce(node, -1) AS own").orderBy(F.xxhash64("vector"))

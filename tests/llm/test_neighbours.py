@@ -46,6 +46,66 @@ def test_outside_queries_widen_their_beams_until_the_measured_recall_suffices(sp
     assert recall >= 0.95
 
 
+def test_neighbours_are_found_inside_a_large_group_of_near_copies(table):
+    # Made up for the test: 2,000 of 3,000 unit vectors differ by less than half precision can tell.
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(3000, 64))
+    vectors[:2000] = vectors[0] + 1e-3 * random.normal(size=(2000, 64))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).astype(float)
+    rows, ids = table(enumerate(vectors.tolist()), EMBEDDINGS), np.arange(0, 2000, 20)
+    scores = vectors[ids] @ vectors.T
+    scores[np.arange(len(ids)), ids] = -np.inf
+
+    graph = build_graph(rows)
+    result = nearest_neighbours(graph, rows.where("vec_id < 2000 AND vec_id % 20 = 0"))
+    recall = recall_of(result, ids, scores, 20)
+    print(f"recall among near copies: {recall:.4f}")
+    assert recall >= SearchSettings().min_recall
+    assert result.first().recall == pytest.approx(recall, abs=1e-3)
+
+    # The edges themselves must be right, or every such search would end in brute force.
+    id_of = {tuple(vector): vec_id for vec_id, vector in enumerate(vectors.tolist())}
+    nodes = {node: (id_of[tuple(vector)], adjacent) for node, vector, adjacent in graph.nodes.collect()}
+    edges = {vec_id: [nodes[node][0] for node in adjacent] for vec_id, adjacent in nodes.values()}
+    assert np.mean([np.isin(best, edges[own]) for own, best in zip(ids, np.argsort(-scores)[:, :20])]) >= 0.9
+
+
+def test_every_node_can_be_reached_when_all_list_the_same_few_hubs(table):
+    vectors = np.random.default_rng(2).uniform(1, 2, (400, 4))
+    vectors[:5] *= 100
+    graph = build_graph(table(enumerate(vectors.tolist()), EMBEDDINGS), GraphSettings(degree=4, min_change=0.01))
+    adjacent = dict(graph.nodes.select("node", "adjacent").collect())
+    reached, frontier = set(), {0}
+    while frontier:
+        frontier = {target for node in frontier for target in adjacent[node]} - reached
+        reached |= frontier
+    assert len(reached) == 400
+    assert max(map(len, adjacent.values())) <= 16
+
+
+def test_the_graph_tells_apart_what_only_double_precision_can(table):
+    rows = table([(n, [1 + n * 1e-12, 1.0]) for n in range(12)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    longest_first = sorted(build_graph(rows).nodes.collect(), key=lambda row: row.vector, reverse=True)
+    for row in longest_first:
+        assert row.adjacent[:2] == [other.node for other in longest_first if other.node != row.node][:2]
+
+
+def test_a_search_that_falls_short_at_its_widest_beam_ends_exactly(table):
+    # Small whole numbers give many ties and copies. Ids from 600 are outside the graph.
+    vectors = np.random.default_rng(3).choice([-2.0, -1.0, 1.0, 2.0], (640, 5))
+    rows, ids = table(enumerate(vectors.tolist()), EMBEDDINGS), np.arange(0, 640, 4)
+    graph = build_graph(rows.where("vec_id < 600"), GraphSettings(degree=1, max_iterations=1, block_size=100))
+    scores = vectors[ids] @ vectors[:600].T
+    scores[ids[:, None] == np.arange(600)] = -np.inf
+    result = nearest_neighbours(graph, rows.where("vec_id % 4 = 0"), 5, SearchSettings(width=10, max_width=10))
+    assert result.first().recall == 1
+    assert tuples(result.drop("recall")) == [
+        (query, rank, vec_id, row[vec_id])
+        for query, row in zip(ids, scores)
+        for rank, vec_id in enumerate(np.argsort(-row, kind="stable")[:5], 1)
+    ]
+
+
 def test_odd_vectors_ties_and_copies(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [*enumerate(unusable, 50), (None, [9.0, 9.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-1.0, 0.0])]
