@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbcast.columns import SERIES, ZONE_HOUR
+from curbcast.execution import ship_library
 from curbcast.models import storage
 from curbcast.models.boosted import DemandModel, score_gbt
 from curbcast.models.stored_baseline import load_baseline
@@ -59,6 +60,10 @@ class ModelScoring(LagFeatures):
         """The model, loaded once."""
         return storage.load_model(self.spark, self.model_path)
 
+    def writer(self) -> DataStreamWriter:
+        ship_library(self.spark)
+        return super().writer()
+
     def result(self) -> DataFrame:
         return super().result().selectExpr(*ZONE_HOUR, "pickups", "pred")
 

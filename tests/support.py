@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -79,6 +80,21 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run ``action`` and give Spark's figures for each stage that it ran."""
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return map(stages.apply, range(stages.size()))
+
+    last = next((stage.stageId() for stage in newest_first()), -1)
+    action()
+    return [stage for stage in takewhile(lambda s: s.stageId() > last, newest_first()) if stage.numCompleteTasks()]
+
+
 def file_stamps(folder: Path) -> dict[str, int]:
     """Every file below ``folder`` with its time of change, to show that nothing was rewritten."""
     return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
