@@ -11,6 +11,7 @@ from curbcast import execution
 from curbcast.models.boosted import TreeSettings
 from curbcast.models.experiments import tuning_trials
 from curbcast.operators.features import feature_table
+from curbcast.plans.training import fit_next_hour_model
 from tests.support import JANUARY, at
 
 ZONES, HOURS = 500, 400
@@ -41,3 +42,9 @@ def scratch_bytes_per_count(spark, action):
 def test_trials_keep_their_feature_rows_compressed(spark, counts):
     trial = partial(tuning_trials, feature_table(counts), TreeSettings(trees=1), [2], [0.05])
     assert scratch_bytes_per_count(spark, trial) < 50
+
+
+def test_the_next_hour_model_keeps_its_feature_rows_compressed(spark, counts, output):
+    counts.write.parquet(f"{output}/counts")
+    fit = partial(fit_next_hour_model, spark, f"{output}/counts", output, settings=TreeSettings(trees=1, max_leaves=2))
+    assert scratch_bytes_per_count(spark, fit) < 50
