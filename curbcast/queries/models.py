@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.columns import SERIES, ZONE_HOUR
-from curbcast.execution import checkpoint, scratch_folder
+from curbcast.execution import scratch_folder, stored
 from curbcast.models import experiments
 from curbcast.models.autoregression import autoregression_forecast
 from curbcast.models.boosted import TreeSettings, train_monthly
@@ -145,4 +145,4 @@ FROM used JOIN levels_10 USING (batch_month, zone_id) JOIN factors_10 USING (bat
 
 def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     history = tables.history(spark, data_dir)
-    return checkpoint(split_last_days(feature_table(history), hours=last_feature_hours(history)))
+    return stored(split_last_days(feature_table(history), hours=last_feature_hours(history)), "split-rows")

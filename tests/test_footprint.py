@@ -12,7 +12,8 @@ from curbcast.models.boosted import TreeSettings
 from curbcast.models.experiments import tuning_trials
 from curbcast.operators.features import feature_table
 from curbcast.plans.training import fit_next_hour_model
-from tests.support import JANUARY, at
+from curbcast.queries import models
+from tests.support import JANUARY, at, session_settings
 
 ZONES, HOURS = 500, 400
 
@@ -48,3 +49,9 @@ def test_the_next_hour_model_keeps_its_feature_rows_compressed(spark, counts, ou
     counts.write.parquet(f"{output}/counts")
     fit = partial(fit_next_hour_model, spark, f"{output}/counts", output, settings=TreeSettings(trees=1, max_leaves=2))
     assert scratch_bytes_per_count(spark, fit) < 50
+
+
+def test_monthly_comparisons_keep_their_feature_rows_compressed(spark, counts, output):
+    counts.write.parquet(f"{output}/pickup_history.parquet")
+    with session_settings(spark, {models.TREES_SETTING: "1"}):
+        assert scratch_bytes_per_count(spark, partial(models.feature_split_importance, spark, output)) < 50
