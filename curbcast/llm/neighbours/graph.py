@@ -25,13 +25,18 @@ from curbcast.llm.runtime import ship_package, stored
 _NUMBERING_BUCKETS = 4096
 _INTRODUCTIONS = 2
 _HUBS_PER_PRODUCT = 128
+_FEW_BLOCKS = 24
+_MAX_BLOCK_GROWTH = 6
 _OFFERS = "node bigint, neighbours array<bigint>, scores array<double>"
 _STATE = f"{_OFFERS}, fresh array<boolean>, packed binary"
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """Iterations end once less than ``min_change`` of the ``degree`` edges per node are new."""
+    """Iterations end once less than ``min_change`` of the ``degree`` edges per node are new.
+
+    A task holds a block of ``block_size`` nodes, or up to six times as many in a large graph.
+    """
 
     degree: int = 32
     min_change: float = 0.15
@@ -73,7 +78,7 @@ def build_graph(embeddings: DataFrame, settings: GraphSettings = GraphSettings()
     dimension = (lengths.first() or [0])[0]
     rows = usable.where(F.size("vector") == dimension)
     points, size = _numbered(rows.select("vector").distinct())
-    blocks = max(math.ceil(size / settings.block_size), min(2 * spark.sparkContext.defaultParallelism, size // 256), 1)
+    blocks = _block_count(size, settings.block_size, spark.sparkContext.defaultParallelism)
     if size < 2:
         return NeighbourGraph(points.withColumn("adjacent", F.array("node")), rows, size, dimension, blocks)
 
@@ -94,6 +99,12 @@ def build_graph(embeddings: DataFrame, settings: GraphSettings = GraphSettings()
     return NeighbourGraph(nodes, rows, size, dimension, blocks)
 
 
+def _block_count(size: int, block_size: int, cores: int) -> int:
+    """A vector or query is copied to every block that it touches, so blocks grow before they become many."""
+    few = min(math.ceil(size / block_size), _FEW_BLOCKS)
+    return max(few, math.ceil(size / (_MAX_BLOCK_GROWTH * block_size)), min(2 * cores, size // 256), 1)
+
+
 def _numbered(vectors: DataFrame) -> tuple[DataFrame, int]:
     """The vectors with gapless numbers in the order of their hashes, and their count."""
     bucketed = stored(vectors.withColumn("bucket", F.pmod(F.xxhash64("vector"), _NUMBERING_BUCKETS)), "vectors")
@@ -139,6 +150,14 @@ def _as_bytes(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(width), len(matrix), [None, pa.py_buffer(matrix)]).cast(pa.binary())
 
 
+def _from_bytes(rows: pa.ChunkedArray, packing: type) -> np.ndarray:
+    """The inverse of :func:`_as_bytes`, without a Python object per row."""
+    width = len(rows[0].as_buffer())
+    chunks = rows.cast(pa.binary(width)).chunks
+    parts = (chunk.buffers()[1].slice(chunk.offset * width, len(chunk) * width) for chunk in chunks)
+    return np.frombuffer(b"".join(parts), packing).reshape(len(rows), -1)
+
+
 def _edges(state: DataFrame) -> DataFrame:
     return state.select(F.col("node").alias("source"), F.inline(F.arrays_zip("neighbours", "scores", "fresh")))
 
@@ -188,7 +207,7 @@ def _local_join(visitors: pa.Table, packing: type) -> pa.Table:
     """Offer each visitor of a hub its best fellow visitors, if one of the two is new there."""
     visitors = visitors.sort_by("node")
     nodes, floors = (visitors[name].to_numpy() for name in ("node", "floor"))
-    points = np.frombuffer(b"".join(visitors["packed"].to_pylist()), packing).reshape(len(nodes), -1)
+    points = _from_bytes(visitors["packed"], packing)
     members, fresh = _neighbourhoods(visitors)
 
     pairs, values = [], []

@@ -22,6 +22,7 @@ from curbcast.llm.runtime import lookup_table, stored
 
 _BEAM = "array<struct<score: double, node: bigint, open: boolean>>"
 _QUERIES_PER_TASK = 100_000
+_OPEN_PLACES_PER_TASK = 100_000
 _QUERIES_PER_SPLIT = 64
 _PAIRS_PER_PRODUCT = 4096
 _QUERIES_PER_TILE = 16_384
@@ -71,10 +72,12 @@ def nearest_neighbours(
     reached = starts.select("query", targets.alias("targets"))
 
     bars, width = _exact_bars(graph, starts, k, settings.probes), max(settings.width, 2 * k)
+    opened = count
     while True:
-        beams = stored(_hop(graph, beams, reached, width, count), "beams")
+        beams = stored(_hop(graph, beams, reached, width, count, opened), "beams")
         frontier = F.filter("beam", lambda place: place["open"])
-        if beams.agg(F.sum(F.size(frontier)) > settings.min_change * F.sum(F.size("beam"))).first()[0] is not True:
+        opened, places = (total or 0 for total in beams.agg(F.sum(F.size(frontier)), F.sum(F.size("beam"))).first())
+        if opened <= settings.min_change * places:
             recall = _recall(beams, bars)
             if recall >= settings.min_recall:
                 break
@@ -82,7 +85,7 @@ def nearest_neighbours(
                 beams = stored(_exact_beams(graph, starts, k + 1, count), "beams")
                 recall = _recall(beams, bars)
                 break
-            width, frontier = 2 * width, F.col("beam")
+            width, frontier, opened = 2 * width, F.col("beam"), places
         reached = (
             beams.select("query", F.explode(frontier["node"]).alias("node"))
             .join(graph.nodes, "node")
@@ -92,8 +95,13 @@ def nearest_neighbours(
     return _ranked(graph, asked, beams, k).withColumn("recall", F.lit(recall))
 
 
-def _hop(graph: NeighbourGraph, beams: DataFrame, reached: DataFrame, width: int, queries: int) -> DataFrame:
-    """Score each query's ``targets`` and merge those that beat its worst place into its beam."""
+def _hop(
+    graph: NeighbourGraph, beams: DataFrame, reached: DataFrame, width: int, queries: int, opened: int
+) -> DataFrame:
+    """Score each query's ``targets`` and merge those that beat its worst place into its beam.
+
+    ``opened`` counts the places, over all beams, from which the targets were reached.
+    """
     requests = beams.join(reached, "query").select(
         "query",
         "vector",
@@ -101,7 +109,8 @@ def _hop(graph: NeighbourGraph, beams: DataFrame, reached: DataFrame, width: int
         F.array_except("targets", "beam.node").alias("targets"),
     )
     # When many queries reach a block, it is scored in several tasks, each with a copy of its vectors.
-    shares = max(math.ceil(queries * min(64 * width / graph.blocks, 1) / _QUERIES_PER_TASK), 1)
+    by_queries = queries * min(64 * width / graph.blocks, 1) / _QUERIES_PER_TASK
+    shares = math.ceil(max(by_queries, opened / graph.blocks / _OPEN_PLACES_PER_TASK, 1))
     asking = _split_by_block(requests, graph.blocks).withColumn("share", F.pmod(F.hash("query"), shares))
     holding = graph.nodes.selectExpr(
         "node", "vector", f"node % {graph.blocks} AS block", f"explode(sequence(0, {shares - 1})) AS share"

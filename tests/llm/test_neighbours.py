@@ -7,6 +7,7 @@ import pytest
 
 from curbcast.execution import small_table
 from curbcast.llm import queries
+from curbcast.llm.neighbours import search
 from curbcast.llm.neighbours.graph import GraphSettings, build_graph
 from curbcast.llm.neighbours.search import SearchSettings, nearest_neighbours
 from tests.llm.corpus import with_clashing_columns
@@ -124,3 +125,14 @@ def test_the_smallest_tables_give_all_candidates(table, size):
     embeddings = table([(0, [1.0]), (1, [-2.0])][:size], EMBEDDINGS)
     expected = [(0, 1, 1, -2.0, 1.0), (1, 1, 0, -2.0, 1.0)] if size == 2 else []
     assert tuples(nearest_neighbours(build_graph(embeddings), embeddings)) == expected
+
+
+def test_a_large_graph_gets_larger_blocks_whose_scoring_is_shared_out(table, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(240, 4)).astype(np.float32).astype(float)
+    rows, ids = table(enumerate(vectors.tolist()), EMBEDDINGS), np.arange(0, 240, 20)
+    scores = vectors[ids] @ vectors.T
+    scores[np.arange(len(ids)), ids] = -np.inf
+    graph = build_graph(rows, GraphSettings(block_size=2))
+    assert graph.blocks == 24
+    monkeypatch.setattr(search, "_OPEN_PLACES_PER_TASK", 10)
+    assert recall_of(nearest_neighbours(graph, rows.where("vec_id % 20 = 0"), 5), ids, scores, 5) == 1
