@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import re
 import tempfile
 import zipfile
@@ -26,6 +27,7 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 4
+ROWS_PER_TASK = 400_000
 
 _PACKAGE = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -70,6 +72,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Count ``rows`` and partition them by ``keys``, with at most ``ROWS_PER_TASK`` in an average task.
+
+    Adaptive execution goes by compressed bytes. Hourly counts compress so well that it leaves a task
+    many millions of them to sort or aggregate.
+    """
+    tasks, cores = math.ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks, cores), *keys) if tasks > 1 else rows.repartition(*keys)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, present and future, once per application."""
     with _supplying:

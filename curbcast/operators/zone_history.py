@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from curbcast.columns import HOUR, LABELS, ZONE, ZONE_HOUR
+from curbcast.execution import spread_by
 from curbcast.functions.clock import hour_from_number, hour_number
 from curbcast.functions.expressions import named
 
@@ -55,8 +56,7 @@ def label_as_of(pickups: DataFrame, versions: DataFrame) -> DataFrame:
     )
     order = f"PARTITION BY {ZONE} ORDER BY {HOUR}, version IS NULL ROWS UNBOUNDED PRECEDING"
     return (
-        pickups.select(*ZONE_HOUR, "pickups")
-        .unionByName(candidates, allowMissingColumns=True)
+        spread_by(pickups.select(*ZONE_HOUR, "pickups").unionByName(candidates, allowMissingColumns=True), ZONE)
         .selectExpr("*", f"last(version, true) OVER ({order}) AS in_force")
         .where("version IS NULL")
         .select(*ZONE_HOUR, "pickups", "in_force.*")

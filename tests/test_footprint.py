@@ -6,11 +6,13 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbcast import execution
 from curbcast.models.boosted import TreeSettings
 from curbcast.models.experiments import tuning_trials
 from curbcast.operators.features import feature_table
+from curbcast.operators.zone_history import label_as_of
 from curbcast.plans.training import fit_next_hour_model
 from curbcast.queries import models
 from tests.support import JANUARY, at, session_settings
@@ -28,6 +30,23 @@ def counts(spark):
     )
 
 
+@pytest.fixture
+def task_rows(monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 8_000)
+    return execution.ROWS_PER_TASK
+
+
+def largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_labelling_takes_more_tasks_for_more_hours(counts, table, task_rows):
+    labels = "zone_id BIGINT, borough STRING, zone_name STRING, service_zone STRING, source STRING"
+    schema = f"{labels}, revision_id BIGINT, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
+    versions = table([(1, "North", "Harbour", "Yellow", "lookup", None, None, None)], schema)
+    assert largest_task(label_as_of(counts, versions)) <= 2 * task_rows
+
+
 def scratch_bytes_per_count(spark, action):
     folder = Path(urlsplit(execution.shared_folder(spark)).path)
     before = set(folder.rglob("part-*"))
