@@ -8,21 +8,25 @@ and count as the zone's mean.
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from curbcast.columns import HOUR, ZONE
-from curbcast.execution import small_table
+from curbcast.execution import ship_library, small_table, spread_by
 from curbcast.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, hour_from_number, hour_number
 from curbcast.functions.expressions import literal, named
-from curbcast.operators.demand import fill_absent_hours
-from curbcast.operators.features import HISTORY_COLUMNS, LAGS, SPANS, history_features
+from curbcast.operators.features import HISTORY_COLUMNS, LAGS, SPANS
 from curbcast.operators.months import within_batch_month
 
 _FORECASTS = "zone_id BIGINT, horizon INT, datetime_hour TIMESTAMP_NTZ, pickups BIGINT, pred DOUBLE"
 _MEMORY = max(*LAGS, *SPANS)
+_GRAM_SHAPE = (HOURS_PER_WEEK, len(HISTORY_COLUMNS) + 1, len(HISTORY_COLUMNS) + 1)
+_HOURS_PER_PRODUCT = 100_000
 
 # Each hour of the week also learns from this many average rows of all hours, in case it has few of its own.
 _BORROWED_ROWS = 100
@@ -44,29 +48,50 @@ def fit_hourly_coefficients(counts: DataFrame, first: int, last: int) -> np.ndar
     """Weighted least squares per ``hour_number`` modulo 168, from one aggregation of the normal equations.
 
     Counts vary more the larger they are, so a row weighs the inverse of its zone's recent level.
+    Only the observed counts are shuffled; a task fills in the empty hours of a few zones at a time.
     """
-    bounds = (f"{first - _MEMORY}L AS first_hour", f"{last}L AS last_hour")
-    mean = f"sum(pickups) OVER (PARTITION BY {ZONE}) / {last - first + 1}"
-    grid = fill_absent_hours(counts.selectExpr("*", *bounds), [ZONE]).selectExpr(
-        ZONE, f"hour_number AS {HOUR}", f"if(hour_number < {first}, {mean}, pickups) AS pickups"
+    ship_library(counts.sparkSession)
+    cells = (
+        spread_by(counts, ZONE)
+        .groupBy(ZONE)
+        .agg(*named(counts=f"collect_list(struct(hour_number - {first}L, pickups))"))
+        .mapInArrow(partial(_normal_equations, first, last - first + 1), "cell BIGINT, product DOUBLE, rows BIGINT")
+        .groupBy("cell")
+        .agg(*named(product="sum(product)", rows="sum(rows)"))
+        .toArrow()
+        .sort_by("cell")
     )
-    examples = (
-        history_features(grid, by=[ZONE])
-        .where(f"{HOUR} >= {first}")
-        .selectExpr("*", f"pmod({HOUR}, {HOURS_PER_WEEK}) AS slot", "1 / (1 + abs(roll_mean_168)) AS weight")
-    )
-    terms = (*HISTORY_COLUMNS, "pickups")
-    products = ", ".join(f"sum(weight * {a} * {b})" for a, b in combinations_with_replacement(terms, 2))
-    slots = examples.groupBy("slot").agg(*named(rows="count(*)", products=f"array({products})")).collect()
-
-    gram = np.zeros((HOURS_PER_WEEK, len(terms), len(terms)))
-    upper = np.triu_indices(len(terms))
-    for slot in slots:
-        gram[slot.slot][upper] = gram[slot.slot].T[upper] = slot.products
-    gram += gram.sum(axis=0) * _BORROWED_ROWS / sum(slot.rows for slot in slots)
+    gram = cells["product"].to_numpy().reshape(_GRAM_SHAPE)
+    gram = gram + gram.sum(axis=0) * _BORROWED_ROWS / cells["rows"][0].as_py()
     return np.array([np.linalg.lstsq(sums[:-1, :-1], sums[:-1, -1], rcond=1e-10)[0] for sums in gram])
 
 
+def _normal_equations(first: int, hours: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's weighted products of inputs and target per hour of the week, and how many zone-hours they cover."""
+    gram, rows, step = np.zeros(_GRAM_SHAPE), 0, max(_HOURS_PER_PRODUCT // (_MEMORY + hours), 1)
+    slots = (first + np.arange(hours)) % HOURS_PER_WEEK
+    for batch in batches:
+        rows += len(batch) * hours
+        for start in range(0, len(batch), step):
+            terms = _hourly_terms(batch["counts"][start : start + step], hours)
+            weighted = terms / (1 + np.abs(terms[:, [HISTORY_COLUMNS.index("roll_mean_168")]]))
+            for week in (slice(hour, hour + HOURS_PER_WEEK) for hour in range(0, hours, HOURS_PER_WEEK)):
+                gram[slots[week]] += weighted[week] @ terms[week].transpose(0, 2, 1)
+    yield pa.record_batch({"cell": np.arange(gram.size), "product": gram.ravel(), "rows": np.full(gram.size, rows)})
+
+
+def _hourly_terms(zones: pa.ListArray, hours: int) -> np.ndarray:
+    """The lags, the rolling means and the count itself, by hour, term and zone."""
+    elapsed, pickups = (field.fill_null(0).to_numpy() for field in zones.flatten().flatten())
+    series = np.zeros((_MEMORY + hours, len(zones)))
+    np.add.at(series, (_MEMORY + elapsed, np.repeat(np.arange(len(zones)), pc.list_value_length(zones))), pickups)
+    series[:_MEMORY] = series.sum(axis=0) / hours
+    earlier = series.cumsum(axis=0) - series
+    lags = [series[_MEMORY - k : -k] for k in LAGS]
+    means = [(earlier[_MEMORY:] - earlier[_MEMORY - k : -k]) / k for k in SPANS]
+    return np.stack([*lags, *means, series[_MEMORY:]], axis=1)
+
+
 def _roll_forward(counts: DataFrame, first: int, origin: int, steps: list[np.ndarray]) -> DataFrame:
     """Apply one coefficient vector per step, appending each forecast to the zone's recent hours.
 

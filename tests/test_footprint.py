@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from curbcast import execution
 from curbcast.models.boosted import TreeSettings
+from curbcast.models.day_ahead import fit_hourly_coefficients
 from curbcast.models.experiments import tuning_trials
 from curbcast.operators.features import feature_table
 from curbcast.operators.zone_history import label_as_of
 from curbcast.plans.training import fit_next_hour_model
 from curbcast.queries import models
-from tests.support import JANUARY, at, session_settings
+from tests.support import JANUARY, at, session_settings, stages_of
 
 ZONES, HOURS = 500, 400
 
@@ -47,6 +48,15 @@ def test_labelling_takes_more_tasks_for_more_hours(counts, table, task_rows):
     assert largest_task(label_as_of(counts, versions)) <= 2 * task_rows
 
 
+def test_the_day_ahead_fit_holds_no_rows_for_empty_hours(spark):
+    def memory(hours):
+        counts = spark.range(40).selectExpr("id DIV 2 AS zone_id", "id AS pickups", f"id % 2 * {hours} AS hour_number")
+        stages = stages_of(spark, lambda: fit_hourly_coefficients(counts, 0, hours))
+        return sum(stage.peakExecutionMemory() for stage in stages)
+
+    assert memory(100_000) <= 1.1 * memory(200)
+
+
 def scratch_bytes_per_count(spark, action):
     folder = Path(urlsplit(execution.shared_folder(spark)).path)
     before = set(folder.rglob("part-*"))
