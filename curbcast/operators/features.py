@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from curbcast.columns import HOUR, MONTH, SERIES, ZONE_HOUR
+from curbcast.execution import spread_by
 from curbcast.functions.clock import HOURS_PER_WEEK, day_of_week, hour_of_day, hour_of_week, is_weekend
 from curbcast.functions.expressions import named
 from curbcast.operators.months import join_month_figures, within_batch_month
@@ -153,10 +154,9 @@ def changed_features(stored: DataFrame, additions: DataFrame, by: Sequence[str]
     their counts. The ``extra`` columns may use windows over the whole series.
     """
     keys = [*by, HOUR]
+    known = stored.selectExpr(*keys, "pickups", "0 AS touched")
     series = (
-        stored.selectExpr(*keys, "pickups", "0 AS touched")
-        .unionByName(additions.selectExpr(*keys, "pickups", "1 AS touched"))
-        .repartition(*by)
+        spread_by(known.unionByName(additions.selectExpr(*keys, "pickups", "1 AS touched")), *by)
         .groupBy(*keys)
         .agg(*named(pickups="sum(pickups)", touched="max(touched)"))
         .selectExpr("*", f"sum(touched) OVER ({series_order(by)} ROWS UNBOUNDED PRECEDING) AS touches")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbcast.columns import HOUR, ZONE
-from curbcast.execution import checkpoint
+from curbcast.execution import checkpoint, spread_by
 from curbcast.functions.clock import hour_number
 from curbcast.functions.expressions import named
 from curbcast.operators.features import REACH, changed_features, series_order
@@ -73,8 +73,7 @@ class FeatureStore:
             changed = self.table.changes(behind).selectExpr(*self.by, HOUR, "pickups", "true AS is_new")
             earlier = tails.read(matching=changed.select(*self.by))
             counts = (
-                changed.union(earlier.selectExpr(*self.by, "inline(tail)", "false"))
-                .repartition(*self.by)
+                spread_by(changed.union(earlier.selectExpr(*self.by, "inline(tail)", "false")), *self.by)
                 .groupBy(*self.by, HOUR)
                 .agg(*named(pickups="max_by(pickups, is_new)"))
             )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbcast.exceptions import InputError
-from curbcast.execution import small_table
+from curbcast.execution import small_table, spread_by
 from curbcast.functions.expressions import named
 from curbcast.sources import files
 
@@ -90,8 +90,8 @@ class UpsertTable:
         them, the scan skips the files, row groups and pages between those values.
         """
         folders = self._live_folders(before)
-        rows = self._scan(folders, matching)
-        return (self._merged(rows) if len(folders) > 1 else rows).selectExpr(*self.columns).where(self.present)
+        rows = self._merged(folders, matching) if len(folders) > 1 else self._scan(folders, matching)
+        return rows.selectExpr(*self.columns).where(self.present)
 
     def read_as(self, schema: str | StructType) -> DataFrame:
         """The current rows with the columns of ``schema``, null where the table lacks one."""
@@ -124,7 +124,7 @@ class UpsertTable:
             files.write_text(self.spark, files.join(self.path, _DESCRIPTION), json.dumps(described, indent=2))
         self._write(changes, self._folder(version, _CHANGES))
         if version and version % self.compact_after == 0 and self._is_worth_compacting():
-            merged = self._merged(self._scan(self._live_folders()))
+            merged = self._merged(self._live_folders())
             snapshot = merged.repartitionByRange(*self.order) if self.order else merged
             self._write(snapshot, self._folder(version, _SNAPSHOT))
         return True
@@ -167,9 +167,13 @@ class UpsertTable:
             rows = rows.where(_in_ranges(matching, self.order[0]))
         return rows.join(matching.distinct(), matching.columns, "left_semi")
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
+    def _merged(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+        """A file holds a key only once, so rows are shuffled first: merging them in the scan would just fill memory."""
+        rows = self._scan(folders, matching)
         if not self.keys:
             return rows
+        if matching is None:
+            rows = spread_by(rows, *self.keys)
         values = {name: self.merge.get(name, NEWEST).format(name) for name in self.columns if name not in self.keys}
         return rows.groupBy(*self.keys).agg(*named(**values))
 

@@ -12,10 +12,11 @@ from curbcast import execution
 from curbcast.models.boosted import TreeSettings
 from curbcast.models.day_ahead import fit_hourly_coefficients
 from curbcast.models.experiments import tuning_trials
-from curbcast.operators.features import feature_table
+from curbcast.operators.features import changed_features, feature_table
 from curbcast.operators.zone_history import label_as_of
 from curbcast.plans.training import fit_next_hour_model
 from curbcast.queries import models
+from curbcast.sources.upserts import UpsertTable
 from tests.support import JANUARY, at, session_settings, stages_of
 
 ZONES, HOURS = 500, 400
@@ -57,6 +58,17 @@ def test_the_day_ahead_fit_holds_no_rows_for_empty_hours(spark):
     assert memory(100_000) <= 1.1 * memory(200)
 
 
+def test_a_large_batch_of_counts_takes_more_tasks(counts, task_rows):
+    assert largest_task(changed_features(counts.limit(0), counts)) <= 2 * task_rows
+
+
+def test_merging_a_large_table_takes_more_tasks(counts, spark, output, task_rows):
+    stored = UpsertTable(spark, output, counts.schema.toNullable().toDDL(), counts.columns[:3])
+    stored.upsert(counts)
+    stored.upsert(counts.limit(1))
+    assert largest_task(stored.read()) <= 2 * task_rows
+
+
 def scratch_bytes_per_count(spark, action):
     folder = Path(urlsplit(execution.shared_folder(spark)).path)
     before = set(folder.rglob("part-*"))
