@@ -79,7 +79,7 @@ def triage_arrivals(
     messages = arrivals.distinct().selectExpr("*", arrival)
     trips = messages.groupBy("trip_id").agg(*named(freezes_at=f"min({freezes})"))
     return (
-        join_group_figures(messages, _with_known(trips, known), ["trip_id"])
+        join_group_figures(messages, _with_known(trips, known).hint("merge"), ["trip_id"])
         .where(_IS_NEWS)
         .selectExpr(
             *arrivals.columns,
@@ -103,4 +103,5 @@ def accepted_moves(triaged: DataFrame) -> DataFrame:
 
 
 def _with_known(trips: DataFrame, known: DataFrame) -> DataFrame:
-    return trips.join(known.selectExpr("trip_id", "struct(*) AS before"), "trip_id", "left")
+    """Both sides have a row per trip of the batch, so neither is broadcast through the driver."""
+    return trips.join(known.selectExpr("trip_id", "struct(*) AS before").hint("merge"), "trip_id", "left")

@@ -165,7 +165,8 @@ class UpsertTable:
             return rows
         if self.order and self.order[0] in matching.columns:
             rows = rows.where(_in_ranges(matching, self.order[0]))
-        return rows.join(matching.distinct(), matching.columns, "left_semi")
+        # The wanted keys grow with the load, so they are shuffled rather than broadcast through the driver.
+        return rows.join(matching.distinct().hint("shuffle_hash"), matching.columns, "left_semi")
 
     def _merged(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
         """A file holds a key only once, so rows are shuffled first: merging them in the scan would just fill memory."""

@@ -12,12 +12,13 @@ from curbcast import execution
 from curbcast.models.boosted import TreeSettings
 from curbcast.models.day_ahead import fit_hourly_coefficients
 from curbcast.models.experiments import tuning_trials
+from curbcast.operators import live_counts
 from curbcast.operators.features import changed_features, feature_table
 from curbcast.operators.zone_history import label_as_of
 from curbcast.plans.training import fit_next_hour_model
 from curbcast.queries import models
 from curbcast.sources.upserts import UpsertTable
-from tests.support import JANUARY, at, session_settings, stages_of
+from tests.support import JANUARY, at, executed_plan, session_settings, stages_of
 
 ZONES, HOURS = 500, 400
 
@@ -69,6 +70,17 @@ def test_merging_a_large_table_takes_more_tasks(counts, spark, output, task_rows
     assert largest_task(stored.read()) <= 2 * task_rows
 
 
+def test_no_trips_of_a_batch_pass_through_the_driver(spark, table, output):
+    rows = [(trip, (at(), trip), (JANUARY, 1, at()), None, None) for trip in range(9)]
+    moves = table(rows, live_counts.FREEZABLE_MOVES)
+    trips = UpsertTable(spark, output, live_counts.FREEZABLE_MOVES, ["trip_id"], order=["trip_id"])
+    trips.upsert(moves)
+    known = trips.read(matching=moves.select("trip_id"))
+    triaged = live_counts.triage_arrivals(moves.select("trip_id", "stamp", "cell"), known, None, 240)
+    assert triaged.collect() == []
+    assert "Broadcast" not in executed_plan(triaged)
+
+
 def scratch_bytes_per_count(spark, action):
     folder = Path(urlsplit(execution.shared_folder(spark)).path)
     before = set(folder.rglob("part-*"))
