@@ -13,7 +13,7 @@ from curbcast.models.boosted import TreeSettings
 from curbcast.models.day_ahead import fit_hourly_coefficients
 from curbcast.models.experiments import tuning_trials
 from curbcast.operators import live_counts
-from curbcast.operators.features import changed_features, feature_table
+from curbcast.operators.features import WARMUP_ROWS, changed_features, feature_table
 from curbcast.operators.zone_history import label_as_of
 from curbcast.plans.training import fit_next_hour_model
 from curbcast.queries import models
@@ -108,3 +108,21 @@ def test_monthly_comparisons_keep_their_feature_rows_compressed(spark, counts, o
     counts.write.parquet(f"{output}/pickup_history.parquet")
     with session_settings(spark, {models.TREES_SETTING: "1"}):
         assert scratch_bytes_per_count(spark, partial(models.feature_split_importance, spark, output)) < 50
+
+
+@pytest.fixture
+def rows_per_feature_task(spark, counts, output):
+    """Runs a query with one tree on the counts, and gives the rows per task where it writes a month's features."""
+    counts.write.parquet(f"{output}/pickup_history.parquet")
+
+    def measure(query):
+        with session_settings(spark, {models.TREES_SETTING: "1"}):
+            stages = stages_of(spark, partial(query, spark, output))
+        rows = ZONES * (HOURS - WARMUP_ROWS)
+        return max(rows / stage.numCompleteTasks() for stage in stages if stage.outputRecords() == rows)
+
+    return measure
+
+
+def test_features_for_explanations_take_more_tasks_for_more_counts(rows_per_feature_task, task_rows):
+    assert rows_per_feature_task(models.explain_forecasts) <= task_rows
