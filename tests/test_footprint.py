@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbcast import execution
-from curbcast.models.boosted import TreeSettings
+from curbcast.models.boosted import TreeSettings, train_monthly
 from curbcast.models.day_ahead import fit_hourly_coefficients
-from curbcast.models.experiments import tuning_trials
+from curbcast.models.experiments import against_simple_forecasts, tuning_trials
 from curbcast.operators import live_counts
+from curbcast.operators.baseline import forecast_test_rows
 from curbcast.operators.features import WARMUP_ROWS, changed_features, feature_table
+from curbcast.operators.splits import split_last_days
 from curbcast.operators.zone_history import label_as_of
 from curbcast.plans.training import fit_next_hour_model
 from curbcast.queries import models
@@ -126,3 +128,19 @@ def rows_per_feature_task(spark, counts, output):
 
 def test_features_for_explanations_take_more_tasks_for_more_counts(rows_per_feature_task, task_rows):
     assert rows_per_feature_task(models.explain_forecasts) <= task_rows
+
+
+def test_features_for_comparisons_take_more_tasks_for_more_counts(rows_per_feature_task, task_rows):
+    assert rows_per_feature_task(models.model_vs_baseline) <= task_rows
+
+
+def test_the_compared_baseline_shuffles_no_features(spark, counts):
+    varied = counts.withColumn("pickups", F.expr("pmod(xxhash64(zone_id, datetime_hour), 500)"))
+    split = execution.stored(split_last_days(feature_table(varied)), "split")
+    fitted = train_monthly(split.where("NOT is_test"), TreeSettings(trees=1, max_leaves=2))
+
+    def shuffled(rows):
+        return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, rows.collect))
+
+    baseline_alone = forecast_test_rows(split).agg(F.avg("pred"))
+    assert shuffled(against_simple_forecasts(split, fitted)) < 2 * shuffled(baseline_alone)
