@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.models.boosted import DEFAULT_SETTINGS, TreeSettings
 from curbcast.operators.cleaning import DEFAULT_LIMITS, TripLimits
-from curbcast.operators.features import feature_table
+from curbcast.operators.features import spread_features
 from curbcast.operators.zones import normalize_zone_lookup
 from curbcast.plans import layout
 from curbcast.plans.evaluation import write_error_reports
@@ -32,7 +32,7 @@ def run_months(
     """
     processed = months or months_in(scan_trips(spark, trips_path))
     pickups = build_pickups(spark, trips_path, lookup_path, output, months, limits)
-    features = write_stage_table(feature_table(pickups), join(output, layout.FEATURES), processed)
+    features = write_stage_table(spread_features(pickups), join(output, layout.FEATURES), processed)
     predictions = train_and_forecast(features, output, processed, settings)
     zones = normalize_zone_lookup(scan_zone_lookup(spark, lookup_path))
     return write_error_reports(predictions, zones, output, processed)

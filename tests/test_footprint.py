@@ -19,6 +19,7 @@ from curbcast.operators.splits import split_last_days
 from curbcast.operators.zone_history import label_as_of
 from curbcast.plans.training import fit_next_hour_model
 from curbcast.queries import models
+from curbcast.sources import schemas
 from curbcast.sources.upserts import UpsertTable
 from tests.support import JANUARY, at, executed_plan, session_settings, stages_of
 
@@ -144,3 +145,15 @@ def test_the_compared_baseline_shuffles_no_features(spark, counts):
 
     baseline_alone = forecast_test_rows(split).agg(F.avg("pred"))
     assert shuffled(against_simple_forecasts(split, fitted)) < 2 * shuffled(baseline_alone)
+
+
+def test_features_of_the_monthly_run_take_more_tasks_for_more_counts(
+    counts, table, output, rows_per_feature_task, task_rows
+):
+    times = ["datetime_hour AS tpep_pickup_datetime", "datetime_hour + INTERVAL 9 MINUTES AS tpep_dropoff_datetime"]
+    trips = counts.selectExpr(*times, "zone_id AS pulocationid", "2D AS trip_distance", "batch_month")
+    no_trips = table([], schemas.TRIPS)
+    no_trips.unionByName(trips, allowMissingColumns=True).write.parquet(f"{output}/trips.parquet")
+    lookup = "locationid BIGINT, borough STRING, zone_name STRING, service_zone STRING"
+    table([(1, "North", "Harbour", "Yellow")], lookup).write.parquet(f"{output}/zone_lookup.parquet")
+    assert rows_per_feature_task(models.monthly_run_end_to_end) <= task_rows
