@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.columns import ZONE
 from curbcast.execution import concurrently
-from curbcast.operators.features import drop_warmup, feature_retention, feature_table
+from curbcast.operators.features import drop_warmup, feature_retention, spread_features
 from curbcast.plans import layout
 from curbcast.sources import files, schemas
 from curbcast.sources.feature_store import FeatureStore
@@ -24,7 +24,7 @@ def build_features(spark: SparkSession, pickups_path: str, output: str, months:
     features, _ = concurrently(
         spark,
         [
-            lambda: write_stage_table(feature_table(pickups), join(output, layout.FEATURES), pickups),
+            lambda: write_stage_table(spread_features(pickups), join(output, layout.FEATURES), pickups),
             lambda: write_csv_report(feature_retention(pickups), join(output, layout.FEATURE_RETENTION), pickups),
         ],
     )

@@ -157,3 +157,7 @@ def test_features_of_the_monthly_run_take_more_tasks_for_more_counts(
     lookup = "locationid BIGINT, borough STRING, zone_name STRING, service_zone STRING"
     table([(1, "North", "Harbour", "Yellow")], lookup).write.parquet(f"{output}/zone_lookup.parquet")
     assert rows_per_feature_task(models.monthly_run_end_to_end) <= task_rows
+
+
+def test_features_for_retraining_take_more_tasks_for_more_counts(rows_per_feature_task, task_rows):
+    assert rows_per_feature_task(models.retrain_and_promote_model) <= task_rows
