@@ -17,7 +17,7 @@ from curbcast.operators.baseline import forecast_test_rows
 from curbcast.operators.features import WARMUP_ROWS, changed_features, feature_table
 from curbcast.operators.splits import split_last_days
 from curbcast.operators.zone_history import label_as_of
-from curbcast.plans.training import fit_next_hour_model
+from curbcast.plans.training import fit_models, fit_next_hour_model, score_following_months
 from curbcast.queries import models
 from curbcast.sources import schemas
 from curbcast.sources.upserts import UpsertTable
@@ -161,3 +161,12 @@ def test_features_of_the_monthly_run_take_more_tasks_for_more_counts(
 
 def test_features_for_retraining_take_more_tasks_for_more_counts(rows_per_feature_task, task_rows):
     assert rows_per_feature_task(models.retrain_and_promote_model) <= task_rows
+
+
+def test_scoring_the_following_month_takes_more_tasks_for_more_counts(spark, counts, output, task_rows):
+    counts.limit(HOURS).withColumn("batch_month", F.lit("2023-12")).write.parquet(f"{output}/earlier")
+    counts.write.parquet(f"{output}/later")
+    fit_models(spark, f"{output}/earlier", output, settings=TreeSettings(trees=1, max_leaves=2))
+    stages = stages_of(spark, partial(score_following_months, spark, f"{output}/later", output))
+    (scoring,) = (stage for stage in stages if stage.outputRecords() == ZONES * (HOURS - WARMUP_ROWS))
+    assert scoring.outputRecords() / scoring.numCompleteTasks() <= task_rows
