@@ -17,7 +17,7 @@ from curbcast.operators.baseline import forecast_test_rows
 from curbcast.operators.features import WARMUP_ROWS, changed_features, feature_table
 from curbcast.operators.splits import split_last_days
 from curbcast.operators.zone_history import label_as_of
-from curbcast.plans.training import fit_models, fit_next_hour_model, score_following_months
+from curbcast.plans.training import fit_live_model, fit_models, fit_next_hour_model, score_following_months
 from curbcast.queries import models
 from curbcast.sources import schemas
 from curbcast.sources.upserts import UpsertTable
@@ -170,3 +170,10 @@ def test_scoring_the_following_month_takes_more_tasks_for_more_counts(spark, cou
     stages = stages_of(spark, partial(score_following_months, spark, f"{output}/later", output))
     (scoring,) = (stage for stage in stages if stage.outputRecords() == ZONES * (HOURS - WARMUP_ROWS))
     assert scoring.outputRecords() / scoring.numCompleteTasks() <= task_rows
+
+
+def test_features_of_the_live_model_take_more_tasks_for_more_counts(rows_per_feature_task, task_rows):
+    def fit(spark, folder):
+        fit_live_model(spark, f"{folder}/pickup_history.parquet", folder, settings=models.tree_settings(spark))
+
+    assert rows_per_feature_task(fit) <= task_rows
