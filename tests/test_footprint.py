@@ -177,3 +177,7 @@ def test_features_of_the_live_model_take_more_tasks_for_more_counts(rows_per_fea
         fit_live_model(spark, f"{folder}/pickup_history.parquet", folder, settings=models.tree_settings(spark))
 
     assert rows_per_feature_task(fit) <= task_rows
+
+
+def test_features_for_tuning_take_more_tasks_for_more_counts(rows_per_feature_task, task_rows):
+    assert rows_per_feature_task(models.tune_demand_model) <= task_rows
