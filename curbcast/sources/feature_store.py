Look up a batch's history once in stream_lag_features

Symptom: stream_lag_features shuffled 586 MB to turn 7 MB of hourly counts into features.
Evidence: About 340 MB went into finding each batch's history: the batch was joined twice to spot late rows, and stored counts and tails were shuffled again for every action and for a distinct.
Fix: Spot late series from a row per series and week, fetch only the counts before their tails and only once, and scan the newest tails instead of joining them. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1245 -> 1055 s, shuffle 6.44 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 2.45 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5945 -> 3827 s, shuffle 39.69 -> 14.19 GB, spill 3.51 -> 0.00 GB, read 11.39 -> 14.81 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 1250 -> 1051 s, shuffle 6.43 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 2.50 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from curbcast.columns import HOUR, ZONE
 from curbcast.execution import checkpoint, spread_by
-from curbcast.functions.clock import hour_number
+from curbcast.functions.clock import hour_number, week_start
 from curbcast.functions.expressions import named
 from curbcast.operators.features import REACH, changed_features, series_order
 from curbcast.sources.upserts import UpsertTable
@@ -51,27 +51,62 @@ class FeatureStore:
 
     def _counts_near(self, additions: DataFrame, version: int) -> DataFrame:
         """The stored counts up to ``REACH`` rows before and after each addition, and some more."""
-        tails = checkpoint(self._tails_before(version).read(version, matching=additions.select(*self.by)))
+        # A row per series and week is enough to find the late series, and keeps their old hours apart from new ones.
+        by_week = additions.groupBy(*self.by, week_start(HOUR))
+        weeks = checkpoint(by_week.agg(*named(first_hour=f"min({HOUR})", last_hour=f"max({HOUR})")))
+        series = weeks.select(*self.by)
+        tails = self._tails_of(series, self._tails_before(version, series), version)
         known = tails.selectExpr(*self.by, "inline(tail)")
-        ends = tails.where(f"size(tail) = {REACH}").selectExpr(*self.by, f"element_at(tail, -1).{HOUR} AS tail_end")
-        late = additions.join(ends, list(self.by)).where(f"{HOUR} <= tail_end")
-        earliest, latest = late.select(F.min(hour_number(HOUR)), F.max(hour_number(HOUR))).first()
-        if earliest is not None:
-            series = checkpoint(late.select(*self.by).distinct())
-            in_reach = f"hour_number >= {earliest} AND reach_start <= {latest}"
-            affected = self.table.unmerged(version, series).where(in_reach)
-            start, end = affected.selectExpr("min(reach_start)", "max(hour_number)").first()
-            around = self.table.read(version, series).where(F.col("hour_number").between(start, end))
-            known = known.union(around.select(known.columns)).distinct()
-        return known
-
-    def _tails_before(self, version: int) -> UpsertTable:
-        """The table of tails, brought up to date from the committed feature rows alone."""
+        ends = named(tail_start=f"element_at(tail, 1).{HOUR}", tail_end=f"element_at(tail, -1).{HOUR}")
+        late = checkpoint(
+            weeks.join(tails.where(f"size(tail) = {REACH}").select(*self.by, *ends).hint("shuffle_hash"), list(self.by))
+            .where("first_hour <= tail_end")
+            .groupBy(*self.by, "tail_start")
+            .agg(*named(earliest=hour_number("min(first_hour)"), latest=hour_number("max(least(last_hour, tail_end))")))
+        )
+        return known if late.isEmpty() else known.union(self._counts_before_tails(late, version))
+
+    def _counts_before_tails(self, late: DataFrame, version: int) -> DataFrame:
+        """The stored counts that the ``late`` series need besides their tails."""
+        by, series = list(self.by), late.select(*self.by)
+        bounds = late.select(F.min("earliest"), F.max("latest"), F.max(hour_number("tail_start")))
+        earliest, latest, last_tail_start = bounds.first()
+        affected = (
+            self.table.unmerged(version)
+            .where(self.table.near(series))
+            .where(f"hour_number >= {earliest} AND reach_start <= {latest}")
+            .groupBy(*by)
+            .agg(*named(start="min(reach_start)", end="max(hour_number)"))
+            .join(series.hint("shuffle_hash"), by)
+        )
+        start, end = affected.select(F.min("start"), F.least(F.max("end"), F.lit(last_tail_start))).first()
+        around = self.table.read(version, series).where(F.col("hour_number").between(start, end))
+        before_tails = around.join(late.hint("shuffle_hash"), by).where(f"{HOUR} < tail_start")
+        return checkpoint(before_tails.select(*by, HOUR, "pickups"))
+
+    def _tails_of(self, series: DataFrame, tails: UpsertTable, version: int) -> DataFrame:
+        """The tails that ``series`` had before ``version``, and some more from the last version of ``tails``.
+
+        That version is current, so it is only scanned. Just the series that it lacks are looked up and merged.
+        """
+        if not version:
+            return tails.read(version)
+        newest = tails.changes(version - 1).where(tails.near(series))
+        others = checkpoint(series.join(newest.hint("shuffle_hash"), list(self.by), "left_anti"))
+        return newest if others.isEmpty() else newest.union(checkpoint(tails.read(version - 1, matching=others)))
+
+    def _tails_before(self, version: int, upcoming: DataFrame) -> UpsertTable:
+        """The table of tails, brought up to date from the committed feature rows alone.
+
+        The tails of the ``upcoming`` series, null for a new one, are stored beside the changed ones.
+        That way a batch looks into older versions only once.
+        """
         schema = f"{StructType.fromDDL(self.schema)[: len(self.by)].toDDL()}, {_TAIL}"
         tails = UpsertTable(self.spark, f"{self.path}_tails", schema, self.by, order=[ZONE], compact_after=4)
         for behind in range(tails.next_version(), version):
             changed = self.table.changes(behind).selectExpr(*self.by, HOUR, "pickups", "true AS is_new")
-            earlier = tails.read(matching=changed.select(*self.by))
+            series = checkpoint(changed.select(*self.by).union(upcoming).distinct())
+            earlier = self._tails_of(series, tails, behind)
             counts = (
                 spread_by(changed.union(earlier.selectExpr(*self.by, "inline(tail)", "false")), *self.by)
                 .groupBy(*self.by, HOUR)
@@ -79,5 +114,6 @@ class FeatureStore:
             )
             newest_first = f"sort_array(collect_list(struct({HOUR}, pickups)), false)"
             tail = named(tail=f"reverse(slice({newest_first}, 1, {REACH}))")
-            tails.upsert(counts.groupBy(*self.by).agg(*tail), behind)
+            found = counts.groupBy(*self.by).agg(*tail)
+            tails.upsert(found.join(series.hint("shuffle_hash"), list(self.by), "right"), behind)
         return tails

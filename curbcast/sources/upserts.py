@@ -103,6 +103,10 @@ class UpsertTable:
         """The rows of :meth:`read` and some of their older versions. A filter on any column reaches the scan."""
         return self._scan(self._live_folders(before), matching).selectExpr(*self.columns)
 
+    def near(self, wanted: DataFrame) -> str:
+        """A filter for the ``wanted`` values of the first ``order`` column. It takes no join, and lets others pass."""
+        return _in_ranges(wanted, self.order[0])
+
     def changes(self, version: int) -> DataFrame:
         """The rows that one load stored."""
         return self.spark.read.schema(self.schema).parquet(self._folder(version, _CHANGES))
