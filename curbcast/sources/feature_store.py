Merge only restatable rows in append_continuous_features

Symptom: append_continuous_features shuffled 286 MB to turn 7 MB of hourly counts into features.
Evidence: Reading the stored table took 155 MB of that: all 3.96 million wide feature rows were shuffled to pick each key's newest version, though few keys have a second one.
Fix: Note per hour how far back its later versions look, and let rows that cannot have been restated skip the merge. That table has at most a row per hour, however many zones there are, so it is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1000 -> 721 s, shuffle 4.98 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 2.27 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 202 MB; at 6 GB of input CPU 4611 -> 3056 s, shuffle 33.11 -> 10.21 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 13.50 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 872 -> 504 MB; with hot keys, at 1 GB of input CPU 1135 -> 830 s, shuffle 5.20 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 2.32 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 202 MB.

@@ -41,7 +41,7 @@ class FeatureStore:
 
     def read(self) -> DataFrame:
         """All current rows, the warm-up included."""
-        return self.table.read().drop("hour_number", "reach_start")
+        return self.table.read(split=self._split_off_single_versions).drop("hour_number", "reach_start")
 
     def changes(self, additions: DataFrame, version: int) -> DataFrame:
         """The rows that change when hourly counts are added to the table as it was before ``version``."""
@@ -49,6 +49,28 @@ class FeatureStore:
         reach_start = hour_number(f"lag({HOUR}, {REACH}, TIMESTAMP_NTZ '0001-01-01') OVER ({series_order(self.by)})")
         return changed_features(known, additions, self.by, hour_number=hour_number(HOUR), reach_start=reach_start)
 
+    def _split_off_single_versions(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that cannot have another version, and those that may.
+
+        Hours are only ever added to a series, so restating a row never lowers its ``reach_start``. A row
+        was therefore not restated if all rows of its hour in later versions have a lower one. That takes
+        one figure per hour, a table whose size follows the calendar, not the data, so it is broadcast.
+        """
+        # A row that lacks a key has no fixed place in a series, which that rule depends on.
+        if not rows.where(" OR ".join(f"{key} IS NULL" for key in (*self.by, "hour_number"))).isEmpty():
+            return rows.limit(0), rows
+        restated_hours = checkpoint(
+            rows.groupBy("hour_number", "version")
+            .agg(*named(reach_start="max(reach_start)"))
+            .selectExpr("*", "version > min(version) OVER (PARTITION BY hour_number) AS is_later")
+            .where("is_later")
+            .groupBy("hour_number")
+            .agg(*named(restated_up_to="max(reach_start)"))
+        )
+        marked = rows.join(F.broadcast(restated_hours), "hour_number", "left")
+        is_single = F.expr("restated_up_to IS NULL OR reach_start > restated_up_to")
+        return marked.where(is_single), marked.where(~is_single)
+
     def _counts_near(self, additions: DataFrame, version: int) -> DataFrame:
         """The stored counts up to ``REACH`` rows before and after each addition, and some more."""
         # A row per series and week is enough to find the late series, and keeps their old hours apart from new ones.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import pairwise
@@ -32,6 +32,9 @@ OLDEST = "min_by({}, version)"
 SUM = "sum({})"
 GREATEST = "max({})"
 
+# Divides stored rows, each with its ``version``, into those sure to be their key's only row and the rest.
+Split = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 _DESCRIPTION = "_table.json"
 _MAX_LIVE_VERSIONS = 256
@@ -83,14 +86,17 @@ class UpsertTable:
             committed, absent = (middle, absent) if self._is_committed(middle, _CHANGES) else (committed, middle)
         return absent
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, split: Split | None = None
+    ) -> DataFrame:
         """The current rows, or those that were current before version ``before``.
 
         ``matching`` holds the wanted values of some key columns. If the files are sorted by one of
-        them, the scan skips the files, row groups and pages between those values.
+        them, the scan skips the files, row groups and pages between those values. The rows that
+        ``split`` finds to have no other version skip the merge and its shuffle.
         """
         folders = self._live_folders(before)
-        rows = self._merged(folders, matching) if len(folders) > 1 else self._scan(folders, matching)
+        rows = self._merged(folders, matching, split) if len(folders) > 1 else self._scan(folders, matching)
         return rows.selectExpr(*self.columns).where(self.present)
 
     def read_as(self, schema: str | StructType) -> DataFrame:
@@ -172,15 +178,17 @@ class UpsertTable:
         # The wanted keys grow with the load, so they are shuffled rather than broadcast through the driver.
         return rows.join(matching.distinct().hint("shuffle_hash"), matching.columns, "left_semi")
 
-    def _merged(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+    def _merged(self, folders: list[str], matching: DataFrame | None = None, split: Split | None = None) -> DataFrame:
         """A file holds a key only once, so rows are shuffled first: merging them in the scan would just fill memory."""
         rows = self._scan(folders, matching)
         if not self.keys:
             return rows
+        single, rows = split(rows) if split else (None, rows)
         if matching is None:
             rows = spread_by(rows, *self.keys)
         values = {name: self.merge.get(name, NEWEST).format(name) for name in self.columns if name not in self.keys}
-        return rows.groupBy(*self.keys).agg(*named(**values))
+        merged = rows.groupBy(*self.keys).agg(*named(**values))
+        return merged if single is None else merged.union(single.select(merged.columns))
 
 
 def _in_ranges(wanted: DataFrame, name: str) -> str:

@@ -83,3 +83,23 @@ def test_rows_without_a_zone_or_month_have_no_history_and_missing_values_stay(st
     add(first + unnamed(range(200)), second + unnamed(range(190, 230)))
     unnamed_first = at_once(unnamed(range(190)))
     assert_same_rows(store.read(), at_once(first, second, unnamed(range(190, 230))).union(unnamed_first))
+
+
+def test_reading_shuffles_only_the_rows_within_reach_of_a_late_count(spark, store, add, at_once):
+    history = counts(range(40), range(1000)) + counts([40], range(0, 1000, 6))
+    batch = counts(range(40), range(1000, 1200)) + counts([3, 40], [-100_000]) + counts([4], [999])
+    add(history, batch)
+    assert rows_shuffled(spark, lambda: store.read().toArrow()) < (len(history) + len(batch)) / 3
+    assert_same_rows(store.read(), at_once(history, batch))
+
+
+def test_hours_that_arrive_in_several_batches_read_as_one_row_per_zone(store, add, at_once):
+    batches = [counts([1], range(400)), counts([2], range(0, 400, 2)), counts([1, 2, 2], [0, 201, 398])]
+    add(*batches)
+    assert_same_rows(store.read(), at_once(*batches))
+
+
+def test_a_later_count_without_an_hour_leaves_one_row_per_key(store, add):
+    add(counts([1], range(400)), [(JANUARY, 1, None, 7)])
+    assert store.read().count() == 401
+    assert_same_rows(store.read(), store.table.read().drop("hour_number", "reach_start"))
