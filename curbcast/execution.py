@@ -82,6 +82,12 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(tasks, cores), *keys) if tasks > 1 else rows.repartition(*keys)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Count ``rows`` and give the session's number of shuffle partitions, or more to keep to ``ROWS_PER_TASK``."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, present and future, once per application."""
     with _supplying:

@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from curbcast.columns import HOUR, MONTH, SERIES, ZONE_HOUR
-from curbcast.execution import spread_by
-from curbcast.functions.clock import HOURS_PER_WEEK, day_of_week, hour_of_day, hour_of_week, is_weekend
+from curbcast.columns import HOUR, MONTH, SERIES, ZONE, ZONE_HOUR
+from curbcast.execution import shuffle_tasks, spread_by
+from curbcast.functions.clock import HOURS_PER_WEEK, calendar_month, day_of_week, hour_of_day, hour_of_week, is_weekend
 from curbcast.functions.expressions import named
 from curbcast.operators.months import join_month_figures, within_batch_month
 
@@ -133,11 +134,15 @@ def clock_features(pickups: DataFrame) -> DataFrame:
 
     A feature is null if it would reach back before the calendar month. Range frames read the
     sparse rows directly, so the zeros are never materialised.
+
+    The month and the hours elapsed in it follow from a row's time, so they are left out of the
+    shuffle. Its tasks are sized by rows; by bytes, each would get more of these narrow rows to sort.
     """
+    month_start = f"trunc(date({HOUR}), 'MONTH')"
 
     def total(start: str, hours_back: int) -> str:
         frame = f"ORDER BY elapsed RANGE BETWEEN {start} PRECEDING AND {hours_back} PRECEDING"
-        return f"coalesce(sum(pickups) OVER (PARTITION BY {', '.join(SERIES)} {frame}), 0)"
+        return f"coalesce(sum(pickups) OVER (PARTITION BY {ZONE}, month_start {frame}), 0)"
 
     lags = [f"if(elapsed >= {k}, double({total(str(k), k)}), NULL) AS lag_{k}" for k in LAGS]
     means = [
@@ -146,8 +151,11 @@ def clock_features(pickups: DataFrame) -> DataFrame:
     ]
     return (
         within_batch_month(pickups)
-        .selectExpr(*ZONE_HOUR, "pickups", f"(day({HOUR}) - 1) * 24 + hour({HOUR}) AS elapsed")
-        .selectExpr(*ZONE_HOUR, "pickups", *lags, *means)
+        .select(ZONE, HOUR, "pickups")
+        .repartition(shuffle_tasks(pickups), ZONE, F.expr(month_start))
+        .selectExpr("*", f"{month_start} AS month_start", f"(day({HOUR}) - 1) * 24 + hour({HOUR}) AS elapsed")
+        .selectExpr(ZONE, HOUR, "pickups", *lags, *means)
+        .select(calendar_month(HOUR).alias(MONTH), "*")
     )
 
 

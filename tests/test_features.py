@@ -47,6 +47,32 @@ def test_clock_features_read_absent_hours_as_zero(counts):
     assert (row.lag_1, row.lag_2, row.lag_24, row.lag_168, row.roll_mean_3) == (0, 12, 1, None, 4)
 
 
+def test_clock_features_of_repeated_incomplete_and_stray_rows(table):
+    rows = [
+        (JANUARY, 1, at(0), 2),
+        (JANUARY, 1, at(0), 2),
+        (JANUARY, 1, at(1, minutes=30), 5),
+        (JANUARY, 1, at(2), None),
+        (JANUARY, 1, at(3), 1),
+        (JANUARY, None, at(2), 6),
+        (JANUARY, None, at(3), 7),
+        (JANUARY, 1, None, 9),
+        (JANUARY, 1, at(-1), 9),
+        (None, 1, at(2), 9),
+    ]
+    derived = features.clock_features(table(rows, schemas.HOURLY_COUNTS))
+    assert tuples(derived, "zone_id", "datetime_hour", "pickups", "lag_1", "lag_2", "roll_mean_3") == [
+        (1, at(0), 2, None, None, None),
+        (1, at(0), 2, None, None, None),
+        (1, at(1, minutes=30), 5, 4, None, None),
+        (1, at(2), None, 5, 4, None),
+        (1, at(3), 1, 0, 5, 3),
+        (None, at(2), 6, 0, 0, None),
+        (None, at(3), 7, 6, 0, 2),
+    ]
+    assert features.clock_features(table([], schemas.HOURLY_COUNTS)).isEmpty()
+
+
 def test_upcoming_features_are_those_that_the_next_row_will_get(counts, table):
     next_rows = table([(JANUARY, zone, at(341), 0) for zone in (1, 2, 3)], schemas.HOURLY_COUNTS)
     expected = features.feature_table(counts.union(next_rows)).where("pickups = 0").drop("pickups")

@@ -14,7 +14,7 @@ from curbcast.models.day_ahead import fit_hourly_coefficients
 from curbcast.models.experiments import against_simple_forecasts, tuning_trials
 from curbcast.operators import live_counts
 from curbcast.operators.baseline import forecast_test_rows
-from curbcast.operators.features import WARMUP_ROWS, changed_features, feature_table
+from curbcast.operators.features import WARMUP_ROWS, changed_features, clock_features, feature_table
 from curbcast.operators.splits import split_last_days
 from curbcast.operators.zone_history import label_as_of
 from curbcast.plans.training import fit_live_model, fit_models, fit_next_hour_model, score_following_months
@@ -66,6 +66,18 @@ def test_a_large_batch_of_counts_takes_more_tasks(counts, task_rows):
     assert largest_task(changed_features(counts.limit(0), counts)) <= 2 * task_rows
 
 
+def test_clock_features_take_more_tasks_for_more_counts(counts, task_rows):
+    assert largest_task(clock_features(counts).where("lag_1 IS NOT NULL")) <= 2 * task_rows
+
+
+def test_clock_features_shuffle_no_more_than_the_bare_counts(spark, counts):
+    def shuffled(rows):
+        return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, rows.toArrow))
+
+    labelled = counts.withColumn("zone_name", F.expr("md5(string(zone_id + pickups))"))
+    assert shuffled(clock_features(labelled)) <= 1.05 * shuffled(counts.repartition("batch_month", "zone_id"))
+
+
 def test_merging_a_large_table_takes_more_tasks(counts, spark, output, task_rows):
     stored = UpsertTable(spark, output, counts.schema.toNullable().toDDL(), counts.columns[:3])
     stored.upsert(counts)
